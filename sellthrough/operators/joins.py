@@ -1,12 +1,14 @@
 """Joins that broadcast only behind a size check and do not pile a hot key onto one task."""
 
 import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import ColumnLike
+
 BROADCAST_BYTES = 10 * 1024 * 1024
 SALTS = 1024
 
@@ -56,16 +58,25 @@ def unseen(load: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return without(load, stored, keys)
 
 
-def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the lowest ``value`` of each row's group, for non-null keys and groups of any size.
+def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
+    """Full outer join of summaries that each have one row per key, null included, in a single shuffle."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
+    figures = (F.any_value(name, True).alias(name) for name in stacked.columns if name not in keys)
+    return stacked.groupBy(*keys).agg(*figures)
+
+
+def with_group_aggregate(
+    rows: DataFrame, keys: Sequence[str], member: str, aggregate: Callable[..., Column], **columns: ColumnLike
+) -> DataFrame:
+    """Add each group's ``aggregate`` (min, max or sum) of ``columns`` to its rows. Keys must not be null.
 
-    A window over the keys would put a whole group in one task. Here a group is salted by its values, and
-    only the minima of its at most `SALTS` parts meet.
+    A window over the keys would put a whole group in one task. Here a group is salted by ``member``, which
+    tells its rows apart, and only the partial results of its at most `SALTS` parts meet.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(SALTS)))
-    parts = salted.groupBy(*keys, "_salt").agg(F.min(value).alias(name))
-    minima = parts.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
-    return salted.join(minima, [*keys, "_salt"]).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(SALTS)))
+    parts = salted.groupBy(*keys, "_salt").agg(*(aggregate(value).alias(name) for name, value in columns.items()))
+    wholes = parts.withColumns({name: aggregate(name).over(Window.partitionBy(*keys)) for name in columns})
+    return salted.join(wholes, [*keys, "_salt"]).drop("_salt")
 
 
 def _filter_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
