@@ -8,9 +8,10 @@ ACCOUNT = ["distributor_id", "customer_id"]
 SELLER = ["distributor_id", "seller"]
 
 # CSV fields bind by position. Ids in files are 32-bit, and the date stays text until it is cleaned.
-SALES_CSV = (
-    "sale_date string, distributor_id int, customer_id int, seller string, quantity double, amount double"
-)
+_CSV_DETAILS = "distributor_id int, customer_id int, seller string, quantity double, amount double"
+
+SALES_CSV = f"sale_date string, {_CSV_DETAILS}"
+CLEAN_SALES_CSV = f"sale_date date, {_CSV_DETAILS}"
 DISTRIBUTORS_CSV = "distributor_id int, distributor string"
 
 _SALE_DETAILS = "distributor_id bigint, customer_id bigint, seller string, quantity double, amount double"

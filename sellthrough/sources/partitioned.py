@@ -73,6 +73,11 @@ class PartitionedTable:
         rows = materialize(rows)
         self.replace_rows(matching(self.read(), rows, keys), rows)
 
+    def remove(self, rows: DataFrame) -> None:
+        """Remove the stored rows that equal one of ``rows``."""
+        partitions = self.partitions_of(rows)
+        self.replace_partitions(without(self.read(partitions), rows, self._schema.names), partitions)
+
     def accumulate(self, increments: DataFrame, keys: Sequence[str], change_id: int) -> list[int]:
         """Add ``increments`` to the totals with the same keys, and return the partitions concerned."""
         partitions = self.partitions_of(increments)
