@@ -1,15 +1,25 @@
 """Revenue over time and across the organisation."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellthrough.functions.dates import month_label, month_start
 from sellthrough.functions.money import as_double, ratio, to_cents, total, total_or_null
+from sellthrough.operators.joins import side_by_side
 from sellthrough.operators.timeline import fill_days, fill_months, latest, so_far
 from sellthrough.schemas import SELLER
 from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
 
+_ORG_LEVELS = [SELLER, SELLER[:1], []]
+
+# The periods within a year: grain, what follows the year in the label, and one bit for each month covered.
+_PARTS_OF_YEAR = [
+    *(("month", f"|{index + 1:02d}", 0b1 << index) for index in range(12)),
+    *(("quarter", f"|Q{index + 1}", 0b111 << 3 * index) for index in range(4)),
+    ("year", "", 2**12 - 1),
+]
+
 
 def rolling_revenue(sales: DataFrame) -> DataFrame:
     """Each code's revenue for every day from its first to its last sale, with trailing and month-to-date sums."""
@@ -41,30 +51,13 @@ def revenue_growth(sales: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(sales: DataFrame) -> DataFrame:
-    """Sales, exact customers and revenue per seller, code and network, by month, quarter, year and all time."""
-    base = sales.groupBy(*SELLER, "customer_id", month_start()).agg(
-        F.count("*").alias("sale_rows"), total_or_null("amount").alias("amount")
-    )
-    levels = [SELLER, SELLER[:1], []]
-    labels = {
-        "month": month_label(),
-        "quarter": F.date_format("month", "yyyy|'Q'Q"),
-        "year": F.date_format("month", "yyyy"),
-        "all": F.lit("all"),
-    }
-    periods = F.explode(F.create_map(*(part for grain, label in labels.items() for part in (F.lit(grain), label))))
-    org_level = F.when(F.grouping("seller") == 0, "seller").when(F.grouping("distributor_id") == 0, "distributor")
-    return (
-        base.select("*", periods.alias("grain", "period"))
-        .groupingSets([["grain", "period", *level] for level in levels], "grain", "period", *SELLER)
-        .agg(
-            org_level.otherwise("network").alias("org_level"),
-            F.sum("sale_rows").alias("sale_rows"),
-            F.count_distinct("customer_id").alias("customers"),
-            to_cents(F.sum("amount")).alias("revenue"),
-        )
-        .select("grain", "period", "org_level", *SELLER, "sale_rows", "customers", as_double("revenue"))
-    )
+    """Sales, exact customers and revenue per seller, code and network, by month, quarter, year and all time.
+
+    Rows and revenue add up from each seller's months. Customers do not, so they are counted apart.
+    """
+    keys = ["grain", "period", "org_level", *SELLER]
+    rollup = side_by_side(keys, _rolled_up_totals(sales), _rolled_up_customers(sales))
+    return rollup.select(*keys, "sale_rows", "customers", as_double("revenue"))
 
 
 def run_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +73,51 @@ def run_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and customers for every seller, distributor and the network, at four grains of time."""
     return revenue_rollup(Dataset(spark, data_dir).sales)
+
+
+def _org_level() -> Column:
+    level = F.when(F.grouping("seller") == 0, "seller").when(F.grouping("distributor_id") == 0, "distributor")
+    return level.otherwise("network").alias("org_level")
+
+
+def _rolled_up_totals(sales: DataFrame) -> DataFrame:
+    months = sales.groupBy(*SELLER, month_start()).agg(
+        F.count("*").alias("sale_rows"), total_or_null("amount").alias("amount")
+    )
+    labels = {
+        "month": month_label(),
+        "quarter": F.date_format("month", "yyyy|'Q'Q"),
+        "year": F.date_format("month", "yyyy"),
+        "all": F.lit("all"),
+    }
+    periods = F.explode(F.create_map(*(part for grain, label in labels.items() for part in (F.lit(grain), label))))
+    return (
+        months.select("*", periods.alias("grain", "period"))
+        .groupingSets([["grain", "period", *level] for level in _ORG_LEVELS], "grain", "period", *SELLER)
+        .agg(_org_level(), F.sum("sale_rows").alias("sale_rows"), to_cents(total_or_null("amount")).alias("revenue"))
+    )
+
+
+def _rolled_up_customers(sales: DataFrame) -> DataFrame:
+    """A customer's year is one row with a bit per month, rather than a row for every period they bought in."""
+    month_bit = F.call_function("shiftleft", F.lit(1), F.month("sale_date") - 1)
+    years = sales.groupBy(*SELLER, "customer_id", F.year("sale_date").alias("year"))
+    spans = [["customer_id", *level, *time] for level in _ORG_LEVELS for time in (["year"], [])]
+    customers = (
+        years.agg(F.bit_or(month_bit).alias("months"))
+        .groupingSets(spans, "customer_id", *SELLER, "year")
+        .agg(_org_level(), F.bit_or("months").alias("months"))
+    )
+
+    def counted(grain: str, period: Column, months: int) -> Column:
+        buyers = F.count_if(F.col("months").bitwiseAND(months) != 0)
+        return F.struct(F.lit(grain).alias("grain"), period.alias("period"), buyers.alias("customers"))
+
+    parts = (counted(grain, F.format_string(f"%04d{part}", "year"), months) for grain, part, months in _PARTS_OF_YEAR)
+    counts = F.when(F.col("year").isNull(), F.array(counted("all", F.lit("all"), -1))).otherwise(F.array(*parts))
+    return (
+        customers.groupBy("org_level", *SELLER, "year")
+        .agg(counts.alias("counts"))
+        .select("org_level", *SELLER, F.inline("counts"))
+        .where(F.col("customers") > 0)
+    )

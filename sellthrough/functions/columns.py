@@ -19,6 +19,11 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def whole_quotient(dividend: Column, divisor: int) -> Column:
+    """Integer division, which stays exact where ``/`` would round to a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def sum_if(condition: Column, value: ColumnLike) -> Column:
     """Sum ``value`` over the rows that meet ``condition``; 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))

@@ -7,22 +7,29 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import ColumnLike, as_column
 
-# The two forms in which distributors write dates, yyyy-MM-dd and dd/MM/yyyy, and the label of a month.
-ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-DAY_FIRST_DATE = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
+# How reports label a month.
 MONTH_LABEL = "yyyy|MM"
 
 
 def parse_date(text: ColumnLike, extra_formats: Sequence[str] = ()) -> Column:
-    """A real day written exactly in one of the two forms, or in one of ``extra_formats``; otherwise null.
+    """A real day written exactly ``yyyy-MM-dd`` or ``dd/MM/yyyy``, or in one of ``extra_formats``; else null.
 
-    Checking the shape and casting is much cheaper than trying formats in turn, which raises and catches a
-    JVM exception on every miss.
+    Trying formats in turn raises and catches a JVM exception on every miss. A cast is much cheaper but
+    lenient, so the length and the separators are checked first, and that the day ends in a digit.
     """
     text = as_column(text)
+
+    def shaped(separator: str, places: tuple[int, int], year_at: int, day_at: int) -> Column:
+        separated = (text.substr(places[0], 1) == separator) & (text.substr(places[1], 1) == separator)
+        return separated & text.substr(day_at + 1, 1).between("0", "9") & (text.substr(year_at, 4) != "0000")
+
     reordered = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    parsed = F.when(text.rlike(ISO_DATE), text).when(text.rlike(DAY_FIRST_DATE), reordered).try_cast("date")
-    return F.coalesce(parsed, *(F.try_to_date(text, pattern) for pattern in extra_formats))
+    year_first = (
+        F.when(F.octet_length(text) != 10, None)
+        .when(shaped("-", (5, 8), year_at=1, day_at=9), text)
+        .when(shaped("/", (3, 6), year_at=7, day_at=1), reordered)
+    )
+    return F.coalesce(year_first.try_cast("date"), *(F.try_to_date(text, pattern) for pattern in extra_formats))
 
 
 def month_start(day: ColumnLike = "sale_date") -> Column:

@@ -1,17 +1,22 @@
 """Exact sums of quantities and amounts.
 
 Measures arrive as doubles, whose sums depend on row order: a sale and its refund may leave a residue that
-turns an idle day into a selling day. They are therefore added as decimals and become doubles again only in
-a report's last projection.
+turns an idle day into a selling day. Totals are therefore decimals with six places, and become doubles again
+only in a report's last projection.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sellthrough.functions.columns import ColumnLike, as_column
+from sellthrough.functions.columns import ColumnLike, as_column, whole_quotient
 
 EXACT = "decimal(38,6)"
 
+_MILLION = 10**6
+_BILLION = 10**9
+
 
 def is_finite(value: ColumnLike) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -24,13 +29,27 @@ def is_positive(value: ColumnLike) -> Column:
 
 
 def exact(value: ColumnLike) -> Column:
-    """The value as a decimal; null if it is NaN, infinite or has more than 32 whole digits."""
-    return as_column(value).try_cast(EXACT)
+    """The value as a decimal; null if it is NaN, infinite or has more than 27 whole digits."""
+    return as_column(value).try_cast("decimal(33,6)")
 
 
 def total_or_null(value: ColumnLike) -> Column:
-    """The exact sum of the usable values, null if there are none."""
-    return F.sum(exact(value))
+    """The sum of the values that are `exact`, null if there are none.
+
+    Spark allocates several objects to add one wide decimal. Billions, units and millionths are instead
+    summed as three integers, which is as fast as summing doubles, and put together once per group. Below a
+    billion a double is precise to the millionth, so only larger values are split by decimal arithmetic.
+    """
+    number, decimal = as_column(value).cast("double"), exact(value)
+
+    def part(of_number: Column, of_decimal: Column) -> Column:
+        return F.sum(F.when(F.abs(number) < _BILLION, of_number.cast("long")).otherwise(of_decimal.cast("long")))
+
+    billions = part(F.lit(0), whole_quotient(decimal, _BILLION))
+    units = part(F.rint(number), decimal % _BILLION)
+    millionths = part(F.rint((number - F.rint(number)) * _MILLION), decimal % 1 * _MILLION)
+    whole = (billions * F.lit(Decimal(_BILLION)) + units).cast("decimal(31,0)")
+    return whole + millionths * F.lit(Decimal(1) / _MILLION)
 
 
 def total(value: ColumnLike) -> Column:

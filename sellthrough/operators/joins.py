@@ -1,6 +1,7 @@
 """Joins that broadcast only behind a size check and do not pile a hot key onto one task."""
 
 import operator
+import re
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import ColumnLike
 
-BROADCAST_BYTES = 10 * 1024 * 1024
 SALTS = 1024
 
+_SIZE_UNITS = ["", "k", "m", "g", "t", "p"]
+
 
 def stored_bytes(rows: DataFrame) -> int:
     """The size of ``rows`` as Spark derives it from the files beneath them; huge if it is unknown."""
@@ -19,8 +21,10 @@ def stored_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the broadcast limit."""
-    return stored_bytes(rows) <= BROADCAST_BYTES
+    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``, 10 MB by default."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return stored_bytes(rows) <= int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

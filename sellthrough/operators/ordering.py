@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellthrough.functions.columns import ColumnLike
+from sellthrough.functions.columns import ColumnLike, whole_quotient
 from sellthrough.operators.joins import broadcast_if_small
 from sellthrough.workspace import materialize
 
@@ -21,10 +21,14 @@ BLOCK_BITS = 16
 def top_n(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with ``rank`` counting from 1 and never shared.
 
-    For ``n`` up to 1000, Spark keeps only each task's own first ``n`` per group before it shuffles.
+    For a short list, Spark keeps only each task's own first ``n`` per group before it shuffles. Beyond its
+    threshold it would sort whole groups in one task each, so `with_rank` takes over.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+    if n >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = with_rank(rows, keys, order)
+    else:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int"))
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
@@ -46,7 +50,7 @@ def exact_quantiles(
     """Per group and named fraction, the lowest value with at least that share of the values at or below it."""
     count = F.col("group_total")
     positions = {
-        name: _whole_quotient(count * share.numerator + share.denominator - 1, share.denominator)
+        name: whole_quotient(count * share.numerator + share.denominator - 1, share.denominator)
         for name, share in fractions.items()
     }
     return _values_at(rows, keys, value, positions)
@@ -55,7 +59,7 @@ def exact_quantiles(
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of each group; for an even count, the mean of the two middle values."""
     count = F.col("group_total")
-    positions = {"lower": _whole_quotient(count + 1, 2), "upper": _whole_quotient(count + 2, 2)}
+    positions = {"lower": whole_quotient(count + 1, 2), "upper": whole_quotient(count + 2, 2)}
     middle = _values_at(rows, keys, value, positions)
     return middle.select(*keys, ((F.col("lower") + F.col("upper")) / 2).alias(name))
 
@@ -101,7 +105,3 @@ def _sorted_blocks(
 def _running_total(value: str) -> Column:
     so_far = Window.partitionBy("_block").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
     return F.col("_total_before") + F.sum(value).over(so_far)
-
-
-def _whole_quotient(dividend: Column, divisor: int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))

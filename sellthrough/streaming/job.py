@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting, resuming, and replaying a backlog through them."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
     # Counting the state's rows would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_one_start_at_a_time = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -66,7 +68,7 @@ class StreamJob(ABC):
         self.table.recover()
         writer = self.changes(valid_sales(self.source(inbox, files_per_batch))).writeStream
         writer = writer.outputMode("update").trigger(**trigger).foreachBatch(self._on_batch)
-        with _temporarily(self.spark, settings):
+        with _one_start_at_a_time, _temporarily(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -15,7 +15,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Santiago",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -16,11 +16,11 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir) -> None:
     """The result has the statement's column names, types and rows, in any row order."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql).to_arrow_table()
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(_tuples(actual), _tuples(expected))
 

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what DuckDB computes from that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sellthrough import catalog
@@ -8,8 +10,22 @@ from tests.support import assert_matches_sql
 DEFINED = {name: query for name, query in catalog.queries().items() if catalog.defining_sql(query)}
 
 
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.fixture(scope="module")
+def results(request, spark, awkward, empty, medium):
+    """The selected cases' results. On small tables a query mostly waits for planning, so several run at once."""
+    folders = {"awkward": awkward, "empty": empty, "medium": medium}
+
+    def compute(name: str, tables: str):
+        return DEFINED[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["awkward", "empty", "medium"])
-def test_query_matches_its_definition(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(DEFINED[name](spark, data_dir), catalog.defining_sql(DEFINED[name]), data_dir)
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(results, request, name, tables):
+    sql = catalog.defining_sql(DEFINED[name])
+    assert_matches_sql(results[name, tables].result(), sql, request.getfixturevalue(tables))
