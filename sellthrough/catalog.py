@@ -33,7 +33,10 @@ def defining_sql(query: Query) -> str | None:
     """A complete statement over the input tables that gives the query's result, if SQL can state it."""
     package = query.__module__.rpartition(".")[0]
     definition = resources.files(package) / f"{query.__name__.removeprefix(_PREFIX)}.sql"
-    if not definition.is_file():
-        return None
+    return over_clean_inputs(definition.read_text(encoding="utf-8")) if definition.is_file() else None
+
+
+def over_clean_inputs(select: str) -> str:
+    """Complete a statement that reads the cleaned inputs by putting their definitions before it."""
     inputs = (resources.files(sellthrough) / "clean_inputs.sql").read_text(encoding="utf-8")
-    return f"{inputs}SELECT * FROM (\n{definition.read_text(encoding='utf-8')})"
+    return f"{inputs}SELECT * FROM (\n{select})"

@@ -4,17 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sellthrough import catalog
+from sellthrough.distributors.register import Register
 from sellthrough.plans import ingestion, publishing, refresh
+from sellthrough.plans.incremental import FirstPurchaseTable, SalesLedger, SellingDaysTable
 from sellthrough.plans.publishing import Destination
+from sellthrough.quality.quarantine import quarantine
 from sellthrough.reports.coverage import check_coverage
+from sellthrough.schemas import DISTRIBUTOR_UPDATES, SALES_FEED
 from sellthrough.session import start_session
 from sellthrough.sources.dataset import Dataset
-from sellthrough.sources.jdbc import JdbcStore
-from sellthrough.sources.stores import ParquetStore, TableStore
+from sellthrough.sources.jdbc import JdbcStore, configured_url
+from sellthrough.sources.line_archive import numbered_lines
+from sellthrough.sources.portuguese import PORTUGUESE_NAMES
+from sellthrough.sources.stores import ParquetStore, RenamedStore, TableStore
 from sellthrough.streaming.accounts import BuyingSpells, NewCustomers, RefundAlerts
 from sellthrough.streaming.daily_close import DailyClose
 from sellthrough.streaming.file_ingestion import FileIngestion
@@ -25,85 +32,147 @@ REPORTS = {
     "selling-days": publishing.publish_selling_days,
     "rankings": publishing.publish_rankings,
 }
-
-# Each streaming job, and the static inputs that it takes from the data folder.
+INCREMENTAL_TABLES = {
+    "sales": SalesLedger,
+    "first-purchases": FirstPurchaseTable,
+    "selling-days": SellingDaysTable,
+    "register": Register,
+}
 STREAMS = {
-    "ingest-files": (FileIngestion, []),
-    "new-customers": (NewCustomers, ["valid_sales"]),
-    "selling-days": (LiveSellingDays, ["distributors"]),
-    "top-sellers": (LiveTopSellers, ["distributors"]),
-    "daily-close": (DailyClose, []),
-    "buying-spells": (BuyingSpells, []),
-    "refund-alerts": (RefundAlerts, []),
+    "ingest-files": FileIngestion,
+    "new-customers": NewCustomers,
+    "selling-days": LiveSellingDays,
+    "top-sellers": LiveTopSellers,
+    "daily-close": DailyClose,
+    "buying-spells": BuyingSpells,
+    "refund-alerts": RefundAlerts,
 }
 
 OPTIONS = {
     "sales": "a sales CSV file, or a folder of them",
     "distributors": "the register's CSV file",
-    "warehouse": "the folder of the stored tables, or a JDBC URL (credentials: DB_USER, DB_PASSWORD)",
+    "warehouse": "the folder of the stored tables, or a JDBC URL (default: the environment's database)",
     "exports": "the folder for the Parquet and CSV exports",
     "data": "the folder of raw Parquet input tables",
+    "load": "Parquet files of feed messages, or of register updates",
     "inbox": "the folder in which new files land",
     "output": "the folder for the result",
     "every": "keep running and look for files this often, such as '1 minute'",
 }
 
 
+@dataclass(frozen=True)
+class Invocation:
+    """A session and a command's options, and the tables that these lead to."""
+
+    spark: SparkSession
+    options: argparse.Namespace
+
+    @property
+    def warehouse(self) -> TableStore:
+        """The store in ``--warehouse``, or else the database that the environment names."""
+        location = self.options.warehouse or configured_url()
+        if not location:
+            raise SystemExit(f"sellthrough {self.options.command}: this job needs --warehouse")
+        connect = JdbcStore.from_environment if location.startswith("jdbc:") else ParquetStore
+        store = connect(self.spark, location)
+        return RenamedStore(store, PORTUGUESE_NAMES) if self.options.portuguese else store
+
+    @property
+    def destination(self) -> Destination:
+        """Where reports are published."""
+        return Destination(self.warehouse, self.options.exports)
+
+    @property
+    def sales(self) -> DataFrame:
+        """The clean sales: from ``--data`` if that is given, or else as they were ingested."""
+        data = self.options.data
+        return Dataset(self.spark, data).sales if data else self.warehouse.read(ingestion.SALES_TABLE)
+
+    @property
+    def distributors(self) -> DataFrame:
+        """The clean register, from the same place as `sales`."""
+        data = self.options.data
+        return Dataset(self.spark, data).distributors if data else self.warehouse.read(ingestion.DISTRIBUTORS_TABLE)
+
+    def in_output_folder(self, job: type):
+        """An incremental table or streaming job in ``--output``, given the base table it consults, if any."""
+        if job is NewCustomers:
+            return job(self.spark, self.options.output, self.sales)
+        if job in (SellingDaysTable, LiveSellingDays, LiveTopSellers):
+            return job(self.spark, self.options.output, self.distributors)
+        return job(self.spark, self.options.output)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``. A failing job raises, so the process ends with an error."""
-    arguments = _parser().parse_args(argv)
+    options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or start_session(f"sellthrough {arguments.command}")
-    arguments.handler(spark, arguments)
+    spark = SparkSession.getActiveSession() or start_session(f"sellthrough {options.command}")
+    options.handler(Invocation(spark, options))
+
+
+def _refresh(call: Invocation) -> None:
+    """Ingest both inputs, publish all standard reports and check the coverage."""
+    refresh.refresh(call.options.sales, call.options.distributors, call.destination)
+    refresh.control_totals(call.destination).show(truncate=False)
+
+
+def _resume(call: Invocation) -> None:
+    """Continue a refresh that stopped midway."""
+    refresh.resume_refresh(call.destination)
+    refresh.control_totals(call.destination).show(truncate=False)
 
 
-def _ingest_sales(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _ingest_sales(call: Invocation) -> None:
     """Load sales CSV files into the clean sales table."""
-    ingestion.ingest_sales(arguments.sales, _warehouse(spark, arguments))
+    ingestion.ingest_sales(call.options.sales, call.warehouse)
 
 
-def _ingest_distributors(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _ingest_distributors(call: Invocation) -> None:
     """Load the register's CSV file into the clean distributors table."""
-    ingestion.ingest_distributors(arguments.distributors, _warehouse(spark, arguments))
+    ingestion.ingest_distributors(call.options.distributors, call.warehouse)
+
+
+def _quarantine(call: Invocation) -> None:
+    """Store the lines of sales CSV files that ingestion drops or reads only in part."""
+    quarantine(numbered_lines(call.spark, call.options.sales), call.warehouse)
 
 
-def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _publish(call: Invocation) -> None:
     """Publish one standard report from the ingested tables, or from --data."""
-    REPORTS[arguments.name](*_base_tables(spark, arguments), _destination(spark, arguments))
+    REPORTS[call.options.name](call.sales, call.distributors, call.destination)
 
 
-def _coverage(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _coverage(call: Invocation) -> None:
     """Show previews, the date range and the months covered, from --warehouse or --data."""
-    check_coverage(*_base_tables(spark, arguments))
+    check_coverage(call.sales, call.distributors)
 
 
-def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Ingest both inputs, publish all standard reports and check the coverage."""
-    destination = _destination(spark, arguments)
-    refresh.refresh(arguments.sales, arguments.distributors, destination)
-    refresh.control_totals(destination).show(truncate=False)
+def _rebuild(call: Invocation) -> None:
+    """Build an incremental table in --output afresh, from --warehouse or --data."""
+    job = INCREMENTAL_TABLES[call.options.name]
+    call.in_output_folder(job).store_history(call.distributors if job is Register else call.sales)
 
 
-def _resume(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Continue a refresh that stopped midway."""
-    destination = _destination(spark, arguments)
-    refresh.resume_refresh(destination)
-    refresh.control_totals(destination).show(truncate=False)
+def _update(call: Invocation) -> None:
+    """Apply one load to the incremental table in --output. Repeating a load has no effect."""
+    job = INCREMENTAL_TABLES[call.options.name]
+    reader = call.spark.read.schema(DISTRIBUTOR_UPDATES if job is Register else SALES_FEED)
+    call.in_output_folder(job).apply(reader.parquet(call.options.load))
 
 
-def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _stream(call: Invocation) -> None:
     """Start a streaming job, or resume the one that has its tables and progress in --output."""
-    job, inputs = STREAMS[arguments.name]
-    static = (getattr(Dataset(spark, _required(arguments, "data")), name) for name in inputs)
-    job(spark, arguments.output, *static).start(arguments.inbox, arguments.every).awaitTermination()
+    call.in_output_folder(STREAMS[call.options.name]).start(call.options.inbox, call.options.every).awaitTermination()
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _query(call: Invocation) -> None:
     """Run a ready-made query; write its result to a new Parquet folder, or show the first rows."""
-    result = catalog.queries()[arguments.name](spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    result = catalog.queries()[call.options.name](call.spark, call.options.data)
+    if call.options.output:
+        result.write.parquet(call.options.output)
     else:
         result.show()
 
@@ -112,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sellthrough", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(handler: Callable, required: Sequence[str], optional: Sequence[str] = (), jobs: dict | None = None) -> None:
+    def add(handler: Callable, required: Sequence[str], optional: Sequence[str], jobs: dict | None = None) -> None:
         command = commands.add_parser(
             handler.__name__.strip("_").replace("_", "-"),
             help=handler.__doc__,
@@ -125,36 +194,18 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("name", choices=jobs, metavar="NAME", help="one of those listed below")
         for option in (*required, *optional):
             command.add_argument(f"--{option}", required=option in required, help=OPTIONS[option])
-
-    add(_refresh, ["sales", "distributors", "warehouse", "exports"])
-    add(_resume, ["warehouse", "exports"])
-    add(_ingest_sales, ["sales", "warehouse"])
-    add(_ingest_distributors, ["distributors", "warehouse"])
-    add(_publish, ["warehouse", "exports"], ["data"], REPORTS)
+        if "warehouse" in optional:
+            command.add_argument("--portuguese", action="store_true", help="use Portuguese table and column names")
+
+    add(_refresh, ["sales", "distributors", "exports"], ["warehouse"])
+    add(_resume, ["exports"], ["warehouse"])
+    add(_ingest_sales, ["sales"], ["warehouse"])
+    add(_ingest_distributors, ["distributors"], ["warehouse"])
+    add(_quarantine, ["sales"], ["warehouse"])
+    add(_publish, ["exports"], ["warehouse", "data"], REPORTS)
     add(_coverage, [], ["warehouse", "data"])
-    add(_stream, ["inbox", "output"], ["data", "every"], {name: job for name, (job, _) in STREAMS.items()})
+    add(_rebuild, ["output"], ["warehouse", "data"], INCREMENTAL_TABLES)
+    add(_update, ["load", "output"], ["warehouse", "data"], INCREMENTAL_TABLES)
+    add(_stream, ["inbox", "output"], ["warehouse", "data", "every"], STREAMS)
     add(_query, ["data"], ["output"], catalog.queries())
     return parser
-
-
-def _required(arguments: argparse.Namespace, option: str) -> str:
-    if getattr(arguments, option) is None:
-        raise SystemExit(f"sellthrough {arguments.command}: this job needs --{option}")
-    return getattr(arguments, option)
-
-
-def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> TableStore:
-    location = _required(arguments, "warehouse")
-    return JdbcStore.from_environment(spark, location) if location.startswith("jdbc:") else ParquetStore(spark, location)
-
-
-def _destination(spark: SparkSession, arguments: argparse.Namespace) -> Destination:
-    return Destination(_warehouse(spark, arguments), arguments.exports)
-
-
-def _base_tables(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    if arguments.data:
-        data = Dataset(spark, arguments.data)
-        return data.sales, data.distributors
-    tables = _warehouse(spark, arguments)
-    return tables.read(ingestion.SALES_TABLE), tables.read(ingestion.DISTRIBUTORS_TABLE)

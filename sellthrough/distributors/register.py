@@ -33,8 +33,9 @@ class Register:
         self.table = PartitionedTable(spark, f"{folder}/distributors", schema)
         self.log = PartitionedTable(spark, f"{folder}/updates", DISTRIBUTOR_UPDATES)
 
-    def store(self, distributors: DataFrame) -> None:
-        """Fill the table with clean pairs of code and name."""
+    def store_history(self, distributors: DataFrame) -> None:
+        """Start afresh from clean pairs of code and name."""
+        self.log.overwrite(self.log.recover().read().limit(0))
         self.table.overwrite(distributors.withColumns({"update_id": F.lit(None), "effective_date": F.lit(None)}))
 
     def apply(self, load: DataFrame) -> None:
@@ -94,7 +95,7 @@ def revenue_by_name_at_sale(sales: DataFrame, history: DataFrame) -> DataFrame:
 def run_upsert_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the updates to the stored register in two loads, replay the first, and read the table back."""
     data, register = Dataset(spark, data_dir), Register(spark, new_folder(spark, "register"))
-    register.store(data.distributors)
+    register.store_history(data.distributors)
     loads = split_loads(data.distributor_updates, "update_id", 2)
     for load in [*loads, loads[0]]:
         register.apply(load)

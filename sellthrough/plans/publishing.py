@@ -55,8 +55,11 @@ class Destination:
 def publish_new_customers(sales: DataFrame, distributors: DataFrame, destination: Destination) -> None:
     """Replace the matrix's Parquet export and its table, which gains columns as months go by."""
     matrix = new_customer_matrix(sales, distributors)
-    matrix.write.parquet(destination.matrix_folder, mode="overwrite")
-    destination.tables.save(NEW_CUSTOMERS_TABLE, matrix, "overwrite", redefine=True)
+    concurrently(
+        sales.sparkSession,
+        partial(matrix.write.parquet, destination.matrix_folder, mode="overwrite"),
+        partial(destination.tables.save, NEW_CUSTOMERS_TABLE, matrix, "overwrite", redefine=True),
+    )
 
 
 def export_selling_days(report: DataFrame, folder: str) -> None:

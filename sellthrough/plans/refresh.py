@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +84,7 @@ def control_totals(destination: Destination) -> DataFrame:
     """Read all nine outputs back, and give each one's row count and the sum of its main figure."""
     spark = destination.tables.spark
     names = [SALES_TABLE, DISTRIBUTORS_TABLE, NEW_CUSTOMERS_TABLE, SELLING_DAYS_TABLE, *RANKING_TABLES.values()]
-    outputs = {name: destination.tables.read(name) for name in names}
+    outputs = dict(zip(names, concurrently(spark, *(partial(destination.tables.read, name) for name in names))))
     outputs[MATRIX_EXPORT] = spark.read.parquet(destination.matrix_folder)
     outputs[SELLING_DAYS_EXPORT] = read_export(spark, destination.selling_days_folder, REPORT_SCHEMA)
     figures = {
@@ -146,8 +146,12 @@ def _stages(progress: Progress, destination: Destination) -> list[Stage]:
             partial(ingestion.ingest_distributors, progress.distributors_csv, tables),
         )
 
+    @cache
+    def base_tables() -> tuple[DataFrame, DataFrame]:
+        return tables.read(SALES_TABLE), tables.read(DISTRIBUTORS_TABLE)
+
     def on_base_tables(job: Callable, *arguments: object) -> Callable[[], object]:
-        return lambda: job(tables.read(SALES_TABLE), tables.read(DISTRIBUTORS_TABLE), *arguments)
+        return lambda: job(*base_tables(), *arguments)
 
     return [
         Stage("ingestion", (SALES_TABLE, DISTRIBUTORS_TABLE), ingest),

@@ -1,14 +1,27 @@
 """CSV files that are archived as a table of lines: ``file_id``, ``line_no`` and ``line_text``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sellthrough.operators.ordering import with_rank
 from sellthrough.sources.csv_files import DIALECT
 
 LINES_PER_VOLUME = 250_000
 
 
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, or of all files below a folder, with each file's path as its ``file_id``."""
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = with_rank(lines, ["file_id"], ["block_start", "serial"])
+    return numbered.select("file_id", F.col("rank").alias("line_no"), "line_text")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """All lines but the blank ones and each file's first."""
     return lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))

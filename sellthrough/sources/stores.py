@@ -1,6 +1,7 @@
 """Named tables at a place that the caller chooses, with the same save rules everywhere."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -14,6 +15,9 @@ SAVE_MODES = ("append", "overwrite", "ignore", "error")
 class TableExistsError(RuntimeError):
     """A save in mode ``error`` met an existing table."""
 
+    def __init__(self, name: str):
+        super().__init__(f"Table {name} exists already.")
+
 
 class ColumnMismatchError(RuntimeError):
     """The rows to be saved do not have the columns of the existing table."""
@@ -48,15 +52,10 @@ class TableStore(ABC):
         change = self._column_change(name, rows) if mode in ("append", "overwrite") else ColumnChange()
         if change and not (redefine and mode == "overwrite"):
             raise ColumnMismatchError(f"The rows do not fit table {name}: {change}.")
-        try:
-            if change:
-                self._redefine(name, rows)
-            else:
-                self._write(name, rows, mode)
-        except AnalysisException as error:
-            if error.getCondition() in ("PATH_ALREADY_EXISTS", "TABLE_OR_VIEW_ALREADY_EXISTS"):
-                raise TableExistsError(f"Table {name} exists already.") from error
-            raise
+        if change:
+            self._redefine(name, rows)
+        else:
+            self._write(name, rows, mode)
         return change
 
     @abstractmethod
@@ -105,7 +104,51 @@ class ParquetStore(TableStore):
             raise
 
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        if mode == "error" and files.exists(self.spark, f"{self.root}/{name}"):
+            raise TableExistsError(name)
         rows.write.parquet(f"{self.root}/{name}", mode=mode)
 
     def _redefine(self, name: str, rows: DataFrame) -> None:
         self._write(name, rows, "overwrite")
+
+
+@dataclass(frozen=True)
+class StoredAs:
+    """The names under which a table and its leading columns are stored. Further columns keep theirs."""
+
+    table: str
+    columns: Mapping[str, str]
+
+
+class RenamedStore(TableStore):
+    """A view of another store, whose readers expect some tables and columns under other names."""
+
+    def __init__(self, store: TableStore, names: Mapping[str, StoredAs]):
+        super().__init__(store.spark)
+        self.store = store
+        self.names = names
+
+    def read(self, name: str) -> DataFrame:
+        rows = self.store.read(self._stored_as(name).table)
+        return rows.toDF(*self._own_names(name, rows.columns))
+
+    def _target_columns(self, name: str, rows: DataFrame) -> list[str]:
+        return self._own_names(name, self.store._target_columns(*self._translated(name, rows)))
+
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        self.store._write(*self._translated(name, rows), mode)
+
+    def _redefine(self, name: str, rows: DataFrame) -> None:
+        self.store._redefine(*self._translated(name, rows))
+
+    def _stored_as(self, name: str) -> StoredAs:
+        return self.names.get(name, StoredAs(name, {}))
+
+    def _translated(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
+        stored = self._stored_as(name)
+        leading = (rows[own].alias(other) for own, other in stored.columns.items())
+        return stored.table, rows.select(*leading, *(own for own in rows.columns if own not in stored.columns))
+
+    def _own_names(self, name: str, stored_columns: list[str]) -> list[str]:
+        own_name = {other: own for own, other in self._stored_as(name).columns.items()}
+        return [own_name.get(column, column) for column in stored_columns]

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables, write_tables
+from tests.support import settings
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     """A plain session in a zone whose clocks change at midnight, since no result may depend on either."""
-    settings = {
+    options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.driver.memory": "6g",
@@ -22,7 +23,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    return SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,11 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Treat every table as too large to broadcast, and keep shuffles from shrinking to one partition."""
+    changes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, changes):
+        yield

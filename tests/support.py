@@ -1,11 +1,59 @@
-"""Comparing results, and running the library's SQL definitions in DuckDB."""
+"""Building small inputs, comparing results, and running the library's SQL definitions in DuckDB."""
 
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from sellthrough import catalog
+
+
+def frame(schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows. Going through Arrow spares each test the start of Python workers."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return SparkSession.active().createDataFrame(pa.Table.from_pylist(records, layout), StructType.fromDDL(schema))
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_at(target: object, method: str) -> Iterator[None]:
+    """Expect the block to reach a method, and end it there as a crash would."""
+    with mock.patch.object(target, method, side_effect=InterruptedError), pytest.raises(InterruptedError):
+        yield
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def data_files(folder) -> dict[Path, int]:
+    """The data files of the tables below a folder, each with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*") if "_pending" not in path.parts}
 
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
@@ -16,6 +64,17 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def from_clean_inputs(select: str, data_dir) -> list[tuple]:
+    """The rows of a statement over the cleaned inputs, such as ``sales``, computed without Spark."""
+    with connect(data_dir) as connection:
+        return connection.sql(catalog.over_clean_inputs(select)).fetchall()
+
+
+def assert_matches_definition(result: DataFrame, query: catalog.Query, data_dir) -> None:
+    """A result that was reached some other way equals what the query is defined to return."""
+    assert_matches_sql(result, catalog.defining_sql(query), data_dir)
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir) -> None:
     """The result has the statement's column names, types and rows, in any row order."""
     with connect(data_dir) as connection:
