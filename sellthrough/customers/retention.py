@@ -42,6 +42,43 @@ def monthly_customer_flows(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Per code and month, five parts that lead exactly from ``previous_revenue`` to ``revenue``.
+
+    Revenue is ``won`` from new customers and ``regained`` from those back after a pause. It has ``grown`` or
+    ``shrunk`` with those who bought in both months, and is ``lost`` with those who stayed away.
+    """
+    account, spent = Window.partitionBy(*ACCOUNT).orderBy("month"), F.col("revenue")
+    spending = sales.groupBy(*ACCOUNT, month_start()).agg(total("amount").alias("revenue"))
+    visits = spending.withColumns(
+        {
+            "pause": months_apart("month", F.lag("month").over(account)),
+            "change": spent - F.lag(spent).over(account),
+            "stays": F.lead("month").over(account).eqNullSafe(F.add_months("month", 1)),
+        }
+    )
+    pause, change = F.col("pause"), F.col("change")
+    parts = {
+        "won": F.when(pause.isNull(), spent),
+        "regained": F.when(pause > 1, spent),
+        "grown": F.when((pause == 1) & (change > 0), change),
+        "shrunk": F.when((pause == 1) & (change < 0), change),
+        "lost": F.when(~F.col("stays"), -spent),
+        "revenue": spent,
+    }
+    sums = (total(part).alias(name) for name, part in parts.items())
+    months = materialize(visits.groupBy("distributor_id", "month").agg(*sums))
+
+    def month_before(name: str) -> Column:
+        return F.lag(name, default=0).over(Window.partitionBy("distributor_id").orderBy("month"))
+
+    return (
+        fill_months(months, ["distributor_id"], until=latest(months, "month"))
+        .withColumns({"previous_revenue": month_before("revenue"), "lost": month_before("lost")})
+        .select("distributor_id", month_label(), *map(as_double, ["previous_revenue", *parts]))
+    )
+
+
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For the customers that a code won in one month: how many buy at each later age, and what they bring."""
     months = sales.groupBy(*ACCOUNT, month_start()).agg(total("amount").alias("revenue"))
@@ -99,6 +136,11 @@ def run_monthly_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_customer_flows(Dataset(spark, data_dir).valid_sales)
 
 
+def run_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each distributor's revenue changed from month to month: customers won, regained, kept and lost."""
+    return revenue_bridge(Dataset(spark, data_dir).sales)
+
+
 def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's new customers of a distributor, followed through later months."""
     return cohort_retention(Dataset(spark, data_dir).sales)

@@ -1,35 +1,45 @@
 """How long customers take to buy again. Only distinct dates matter, so copies in the sales do no harm."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import sum_if
+from sellthrough.functions.money import ratio
 from sellthrough.operators.timeline import latest, so_far
 from sellthrough.schemas import ACCOUNT
 from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
 
 
-def visit_gaps(sales: DataFrame) -> DataFrame:
-    """Each account's distinct dates with the days to the next one, ``gap``; null for the last.
+def visit_days(sales: DataFrame) -> DataFrame:
+    """Each account's distinct dates, ascending, as the array ``days``.
 
-    Even the busiest account has no more rows here than the calendar has days.
+    The calendar bounds the array however many rows the account has, and each task merges its own rows before
+    the only shuffle.
     """
-    following = F.lead("sale_date").over(Window.partitionBy(*ACCOUNT).orderBy("sale_date"))
-    return sales.select(*ACCOUNT, "sale_date").distinct().withColumn("gap", F.datediff(following, "sale_date"))
+    return sales.groupBy(*ACCOUNT).agg(F.sort_array(F.collect_set("sale_date")).alias("days"))
+
+
+def visit_gaps(sales: DataFrame) -> DataFrame:
+    """Each account's distinct dates with the days to the next one, ``gap``; null for the last."""
+    visits = F.inline(F.arrays_zip("days", _gaps())).alias("sale_date", "gap")
+    return visit_days(sales).select(*ACCOUNT, visits)
 
 
 def repurchase_intervals(sales: DataFrame, patience: float = 3) -> DataFrame:
     """The gaps of each account that bought twice; it is ``overdue`` after ``patience`` times its median gap."""
+    count = F.size("gaps")
+    lower, upper = (F.get("gaps", F.shiftright(place, 1)) for place in (count - 1, count))
     accounts = materialize(
-        visit_gaps(sales)
-        .groupBy(*ACCOUNT)
-        .agg(
-            F.count("*").alias("purchase_days"),
-            F.avg("gap").alias("mean_gap"),
-            F.median("gap").alias("median_gap"),
-            F.max("gap").alias("max_gap"),
-            F.max("sale_date").alias("last_date"),
+        visit_days(sales)
+        .withColumn("gaps", F.sort_array(_gaps()))
+        .select(
+            *ACCOUNT,
+            F.size("days").cast("long").alias("purchase_days"),
+            ratio(F.datediff(F.array_max("days"), F.array_min("days")), count).alias("mean_gap"),
+            ((lower + upper) / 2).alias("median_gap"),
+            F.array_max("gaps").alias("max_gap"),
+            F.array_max("days").alias("last_date"),
         )
     )
     return (
@@ -45,9 +55,8 @@ def second_purchase_curve(sales: DataFrame) -> DataFrame:
 
     An account that has not come back stays at risk until the data ends, rather than counting as lost.
     """
-    accounts = visit_gaps(sales).groupBy(*ACCOUNT).agg(
-        F.min_by("gap", "sale_date").alias("first_gap"), F.max("sale_date").alias("last_date")
-    )
+    first_gap = F.datediff(F.get("days", 1), F.get("days", 0))
+    accounts = visit_days(sales).withColumns({"first_gap": first_gap, "last_date": F.array_max("days")})
     alike = materialize(accounts.groupBy("distributor_id", "first_gap", "last_date").count())
     wait = F.coalesce("first_gap", F.datediff(latest(alike, "last_date"), "last_date"))
     waits = (
@@ -72,3 +81,9 @@ def run_repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each distributor's new customers take to buy again."""
     return second_purchase_curve(Dataset(spark, data_dir).valid_sales)
+
+
+def _gaps() -> Column:
+    """The days from each entry of `visit_days` to the next."""
+    count = F.size("days") - 1
+    return F.zip_with(F.slice("days", 2, count), F.slice("days", 1, count), F.datediff)

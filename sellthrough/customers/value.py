@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import WORD_BITS, single_bit
 from sellthrough.functions.money import EXACT, as_double, ratio, to_cents, total
 from sellthrough.operators.ordering import exact_quantiles, with_running_total
 from sellthrough.operators.timeline import latest
@@ -15,11 +16,18 @@ _FIFTHS = {f"fifth_{k}": Fraction(k, 5) for k in range(1, 5)}
 
 
 def customer_profiles(sales: DataFrame) -> DataFrame:
-    """Per customer: ``recency_days`` at the end of the data, ``frequency`` in days and the exact ``monetary``."""
+    """Per customer: ``recency_days`` at the end of the data, ``frequency`` in days and the exact ``monetary``.
+
+    Distinct days are counted as bits, so a customer takes one row per two months rather than one per day.
+    """
+    day = F.unix_date("sale_date")
+    spans = sales.groupBy("customer_id", F.floor(day / WORD_BITS)).agg(
+        F.max("sale_date").alias("last_date"), F.bit_or(single_bit(day)).alias("days"), total("amount").alias("amount")
+    )
     customers = materialize(
-        sales.groupBy("customer_id").agg(
-            F.max("sale_date").alias("last_date"),
-            F.count_distinct("sale_date").alias("frequency"),
+        spans.groupBy("customer_id").agg(
+            F.max("last_date").alias("last_date"),
+            F.sum(F.bit_count("days")).alias("frequency"),
             total("amount").alias("monetary"),
         )
     )

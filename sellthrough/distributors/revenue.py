@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import single_bit, whole_quotient
 from sellthrough.functions.dates import month_label, month_start
 from sellthrough.functions.money import as_double, ratio, to_cents, total, total_or_null
 from sellthrough.operators.joins import side_by_side
@@ -11,14 +12,10 @@ from sellthrough.schemas import SELLER
 from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
 
+# What the rollup groups by. Columns that a level or a grain leaves out are null in its rows.
 _ORG_LEVELS = [SELLER, SELLER[:1], []]
-
-# The periods within a year: grain, what follows the year in the label, and one bit for each month covered.
-_PARTS_OF_YEAR = [
-    *(("month", f"|{index + 1:02d}", 0b1 << index) for index in range(12)),
-    *(("quarter", f"|Q{index + 1}", 0b111 << 3 * index) for index in range(4)),
-    ("year", "", 2**12 - 1),
-]
+_GRAINS = [["year", "month"], ["year", "quarter"], ["year"], []]
+_CELL = [*SELLER, "year", "quarter", "month"]
 
 
 def rolling_revenue(sales: DataFrame) -> DataFrame:
@@ -55,9 +52,19 @@ def revenue_rollup(sales: DataFrame) -> DataFrame:
 
     Rows and revenue add up from each seller's months. Customers do not, so they are counted apart.
     """
-    keys = ["grain", "period", "org_level", *SELLER]
-    rollup = side_by_side(keys, _rolled_up_totals(sales), _rolled_up_customers(sales))
-    return rollup.select(*keys, "sale_rows", "customers", as_double("revenue"))
+    cells = side_by_side(["org_level", *_CELL], _rolled_up_totals(sales), _rolled_up_customers(sales))
+    grain = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in ("month", "quarter", "year")), F.lit("all"))
+    year, quarter, month = (F.col(name).cast("string") for name in ("year", "quarter", "month"))
+    label = [F.coalesce(F.lpad(year, 4, "0"), F.lit("all")), F.concat(F.lit("Q"), quarter), F.lpad(month, 2, "0")]
+    return cells.select(
+        grain.alias("grain"),
+        F.concat_ws("|", *label).alias("period"),
+        "org_level",
+        *SELLER,
+        "sale_rows",
+        "customers",
+        "revenue",
+    )
 
 
 def run_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,43 +88,44 @@ def _org_level() -> Column:
 
 
 def _rolled_up_totals(sales: DataFrame) -> DataFrame:
-    months = sales.groupBy(*SELLER, month_start()).agg(
-        F.count("*").alias("sale_rows"), total_or_null("amount").alias("amount")
-    )
-    labels = {
-        "month": month_label(),
-        "quarter": F.date_format("month", "yyyy|'Q'Q"),
-        "year": F.date_format("month", "yyyy"),
-        "all": F.lit("all"),
-    }
-    periods = F.explode(F.create_map(*(part for grain, label in labels.items() for part in (F.lit(grain), label))))
+    calendar = {"year": F.year("sale_date"), "month": F.month("sale_date")}
     return (
-        months.select("*", periods.alias("grain", "period"))
-        .groupingSets([["grain", "period", *level] for level in _ORG_LEVELS], "grain", "period", *SELLER)
-        .agg(_org_level(), F.sum("sale_rows").alias("sale_rows"), to_cents(total_or_null("amount")).alias("revenue"))
+        sales.withColumns(calendar)
+        .groupBy(*SELLER, *calendar)
+        .agg(F.count("*").alias("sale_rows"), total_or_null("amount").alias("amount"))
+        .withColumn("quarter", whole_quotient(F.col("month") + 2, 3).cast("int"))
+        .groupingSets([[*level, *grain] for level in _ORG_LEVELS for grain in _GRAINS], *_CELL)
+        .agg(
+            _org_level(),
+            F.sum("sale_rows").alias("sale_rows"),
+            to_cents(total_or_null("amount")).cast("double").alias("revenue"),
+        )
     )
 
 
 def _rolled_up_customers(sales: DataFrame) -> DataFrame:
     """A customer's year is one row with a bit per month, rather than a row for every period they bought in."""
-    month_bit = F.call_function("shiftleft", F.lit(1), F.month("sale_date") - 1)
     years = sales.groupBy(*SELLER, "customer_id", F.year("sale_date").alias("year"))
     spans = [["customer_id", *level, *time] for level in _ORG_LEVELS for time in (["year"], [])]
     customers = (
-        years.agg(F.bit_or(month_bit).alias("months"))
+        years.agg(F.bit_or(single_bit(F.month("sale_date") - 1)).alias("months"))
         .groupingSets(spans, "customer_id", *SELLER, "year")
         .agg(_org_level(), F.bit_or("months").alias("months"))
     )
 
-    def counted(grain: str, period: Column, months: int) -> Column:
-        buyers = F.count_if(F.col("months").bitwiseAND(months) != 0)
-        return F.struct(F.lit(grain).alias("grain"), period.alias("period"), buyers.alias("customers"))
+    def counted(bits: int, quarter: int | None = None, month: int | None = None) -> Column:
+        buyers = F.sum((F.col("months").bitwiseAND(bits) != 0).cast("int"))
+        return F.struct(F.lit(quarter).alias("quarter"), F.lit(month).alias("month"), buyers.alias("customers"))
 
-    parts = (counted(grain, F.format_string(f"%04d{part}", "year"), months) for grain, part, months in _PARTS_OF_YEAR)
-    counts = F.when(F.col("year").isNull(), F.array(counted("all", F.lit("all"), -1))).otherwise(F.array(*parts))
+    counts = F.array(
+        *(counted(0b1 << index, month=index + 1) for index in range(12)),
+        *(counted(0b111 << 3 * index, quarter=index + 1) for index in range(4)),
+        counted(0b111_111_111_111),
+    )
+    is_period = F.col("year").isNotNull() | F.coalesce("quarter", "month").isNull()
     return (
         customers.groupBy("org_level", *SELLER, "year")
         .agg(counts.alias("counts"))
-        .select("org_level", *SELLER, F.inline("counts"))
-        .where(F.col("customers") > 0)
+        .select("org_level", *SELLER, "year", F.inline("counts"))
+        .where(is_period & (F.col("customers") > 0))
     )

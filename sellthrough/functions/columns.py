@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
+WORD_BITS = 64
+
 
 def as_column(value: ColumnLike) -> Column:
     """Accept a column or its name."""
@@ -24,6 +26,11 @@ def whole_quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def single_bit(place: ColumnLike) -> Column:
+    """A word with one bit set, at ``place`` modulo `WORD_BITS`. ``bit_or`` gathers such words into a small set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), as_column(place).cast("int"))
+
+
 def sum_if(condition: Column, value: ColumnLike) -> Column:
     """Sum ``value`` over the rows that meet ``condition``; 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))

@@ -29,7 +29,8 @@ def parse_date(text: ColumnLike, extra_formats: Sequence[str] = ()) -> Column:
         .when(shaped("-", (5, 8), year_at=1, day_at=9), text)
         .when(shaped("/", (3, 6), year_at=7, day_at=1), reordered)
     )
-    return F.coalesce(year_first.try_cast("date"), *(F.try_to_date(text, pattern) for pattern in extra_formats))
+    others = (F.try_to_date(text, pattern) for pattern in extra_formats)
+    return F.coalesce(year_first.try_cast("date"), *(F.when(F.year(day).between(1, 9999), day) for day in others))
 
 
 def month_start(day: ColumnLike = "sale_date") -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.money import is_positive, ratio
 from sellthrough.models.holdout import cutoff_date
-from sellthrough.operators.joins import broadcast_if_small
+from sellthrough.operators.joins import broadcast_if_small, look_up
 from sellthrough.schemas import ACCOUNT, SALE_COLUMNS
 from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
@@ -39,8 +39,7 @@ def impute_missing_amounts(sales: DataFrame, held_out_days: int = 90) -> DataFra
 
     missing = F.col("amount").isNull()
     return (
-        counted.where(missing | (is_positive("amount") & held_out))
-        .join(broadcast_if_small(codes), "distributor_id", "left")
+        look_up(counted.where(missing | (is_positive("amount") & held_out)), codes, ["distributor_id"], "left")
         .join(broadcast_if_small(accounts), ACCOUNT, "left")
         .select(*SALE_COLUMNS, F.when(missing, "missing").otherwise("test").alias("kind"), estimate.alias("estimate"))
         .replace(float("inf"), sys.float_info.max, "estimate")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.money import total
 from sellthrough.models.holdout import cutoff_date
-from sellthrough.operators.joins import broadcast_if_small
+from sellthrough.operators.joins import look_up
 from sellthrough.reports.new_customers import first_dates
 from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
@@ -33,7 +33,7 @@ def distributor_recommendations(sales: DataFrame, count: int = 3, held_out_days:
     depth = F.size("codes") + count
     candidates = F.concat(F.slice("favourites", 1, depth), F.slice(popular.scalar(), 1, depth))
     return (
-        customers.join(broadcast_if_small(favourites), "home")
+        look_up(customers, favourites, ["home"])
         .withColumn("chosen", F.slice(F.array_except(candidates, "codes"), 1, count))
         .select("customer_id", F.posexplode("chosen").alias("index", "distributor_id"))
         .select("customer_id", (F.col("index") + 1).alias("rank"), "distributor_id")

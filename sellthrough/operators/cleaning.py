@@ -1,8 +1,10 @@
 """Cleaning of sales and distributors from any source, and the steps it is made of."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -19,11 +21,14 @@ def trim_strings(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.trim(rows[name]) for name in text})
 
 
+def has_keys(keys: Sequence[str] = SALE_KEYS) -> Column:
+    """Whether none of ``keys`` is null, in a form that a file scan can take over."""
+    return reduce(operator.and_, (F.col(key).isNotNull() for key in keys))
+
+
 def require_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows with a null in any of ``keys``, through filters that a file scan can take over."""
-    for key in keys:
-        rows = rows.where(F.col(key).isNotNull())
-    return rows
+    """Drop rows with a null in any of ``keys``."""
+    return rows.where(has_keys(keys))
 
 
 def deduplicate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

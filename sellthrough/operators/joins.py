@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from sellthrough.functions.columns import ColumnLike
 
 SALTS = 1024
+LOOKUP_BROADCAST_BYTES = 16 * 1024 * 1024
+LOOKUP_COPIES = 64
 
 _SIZE_UNITS = ["", "k", "m", "g", "t", "p"]
 
@@ -36,9 +38,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a far smaller table on keys that are few, so that any of them may hold much of ``rows``.
+
+    The table is broadcast if it is within `LOOKUP_BROADCAST_BYTES`. A larger one is repeated instead, and
+    each key's rows are dealt out among its copies.
+    """
+    if stored_bytes(table) <= LOOKUP_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
+    dealt = rows.withColumn("_copy", F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_COPIES)))
+    return dealt.join(copies.hint("merge"), [*keys, "_copy"], how).drop("_copy")
+
+
 def attach_names(rows: DataFrame, distributors: DataFrame) -> DataFrame:
     """Add ``distributor``: one row for each name of the row's code, or one with null if it has none."""
-    return rows.join(broadcast_if_small(distributors), "distributor_id", "left")
+    return look_up(rows, distributors, ["distributor_id"], "left")
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,28 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import WORD_BITS, single_bit, whole_quotient
 from sellthrough.workspace import materialize
 
 
-def presence_pivot(
-    rows: DataFrame, keys: Sequence[str], label: str, labels: Sequence[str] | None = None
-) -> DataFrame:
+def presence_pivot(rows: DataFrame, keys: Sequence[str], label: str, labels: Sequence[str] | None = None) -> DataFrame:
     """One row per key and one integer column per label: 1 if the key has a row with that label, else 0.
 
     Without ``labels``, the columns are the labels in the data, ascending, and their number is limited by
-    ``spark.sql.pivotMaxValues``. Only the few labels that a key really has cross the shuffle; its row is
-    widened afterwards.
+    ``spark.sql.pivotMaxValues``. A row crosses the shuffle as one bit per label, and is widened afterwards.
     """
-    present = rows.groupBy(*keys).agg(F.collect_set(label).alias("_labels"))
     if labels is None:
-        present = materialize(present)
-        labels = _distinct_labels(present)
-    return present.select(*keys, *(F.array_contains("_labels", name).cast("int").alias(name) for name in labels))
-
-
-def _distinct_labels(present: DataFrame) -> list[str]:
-    most = int(present.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = present.select(F.explode("_labels").alias("label")).distinct().orderBy("label").take(most + 1)
+        rows = materialize(rows.select(*keys, label))
+        labels = _distinct_labels(rows, label)
+    placed = rows.withColumn("_place", F.array_position(F.lit(list(labels)).cast("array<string>"), F.col(label)) - 1)
+    word = F.when(F.col("_place") >= 0, whole_quotient(F.col("_place"), WORD_BITS))
+    words = (
+        F.bit_or(F.when(word == number, single_bit("_place")).otherwise(0)).alias(f"_word_{number}")
+        for number in range(len(labels) // WORD_BITS + 1)
+    )
+    cells = (
+        F.bit_get(f"_word_{place // WORD_BITS}", F.lit(place % WORD_BITS)).cast("int").alias(name)
+        for place, name in enumerate(labels)
+    )
+    return placed.groupBy(*keys).agg(*words).select(*keys, *cells)
+
+
+def _distinct_labels(rows: DataFrame, label: str) -> list[str]:
+    most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = rows.select(label).dropna().distinct().orderBy(label).take(most + 1)
     if len(found) > most:
         raise ValueError(f"The pivot needs more than {most} columns; raise spark.sql.pivotMaxValues to allow it.")
-    return [row.label for row in found]
+    return [row[label] for row in found]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.money import is_positive
 from sellthrough.operators.cleaning import drop_copies
-from sellthrough.operators.joins import broadcast_if_small
+from sellthrough.operators.joins import look_up
 from sellthrough.operators.ordering import exact_median
 from sellthrough.operators.timeline import fill_days
 from sellthrough.schemas import SALE_COLUMNS
@@ -22,7 +22,7 @@ def unit_price_outliers(sales: DataFrame, factor: float = 5) -> DataFrame:
     medians = materialize(exact_median(_priced(drop_copies(sales)), market, "unit_price", "median_price"))
     price, median = F.col("unit_price"), F.col("median_price")
     side = F.when(price > factor * median, "high").when(median > factor * price, "low")
-    judged = _priced(sales).join(broadcast_if_small(medians), market)
+    judged = look_up(_priced(sales), medians, market)
     return judged.where(side.isNotNull()).select(*SALE_COLUMNS, price, median, side.alias("side")).distinct()
 
 

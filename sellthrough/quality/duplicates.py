@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import sum_if
 from sellthrough.functions.money import exact, total
-from sellthrough.operators.cleaning import normalize_sales, valid_sales
+from sellthrough.operators.cleaning import has_keys, normalize_sales, valid_sales
 from sellthrough.schemas import SALE_COLUMNS
 from sellthrough.sources.dataset import Dataset
 
@@ -17,8 +17,7 @@ def cleaning_reconciliation(raw: DataFrame) -> DataFrame:
         .groupBy(*SALE_COLUMNS)
         .agg(F.count("*").alias("copies"), F.count_if("day_first").alias("day_first"))
     )
-    dated = F.col("sale_date").isNotNull()
-    kept = dated & F.col("distributor_id").isNotNull() & F.col("customer_id").isNotNull()
+    dated, kept = F.col("sale_date").isNotNull(), has_keys()
     return groups.groupBy("distributor_id").agg(
         F.sum("copies").alias("raw_rows"),
         sum_if(~dated, "copies").alias("bad_date_rows"),

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sellthrough.functions.columns import evaluated_once
 from sellthrough.functions.dates import parse_date
 from sellthrough.functions.fields import parse_field
 from sellthrough.schemas import ACCOUNT, SALES_CSV
-from sellthrough.sources.csv_files import DIALECT, as_text
 from sellthrough.sources.dataset import Dataset
-from sellthrough.sources.line_archive import data_lines
+from sellthrough.sources.line_archive import split_fields
 from sellthrough.sources.stores import ParquetStore, TableStore
 from sellthrough.workspace import new_folder
 
@@ -20,24 +18,17 @@ FATAL_PROBLEMS = ["date", *ACCOUNT]
 
 def problem_lines(lines: DataFrame) -> DataFrame:
     """Archived sales lines that have ``problems``, and whether ingestion ``rejected`` them for these."""
-    declared = StructType.fromDDL(SALES_CSV)
-    # With every field read as text, the only line that the parser sets aside is one of the wrong width.
-    layout = as_text(declared).add("wrong_width", "string").simpleString()
-    fields = F.from_csv("line_text", layout, {**DIALECT, "columnNameOfCorruptRecord": "wrong_width"})
-
-    text = F.col("fields")
-    is_null = {field.name: parse_field(text[field.name], field.dataType).isNull() for field in declared}
+    is_null = {f.name: parse_field(F.col(f.name), f.dataType).isNull() for f in StructType.fromDDL(SALES_CSV)}
     checks = {
-        "field_count": text["wrong_width"].isNotNull(),
-        "date": parse_date(text["sale_date"]).isNull(),
+        "field_count": F.col("wrong_width"),
+        "date": parse_date("sale_date").isNull(),
         **{name: is_null[name] for name in ACCOUNT},
-        **{name: is_null[name] & text[name].isNotNull() for name in ("quantity", "amount")},
+        **{name: is_null[name] & F.col(name).isNotNull() for name in ("quantity", "amount")},
     }
     problems = F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
     rejected = F.arrays_overlap(F.split("problems", ","), F.lit(FATAL_PROBLEMS))
     return (
-        data_lines(lines)
-        .withColumn("fields", evaluated_once(fields))
+        split_fields(lines, SALES_CSV)
         .withColumn("problems", problems)
         .where(F.col("problems") != "")
         .select(*lines.columns, "problems", rejected.alias("rejected"))

@@ -41,10 +41,11 @@ def month_columns(matrix: DataFrame) -> list[str]:
 def fold_matrix(matrix: DataFrame) -> DataFrame:
     """A matrix under a fixed schema: its cells as a string of digits, and the months that hold a 1."""
     months = month_columns(matrix)
-    return matrix.select(
+    marked = F.filter(F.lit(months).cast("array<string>"), lambda _, place: F.col("cells")[place] == 1)
+    return matrix.select(*MATRIX_KEYS, F.array(*months).cast("array<int>").alias("cells")).select(
         *MATRIX_KEYS,
-        F.concat_ws("", *months).alias("flags"),
-        F.concat_ws(",", *(F.when(F.col(month) == 1, month) for month in months)).alias("new_months"),
+        F.array_join(F.col("cells").cast("array<string>"), "").alias("flags"),
+        F.array_join(marked, ",").alias("new_months"),
     )
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.dates import month_label, month_start, months_apart
 from sellthrough.functions.money import as_double, ratio, to_cents, total
-from sellthrough.operators.joins import side_by_side, with_group_aggregate
+from sellthrough.operators.joins import side_by_side
 from sellthrough.operators.ordering import with_rank
 from sellthrough.operators.timeline import so_far
+from sellthrough.reports.new_customers import first_dates
 from sellthrough.reports.rankings import TOP_TEN, ranking_order, seller_months
 from sellthrough.reports.selling_days import daily_totals, is_selling_day
 from sellthrough.schemas import ACCOUNT, SELLER
@@ -44,10 +45,11 @@ def seller_productivity(sales: DataFrame) -> DataFrame:
     earnings = days.agg(F.count_if(is_selling_day()).alias("active_days"), total("amount").alias("revenue"))
 
     served = sales.groupBy(*SELLER, "customer_id", month_start()).agg(F.min("sale_date").alias("served_from"))
-    served = with_group_aggregate(served, ACCOUNT, "seller", F.min, first_date="served_from")
-    clientele = served.groupBy(*SELLER, "month").agg(
-        F.count("*").alias("customers"),
-        F.count_if(F.col("served_from") == F.col("first_date")).alias("new_customers"),
+    openings = first_dates(sales).select(*ACCOUNT, F.col("first_date").alias("served_from"), F.lit(1).alias("won"))
+    clientele = (
+        served.join(openings, [*ACCOUNT, "served_from"], "left")
+        .groupBy(*SELLER, "month")
+        .agg(F.count("*").alias("customers"), F.count("won").alias("new_customers"))
     )
     return side_by_side([*SELLER, "month"], earnings, clientele).select(
         *SELLER,

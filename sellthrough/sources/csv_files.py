@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from sellthrough.functions.fields import parse_field
 
@@ -26,9 +26,19 @@ def stream_csv(spark: SparkSession, folder: str, schema: str, files_per_batch: i
     return _scan(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, schema)
 
 
-def as_text(schema: StructType) -> StructType:
+def as_text(schema: str) -> str:
     """The same fields, all typed as text."""
-    return StructType([StructField(field.name, StringType()) for field in schema])
+    return ", ".join(f"`{name}` string" for name in StructType.fromDDL(schema).names)
+
+
+def with_types(fields: DataFrame, schema: str) -> DataFrame:
+    """Give the text columns that ``schema`` names their declared types; other columns stay in front.
+
+    The values come out of a generator, so that later filters do not parse the text a second time.
+    """
+    declared = StructType.fromDDL(schema)
+    values = F.struct(*(parse_field(F.col(field.name), field.dataType).alias(field.name) for field in declared))
+    return fields.select(*(name for name in fields.columns if name not in declared.names), F.inline(F.array(values)))
 
 
 def export_csv(
@@ -66,6 +76,4 @@ def read_export_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
-    declared = StructType.fromDDL(schema)
-    fields = reader.csv(path, as_text(declared), header=True, recursiveFileLookup=True, **DIALECT)
-    return fields.select(*(parse_field(F.col(f.name), f.dataType).alias(f.name) for f in declared))
+    return with_types(reader.csv(path, as_text(schema), header=True, recursiveFileLookup=True, **DIALECT), schema)

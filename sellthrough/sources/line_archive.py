@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sellthrough.functions.columns import evaluated_once
 from sellthrough.operators.ordering import with_rank
-from sellthrough.sources.csv_files import DIALECT
+from sellthrough.sources.csv_files import DIALECT, as_text
 
 LINES_PER_VOLUME = 250_000
 
@@ -27,6 +28,15 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
 
 
+def split_fields(lines: DataFrame, schema: str) -> DataFrame:
+    """The `data_lines` with each field of ``schema`` as text, and whether they have the ``wrong_width``."""
+    # With every field read as text, the only line that the parser sets aside is one of the wrong width.
+    options = {**DIALECT, "columnNameOfCorruptRecord": "wrong_width"}
+    fields = F.from_csv("line_text", f"{as_text(schema)}, wrong_width string", options)
+    split = data_lines(lines).withColumn("fields", evaluated_once(fields)).select(*lines.columns, "fields.*")
+    return split.withColumn("wrong_width", F.col("wrong_width").isNotNull())
+
+
 def restore_files(lines: DataFrame, folder: str, schema: str, lines_per_volume: int = LINES_PER_VOLUME) -> str:
     """Write the archived files out again below ``folder``, and return that folder.
 

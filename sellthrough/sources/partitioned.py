@@ -1,6 +1,7 @@
 """Parquet tables that incremental jobs change by rewriting only the partitions concerned."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from sellthrough.operators.joins import matching, unseen, without
 from sellthrough.sources import files
-from sellthrough.workspace import materialize
+from sellthrough.workspace import concurrently, materialize
 
 PARTITION = "partition_key"
 
@@ -112,9 +113,10 @@ class PartitionedTable:
 
     def _complete(self, change: dict) -> None:
         rows = self.spark.read.schema(self._stored_schema).parquet(self._pending_rows)
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
+        filled, _ = concurrently(self.spark, partial(self.partitions_of, rows), partial(writer.parquet, self.path))
         # A dynamic overwrite passes over partitions that are left without rows.
-        for emptied in set(change["partitions"]) - set(self.partitions_of(rows)):
+        for emptied in set(change["partitions"]) - set(filled):
             rows.drop(PARTITION).limit(0).write.parquet(f"{self.path}/{PARTITION}={emptied}", mode="overwrite")
         files.write_record(self.spark, self._last_change, {**change, "complete": True})
 

@@ -120,6 +120,16 @@ def test_a_side_is_broadcast_only_within_the_limit(spark):
     assert "Broadcast" not in plan_of(large.join(joins.broadcast_if_small(spark.range(10**8)), "id"))
 
 
+@pytest.mark.parametrize("limit, strategy", [(10**6, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_a_lookup_gives_the_same_rows_whether_broadcast_or_salted(skewed, monkeypatch, limit, strategy):
+    monkeypatch.setattr(joins, "LOOKUP_BROADCAST_BYTES", limit)
+    names = {"hot": ["a", "b"], "single": ["c"]}
+    table = frame("key string, name string", [(key, name) for key in names for name in names[key]])
+    joined = joins.look_up(keyed(skewed), table, ["key"], "left")
+    assert strategy in plan_of(joined)
+    assert_same_rows(joined, [(*row, name) for row in skewed for name in names.get(row[0], [None])])
+
+
 def test_summaries_line_up_on_null_keys():
     left, right = frame("key string, a int", [(None, 1), ("x", 2)]), frame("key string, b int", [(None, 3), ("y", 4)])
     assert_same_rows(joins.side_by_side(["key"], left, right), [(None, 1, 3), ("x", 2, None), ("y", None, 4)])
@@ -135,6 +145,12 @@ def test_pivot_columns_come_from_the_data_or_from_the_caller(spark):
         presence_pivot(rows, ["key"], "label")
 
 
+def test_a_pivot_can_be_wider_than_one_word():
+    cells = {(key, f"{label:03d}") for key in (1, 2, 3) for label in range(130) if label % key == 0}
+    result = presence_pivot(frame("key int, label string", cells), ["key"], "label")
+    assert_same_rows(result, [(key, *(int(label % key == 0) for label in range(130))) for key in (1, 2, 3)])
+
+
 def test_components_of_a_long_chain_a_hub_and_lone_nodes(as_on_a_cluster):
     chain = random.Random(5).sample(range(40), 40)
     edges = [("a", *link) for link in itertools.pairwise(chain)] + [("b", 39, leaf) for leaf in range(10, 40)]
