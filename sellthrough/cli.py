@@ -18,7 +18,7 @@ from sellthrough.reports.coverage import check_coverage
 from sellthrough.schemas import DISTRIBUTOR_UPDATES, SALES_FEED
 from sellthrough.session import start_session
 from sellthrough.sources.dataset import Dataset
-from sellthrough.sources.jdbc import JdbcStore, configured_url
+from sellthrough.sources.jdbc import CONNECTIONS, JdbcStore, configured_url
 from sellthrough.sources.line_archive import numbered_lines
 from sellthrough.sources.portuguese import PORTUGUESE_NAMES
 from sellthrough.sources.stores import ParquetStore, RenamedStore, TableStore
@@ -74,8 +74,10 @@ class Invocation:
         location = self.options.warehouse or configured_url()
         if not location:
             raise SystemExit(f"sellthrough {self.options.command}: this job needs --warehouse")
-        connect = JdbcStore.from_environment if location.startswith("jdbc:") else ParquetStore
-        store = connect(self.spark, location)
+        if location.startswith("jdbc:"):
+            store = JdbcStore.from_environment(self.spark, location, self.options.connections)
+        else:
+            store = ParquetStore(self.spark, location)
         return RenamedStore(store, PORTUGUESE_NAMES) if self.options.portuguese else store
 
     @property
@@ -196,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=option in required, help=OPTIONS[option])
         if "warehouse" in optional:
             command.add_argument("--portuguese", action="store_true", help="use Portuguese table and column names")
+            command.add_argument("--connections", type=int, default=CONNECTIONS, help="the most per database table")
 
     add(_refresh, ["sales", "distributors", "exports"], ["warehouse"])
     add(_resume, ["exports"], ["warehouse"])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellthrough.customers.rhythm import visit_gaps
+from sellthrough.functions.columns import sum_if, sums
 from sellthrough.functions.dates import month_label, month_start, months_apart
 from sellthrough.functions.money import as_double, ratio, total
 from sellthrough.operators.timeline import fill_days, fill_months, latest, so_far
@@ -59,15 +60,15 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     )
     pause, change = F.col("pause"), F.col("change")
     parts = {
-        "won": F.when(pause.isNull(), spent),
-        "regained": F.when(pause > 1, spent),
-        "grown": F.when((pause == 1) & (change > 0), change),
-        "shrunk": F.when((pause == 1) & (change < 0), change),
-        "lost": F.when(~F.col("stays"), -spent),
-        "revenue": spent,
+        "won": sum_if(pause.isNull(), spent),
+        "regained": sum_if(pause > 1, spent),
+        "grown": sum_if((pause == 1) & (change > 0), change),
+        "shrunk": sum_if((pause == 1) & (change < 0), change),
+        "lost": sum_if(~F.col("stays"), -spent),
+        "revenue": F.sum(spent),
     }
-    sums = (total(part).alias(name) for name, part in parts.items())
-    months = materialize(visits.groupBy("distributor_id", "month").agg(*sums))
+    figures = (part.alias(name) for name, part in parts.items())
+    months = materialize(visits.groupBy("distributor_id", "month").agg(*figures))
 
     def month_before(name: str) -> Column:
         return F.lag(name, default=0).over(Window.partitionBy("distributor_id").orderBy("month"))
@@ -122,7 +123,7 @@ def rolling_active_customers(sales: DataFrame, spans: Sequence[int] = (1, 30, 90
         visits.count()
         .select("distributor_id", "sale_date", F.inline(F.array(entry, *exits)))
         .groupBy("distributor_id", "as_of_date")
-        .agg(F.max("sale_date").alias("last_sale"), *(F.sum(name).alias(name) for name in columns.values()))
+        .agg(F.max("sale_date").alias("last_sale"), *sums(*columns.values()))
         .withColumn("last_sale", F.max("last_sale").over(code))
         .where(F.col("as_of_date") <= F.col("last_sale"))
         .drop("last_sale")

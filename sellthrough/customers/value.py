@@ -28,7 +28,7 @@ def customer_profiles(sales: DataFrame) -> DataFrame:
         spans.groupBy("customer_id").agg(
             F.max("last_date").alias("last_date"),
             F.sum(F.bit_count("days")).alias("frequency"),
-            total("amount").alias("monetary"),
+            F.sum("amount").alias("monetary"),
         )
     )
     recency = F.datediff(latest(customers, "last_date"), "last_date")

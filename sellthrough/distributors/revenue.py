@@ -98,7 +98,7 @@ def _rolled_up_totals(sales: DataFrame) -> DataFrame:
         .agg(
             _org_level(),
             F.sum("sale_rows").alias("sale_rows"),
-            to_cents(total_or_null("amount")).cast("double").alias("revenue"),
+            to_cents(F.sum("amount")).cast("double").alias("revenue"),
         )
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import sums
 from sellthrough.functions.money import as_double, total
 from sellthrough.functions.text import is_named
 from sellthrough.operators.joins import attach_names, side_by_side
@@ -39,10 +40,13 @@ def _sale_year() -> Column:
 
 
 def _trading(sales: DataFrame, distributors: DataFrame) -> DataFrame:
-    sums = [total(name).alias(name) for name in ("quantity", "amount", "refunded")]
-    refunded = F.when(F.col("amount") < 0, -F.col("amount"))
-    by_code = sales.withColumn("refunded", refunded).groupBy("distributor_id", "sale_date").agg(*sums)
-    days = attach_names(by_code, distributors).groupBy("distributor", "sale_date").agg(*sums)
+    measures = ["quantity", "amount", "refunded"]
+    by_code = (
+        sales.withColumn("refunded", F.when(F.col("amount") < 0, -F.col("amount")))
+        .groupBy("distributor_id", "sale_date")
+        .agg(*(total(name).alias(name) for name in measures))
+    )
+    days = attach_names(by_code, distributors).groupBy("distributor", "sale_date").agg(*sums(*measures))
     return days.groupBy("distributor", _sale_year()).agg(
         F.sum("amount").alias("revenue"),
         F.sum("refunded").alias("refunded"),

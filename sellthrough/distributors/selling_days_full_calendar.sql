@@ -1,6 +1,7 @@
 WITH calendar AS (
     SELECT distributor,
-        unnest((SELECT generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY) FROM sales))::DATE AS calendar_day
+        unnest((SELECT generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY) FROM sales))::DATE
+            AS calendar_day
     FROM (SELECT distributor FROM distributors UNION SELECT distributor FROM named_sales)
 ),
 active AS (

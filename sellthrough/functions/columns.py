@@ -31,6 +31,11 @@ def single_bit(place: ColumnLike) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), as_column(place).cast("int"))
 
 
+def sums(*names: str) -> list[Column]:
+    """The sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def sum_if(condition: Column, value: ColumnLike) -> Column:
     """Sum ``value`` over the rows that meet ``condition``; 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))

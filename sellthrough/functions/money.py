@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sellthrough.functions.columns import ColumnLike, as_column, whole_quotient
+from sellthrough.functions.columns import ColumnLike, as_column
 
 EXACT = "decimal(38,6)"
 
@@ -29,27 +29,23 @@ def is_positive(value: ColumnLike) -> Column:
 
 
 def exact(value: ColumnLike) -> Column:
-    """The value as a decimal; null if it is NaN, infinite or has more than 27 whole digits."""
-    return as_column(value).try_cast("decimal(33,6)")
+    """The value as a decimal; null if it is NaN, infinite or has more than 32 whole digits."""
+    return as_column(value).try_cast(EXACT)
 
 
 def total_or_null(value: ColumnLike) -> Column:
-    """The sum of the values that are `exact`, null if there are none.
+    """The sum of the values that are `exact`, null if there are none. Totals add up further with a plain ``sum``.
 
-    Spark allocates several objects to add one wide decimal. Billions, units and millionths are instead
-    summed as three integers, which is as fast as summing doubles, and put together once per group. Below a
-    billion a double is precise to the millionth, so only larger values are split by decimal arithmetic.
+    Turning a double into a decimal goes through text, which is slow. Below a billion a double is precise to
+    the millionth, so such values are summed as two integers instead: their units and their millionths.
     """
-    number, decimal = as_column(value).cast("double"), exact(value)
-
-    def part(of_number: Column, of_decimal: Column) -> Column:
-        return F.sum(F.when(F.abs(number) < _BILLION, of_number.cast("long")).otherwise(of_decimal.cast("long")))
-
-    billions = part(F.lit(0), whole_quotient(decimal, _BILLION))
-    units = part(F.rint(number), decimal % _BILLION)
-    millionths = part(F.rint((number - F.rint(number)) * _MILLION), decimal % 1 * _MILLION)
-    whole = (billions * F.lit(Decimal(_BILLION)) + units).cast("decimal(31,0)")
-    return whole + millionths * F.lit(Decimal(1) / _MILLION)
+    number = as_column(value).cast("double")
+    ordinary = F.abs(number) < _BILLION
+    units = F.sum(F.when(ordinary, F.rint(number).cast("long")))
+    millionths = F.sum(F.when(ordinary, F.rint((number - F.rint(number)) * _MILLION).cast("long")))
+    of_ordinary = (units + millionths * F.lit(Decimal(1) / _MILLION)).cast(EXACT)
+    of_huge = F.sum(F.when(~ordinary, exact(value)))
+    return F.when(units.isNull(), of_huge).otherwise(of_ordinary + F.coalesce(of_huge, F.lit(0)))
 
 
 def total(value: ColumnLike) -> Column:

@@ -24,4 +24,4 @@ def fold_name(name: ColumnLike) -> Column:
         return names.str.normalize("NFD")
 
     unaccented = F.regexp_replace(decompose(name), r"\p{Mn}", "")
-    return F.trim(F.regexp_replace(F.lower(unaccented), r"[ \t ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(unaccented), r"[ \t\u00a0]+", " "))

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import sums
 from sellthrough.functions.money import as_double, to_cents, total
 from sellthrough.functions.text import fold_name, is_named
 from sellthrough.operators.components import with_component
@@ -94,9 +95,7 @@ def _spellings(served: DataFrame) -> DataFrame:
 
     Profiles sort by use, so the lowest of any set is its most used spelling.
     """
-    totals = served.groupBy(*SELLER).agg(
-        F.sum("sale_rows").alias("sale_rows"), F.sum("revenue").alias("revenue"), *_span("first_date", "last_date")
-    )
+    totals = served.groupBy(*SELLER).agg(*sums("sale_rows", "revenue"), *_span("first_date", "last_date"))
     profile = F.struct((-F.col("sale_rows")).alias("rarity"), "seller", "first_date", "last_date")
     named = totals.withColumns({"name": F.regexp_replace(fold_name("seller"), NOTE, ""), "profile": profile})
     return with_group_aggregate(named, [_CODE, "name"], "seller", F.min, main="profile")
@@ -132,7 +131,8 @@ def _with_evidence(pairs: DataFrame, served: DataFrame) -> DataFrame:
         .groupBy(*pairs.columns)
         .agg((2 * F.count("shared") >= F.count("*")).alias("same_customers"))
     )
-    apart = F.datediff(F.greatest("rarer.first_date", "other.first_date"), F.least("rarer.last_date", "other.last_date"))
+    later_start = F.greatest("rarer.first_date", "other.first_date")
+    apart = F.datediff(later_start, F.least("rarer.last_date", "other.last_date"))
     pattern = 2 * F.col("same_customers").cast("int") + (apart <= ACTIVE_SLACK_DAYS).cast("int")
     return counted.select(*pairs.columns, pattern.alias("pattern"))
 

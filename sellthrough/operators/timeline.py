@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import sums
 from sellthrough.functions.dates import months_apart
 
 
@@ -48,7 +49,7 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], max_gap: int) ->
         intervals.withColumn("_opening", F.when(opens, F.col("start_date")))
         .withColumn("start_date", F.max("_opening").over(by_start))
         .groupBy(*keys, "start_date")
-        .agg(F.max("end_date").alias("end_date"), *(F.sum(name).alias(name) for name in measures))
+        .agg(F.max("end_date").alias("end_date"), *sums(*measures))
     )
 
 

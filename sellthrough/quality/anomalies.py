@@ -22,8 +22,8 @@ def unit_price_outliers(sales: DataFrame, factor: float = 5) -> DataFrame:
     medians = materialize(exact_median(_priced(drop_copies(sales)), market, "unit_price", "median_price"))
     price, median = F.col("unit_price"), F.col("median_price")
     side = F.when(price > factor * median, "high").when(median > factor * price, "low")
-    judged = look_up(_priced(sales), medians, market)
-    return judged.where(side.isNotNull()).select(*SALE_COLUMNS, price, median, side.alias("side")).distinct()
+    rated = look_up(_priced(sales), medians, market)
+    return rated.where(side.isNotNull()).select(*SALE_COLUMNS, price, median, side.alias("side")).distinct()
 
 
 def daily_volume_anomalies(sales: DataFrame, weeks: int = 8, factor: float = 3, margin: float = 5) -> DataFrame:

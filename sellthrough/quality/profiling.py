@@ -59,4 +59,5 @@ def _slot(field: StructField) -> str:
 
 def _cell(index: int, field: StructField) -> Column:
     values = {slot: F.col(field.name) if slot == _slot(field) else F.lit(None) for slot in _SLOTS}
-    return F.struct(F.lit(index).alias("index"), *(values[slot].cast(kind).alias(slot) for slot, kind in _SLOTS.items()))
+    slots = (values[slot].cast(kind).alias(slot) for slot, kind in _SLOTS.items())
+    return F.struct(F.lit(index).alias("index"), *slots)

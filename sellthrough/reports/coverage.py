@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.dates import month_start
 from sellthrough.sources.dataset import Dataset
-from sellthrough.workspace import materialize
+from sellthrough.workspace import concurrently, materialize
 
 PREVIEW_ROWS = 20
 
@@ -62,9 +63,13 @@ def months_covered(sales: DataFrame) -> DataFrame:
 
 def check_coverage(sales: DataFrame, distributors: DataFrame) -> Coverage:
     """Preview both tables and list the covered months; also log the outcome. Copies in ``sales`` do no harm."""
-    months = materialize(months_covered(sales))
-    first_months = months.orderBy("month_no").take(PREVIEW_ROWS)
-    coverage = Coverage(preview(sales), preview(distributors), first_months, months)
+    months, *previews = concurrently(
+        sales.sparkSession,
+        partial(materialize, months_covered(sales)),
+        partial(preview, sales),
+        partial(preview, distributors),
+    )
+    coverage = Coverage(*previews, months.orderBy("month_no").take(PREVIEW_ROWS), months)
     log.info("Coverage check\n\n%s", coverage)
     return coverage
 

@@ -1,10 +1,11 @@
-"""On which days each distributor sold, judged by the day's net quantity and amount."""
+"""On which days each distributor sold, going by the day's net quantity and amount."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import sums
 from sellthrough.functions.dates import month_label, month_length, month_start
 from sellthrough.functions.money import as_double, total_or_null
 from sellthrough.operators.joins import attach_names
@@ -30,10 +31,10 @@ def daily_activity(sales: DataFrame, distributors: DataFrame) -> DataFrame:
     """Net totals per distributor name and day, and whether the day is ``active``.
 
     ``sales`` may also be their `daily_totals`. Names are joined to the totals rather than to every sale, and
-    codes that share a name are summed before the day is judged.
+    codes that share a name are summed before the day is rated.
     """
-    named = attach_names(daily_totals(sales), distributors)
-    return daily_totals(named, ["distributor"]).select(
+    days = attach_names(daily_totals(sales), distributors).groupBy("distributor", "sale_date")
+    return days.agg(*sums("quantity", "amount")).select(
         "distributor", "sale_date", as_double("quantity"), as_double("amount"), is_selling_day().alias("active")
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellthrough.functions.dates import month_label, month_start, months_apart
-from sellthrough.functions.money import as_double, ratio, to_cents, total
+from sellthrough.functions.money import as_double, ratio, to_cents
 from sellthrough.operators.joins import side_by_side
 from sellthrough.operators.ordering import with_rank
 from sellthrough.operators.timeline import so_far
@@ -42,7 +42,7 @@ def seller_productivity(sales: DataFrame) -> DataFrame:
     A customer is won by every seller who served them on their very first day at the code.
     """
     days = daily_totals(sales, SELLER).groupBy(*SELLER, month_start())
-    earnings = days.agg(F.count_if(is_selling_day()).alias("active_days"), total("amount").alias("revenue"))
+    earnings = days.agg(F.count_if(is_selling_day()).alias("active_days"), F.sum("amount").alias("revenue"))
 
     served = sales.groupBy(*SELLER, "customer_id", month_start()).agg(F.min("sale_date").alias("served_from"))
     openings = first_dates(sales).select(*ACCOUNT, F.col("first_date").alias("served_from"), F.lit(1).alias("won"))
@@ -51,7 +51,7 @@ def seller_productivity(sales: DataFrame) -> DataFrame:
         .groupBy(*SELLER, "month")
         .agg(F.count("*").alias("customers"), F.count("won").alias("new_customers"))
     )
-    return side_by_side([*SELLER, "month"], earnings, clientele).select(
+    return side_by_side([*SELLER, "month"], earnings.fillna({"revenue": 0}), clientele).select(
         *SELLER,
         month_label(),
         "active_days",

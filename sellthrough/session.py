@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sets and sketches here are small, so sorting the input after 128 groups would be premature.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # Streams and iterations repeat the same few hundred generated classes, which should stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sellthrough.functions.columns import sums
 from sellthrough.operators.joins import matching, unseen, without
 from sellthrough.sources import files
 from sellthrough.workspace import concurrently, materialize
@@ -82,8 +83,8 @@ class PartitionedTable:
     def accumulate(self, increments: DataFrame, keys: Sequence[str], change_id: int) -> list[int]:
         """Add ``increments`` to the totals with the same keys, and return the partitions concerned."""
         partitions = self.partitions_of(increments)
-        sums = (F.sum(name).alias(name) for name in self._schema.names if name not in keys)
-        totals = self.read(partitions).unionByName(self._conform(increments)).groupBy(*keys).agg(*sums)
+        measures = (name for name in self._schema.names if name not in keys)
+        totals = self.read(partitions).unionByName(self._conform(increments)).groupBy(*keys).agg(*sums(*measures))
         self.replace_partitions(totals, partitions, change_id)
         return partitions
 

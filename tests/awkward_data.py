@@ -32,11 +32,11 @@ CODES = [1, 1, 1, 1, 2, 3, 4, 5, 6, 99, -7, 0]
 CUSTOMERS = [1] * 12 + list(range(2, 30)) + [-1, 2**62, 2**62 + 1]
 SELLERS = [
     *["Ana"] * 6,
-    *[" Ana ", "ANA", "Aná", "Aná", "Ana\t", " Ana", "Anna", "Aan", "A", "B", "Bia  Luz", "Bia Luz"],
+    *[" Ana ", "ANA", "Aná", "Ana\u0301", "Ana\t", "\u00a0Ana", "Anna", "Aan", "A", "B", "Bia  Luz", "Bia Luz"],
     *[None, "", "   ", "\t", "Luz; Bia", 'Caio "C" Reis', "back\\slash", "～", "\U0001f600", "Ana\U0001f600"],
     *["Eva obs: " + "x" * 300, "Eva obs: " + "x" * 301],
 ]
-NAMES = ["North", " North ", "north", "South", "East", "", "  ", None, 'The "A"; B\\C', "\tTab ", "\U0001f600"]
+NAMES = ["North", " North ", "north", "South", "East", "", "  ", None, 'The "A"; B\\C', "\tTab\u00a0", "\U0001f600"]
 QUANTITIES = [1.0, 1.0, 2.0, 2.5, 0.1, 0.2, -0.3, -1.0, 0.0, -0.0, None, math.nan, math.inf]
 AMOUNTS = [10.0, 10.0, -10.0, 25.5, -25.5, 0.1, 0.2, -0.3, 1.005, -0.285, 0.0, -0.0, 12345678901.23, 999.99]
 NO_AMOUNTS = [None, None, math.nan, math.inf, -math.inf]
@@ -77,7 +77,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     ]
     register_lines = ["code;name", "", ";", "5", "1;North;extra", "2; South ", "3;South", '4;"E;W"', "6;  ", '9;""']
     register_lines += [f"{rng.choice(BAD_IDS)};{_field(rng.choice(NAMES))}" for _ in range(20)]
-    files = {1: "﻿DATE;CODE;CUSTOMER;SELLER;QTY;VALUE", 2: "2023-01-01;1;1;Header;1;1", 3: "", 7: "a;b"}
+    files = {1: "\ufeffDATE;CODE;CUSTOMER;SELLER;QTY;VALUE", 2: "2023-01-01;1;1;Header;1;1", 3: "", 7: "a;b"}
     return {
         "raw_sales": history,
         "raw_distributors": register,

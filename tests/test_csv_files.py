@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, data_files, frame, settings
 
 
 def test_fields_bind_by_position_and_a_bad_one_spoils_only_itself(spark, tmp_path):
-    lines = ["﻿NAME;CODE", '1;"a;\\"b\\""', "", "   ", "x; kept ", "3", '4;"";extra', "code;name"]
+    lines = ["\ufeffNAME;CODE", '1;"a;\\"b\\""', "", "   ", "x; kept ", "3", '4;"";extra', "code;name"]
     (tmp_path / "register.csv").write_text("\r\n".join(lines), encoding="utf-8")
     expected = [(1, 'a;"b"'), (None, " kept "), (3, None), (4, None), (None, "name")]
     assert_same_rows(read_csv(spark, str(tmp_path), DISTRIBUTORS_CSV), expected)

@@ -127,6 +127,6 @@ def test_only_finite_values_are_positive_and_only_positive_ones_divide():
 
 
 def test_folding_removes_case_accents_and_irregular_white_space():
-    spellings = ["João  SÁ", "joão\tsá", " Joao Sa\t"]
+    spellings = ["João  SÁ", "joa\u0303o\tsa\u0301", "\u00a0Joao\u00a0Sa\t"]
     folded = frame("name string", zip([*spellings, None])).select(fold_name("name"))
     assert_same_rows(folded, [("joao sa",)] * 3 + [(None,)])

@@ -68,7 +68,10 @@ def test_a_late_refund_turns_a_day_idle_even_if_the_update_stops_midway(spark, t
     report = incremental.SellingDaysTable(spark, str(tmp_path), frame(DISTRIBUTORS, [(1, "North")]))
     report.store_history(frame(SALES, [(datetime.date(2024, month, 5), 1, 9, "Ana", 1.0, 8.0) for month in (1, 2)]))
     received = datetime.datetime(2025, 1, 1)
-    messages = [(1, received, "05/02/2024", 1, 9, "Ana", -1.0, -8.0), (2, received, "05/01/2024", 1, 9, "Ana", 1.0, 8.0)]
+    messages = [
+        (1, received, "05/02/2024", 1, 9, "Ana", -1.0, -8.0),
+        (2, received, "05/01/2024", 1, 9, "Ana", 1.0, 8.0),
+    ]
     with stopped_at(report.sales, "append"):
         report.apply(frame(SALES_FEED, messages))
     report.apply(frame(SALES_FEED, messages))

@@ -89,7 +89,7 @@ def test_churn_scores_cover_the_recent_customers(odd_sales, awkward):
 
 def test_a_fitted_churn_model_ignores_the_future():
     start = datetime.date(2023, 1, 1)
-    visits = [(customer, day) for customer in range(150) for day in range(customer % 9, 5 * customer, 20 + customer % 7)]
+    visits = [(number, day) for number in range(150) for day in range(number % 9, 5 * number, 20 + number % 7)]
     sales = frame(SALES, [(start + datetime.timedelta(day), 1, customer, None, None, 1.0) for customer, day in visits])
     scores = churn.churn_scores(sales).drop("churned").collect()
     assert len({row.probability for row in scores}) > 10
@@ -213,6 +213,7 @@ def test_every_spelling_belongs_to_exactly_one_person(odd_sales, awkward):
         WHERE seller <> '' GROUP BY ALL
     """
     resolved = identity.resolve_sellers(odd_sales).collect()
-    assert_same_rows([(*row[:2], row.sale_rows, row.revenue) for row in resolved], from_clean_inputs(spellings, awkward))
+    totals = [(*row[:2], row.sale_rows, row.revenue) for row in resolved]
+    assert_same_rows(totals, from_clean_inputs(spellings, awkward))
     person = {row[:2]: row.person for row in resolved}
     assert all(person[code, name] == name for (code, _), name in person.items())

@@ -48,8 +48,8 @@ def day(number: int) -> datetime.date:
 
 
 def test_trimming_removes_only_spaces_and_keys_are_only_required_to_be_present():
-    rows = frame("name string, code int", [(" a b ", 1), ("\ta ", 2), ("   ", 3), (None, 4), ("x", None)])
-    assert_same_rows(require_keys(trim_strings(rows), ["name", "code"]), [("a b", 1), ("\ta ", 2), ("", 3)])
+    rows = frame("name string, code int", [(" a b ", 1), ("\ta\u00a0", 2), ("   ", 3), (None, 4), ("x", None)])
+    assert_same_rows(require_keys(trim_strings(rows), ["name", "code"]), [("a b", 1), ("\ta\u00a0", 2), ("", 3)])
 
 
 def test_cleaning_ignores_order_and_repetition_and_can_be_repeated():

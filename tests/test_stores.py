@@ -69,7 +69,7 @@ def test_the_remains_of_a_stopped_write_do_not_block_the_rerun(spark, tmp_path):
 
 def test_odd_values_survive_the_database_however_the_read_is_sliced(database):
     skipped_midnight = datetime.date(2023, 9, 3)
-    sellers = ["", None, " \t ", "João \U0001f600", "'; --", "x" * 40_000]
+    sellers = ["", None, " \t\u00a0", "João \U0001f600", "'; --", "x" * 40_000]
     amounts = [math.nan, math.inf, -math.inf, None, 0.1, -1e15]
     rows = [
         (skipped_midnight + datetime.timedelta(40 * n), n - 3 or None, 2**62 - 99 * n, seller, 1.0, amount)
