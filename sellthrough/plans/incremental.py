@@ -85,7 +85,7 @@ class SellingDaysTable:
             return
         gained = attach_names(new.select("distributor_id", month_start()).distinct(), self.distributors)
         recomputed = selling_days(self.sales.read(months).unionByName(new), self.distributors)
-        revised = matching(recomputed, gained.select("distributor", month_label()), REPORT_KEYS)
+        revised = materialize(matching(recomputed, gained.select("distributor", month_label()), REPORT_KEYS))
         # The report goes first: until the sales are stored too, a repeat still sees them as new.
         self.table.recover().upsert(revised.withColumn("revised", F.lit(True)), REPORT_KEYS)
         self.sales.append(new)

@@ -71,8 +71,7 @@ class PartitionedTable:
         self.append(self._unseen(rows, keys or self._schema.names))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of the stored rows with the same keys."""
-        rows = materialize(rows)
+        """Store ``rows`` in place of the stored rows with the same keys. They are read twice."""
         self.replace_rows(matching(self.read(), rows, keys), rows)
 
     def remove(self, rows: DataFrame) -> None:

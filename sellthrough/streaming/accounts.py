@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.dates import month_label, month_number
 from sellthrough.functions.money import EXACT, as_double, is_finite, total
-from sellthrough.operators.joins import broadcast_if_small, unseen
+from sellthrough.operators.joins import broadcast_if_small
 from sellthrough.operators.timeline import merge_intervals
 from sellthrough.schemas import ACCOUNT
 from sellthrough.sources.dataset import Dataset
 from sellthrough.sources.partitioned import PartitionedTable
 from sellthrough.streaming.job import StreamJob, replay_feed
 from sellthrough.streaming.novelty import new_sales
-from sellthrough.workspace import materialize, new_folder
+from sellthrough.workspace import new_folder
 
 MAX_PAUSE_DAYS = 30
 REVERSAL_DAYS = 30
@@ -21,24 +21,33 @@ _ACCOUNT_SCHEMA = "distributor_id bigint, customer_id bigint"
 
 
 class NewCustomers(StreamJob):
-    """Accounts that the sales ``history`` lacks, with their first date and the message that first showed them."""
+    """Accounts that the sales ``history`` lacks, with their first date and the message that first showed them.
+
+    The history's accounts are stored once and enter the stream's state with its first batch. Later batches
+    and restarts look up only their own accounts, and never read the history again.
+    """
 
     SCHEMA = f"{_ACCOUNT_SCHEMA}, first_date date, first_month string, message_id bigint"
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
-        self.known_accounts = materialize(history.select(*ACCOUNT).distinct())
         self.table = PartitionedTable(spark, f"{folder}/new_customers", self.SCHEMA, month_number("first_date"))
+        self._known_accounts = f"{folder}/known_accounts"
+        if not self.has_started():
+            history.select(*ACCOUNT).distinct().write.parquet(self._known_accounts, mode="overwrite")
 
     def changes(self, sales: DataFrame) -> DataFrame:
-        return sales.groupBy(*ACCOUNT).agg(
+        known = self.spark.readStream.schema(_ACCOUNT_SCHEMA).parquet(self._known_accounts)
+        accounts = sales.unionByName(known.withColumn("known", F.lit(True)), allowMissingColumns=True)
+        firsts = accounts.groupBy(*ACCOUNT).agg(
+            F.bool_or("known").alias("known"),
             F.min("sale_date").alias("first_date"),
             F.min_by("message_id", F.struct("received_at", "message_id")).alias("message_id"),
         )
+        return firsts.where(F.col("known").isNull())
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        new = unseen(changes, self.known_accounts, ACCOUNT)
-        self.table.upsert(new.withColumn("first_month", month_label("first_date")), ACCOUNT)
+        self.table.upsert(changes.withColumn("first_month", month_label("first_date")), ACCOUNT)
 
 
 class BuyingSpells(StreamJob):

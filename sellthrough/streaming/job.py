@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sellthrough.operators.cleaning import valid_sales
 from sellthrough.operators.joins import stored_bytes
 from sellthrough.schemas import SALES_FEED
+from sellthrough.sources import files
 from sellthrough.sources.loads import split_loads
 from sellthrough.sources.partitioned import PartitionedTable
 from sellthrough.workspace import materialize, new_folder, short_lived_results
@@ -40,7 +41,11 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self._progress = f"{folder}/progress"
+
+    def has_started(self) -> bool:
+        """Whether a job has been started in this folder before."""
+        return files.exists(self.spark, self._progress)
 
     def source(self, inbox: str, files_per_batch: int) -> DataFrame:
         """The stream of raw rows: by default, feed messages in Parquet files."""
@@ -69,7 +74,7 @@ class StreamJob(ABC):
         writer = self.changes(valid_sales(self.source(inbox, files_per_batch))).writeStream
         writer = writer.outputMode("update").trigger(**trigger).foreachBatch(self._on_batch)
         with _one_start_at_a_time, _temporarily(self.spark, settings):
-            return writer.start(checkpointLocation=f"{self.folder}/progress")
+            return writer.start(checkpointLocation=self._progress)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The stream's own session has adaptive execution off, so the batch continues in the job's.
