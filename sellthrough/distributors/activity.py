@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.dates import is_weekday, month_label, month_start
 from sellthrough.operators.joins import attach_names
-from sellthrough.operators.timeline import fill_months, latest
+from sellthrough.operators.timeline import date_span, fill_months, latest
 from sellthrough.reports.selling_days import daily_activity, daily_totals, is_selling_day
 from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
@@ -18,7 +18,7 @@ def selling_days_full_calendar(sales: DataFrame, distributors: DataFrame) -> Dat
     days of unknown codes.
     """
     daily = materialize(daily_totals(sales))
-    first, last = (F.lit(day).cast("date") for day in daily.agg(F.min("sale_date"), F.max("sale_date")).first())
+    first, last = date_span(daily, "sale_date")
     names = distributors.select("distributor").union(attach_names(daily, distributors).select("distributor"))
     openings = names.distinct().select("distributor", first.alias("sale_date"), F.lit(False).alias("active"))
     months = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.dates import month_label, month_start, months_apart
 from sellthrough.functions.money import ratio, total
-from sellthrough.operators.timeline import fill_months
+from sellthrough.operators.timeline import date_span, fill_months
 from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
 
@@ -33,7 +33,7 @@ def revenue_forecast(sales: DataFrame, held_out_months: int = HORIZON_MONTHS) ->
     """
     monthly = sales.groupBy("distributor_id", month_start())
     months = materialize(monthly.agg(F.count("*").alias("rows"), total("amount").alias("revenue")))
-    last_month = F.lit(months.agg(F.max("month")).first()[0]).cast("date")
+    _, last_month = date_span(months, "month")
     origin = F.add_months(last_month, -held_out_months)
     until = F.greatest(last_month, F.add_months(origin, HORIZON_MONTHS - 1))
     step = months_apart("month", origin)

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellthrough.operators.timeline import date_span
+
 
 def cutoff_date(sales: DataFrame, held_out_days: int) -> Column:
     """The last day that a model may see, as a constant; null if there are no sales."""
-    last = sales.agg(F.max("sale_date")).first()[0]
-    return F.date_sub(F.lit(last).cast("date"), held_out_days)
+    _, last = date_span(sales, "sale_date")
+    return F.date_sub(last, held_out_days)

@@ -67,13 +67,14 @@ def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def unseen(load: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`without` for a materialized load and a far larger stored table.
+    """`without` for a materialized load and a far larger stored table, whose keys have the same types.
 
-    An anti join cannot broadcast its left side, so it would shuffle the whole table. A small load first
-    filters the table where it lies, and only the matches move.
+    An anti join cannot broadcast its left side, so it would shuffle the whole table. The hashes of a small
+    load first filter the table where it lies, and only the likely matches are compared in full.
     """
-    if is_small(load) and not is_small(stored):
-        stored = matching(stored, load, keys)
+    if is_small(load):
+        hashes = F.broadcast(load.select(F.xxhash64(*keys).alias("_hash")))
+        stored = stored.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
     return without(load, stored, keys)
 
 

@@ -17,6 +17,13 @@ def latest(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.max(column)).scalar()
 
 
+def date_span(rows: DataFrame, column: str) -> tuple[Column, Column]:
+    """The first and last date of a column, computed now and returned as constants; null if there are no rows."""
+    # As text, because PySpark cannot make a literal of a date before the year 1000.
+    first, last = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.lit(first).cast("date"), F.lit(last).cast("date")
+
+
 def so_far(window: WindowSpec) -> WindowSpec:
     """The frame from an ordered window's first row through the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

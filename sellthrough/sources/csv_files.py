@@ -13,7 +13,7 @@ DIALECT = {"sep": ";", "quote": '"', "escape": "\\"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a file, or all files below a folder, skipping each one's header and blank lines.
+    """Read a file, or all files below a folder, skipping each one's header and lines of white space.
 
     Fields bind to ``schema`` by position. One that is empty, missing or unreadable becomes null without
     affecting the rest of its line, and extra fields are ignored.

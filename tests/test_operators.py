@@ -16,7 +16,7 @@ from sellthrough.operators.cleaning import clean_sales, deduplicate, require_key
 from sellthrough.operators.components import with_component
 from sellthrough.operators.pivot import presence_pivot
 from sellthrough.operators.similarity import one_edit_pairs
-from sellthrough.operators.timeline import fill_days, merge_intervals
+from sellthrough.operators.timeline import date_span, fill_days, merge_intervals
 from sellthrough.schemas import RAW_SALES
 from tests.awkward_data import awkward_tables
 from tests.brute_force import page_rank_by_definition
@@ -114,6 +114,11 @@ def test_filtering_joins_take_null_for_a_value_at_any_size(spark, limit):
         assert_same_rows(joins.matching(stored, load, load.columns), [(None, 1, None), ("k", 3, 0)])
 
 
+def test_a_stored_row_is_recognised_whatever_the_bits_of_its_zero_or_nan():
+    stored, load = frame("value double", [(0.0,), (math.nan,)]), frame("value double", [(-0.0,), (-math.nan,), (1.0,)])
+    assert_same_rows(joins.unseen(load, stored, ["value"]), [(1.0,)])
+
+
 def test_a_side_is_broadcast_only_within_the_limit(spark):
     large = spark.range(10**9)
     assert "Broadcast" in plan_of(large.join(joins.broadcast_if_small(spark.range(1000)), "id"))
@@ -184,6 +189,12 @@ def test_one_edit_pairs_are_exactly_those_at_distance_one(as_on_a_cluster):
     assert_same_rows(one_edit_pairs(rows, ["scope"], "text"), expected)
 
 
+def test_a_date_span_may_reach_mistyped_centuries():
+    ends = (datetime.date(224, 1, 5), datetime.date(9999, 12, 31))
+    rows = frame("day date", zip([day(0), None, *ends]))
+    assert tuple(rows.select(*date_span(rows, "day")).first()) == ends
+
+
 def test_missing_days_are_filled_with_zero():
     series = frame("key int, sale_date date, value int", [(1, day(2), 5), (1, day(5), 7), (2, day(0), 1)])
     expected = [(1, day(2), 5), (1, day(3), 0), (1, day(4), 0), (1, day(5), 7), (2, day(0), 1)]
