@@ -198,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=option in required, help=OPTIONS[option])
         if "warehouse" in optional:
             command.add_argument("--portuguese", action="store_true", help="use Portuguese table and column names")
-            command.add_argument("--connections", type=int, default=CONNECTIONS, help="the most per database table")
+            command.add_argument("--connections", type=int, default=CONNECTIONS, help="per database read or write")
 
     add(_refresh, ["sales", "distributors", "exports"], ["warehouse"])
     add(_resume, ["exports"], ["warehouse"])

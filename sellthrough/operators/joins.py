@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import ColumnLike
+from sellthrough.workspace import materialize
 
 SALTS = 1024
 LOOKUP_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -44,6 +45,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     The table is broadcast if it is within `LOOKUP_BROADCAST_BYTES`. A larger one is repeated instead, and
     each key's rows are dealt out among its copies.
     """
+    if stored_bytes(table) > LOOKUP_BROADCAST_BYTES:
+        # The size may merely be unknown, as that of a database table is, until the table has been stored.
+        table = materialize(table)
     if stored_bytes(table) <= LOOKUP_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))

@@ -19,7 +19,7 @@ from sellthrough.workspace import materialize, new_folder
 
 
 class SalesLedger:
-    """Every clean sale once, by month, with the ``message_id`` that first brought it; null for the history."""
+    """Every clean sale once, by month, with the id of the message that first brought it, if any."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = PartitionedTable(spark, path, f"{SALES}, message_id bigint", month_number("sale_date"))
@@ -36,7 +36,7 @@ class SalesLedger:
 
 
 class FirstPurchaseTable:
-    """Each account's ``first_date``, the ``previous_date`` that the history gave it, and the ``outcome``."""
+    """Each account's first date, the previous one that the history gave it, and how the two compare."""
 
     SCHEMA = "distributor_id bigint, customer_id bigint, first_date date, previous_date date, outcome string"
 

@@ -21,7 +21,7 @@ _ACCOUNT_SCHEMA = "distributor_id bigint, customer_id bigint"
 
 
 class NewCustomers(StreamJob):
-    """Accounts that the sales ``history`` lacks, with their first date and the message that first showed them.
+    """Accounts that the sales history lacks, with their first date and the message that first showed them.
 
     The history's accounts are stored once and enter the stream's state with its first batch. Later batches
     and restarts look up only their own accounts, and never read the history again.
@@ -51,9 +51,10 @@ class NewCustomers(StreamJob):
 
 
 class BuyingSpells(StreamJob):
-    """Each account's runs of purchases without a pause of more than `MAX_PAUSE_DAYS`.
+    """Each account's runs of steady buying.
 
-    A batch's days are merged with the stored spells within reach, so a late sale can extend one or join two.
+    A pause of more than `MAX_PAUSE_DAYS` ends a spell. A batch's days are merged with the stored spells within
+    reach, so a late sale can extend one or join two.
     """
 
     SCHEMA = f"{_ACCOUNT_SCHEMA}, start_date date, end_date date, sale_rows bigint, revenue {EXACT}"
@@ -83,10 +84,10 @@ class BuyingSpells(StreamJob):
 
 
 class RefundAlerts(StreamJob):
-    """Sales that a refund of the opposite amount follows within `REVERSAL_DAYS`, whichever arrives first.
+    """Sales that a refund of the opposite amount soon reverses.
 
-    The state is the set of sale days and of refund days per account and amount. The calendar bounds these
-    sets, and copies vanish in them.
+    The refund follows within `REVERSAL_DAYS`, but either row may arrive first. The state is the set of sale
+    days and of refund days per account and amount. The calendar bounds these sets, and copies vanish in them.
     """
 
     SCHEMA = f"{_ACCOUNT_SCHEMA}, amount double, sale_date date, refund_date date, crosses_month boolean"

@@ -19,7 +19,7 @@ _DAY = ["distributor_id", "sale_date"]
 
 
 class DailyClose(StreamJob):
-    """On-time and late totals per code and day in ``table``, and the late sales themselves in ``adjustments``.
+    """On-time and late totals per code and day, and the late sales themselves in a table of adjustments.
 
     A sale is on time if any copy was received within `GRACE_DAYS` of its date. That is decided from the
     message and not by a watermark, so it does not depend on batches: if the timely copy is read after a late

@@ -15,7 +15,7 @@ from sellthrough.workspace import new_folder
 
 
 class FileIngestion(StreamJob):
-    """Stores each clean sale exactly once, across files and restarts.
+    """Each clean sale exactly once, across files and restarts.
 
     The table itself is the memory of what has been seen, so the stream keeps no second copy as state.
     """

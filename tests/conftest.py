@@ -9,19 +9,30 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import awkward_tables, write_tables
 from tests.support import settings
 
+# The tests run thousands of tiny jobs. These settings lower the fixed cost of each, and change no result.
+LOW_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=768m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.checksum.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    """A plain session in a zone whose clocks change at midnight, since no result may depend on either."""
+    """A session in a zone whose clocks change at midnight, since no result may depend on the zone."""
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **LOW_OVERHEAD,
     }
     return SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
 

@@ -8,10 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from sellthrough.operators.joins import look_up
 from sellthrough.schemas import SALES
 from sellthrough.sources.jdbc import JdbcStore, configured_url, embedded_database
 from sellthrough.sources.stores import ColumnChange, ColumnMismatchError, ParquetStore, TableExistsError
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 OLD, NEW = [(1, "old"), (2, None)], [(3, "new")]
 
@@ -82,6 +83,11 @@ def test_odd_values_survive_the_database_however_the_read_is_sliced(database):
         assert_same_rows(stored, rows)
 
 
+def test_a_small_database_table_is_measured_and_then_broadcast(spark, database):
+    database.save("names", table(OLD))
+    assert "BroadcastHashJoin" in plan_of(look_up(spark.range(10**9), database.read("names"), ["id"]))
+
+
 def test_an_overwrite_keeps_the_definition_of_a_database_table(database):
     database._transaction('CREATE TABLE kept ("id" BIGINT NOT NULL PRIMARY KEY, "name" CLOB)')
     database.save("kept", table(OLD), "overwrite")
