@@ -1,4 +1,4 @@
-"""The library's ready-made queries, and the SQL that states what they return.
+"""The ready-made sales queries, and the SQL that states what they return.
 
 A function ``run_<name>(spark, data_dir)`` is the query ``<name>``. A file ``<name>.sql`` in the same folder
 defines its result as plainly as possible in DuckDB's dialect, and the tests hold the query to it.
@@ -16,11 +16,13 @@ import sellthrough
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PREFIX = "run_"
+_PACKAGES = ("customers", "distributors", "models", "plans", "quality", "reports", "sellers", "sketches", "streaming")
 
 
 def queries() -> dict[str, Query]:
     """All queries by name, grouped by the module that defines them."""
-    found = pkgutil.walk_packages(sellthrough.__path__, f"{sellthrough.__name__}.")
+    packages = (importlib.import_module(f"{sellthrough.__name__}.{name}") for name in _PACKAGES)
+    found = (info for package in packages for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
     return {
         name.removeprefix(_PREFIX): function
         for module in (importlib.import_module(info.name) for info in found)
