@@ -63,12 +63,17 @@ def plan_mix(
 
 
 def mix_sources(
-    docs: DataFrame, recipe: Recipe, id_column: str = "doc_id", text: str = "text", source: str = "source"
+    docs: DataFrame,
+    recipe: Recipe,
+    id_column: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+    epoch: str | None = "epoch",
 ) -> DataFrame:
-    """The mix that `plan_mix` describes: each row once for every ``epoch``, from 0, that takes words from it.
+    """The mix that `plan_mix` describes: each row once for every epoch that takes words from it.
 
     The document at a source's cut ends after its last word taken, and texts without words are left out. All
-    other columns pass through, but for one already named ``epoch``, which is replaced.
+    other columns pass through. ``epoch`` names a column to add or replace with the epoch's number, from 0.
     """
     cuts = _cuts(materialize(_sizes(docs, recipe, id_column, text, source).drop("id")), recipe)
     keyed = docs.where(F.col(text).rlike(NON_SPACE)).select(
@@ -82,7 +87,8 @@ def mix_sources(
     whole = F.col("row")[text]
     opening = F.array_join(F.slice(F.split(whole, f"(?<={NON_SPACE})(?={SPACE})"), 1, F.col("cut_words")), "")
     taken = F.when(at_cut & (F.col("epoch") == F.col("epochs")), opening).otherwise(whole)
-    row = F.col("row").withField(text, taken).withField("epoch", F.col("epoch"))
+    row = F.col("row").withField(text, taken)
+    row = row.withField(epoch, F.col("epoch")) if epoch else row
     return repeated.select(row.alias("row")).select("row.*")
 
 

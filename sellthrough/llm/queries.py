@@ -1,15 +1,26 @@
 """Ready-made reports: each operator applied, with production settings, to a whole table of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellthrough.llm.frames import read_table
+from sellthrough.llm.html_extraction import extract_main_text
 from sellthrough.llm.jaccard_join import jaccard_join
+from sellthrough.llm.language_id import fit_tagger, language_of
 from sellthrough.llm.lattice_dedup import near_duplicate_vectors
+from sellthrough.llm.license_scan import licenses_in
 from sellthrough.llm.mixing import Recipe, plan_mix
+from sellthrough.llm.packing import pack_pieces
+from sellthrough.llm.permutation_index import PermutationIndex
 from sellthrough.llm.secret_scan import BASE_KINDS, find_secrets
+from sellthrough.llm.tokenizing import cut_pieces
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
+CONTEXT_TOKENS = 2048
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 0
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +38,20 @@ def run_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98, scope="label")
 
 
+def run_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language and its score, from a model that never saw the held-out quarter."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    language = language_of("text", fit_tagger(docs.where(~F.col("held_out"))))
+    return docs.select("doc_id", "held_out", language.alias("language")).select(
+        "doc_id",
+        "held_out",
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        F.size("language.spans").cast("long").alias("n_spans"),
+    )
+
+
 def run_secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: base matches counted by kind and as a digest, all spans, and how many of them look live.
 
@@ -45,6 +70,46 @@ def run_secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def run_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `packing_manifest` of all documents."""
+    return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece lies in sequences of `CONTEXT_TOKENS`, with the CRC-32 of its ids in place of the ids.
+
+    The folder of `TOKENIZER` defaults to the environment's ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = cut_pieces(docs, tokenizer, CONTEXT_TOKENS, END_ID, by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+
+
+def run_license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its licenses, their spans, the best coverage, and whether any of them restricts its use."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", licenses_in("text").alias("found"))
+    return found.select(
+        "doc_id",
+        F.size("found").cast("long").alias("n_matches"),
+        F.array_join(F.array_sort(F.array_distinct("found.license")), ",").alias("licenses"),
+        _listed(F.col("found"), "license").alias("spans"),
+        F.coalesce(F.array_max("found.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_contains("found.family", "restricted").alias("restricted"),
+    )
+
+
+def run_nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, among all, of each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def _listed(spans: Column, name: str) -> Column:
     """Spans as ``name:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[name], span.start, span.end)), ",")
