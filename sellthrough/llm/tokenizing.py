@@ -10,13 +10,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from sellthrough.llm.words import in_slices, offsets_of, ranges, split_words
 
 REMEMBERED_BYTES = 96 << 20
 WORDS_PER_CALL = 1024
 
+_DIVIDER = " \x01 "
 _ID = np.dtype("<u4")
 _IDS = pa.list_(pa.uint32())
 
@@ -70,7 +71,10 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES) -> None:
         super().__init__(definition)
-        self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        # No word comes twice, so a model's own cache would only cost time.
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)
+        self.divider_ids = self._ids(_DIVIDER)
         self.remembered_bytes = remembered_bytes
         self.known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
 
@@ -84,18 +88,21 @@ class WordEncoder(TextEncoder):
         places[entries[remembered]] = remembered
         new = np.flatnonzero(places < 0)
         places[new] = len(self.known) + np.arange(len(new))
-        if len(new):
-            self.known = pa.concat_batches([self.known, self._tokenized(words.vocabulary.take(new))])
+        calls = (new[first : first + WORDS_PER_CALL] for first in range(0, len(new), WORDS_PER_CALL))
+        self.known = pa.concat_batches([self.known, *(self._tokenized(words.vocabulary.take(call)) for call in calls)])
         ids = self.known["ids"].take(places).take(words.codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
 
     def _tokenized(self, words: pa.Array) -> pa.RecordBatch:
-        """Many words go through the tokenizer in one call, each followed by a line feed that marks its end."""
-        calls = (words.slice(first, WORDS_PER_CALL) for first in range(0, len(words), WORDS_PER_CALL))
-        ids = np.concatenate([self._ids("\n".join(call.to_numpy(zero_copy_only=False)) + "\n") for call in calls])
-        ends = np.flatnonzero(ids == self.tokenizer.token_to_id("\n"))
-        offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+        """Tokenize many words in one call, divided by a rare word; or one by one, if that leaves any doubt."""
+        strings = words.to_numpy(zero_copy_only=False)
+        ids = self._ids(_DIVIDER.join(strings) + _DIVIDER)
+        ends = np.flatnonzero(np.isin(ids, self.divider_ids))
+        if len(self.divider_ids) == 1 and len(ends) == len(words):
+            offsets = np.concatenate([[0], ends - np.arange(len(ends))]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+        else:
+            lists = pa.array([self._ids(word) for word in strings], _IDS)
         return pa.record_batch({"word": words.cast(pa.string()), "ids": lists})
 
 
