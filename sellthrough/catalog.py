@@ -5,9 +5,11 @@ defines its result as plainly as possible in DuckDB's dialect, and the tests hol
 """
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,8 +35,7 @@ def queries() -> dict[str, Query]:
 
 def defining_sql(query: Query) -> str | None:
     """A complete statement over the input tables that gives the query's result, if SQL can state it."""
-    package = query.__module__.rpartition(".")[0]
-    definition = resources.files(package) / f"{query.__name__.removeprefix(_PREFIX)}.sql"
+    definition = Path(inspect.getfile(query)).with_name(f"{query.__name__.removeprefix(_PREFIX)}.sql")
     return over_clean_inputs(definition.read_text(encoding="utf-8")) if definition.is_file() else None
 
 
