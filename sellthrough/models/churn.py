@@ -1,31 +1,37 @@
 """How likely each recent customer is to stop buying."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellthrough.models.holdout import cutoff_date
+from sellthrough.operators.timeline import date_span
 from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
 
 HORIZON_DAYS = 90
 RECENT_DAYS = 365
-MIN_EXAMPLES_PER_OUTCOME = 10
+# What is assumed before any label is seen: a gap between visits, and the odds of leaving for good after one.
+PRIOR_GAP_DAYS = 30
+LEAVING_ODDS = 0.1
+# How hard the weights are pulled back to that prior.
+PRIOR_STRENGTH = 10.0
+NEWTON_STEPS = 12
 
 
 def churn_scores(sales: DataFrame, held_out_days: int = HORIZON_DAYS) -> DataFrame:
     """The ``probability`` that a customer of the year before the cutoff buys nothing in the 90 days after it.
 
     The cutoff lies ``held_out_days`` before the end of the data, and ``churned`` is what happened since. The
-    logistic model learns from the same question asked 90 days earlier, whose answers were known by the
-    cutoff. Copies in ``sales`` do no harm.
+    model learns from a rehearsal of the question that ends on the cutoff. The rehearsal looks ahead and back in
+    the same proportion as the question itself, so a history of any length has one. Copies in ``sales`` do no harm.
     """
-    cutoff = cutoff_date(sales, held_out_days)
+    first, last = date_span(sales, "sale_date")
+    cutoff = F.date_sub(last, held_out_days)
+    history = F.greatest(F.datediff(cutoff, first), F.lit(1))
+    rehearsal = F.ceil(history * HORIZON_DAYS / (history + HORIZON_DAYS)).cast("int")
     visits = sales.select("customer_id", "sale_date").distinct().groupBy("customer_id")
-    customers = materialize(
-        visits.agg(_snapshot(F.date_sub(cutoff, HORIZON_DAYS)).alias("earlier"), _snapshot(cutoff).alias("current"))
-    )
+    earlier, current = _snapshot(F.date_sub(cutoff, rehearsal), rehearsal), _snapshot(cutoff, F.lit(HORIZON_DAYS))
+    customers = materialize(visits.agg(earlier.alias("earlier"), current.alias("current")))
     training, scoring = (
         customers.select("customer_id", f"{moment}.*").where(F.col("recency_days") < RECENT_DAYS)
         for moment in ("earlier", "current")
@@ -38,7 +44,7 @@ def run_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_scores(Dataset(spark, data_dir).valid_sales)
 
 
-def _snapshot(day: Column) -> Column:
+def _snapshot(day: Column, horizon: Column) -> Column:
     """An aggregate of a customer's visit days: what was known on ``day``, and whether they then churned."""
     age = F.datediff(day, "sale_date")
     known_age = F.when(age >= 0, age)
@@ -48,26 +54,53 @@ def _snapshot(day: Column) -> Column:
         F.count(known_age).alias("visits"),
         F.count_if(known_age < RECENT_DAYS).alias("visits_in_year"),
         F.count_if(known_age < HORIZON_DAYS).alias("visits_in_quarter"),
-        (F.count_if(age.between(-HORIZON_DAYS, -1)) == 0).alias("churned"),
+        horizon.alias("horizon_days"),
+        (F.count_if(age.between(-horizon, -1)) == 0).alias("churned"),
     )
 
 
+def _prior_logit() -> Column:
+    """The odds of churn before anything is learnt: a customer has either left for good, or just does not come.
+
+    Visits come at random at a rate that the customer's own record suggests, and the odds of having left grow
+    with the silence since the last one relative to the usual gap.
+    """
+    shape, span = F.col("visits") - 0.5, F.col("tenure_days") + PRIOR_GAP_DAYS
+    staying = 1 / (1 + LEAVING_ODDS * F.exp(F.least(shape * F.log(span / (span - F.col("recency_days"))), F.lit(30))))
+    returning = staying * (1 - F.pow(span / (span + F.col("horizon_days")), shape))
+    return F.log((1.001 - returning) / (0.001 + returning))
+
+
 def _features() -> list[Column]:
     recency = F.col("recency_days")
-    usual_gap = (F.col("tenure_days") - recency + 30) / F.col("visits")
+    usual_gap = (F.col("tenure_days") - recency + PRIOR_GAP_DAYS) / F.col("visits")
     skewed = [recency, recency / usual_gap, "tenure_days", "visits_in_year", "visits_in_quarter"]
-    return [recency / HORIZON_DAYS, *map(F.log1p, skewed)]
+    return [_prior_logit(), F.lit(1.0), recency / HORIZON_DAYS, *map(F.log1p, skewed)]
+
+
+def _probability(weights: np.ndarray, features: list[Column]) -> Column:
+    return 1 / (1 + F.exp(-sum(weight * feature for weight, feature in zip(weights.tolist(), features))))
 
 
 def _fit(training: DataFrame) -> Column:
-    """The learnt probability as an expression; the smoothed churn rate if there is too little to learn from."""
-    examples, churned = training.agg(F.count("*"), F.count_if("churned")).first()
-    if min(churned, examples - churned) < MIN_EXAMPLES_PER_OUTCOME:
-        return F.lit((churned + 1) / (examples + 2))
-    labelled = training.select(
-        array_to_vector(F.array(*_features())).alias("features"), F.col("churned").cast("double").alias("label")
-    )
-    # With so few features, reweighted least squares needs far fewer passes than a gradient method.
-    model = GeneralizedLinearRegression(family="binomial", regParam=0.001).fit(labelled)
-    logit = sum((float(weight) * x for weight, x in zip(model.coefficients, _features())), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-logit))
+    """The probability as an expression: a logistic model that starts from the prior and is moved by the labels.
+
+    Each Newton step is one aggregation over all examples. Without any, the prior stands.
+    """
+    features = [F.col("x")[place] for place in range(len(_features()))]
+    examples = materialize(training.select(F.array(*_features()).alias("x"), "churned"))
+    weights = prior = np.eye(len(features))[0]
+    for _ in range(NEWTON_STEPS):
+        scored = examples.withColumn("p", _probability(weights, features))
+        error, spread = F.col("churned").cast("double") - F.col("p"), F.col("p") * (1 - F.col("p"))
+        terms = scored.select("*", F.posexplode("x").alias("place", "feature")).groupBy("place")
+        moments = np.zeros((len(features), 1 + len(features)))
+        partners = [error, *(spread * feature for feature in features)]
+        for place, *sums in terms.agg(*(F.sum(F.col("feature") * partner) for partner in partners)).collect():
+            moments[place] = sums
+        gradient = moments[:, 0] - PRIOR_STRENGTH * (weights - prior)
+        step = np.linalg.solve(moments[:, 1:] + PRIOR_STRENGTH * np.eye(len(features)), gradient)
+        weights = weights + step / max(1, np.abs(step).max())
+        if np.abs(step).max() < 1e-3:
+            break
+    return _probability(weights, _features())

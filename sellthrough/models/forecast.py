@@ -18,7 +18,12 @@ from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
 
 HORIZON_MONTHS = 3
-TRAINING_MONTHS = 36
+# All history is learnt from, but for growth and seasons each month counts this much less than the one after it.
+HISTORY_DECAY = 0.99
+# The belief that there is no growth and no season weighs as much as this many months of evidence.
+PRIOR_MONTHS = 0.25
+# Growth levels off this far from the present, so that a mistyped century cannot blow it up.
+TREND_MONTHS = 120
 # Each month counts this much less for the level than the one after it.
 LEVEL_DECAY = 0.7
 # The expected size of a distributor's own cycle; noisy estimates are shrunk towards 0 accordingly.
@@ -38,7 +43,7 @@ def revenue_forecast(sales: DataFrame, held_out_months: int = HORIZON_MONTHS) ->
     until = F.greatest(last_month, F.add_months(origin, HORIZON_MONTHS - 1))
     step = months_apart("month", origin)
     series = fill_months(months, ["distributor_id"], until).withColumn("step", step)
-    series = series.where(F.col("step").between(-TRAINING_MONTHS, HORIZON_MONTHS - 1))
+    series = series.where(F.col("step") < HORIZON_MONTHS)
     series = _with_own_cycle(series.withColumn("network", _network_index(months.withColumn("step", step))))
 
     code, past = Window.partitionBy("distributor_id"), F.col("step") < 0
@@ -62,31 +67,47 @@ def run_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _network_index(months: DataFrame) -> Column:
-    """The network's relative volume at each ``step``, from its at most 36 monthly totals before step 0."""
-    training = months.where(F.col("step").between(-TRAINING_MONTHS, -1))
-    totals = dict(training.groupBy("step").agg(F.sum("rows")).collect())
-    steps = np.arange(min(totals, default=0), 0)
-    yearly_changes = [rows / totals[step - 12] for step, rows in totals.items() if step - 12 in totals]
-    if not yearly_changes:
-        return F.lit(1.0)
-    growth = float(np.median(yearly_changes)) ** (1 / 12)
-    flattened = np.array([totals.get(step, 0) for step in steps]) / growth**steps
-    season = [float(flattened[steps % 12 == phase].mean()) for phase in range(12)]
-    return F.lit(season)[F.pmod("step", F.lit(12))] * F.pow(F.lit(growth), "step")
+    """The network's relative volume at each ``step``, from its monthly totals before step 0.
+
+    Growth and season start from none, and move away from that as far as the weight of their evidence goes.
+    """
+    totals = dict(months.where(F.col("step") < 0).groupBy("step").agg(F.sum("rows")).orderBy("step").collect())
+    steps, rows = np.array(list(totals), int), np.array(list(totals.values()), float)
+    # A month with a few stray sales says little about the network.
+    weights = HISTORY_DECAY ** (-1.0 - steps) * np.minimum(4 * rows / rows.max(initial=1), 1)
+
+    later, earlier = np.isin(steps - 12, steps), np.isin(steps + 12, steps)
+    trust = weights[later] * weights[earlier]
+    growth = float(trust @ np.log(rows[later] / rows[earlier]) / (trust.sum() + PRIOR_MONTHS) / 12)
+
+    flattened = np.log(rows) - growth * TREND_MONTHS * np.tanh(steps / TREND_MONTHS)
+    swings = flattened - weights @ flattened / max(weights.sum(), 1e-300)
+    belief = trust.sum() / (trust.sum() + PRIOR_MONTHS)
+    season = belief * np.bincount(steps % 12, weights * swings, 12) / (np.bincount(steps % 12, weights, 12) + 1e-2)
+    trend = growth * TREND_MONTHS * F.tanh(F.col("step") / TREND_MONTHS)
+    return F.exp(F.lit(season.tolist())[F.pmod("step", F.lit(12))] + trend)
 
 
 def _with_own_cycle(series: DataFrame) -> DataFrame:
     """Add ``cycle``: one yearly wave per code, fitted to what the network's index and a trend leave unexplained."""
-    code, step = Window.partitionBy("distributor_id"), F.col("step")
+    code, step, trust = Window.partitionBy("distributor_id"), F.col("step"), F.col("trust")
     rows = F.when((step < 0) & (F.col("rows") > 0), F.col("rows"))
-    # Months in which the distributor was largely closed say nothing about its season.
-    series = series.withColumn("volume", F.when(rows > F.median(rows).over(code) / 4, rows / F.col("network")))
-    trend = F.regr_intercept("volume", step).over(code) + F.regr_slope("volume", step).over(code) * step
-    series = series.withColumn("swing", (F.col("volume") - trend) / F.avg("volume").over(code))
-
-    swing = F.col("swing")
-    evidence = F.count(swing).over(code)
-    damping = evidence / 2 + F.var_pop(swing).over(code) / CYCLE_PRIOR**2
+    # The more of a month a distributor was closed, the less that month says about its season.
+    openness = F.least(2 * rows / F.median(rows).over(code), F.lit(1.0)) ** 4
+    series = series.withColumns(
+        {"volume": rows / F.col("network"), "trust": F.when(rows > 0, openness * F.pow(HISTORY_DECAY, -1 - step))}
+    )
+    evidence, volume = F.sum(trust).over(code), F.col("volume")
+
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(trust * value).over(code), evidence)
+
+    series = series.withColumns({"time": step - mean(step), "deviation": ratio(volume, mean(volume)) - 1})
+    time, deviation, swing = F.col("time"), F.col("deviation"), F.col("swing")
+    series = series.withColumn("swing", deviation - time * mean(time * deviation) / (mean(time * time) + 1))
+
+    # Over less than a year, a wave cannot be told from the trend.
+    damping = evidence / 2 + mean(swing * swing) / CYCLE_PRIOR**2 + ratio(F.lit(12), evidence)
     waves = [F.cos(step * math.pi / 6), F.sin(step * math.pi / 6)]
-    cycle = sum((wave * F.sum(swing * wave).over(code) / damping for wave in waves), F.lit(1.0))
-    return series.withColumn("cycle", F.when(evidence > 12, F.greatest(cycle, F.lit(0.2))).otherwise(1.0))
+    cycle = sum((wave * F.sum(trust * swing * wave).over(code) / damping for wave in waves), F.lit(1.0))
+    return series.withColumn("cycle", F.greatest(F.coalesce(cycle, F.lit(1.0)), F.lit(0.2)))

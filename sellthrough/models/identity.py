@@ -1,8 +1,8 @@
 """Learning which seller spellings within a distributor are one person.
 
-Spellings that differ only in case, accents, white space or an appended note are one name. Names that are
-one keystroke apart may be a typo or two colleagues, and that is decided by evidence: whether the rarer name
-served the other's customers, and whether it did so while the other was active.
+Spellings that differ only in case, accents or white space are one name. Names that are one keystroke or an
+appended note apart may be one person or two colleagues, and that is decided by evidence: whether the rarer
+name served the other's customers, and whether it did so while the other was active.
 
 What this evidence is worth is learnt without labels, in the manner of Fellegi and Sunter's record linkage.
 Spellings of one name show how a true match looks, pairs of unrelated names show how chance looks, and
@@ -97,7 +97,7 @@ def _spellings(served: DataFrame) -> DataFrame:
     """
     totals = served.groupBy(*SELLER).agg(*sums("sale_rows", "revenue"), *_span("first_date", "last_date"))
     profile = F.struct((-F.col("sale_rows")).alias("rarity"), "seller", "first_date", "last_date")
-    named = totals.withColumns({"name": F.regexp_replace(fold_name("seller"), NOTE, ""), "profile": profile})
+    named = totals.withColumns({"name": fold_name("seller"), "profile": profile})
     return with_group_aggregate(named, [_CODE, "name"], "seller", F.min, main="profile")
 
 
@@ -105,7 +105,11 @@ def _comparisons(spellings: DataFrame) -> DataFrame:
     """Pairs of profiles of three kinds: known to ``match``, taken at ``chance``, and the open ``candidate``."""
     is_main = F.col("profile") == F.col("main")
     names = spellings.where(is_main & is_named("name")).select(_CODE, "name", "profile")
-    near = one_edit_pairs(names, [_CODE], "name")
+    noted = names.where(F.col("name").rlike(NOTE)).withColumn("name", F.regexp_replace("name", NOTE, ""))
+    annotated = noted.withColumnRenamed("profile", "profile_a").join(
+        names.withColumnRenamed("profile", "profile_b"), [_CODE, "name"]
+    )
+    near = one_edit_pairs(names, [_CODE], "name").unionByName(annotated, allowMissingColumns=True)
     lot = F.struct(F.xxhash64(_CODE, "name"), "main")
     strangers = with_group_aggregate(spellings, [_CODE], "seller", F.min, drawn=lot)
     kinds = {

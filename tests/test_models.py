@@ -1,6 +1,8 @@
 """Models beat plain baselines on held-out data, learn nothing from it, and cope with odd rows and none."""
 
 import datetime
+import itertools
+import random
 
 import numpy as np
 import pandas as pd
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sellthrough.models import churn, forecast, identity, imputation, recommendations, segments
 from sellthrough.schemas import SALE_COLUMNS, SALES
+from sellthrough.sources.dataset import Dataset
 from tests.brute_force import area_under_roc, scatter
 from tests.support import assert_same_rows, frame, from_clean_inputs
 
@@ -76,6 +79,12 @@ def test_churn_scores_rank_like_recency_or_better_and_beat_a_constant(spark, med
     assert ((scores.probability - scores.churned) ** 2).mean() < scores.churned.var(ddof=0)
 
 
+def test_churn_scores_keep_their_quality_on_less_than_half_a_year_of_history(spark, large):
+    scores = churn.churn_scores(Dataset(spark, large).valid_sales.where("sale_date >= '2024-07-01'")).toPandas()
+    assert area_under_roc(scores.probability, scores.churned) >= area_under_roc(scores.recency_days, scores.churned)
+    assert ((scores.probability - scores.churned) ** 2).mean() < scores.churned.var(ddof=0)
+
+
 def test_churn_scores_cover_the_recent_customers(odd_sales, awkward):
     recent = f"""
         SELECT customer_id, min(age) FILTER (age >= 0) AS recency_days, min(age) >= 0
@@ -119,6 +128,18 @@ def test_the_forecast_covers_last_years_codes_and_ignores_the_test_months(odd_sa
     assert_same_rows(unchanged, [(row.distributor_id, row.year_month, row.forecast) for row in months])
 
 
+def test_old_months_affect_the_forecast_but_a_mistyped_century_hardly_does():
+    def forecasts(days: list[datetime.date]) -> np.ndarray:
+        sales = frame(SALES, [(day, 1, number, None, 1.0, 10.0) for number, day in enumerate(days)])
+        return forecast.revenue_forecast(sales).orderBy("year_month").toPandas().forecast.to_numpy()
+
+    steady = [datetime.date(year, month, 5) for year in range(2019, 2025) for month in range(1, 13)] * 10
+    assert forecasts(steady) == pytest.approx(100)
+    assert forecasts([*steady, datetime.date(224, 1, 5)]) == pytest.approx(100, rel=1e-3)
+    september, october, _ = forecasts(steady + [datetime.date(year, 10, 5) for year in (2019, 2020)] * 20)
+    assert october > 1.2 * september
+
+
 def accounts_in(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The accounts that were opened up to 180 days before the end of the data, and those opened since."""
     opened = f"SELECT customer_id, distributor_id, min(sale_date) <= {LAST_DAY} - 180 FROM sales GROUP BY 1, 2"
@@ -207,6 +228,25 @@ def test_a_typo_joins_its_person_but_a_colleague_with_a_similar_name_does_not():
     )
 
 
+def test_people_are_resolved_with_high_precision_and_recall():
+    # All names, misspellings and notes are made up. Every tenth person has a colleague one keystroke away.
+    rng, truth, sales = random.Random(1), {}, []
+    names = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(150)]
+    names += [f"{name}a" for name in names[::10]] + ["Loja Norte: Ana", "Loja Sul: Bruno", f"{names[1]} obs: another"]
+    for person, name in enumerate(names):
+        customers, hired = rng.sample(range(600), 12), rng.randrange(700)
+        variants = [name.upper(), f"{name[:4]}x{name[5:]}", name[1:], f"{name} obs: call first"]
+        for spelling in [name, *rng.sample(variants, rng.randrange(4))]:
+            truth[spelling] = person
+            for _ in range(60 if spelling == name else rng.randint(1, 3)):
+                day = datetime.date(2022, 1, 1) + datetime.timedelta(hired + rng.randrange(300))
+                sales.append((day, 1, rng.choice(customers), spelling, 1.0, 1.0))
+    found = dict(identity.resolve_sellers(frame(SALES, sales)).select("seller", "person").collect())
+    true, claimed = ({(a, b) for a, b in itertools.combinations(truth, 2) if of[a] == of[b]} for of in (truth, found))
+    assert len(true & claimed) >= 0.99 * len(claimed) and len(true & claimed) >= 0.95 * len(true)
+    assert len({found[name] for name in [names[1], *names[-3:]]}) == 4
+
+
 def test_every_spelling_belongs_to_exactly_one_person(odd_sales, awkward):
     spellings = """
         SELECT distributor_id, seller, count(*), coalesce(sum(exact_amount), 0) FROM sales
