@@ -29,12 +29,14 @@ def is_positive(value: ColumnLike) -> Column:
 
 
 def exact(value: ColumnLike) -> Column:
-    """The value as a decimal; null if it is NaN, infinite or has more than 32 whole digits."""
-    return as_column(value).try_cast(EXACT)
+    """The value as a decimal; null if it is NaN or infinite. One with over 32 whole digits stops the job."""
+    value = as_column(value)
+    too_large = F.raise_error(F.format_string("%s has over 32 digits and cannot be summed exactly.", value))
+    return F.when(is_finite(value), F.coalesce(value.try_cast(EXACT), too_large))
 
 
 def total_or_null(value: ColumnLike) -> Column:
-    """The sum of the values that are `exact`, null if there are none. Totals add up further with a plain ``sum``.
+    """The `exact` sum of the finite values, null if there are none. Totals add up further with a plain ``sum``.
 
     Turning a double into a decimal goes through text, which is slow. Below a billion a double is precise to
     the millionth, so such values are summed as two integers instead: their units and their millionths.

@@ -108,12 +108,18 @@ def test_totals_of_decimals_and_integers_lose_no_digit():
 
 
 def test_refunds_cancel_exactly_and_unusable_values_are_skipped():
-    groups = {"cancel": [0.1, 0.2, -0.3], "mixed": [1.5, None, math.nan, math.inf], "none": [None, -math.inf, 1e300]}
+    groups = {"cancel": [0.1, 0.2, -0.3], "mixed": [1.5, None, math.nan, math.inf], "none": [None, -math.inf]}
     rows = frame("name string, value double", [(name, value) for name in groups for value in groups[name]])
     totals = rows.groupBy("name").agg(total("value"), total_or_null("value"))
     assert_same_rows(totals, [("cancel", 0, 0), ("mixed", Decimal("1.5"), Decimal("1.5")), ("none", 0, None)])
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_finite_amount_leaves_a_sum_unnoticed(spark, ansi):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(Exception, match="cannot be summed exactly"):
+        frame("value double", [(1e33,), (5.0,)]).agg(total("value")).collect()
+
+
 def test_cents_round_half_away_from_zero():
     rows = frame("value double", [(1.005,), (0.285,), (-1.005,)])
     rounded = rows.groupBy("value").agg(to_cents(total("value")).cast("string"))
