@@ -58,9 +58,9 @@ def run_distributor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def _shared_customers(sales: DataFrame) -> DataFrame:
     """Customers in common for codes a <= b, so that the diagonal holds each code's own customers.
 
-    No customer is expanded into pairs. Customers with the same list of codes are counted together, and so
-    are lists that agree from some code onwards. Only these distinct tails are read out, spread over many
-    tasks, and each entry adds to a cell of the result.
+    A list of k codes adds to k (k + 1) / 2 cells of the result, and k is at most the number of codes. Customers
+    with the same list are counted together, and so are lists that agree from some code onwards. Only these
+    distinct tails are read out, spread over many tasks.
     """
     accounts = sales.select(*ACCOUNT).distinct()
     lists = accounts.groupBy("customer_id").agg(F.sort_array(F.collect_list("distributor_id")).alias("codes"))

@@ -12,7 +12,6 @@ from sellthrough.functions.columns import ColumnLike
 from sellthrough.workspace import materialize
 
 SALTS = 1024
-LOOKUP_BROADCAST_BYTES = 16 * 1024 * 1024
 LOOKUP_COPIES = 64
 
 _SIZE_UNITS = ["", "k", "m", "g", "t", "p"]
@@ -42,13 +41,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a far smaller table on keys that are few, so that any of them may hold much of ``rows``.
 
-    The table is broadcast if it is within `LOOKUP_BROADCAST_BYTES`. A larger one is repeated instead, and
-    each key's rows are dealt out among its copies.
+    The table is broadcast if it `is_small`. A larger one is repeated instead, and each key's rows are dealt
+    out among its copies.
     """
-    if stored_bytes(table) > LOOKUP_BROADCAST_BYTES:
+    if not is_small(table):
         # The size may merely be unknown, as that of a database table is, until the table has been stored.
         table = materialize(table)
-    if stored_bytes(table) <= LOOKUP_BROADCAST_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
     dealt = rows.withColumn("_copy", F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_COPIES)))

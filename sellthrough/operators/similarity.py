@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +30,19 @@ def one_edit_pairs(rows: DataFrame, scope: Sequence[str], text: str) -> DataFram
     matches = patterns.withColumnRenamed("_id", "_id_a").join(
         patterns.withColumnRenamed("_id", "_id_b").hint("merge"), [*scope, "_blank", "_pattern"]
     )
-    candidates = matches.where(F.col("_id_a") != F.col("_id_b"))
+    candidates = matches.where(F.col("_id_a") < F.col("_id_b"))
 
     details = [name for name in rows.columns if name not in scope]
     for side in "ab":
         described = numbered.select(*(F.col(name).alias(f"{name}_{side}") for name in ["_id", *details]))
         candidates = candidates.join(described, f"_id_{side}")
     a, b = F.col(f"{text}_a"), F.col(f"{text}_b")
-    confirmed = candidates.where((a < b) & (_around_blank(a, b) == _around_blank(b, a)))
-    return confirmed.select(*scope, *(f"{name}_{side}" for name in details for side in "ab")).distinct()
+    ordered = (
+        F.when(a < b, F.col(f"{name}_{side}")).otherwise(F.col(f"{name}_{other}")).alias(f"{name}_{side}")
+        for name in details
+        for side, other in ("ab", "ba")
+    )
+    return candidates.where(_around_blank(a, b) == _around_blank(b, a)).select(*scope, *ordered).distinct()
 
 
 def _around_blank(text: Column, partner: Column) -> Column:
@@ -46,19 +51,25 @@ def _around_blank(text: Column, partner: Column) -> Column:
 
 
 def _pattern_hashes(text: str) -> Column:
-    """Polynomial hashes of the text with a blank inserted before, then put in place of, each character."""
-
-    def hashes(value: str) -> np.ndarray:
-        codes = np.frombuffer(value.encode("utf-32-le"), "<u4").astype(np.uint64) + 1
-        terms = codes * np.cumprod(np.full(len(codes), _HASH_BASE, np.uint64))
-        before = np.insert(np.cumsum(terms), 0, 0)
-        result = np.empty(2 * len(codes) + 1, np.uint64)
-        result[0::2] = before + (before[-1] - before) * np.uint64(_HASH_BASE)
-        result[1::2] = before[-1] - terms
-        return result.view(np.int64)
-
-    @F.pandas_udf("array<bigint>")
-    def pattern_hashes(texts: pd.Series) -> pd.Series:
-        return texts.map(hashes)
-
-    return pattern_hashes(text)
+    """Polynomial hashes of the text with a blank inserted before, then put in place of, each character.
+
+    A whole batch is hashed at once, from one array of its code points. A space closes each text, to stand for
+    the place after its last character.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def pattern_hashes(encoded: pa.Array) -> pa.Array:
+        lengths = pc.binary_length(encoded).to_numpy().astype(np.int64) // 4
+        ends, owners = np.cumsum(lengths), np.repeat(np.arange(len(encoded)), lengths)
+        starts = (ends - lengths)[owners]
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(encoded)], encoded), pa.scalar(b"", encoded.type))
+        powers = np.cumprod(np.full(lengths.max(initial=0), _HASH_BASE, np.uint64))
+        terms = (np.frombuffer(joined[0].as_buffer(), ">u4") + np.uint64(1)) * powers[np.arange(len(owners)) - starts]
+        running = np.cumsum(terms) - terms
+        before = running - running[starts]
+        whole = before[ends - 1][owners]
+        hashes = np.column_stack([before + (whole - before) * np.uint64(_HASH_BASE), whole - terms])
+        offsets = np.append(0, np.cumsum(2 * lengths - 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(hashes.ravel(), 2 * ends - 1).view(np.int64))
+
+    return pattern_hashes(F.encode(F.concat(text, F.lit(" ")), "UTF-32"))

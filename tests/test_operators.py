@@ -125,12 +125,12 @@ def test_a_side_is_broadcast_only_within_the_limit(spark):
     assert "Broadcast" not in plan_of(large.join(joins.broadcast_if_small(spark.range(10**8)), "id"))
 
 
-@pytest.mark.parametrize("limit, strategy", [(10**6, "BroadcastHashJoin"), (0, "SortMergeJoin")])
-def test_a_lookup_gives_the_same_rows_whether_broadcast_or_salted(skewed, monkeypatch, limit, strategy):
-    monkeypatch.setattr(joins, "LOOKUP_BROADCAST_BYTES", limit)
+@pytest.mark.parametrize("limit, strategy", [("1m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_a_lookup_gives_the_same_rows_whether_broadcast_or_salted(spark, skewed, limit, strategy):
     names = {"hot": ["a", "b"], "single": ["c"]}
     table = frame("key string, name string", [(key, name) for key in names for name in names[key]])
-    joined = joins.look_up(keyed(skewed), table, ["key"], "left")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = joins.look_up(keyed(skewed), table, ["key"], "left")
     assert strategy in plan_of(joined)
     assert_same_rows(joined, [(*row, name) for row in skewed for name in names.get(row[0], [None])])
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.models.imputation import impute_missing_amounts
-from sellthrough.operators import joins, ordering
+from sellthrough.operators import joins, ordering, pagerank
 from sellthrough.quality.refunds import refund_matching
 from sellthrough.reports.base_tables import enrich_sales, store_by_month
 from sellthrough.schemas import DISTRIBUTORS
@@ -36,7 +36,6 @@ def sales(spark) -> DataFrame:
 @pytest.fixture(autouse=True)
 def scaled_down(spark, monkeypatch, as_on_a_cluster):
     """Shrink every size limit so that these few rows count as a large table."""
-    monkeypatch.setattr(joins, "LOOKUP_BROADCAST_BYTES", 0)
     monkeypatch.setattr(ordering, "BLOCK_BITS", 8)
     limits = ["advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"]
     with settings(spark, {f"spark.sql.adaptive.{limit}": "100k" for limit in limits}):
@@ -70,3 +69,13 @@ def test_joins_by_account_have_a_shape_that_adaptive_execution_splits(sales, job
     result = job(sales)
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+def test_the_edges_of_a_hub_are_joined_in_a_shape_that_adaptive_execution_splits(sales):
+    edges = sales.select(F.col("customer_id").alias("source"), F.xxhash64("seller").alias("target"), "quantity")
+    edges = materialize(edges.withColumnRenamed("quantity", "weight"))
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    nodes = materialize(ends.selectExpr("node", "node AS id", "1 AS shards", "1.0 AS weight_out"))
+    shares = pagerank._edge_shares(nodes, edges, 0.85)
+    shares.collect()
+    assert "skew=true" in plan_of(shares)
