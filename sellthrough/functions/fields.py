@@ -1,4 +1,4 @@
-"""How a CSV field becomes a typed value. Ingestion and the quarantine share these rules."""
+"""How a CSV line becomes fields, and a field a typed value. Ingestion and the quarantine share these rules."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +7,24 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType
 INTEGER = r"\A[+-]?\d++\z"
 NUMBER = r"\A *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Inf(?:inity)?) *+\z"
 
+QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def split_line(line: Column, count: int) -> Column:
+    """A line's first ``count`` fields, still quoted, and one more element if any number of further ones follow.
+
+    A quote that does not enclose a whole field is ordinary text.
+    """
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"(?s)({QUOTED}|[^;]*+);"), 1)
+    return F.when(line.contains('"'), F.slice(quoted, 1, count + 1)).otherwise(F.split(line, ";", count + 1))
+
+
+def unquote(field: Column) -> Column:
+    """The text of a field from `split_line`; null if it is empty, even in quotes."""
+    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
+    is_quoted = field.startswith('"') & field.rlike(rf"(?s)\A{QUOTED}\z")
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+
 
 def parse_field(text: Column, data_type: DataType) -> Column:
     """The field as ``data_type``, or null if it cannot be read.

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from sellthrough.functions.fields import parse_field
+from sellthrough.functions.columns import evaluated_once
+from sellthrough.functions.fields import QUOTED, parse_field, split_line, unquote
 
 DIALECT = {"sep": ";", "quote": '"', "escape": "\\"}
 
@@ -15,8 +16,8 @@ DIALECT = {"sep": ";", "quote": '"', "escape": "\\"}
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a file, or all files below a folder, skipping each one's header and lines of white space.
 
-    Fields bind to ``schema`` by position. One that is empty, missing or unreadable becomes null without
-    affecting the rest of its line, and extra fields are ignored.
+    A line ends with LF or CRLF. Fields bind to ``schema`` by position. One that is empty, missing or unreadable
+    becomes null without affecting the rest of its line, and extra fields are ignored, however many.
     """
     return _scan(spark.read, path, schema)
 
@@ -26,9 +27,17 @@ def stream_csv(spark: SparkSession, folder: str, schema: str, files_per_batch: i
     return _scan(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, schema)
 
 
-def as_text(schema: str) -> str:
-    """The same fields, all typed as text."""
-    return ", ".join(f"`{name}` string" for name in StructType.fromDDL(schema).names)
+def without_line_end(line: Column) -> Column:
+    """A line that was cut at its LF, less the CR before that, if there was one."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def with_fields(lines: DataFrame, schema: str) -> DataFrame:
+    """Add each field of ``schema`` as text from ``line_text``, and whether the line has the ``wrong_width``."""
+    names = StructType.fromDDL(schema).names
+    split = lines.withColumn("_fields", evaluated_once(split_line(F.col("line_text"), len(names))))
+    fields = (unquote(F.get("_fields", place)).alias(name) for place, name in enumerate(names))
+    return split.select(*lines.columns, *fields, (F.size("_fields") != len(names)).alias("wrong_width"))
 
 
 def with_types(fields: DataFrame, schema: str) -> DataFrame:
@@ -62,18 +71,24 @@ def export_csv(
     )
 
 
-def read_export(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of an `export_csv` folder."""
+def read_export(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """The rows of an `export_csv` folder, by default as text under the file's own headers."""
     return spark.read.csv(folder, schema, header=True, multiLine=True, **DIALECT)
 
 
 def read_export_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an `export_csv` folder as plain ``line_text``, header included.
 
-    A record ends with a quote and a line break, so a line break inside a name does not split it.
+    Only a line break after a closing quote ends a record. To know which quotes close, each file is read whole,
+    so this suits summaries only.
     """
-    return spark.read.text(folder, lineSep='"\n').select(F.concat("value", F.lit('"')).alias("line_text"))
+    records = F.regexp_extract_all("value", F.lit(f"(?s)(?:{QUOTED};?)++"), 0)
+    return spark.read.text(folder, wholetext=True).select(F.explode(records).alias("line_text"))
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
-    return with_types(reader.csv(path, as_text(schema), header=True, recursiveFileLookup=True, **DIALECT), schema)
+    """Spark's reader cuts the lines and skips headers. Its separator and quote are ones that no line holds."""
+    whole_lines = {"sep": "\n", "lineSep": "\n", "quote": "\uffff"}
+    lines = reader.csv(path, "line string", header=True, recursiveFileLookup=True, **whole_lines)
+    fields = with_fields(lines.select(without_line_end(F.col("line")).alias("line_text")), schema)
+    return with_types(fields.drop("line_text", "wrong_width"), schema)

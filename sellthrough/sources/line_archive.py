@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sellthrough.functions.columns import evaluated_once
 from sellthrough.operators.ordering import with_rank
-from sellthrough.sources.csv_files import DIALECT, as_text
+from sellthrough.sources.csv_files import DIALECT, with_fields, without_line_end
 
 LINES_PER_VOLUME = 250_000
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, or of all files below a folder, with each file's path as its ``file_id``."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
+        without_line_end(F.col("value")).alias("line_text"),
     )
     numbered = with_rank(lines, ["file_id"], ["block_start", "serial"])
     return numbered.select("file_id", F.col("rank").alias("line_no"), "line_text")
@@ -30,11 +29,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def split_fields(lines: DataFrame, schema: str) -> DataFrame:
     """The `data_lines` with each field of ``schema`` as text, and whether they have the ``wrong_width``."""
-    # With every field read as text, the only line that the parser sets aside is one of the wrong width.
-    options = {**DIALECT, "columnNameOfCorruptRecord": "wrong_width"}
-    fields = F.from_csv("line_text", f"{as_text(schema)}, wrong_width string", options)
-    split = data_lines(lines).withColumn("fields", evaluated_once(fields)).select(*lines.columns, "fields.*")
-    return split.withColumn("wrong_width", F.col("wrong_width").isNotNull())
+    return with_fields(data_lines(lines), schema)
 
 
 def restore_files(lines: DataFrame, folder: str, schema: str, lines_per_volume: int = LINES_PER_VOLUME) -> str:

@@ -122,5 +122,5 @@ def _csv_line(rng: random.Random, sale: tuple) -> str:
         fields[rng.choice([1, 2])] = rng.choice(BAD_IDS)
     if rng.random() < 0.15:
         fields[rng.choice([4, 5])] = rng.choice(BAD_NUMBERS)
-    damaged = ["", "   ", "--- page 2 ---", "# note", ";;;;;", ";".join(fields[:4]), ";".join([*fields, "", "x"])]
+    damaged = ["", "   ", "\t", "-- page 2 --", "# note", ";;;;;", ";".join(fields[:4]), ";".join([*fields, "", "x"])]
     return rng.choice(damaged) if rng.random() < 0.15 else ";".join(fields)

@@ -3,7 +3,7 @@
 from sellthrough.operators.cleaning import valid_sales
 from sellthrough.quality.quarantine import problem_lines
 from sellthrough.schemas import ARCHIVED_LINES, DISTRIBUTORS_CSV, SALES_CSV
-from sellthrough.sources.csv_files import export_csv, read_csv, read_export
+from sellthrough.sources.csv_files import export_csv, read_csv, read_export, read_export_records
 from sellthrough.sources.dataset import Dataset
 from sellthrough.sources.line_archive import data_lines, numbered_lines, restore_files
 from tests.support import assert_same_rows, data_files, frame, settings
@@ -22,6 +22,28 @@ def test_a_stray_quote_affects_no_other_line(spark, tmp_path):
     assert sorted(names) == [1, 2, 3, 4] and names[2] == names[4] == "fine"
 
 
+def test_only_a_line_feed_ends_a_line_and_no_number_of_fields_stops_the_job(spark, tmp_path):
+    lines = ["header", '2024-01-05;1;2;"A\rB";3;4', "2024-01-06;1;2;C;3;4" + ";" * 21_000, "\t\f"]
+    lines += ['2024-01-07;1;2;"' + '\\"' * 50_000 + '";3;4' + ';""' * 21_000, "\x00x;1;2;\x00;3;4"]
+    (tmp_path / "sales.csv").write_bytes("\r\n".join(lines).encode())
+    sellers = {"2024-01-05": "A\rB", "2024-01-06": "C", "2024-01-07": '"' * 50_000, "\x00x": "\x00"}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        sales = read_csv(spark, str(tmp_path), SALES_CSV)
+        assert sales.rdd.getNumPartitions() > 1
+        assert_same_rows(sales, [(day, 1, 2, seller, 3.0, 4.0) for day, seller in sellers.items()])
+    problems = problem_lines(numbered_lines(spark, str(tmp_path))).where("NOT rejected")
+    assert_same_rows(problems.select("line_no", "problems"), [(3, "field_count"), (5, "field_count")])
+
+
+def test_any_name_is_exported_as_one_record(spark, tmp_path):
+    names = ["\n", "\nfirst", 'quote"\nthen', "slash\\", '";"\r\n"']
+    headers = {"distributor": "Nome", "distributor_id": "Código"}
+    export_csv(frame(DISTRIBUTORS_CSV, enumerate(names)), str(tmp_path), headers, ["distributor_id"])
+    escaped = (name.replace("\\", "\\\\").replace('"', '\\"') for name in names)
+    expected = ['"Nome";"Código"', *(f'"{name}";"{code}"' for code, name in enumerate(escaped))]
+    assert [row.line_text for row in read_export_records(spark, str(tmp_path)).collect()] == expected
+
+
 def test_a_long_archived_file_is_restored_in_volumes_without_losing_a_line(spark, tmp_path):
     lines = frame(ARCHIVED_LINES, [(7, number, f"{number};name") for number in range(1, 26)])
     folder = restore_files(lines, str(tmp_path), DISTRIBUTORS_CSV, lines_per_volume=10)
