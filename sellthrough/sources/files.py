@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Mapping
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,6 +14,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location as Spark reports it for the rows that it reads there."""
+    file_system, path = locate(spark, location)
+    return locate(spark, file_system.makeQualified(path).toString())[1].toUri().toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = locate(spark, location)
@@ -25,6 +32,34 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def data_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file below a folder that Spark would read, by its path relative to that folder."""
+    file_system, root = locate(spark, folder)
+    found, pending = {}, [("", root)] if file_system.exists(root) else []
+    while pending:
+        prefix, parent = pending.pop()
+        for status in file_system.listStatus(parent):
+            path = status.getPath()
+            name = path.getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                pending.append((f"{prefix}{name}/", path))
+            else:
+                found[prefix + name] = status.getLen()
+    return found
+
+
+def move(spark: SparkSession, source: str, target: str, names: Mapping[str, str]) -> None:
+    """Rename files below ``source`` to their new relative ``names`` below ``target``, on the same file system."""
+    file_system, path = locate(spark, source)[0], spark._jvm.org.apache.hadoop.fs.Path
+    for folder in {name.rpartition("/")[0] for name in names.values()}:
+        file_system.mkdirs(path(f"{target}/{folder}"))
+    for old, new in names.items():
+        if not file_system.rename(path(f"{source}/{old}"), path(f"{target}/{new}")):
+            raise OSError(f"Could not rename {source}/{old} to {target}/{new}.")
+
+
 def read_record(spark: SparkSession, location: str) -> dict | None:
     """The JSON object that `write_record` left there, or None."""
     file_system, path = locate(spark, location)

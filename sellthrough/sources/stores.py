@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sellthrough.sources import files
+from sellthrough.sources.exchange import Exchange
 
 SAVE_MODES = ("append", "overwrite", "ignore", "error")
 
@@ -83,34 +84,55 @@ class TableStore(ABC):
 
 
 class ParquetStore(TableStore):
-    """Tables as Parquet folders below one root."""
+    """Tables as Parquet folders below one root. An overwrite touches a table only once its new rows are stored."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark)
         self.root = root
 
     def read(self, name: str) -> DataFrame:
+        if (change := self._exchange(name).last_change()) and not change.complete:
+            raise RuntimeError(f"Table {name} is being replaced. If that was interrupted, recover or save it.")
         return self.spark.read.parquet(f"{self.root}/{name}")
 
+    def recover(self, name: str) -> None:
+        """Finish an overwrite that was interrupted after its rows were written. Every save does so first."""
+        self._exchange(name).recover()
+
     def _target_columns(self, name: str, rows: DataFrame) -> list[str]:
-        if not files.exists(self.spark, f"{self.root}/{name}"):
-            return rows.columns
-        try:
-            return self.read(name).columns
-        except AnalysisException as error:
-            # A write that was stopped leaves a folder without data files, which must not block the rerun.
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return rows.columns
-            raise
+        self.recover(name)
+        return self._stored_or(name, rows).columns
 
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
-        if mode == "error" and files.exists(self.spark, f"{self.root}/{name}"):
+        self.recover(name)
+        folder = f"{self.root}/{name}"
+        if not files.exists(self.spark, folder):
+            rows.write.parquet(folder)
+        elif mode == "overwrite":
+            self._exchange(name).commit(rows.write.parquet, rows.schema, replaced_folders=[""])
+        elif mode == "append":
+            if misfits := sorted(set(rows.dtypes) - set(self._stored_or(name, rows).dtypes)):
+                raise ColumnMismatchError(f"Table {name} stores these columns under other types: {misfits}.")
+            rows.write.parquet(folder, mode="append")
+        elif mode == "error":
             raise TableExistsError(name)
-        rows.write.parquet(f"{self.root}/{name}", mode=mode)
 
     def _redefine(self, name: str, rows: DataFrame) -> None:
         self._write(name, rows, "overwrite")
 
+    def _stored_or(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table, or ``rows`` if there is none."""
+        try:
+            return self.read(name) if files.exists(self.spark, f"{self.root}/{name}") else rows
+        except AnalysisException as error:
+            # A write that was stopped leaves a folder without data files, which must not block the rerun.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return rows
+            raise
+
+    def _exchange(self, name: str) -> Exchange:
+        return Exchange(self.spark, f"{self.root}/{name}", f"{self.root}/_pending/{name}")
+
 
 @dataclass(frozen=True)
 class StoredAs:

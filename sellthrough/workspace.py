@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellthrough.sources import files
 
+MAX_CONCURRENT_ACTIONS = 16
+
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -38,18 +40,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path that is removed when the application ends, or when an enclosing `short_lived_results` does."""
+    parent = _scoped_folder.get()
+    if parent is None:
+        parent = new_folder(spark, "intermediate")
+        file_system, path = files.locate(spark, parent)
+        file_system.deleteOnExit(path)
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return a scan of the stored result, in ``spark`` or else their own session.
 
-    The result lasts until the application ends, or until an enclosing `short_lived_results` block does.
+    The result lasts as long as a `scratch_folder` does.
     """
     spark = spark or rows.sparkSession
-    folder = _scoped_folder.get()
-    if folder is None:
-        folder = new_folder(spark, "intermediate")
-        file_system, path = files.locate(spark, folder)
-        file_system.deleteOnExit(path)
-    table = f"{folder}/{uuid.uuid4().hex}"
+    table = scratch_folder(spark)
     rows.write.parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
@@ -72,7 +79,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     All of them have ended by the time the first failure is raised, so no write goes on in the background.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]

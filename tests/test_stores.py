@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import sys
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from sellthrough.operators.joins import look_up
 from sellthrough.schemas import SALES
+from sellthrough.sources.exchange import Exchange
 from sellthrough.sources.jdbc import JdbcStore, configured_url, embedded_database
 from sellthrough.sources.stores import ColumnChange, ColumnMismatchError, ParquetStore, TableExistsError
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, plan_of, stopped_at
 
 OLD, NEW = [(1, "old"), (2, None)], [(3, "new")]
 
@@ -98,11 +100,55 @@ def test_an_overwrite_keeps_the_definition_of_a_database_table(database):
     assert table_names(database) == {"kept"}
 
 
-def test_a_failing_query_does_not_empty_a_database_table(database):
-    database.save("kept", table(OLD))
+@pytest.mark.parametrize("column", ["name", "added"])
+def test_a_failing_query_does_not_empty_a_table(store, column):
+    store.save("kept", table(OLD))
     with pytest.raises(SparkRuntimeException):
-        database.save("kept", table(NEW).withColumn("name", F.raise_error("broken").cast("string")), "overwrite")
-    assert_same_rows(database.read("kept"), OLD)
+        store.save("kept", table(NEW).withColumn(column, F.raise_error("broken").cast("string")), "overwrite", True)
+    assert_same_rows(store.read("kept"), OLD)
+
+
+def test_an_interrupted_overwrite_is_noticed_and_can_be_finished(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    store.save("kept", table(OLD))
+    with stopped_at(Exchange, "_overwrite_with_no_rows"):
+        store.save("kept", table(NEW), "overwrite")
+    with pytest.raises(RuntimeError, match="being replaced"):
+        store.read("kept")
+    store.recover("kept")
+    assert_same_rows(store.read("kept"), NEW)
+
+
+def test_a_parquet_table_can_be_overwritten_from_itself(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    store.save("kept", table(OLD))
+    store.save("kept", store.read("kept").where("id = 1"), "overwrite")
+    assert_same_rows(store.read("kept"), OLD[:1])
+    assert len(list(tmp_path.rglob("part-*"))) == 1
+
+
+def test_an_append_of_other_types_is_refused(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    store.save("kept", table(OLD))
+    with pytest.raises(ColumnMismatchError):
+        store.save("kept", table(NEW).withColumn("id", F.lit("three")), "append")
+    assert_same_rows(store.read("kept"), OLD)
+
+
+def test_a_double_that_would_be_read_back_altered_is_refused(database):
+    with pytest.raises(SparkRuntimeException, match="largest doubles"):
+        database.save("huge", frame("amount double", [(sys.float_info.max,)]), "overwrite")
+
+
+@pytest.mark.parametrize("column", ["sale_date", "customer_id"])
+def test_slices_stay_even_with_outliers_and_hot_values(database, column):
+    days = [datetime.date(2024, 1, 1) + datetime.timedelta(n % 3 and n % 200) for n in range(1200)]
+    rows = [(day, n % 2 or None, n % 5 and n, None, 1.0, n) for n, day in enumerate(days)]
+    rows += [(datetime.date(224, 1, 5), 1, 2**63 - 1, None, 1.0, -1), (None, None, -(2**63), None, 1.0, -2)]
+    database.save("sales", frame(SALES, rows), "overwrite")
+    stored = database.read("sales", slice_by=column).select("amount", F.spark_partition_id().alias("slice")).toPandas()
+    assert sorted(stored.amount) == list(range(-2, 1200))
+    assert stored.slice.value_counts().max() <= 2 * len(rows) / database.connections
 
 
 @pytest.mark.parametrize("mode, expected", [("overwrite", NEW), ("append", OLD + NEW)])
