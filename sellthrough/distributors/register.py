@@ -96,7 +96,7 @@ def run_upsert_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the updates to the stored register in two loads, replay the first, and read the table back."""
     data, register = Dataset(spark, data_dir), Register(spark, new_folder(spark, "register"))
     register.store_history(data.distributors)
-    loads = split_loads(data.distributor_updates, "update_id", 2)
+    loads = split_loads(data.distributor_updates, ["update_id"], 2)
     for load in [*loads, loads[0]]:
         register.apply(load)
     return register.table.read()

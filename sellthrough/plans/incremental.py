@@ -6,15 +6,16 @@ No sale is too late, and every update can be repeated after a stop without chang
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellthrough.functions.dates import labelled_month, month_label, month_number, month_start
+from sellthrough.functions.dates import labelled_month, month_label, month_number
 from sellthrough.operators.cleaning import clean_sales, valid_sales
 from sellthrough.operators.joins import attach_names, matching
 from sellthrough.reports.new_customers import first_dates
-from sellthrough.reports.selling_days import REPORT_KEYS, REPORT_SCHEMA, selling_days
+from sellthrough.reports.selling_days import DAILY_TOTALS, REPORT_KEYS, REPORT_SCHEMA, daily_totals, selling_days
 from sellthrough.schemas import ACCOUNT, SALE_COLUMNS, SALES
 from sellthrough.sources.dataset import Dataset
-from sellthrough.sources.loads import split_loads
-from sellthrough.sources.partitioned import PartitionedTable
+from sellthrough.sources.keyed import KeyedTable
+from sellthrough.sources.loads import RECEIPT, split_loads
+from sellthrough.sources.partitioned import PartitionedTable, by_sale_date
 from sellthrough.workspace import materialize, new_folder
 
 
@@ -22,7 +23,7 @@ class SalesLedger:
     """Every clean sale once, by month, with the id of the message that first brought it, if any."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, f"{SALES}, message_id bigint", month_number("sale_date"))
+        self.table = by_sale_date(spark, path, f"{SALES}, message_id bigint")
 
     def store_history(self, sales: DataFrame) -> None:
         """Start afresh from clean sales."""
@@ -30,7 +31,7 @@ class SalesLedger:
 
     def apply(self, load: DataFrame) -> None:
         """Append the sales that are new among a load of raw messages. Loads must come in order of receipt."""
-        first_message = F.min_by("message_id", F.struct("received_at", "message_id")).alias("message_id")
+        first_message = F.min_by("message_id", F.struct(*RECEIPT)).alias("message_id")
         sales = valid_sales(load).groupBy(*SALE_COLUMNS).agg(first_message)
         self.table.recover().append_unseen(sales, SALE_COLUMNS)
 
@@ -41,33 +42,39 @@ class FirstPurchaseTable:
     SCHEMA = "distributor_id bigint, customer_id bigint, first_date date, previous_date date, outcome string"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, self.SCHEMA, month_number("first_date"))
+        self.table = _EarliestDates(spark, path, self.SCHEMA, ACCOUNT, month_number("first_date"))
 
     def store_history(self, sales: DataFrame) -> None:
         """Start afresh from valid sales."""
-        self.table.overwrite(self._with_outcome(first_dates(sales).withColumn("previous_date", F.col("first_date"))))
+        self.table.overwrite(_with_outcome(first_dates(sales).withColumn("previous_date", F.col("first_date"))))
 
     def apply(self, load: DataFrame) -> None:
-        """Add a load's new accounts and correct the dates that it moves earlier. No sales history is read."""
-        arrivals = materialize(first_dates(valid_sales(load)))
-        known = matching(self.table.recover().read(), arrivals, ACCOUNT)
-        both = known.unionByName(arrivals, allowMissingColumns=True).groupBy(*ACCOUNT)
-        merged = both.agg(F.min("first_date").alias("first_date"), F.min("previous_date").alias("previous_date"))
-        self.table.replace_rows(known, self._with_outcome(merged))
+        """Add a load's new accounts and correct the dates that it moves earlier. Only the load is read."""
+        arrivals = first_dates(valid_sales(load)).withColumn("previous_date", F.lit(None))
+        self.table.recover().upsert(_with_outcome(arrivals))
 
-    @staticmethod
-    def _with_outcome(accounts: DataFrame) -> DataFrame:
-        previous = F.col("previous_date")
-        outcome = F.when(previous.isNull(), "new").when(F.col("first_date") < previous, "earlier").otherwise("same")
-        return accounts.withColumn("outcome", outcome)
+
+class _EarliestDates(KeyedTable):
+    """Of an account's versions the earliest dates count, so loads may come in any order and any number of times."""
+
+    def merge(self, versions: DataFrame) -> DataFrame:
+        dates = (F.min(name).alias(name) for name in ("first_date", "previous_date"))
+        return _with_outcome(versions.groupBy(*self.keys).agg(*dates))
+
+
+def _with_outcome(accounts: DataFrame) -> DataFrame:
+    previous = F.col("previous_date")
+    outcome = F.when(previous.isNull(), "new").when(F.col("first_date") < previous, "earlier").otherwise("same")
+    return accounts.withColumn("outcome", outcome)
 
 
 class SellingDaysTable:
-    """The selling-days report, marked ``revised`` where the feed added a sale, and the sales behind it."""
+    """The selling-days report, marked ``revised`` where the feed added a sale, and the sales and totals behind it."""
 
     def __init__(self, spark: SparkSession, folder: str, distributors: DataFrame):
         self.distributors = distributors
-        self.sales = PartitionedTable(spark, f"{folder}/sales", SALES, month_number("sale_date"))
+        self.sales = by_sale_date(spark, f"{folder}/sales", SALES)
+        self.totals = PartitionedTable(spark, f"{folder}/daily_totals", DAILY_TOTALS, F.year("sale_date"))
         self.table = PartitionedTable(
             spark, f"{folder}/selling_days", f"{REPORT_SCHEMA}, revised boolean", F.year(labelled_month())
         )
@@ -75,19 +82,23 @@ class SellingDaysTable:
     def store_history(self, sales: DataFrame) -> None:
         """Start afresh from clean sales."""
         self.sales.overwrite(sales)
-        self.table.overwrite(selling_days(self.sales.read(), self.distributors).withColumn("revised", F.lit(False)))
+        self.totals.overwrite(daily_totals(self.sales.read()))
+        self.table.overwrite(selling_days(self.totals.read(), self.distributors).withColumn("revised", F.lit(False)))
 
     def apply(self, load: DataFrame) -> None:
-        """Recompute the months that gain a sale from a load of raw messages."""
+        """Sum up again the days on which a code gains a sale from a load of raw messages, and rate their months."""
         new = materialize(self.sales.recover().unseen(clean_sales(load)))
-        months = self.sales.partitions_of(new)
+        days = materialize(new.select("distributor_id", "sale_date").distinct())
+        months = self.sales.partitions_of(days)
         if not months:
             return
-        gained = attach_names(new.select("distributor_id", month_start()).distinct(), self.distributors)
-        recomputed = selling_days(self.sales.read(months).unionByName(new), self.distributors)
-        revised = materialize(matching(recomputed, gained.select("distributor", month_label()), REPORT_KEYS))
-        # The report goes first: until the sales are stored too, a repeat still sees them as new.
-        self.table.recover().upsert(revised.withColumn("revised", F.lit(True)), REPORT_KEYS)
+        # The sales go last: until they are stored, a repeat still sees them as new and arrives at the same totals.
+        summed = daily_totals(matching(self.sales.near(days), days, days.columns).unionByName(new))
+        self.totals.recover().upsert(materialize(summed), days.columns)
+        rated = selling_days(self.totals.read().where(month_number("sale_date").isin(months)), self.distributors)
+        gained = attach_names(days, self.distributors).select("distributor", month_label("sale_date"))
+        revised = materialize(matching(rated, gained, REPORT_KEYS).withColumn("revised", F.lit(True)))
+        self.table.recover().upsert(revised, REPORT_KEYS)
         self.sales.append(new)
 
 
@@ -95,7 +106,7 @@ def run_merge_feed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored sales in two loads, replay one as after a stop, and read the table back."""
     data, ledger = Dataset(spark, data_dir), SalesLedger(spark, new_folder(spark, "sales-ledger"))
     ledger.store_history(data.sales)
-    loads = split_loads(data.feed, "received_at", 2)
+    loads = split_loads(data.feed, RECEIPT, 2)
     for load in [*loads, loads[-1]]:
         ledger.apply(load)
     return ledger.table.read()

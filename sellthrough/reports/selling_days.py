@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import sums
 from sellthrough.functions.dates import month_label, month_length, month_start
-from sellthrough.functions.money import as_double, total_or_null
+from sellthrough.functions.money import EXACT, as_double, total_or_null
 from sellthrough.operators.joins import attach_names
 from sellthrough.sources.dataset import Dataset
 
+DAILY_TOTALS = f"distributor_id bigint, sale_date date, quantity {EXACT}, amount {EXACT}"
 REPORT_KEYS = ["distributor", "year_month"]
 REPORT_SCHEMA = "distributor string, year_month string, total_days int, active_days bigint, idle_days bigint"
 

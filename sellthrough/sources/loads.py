@@ -1,20 +1,29 @@
 """Cutting a backlog into successive loads."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The order in which the feed's messages were received.
+RECEIPT = ("received_at", "message_id")
+SAMPLE_ROWS = 1000
 
-def split_loads(backlog: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Cut ``backlog`` into ``count`` equal ranges of ``arrival``, a non-null time or serial number.
+
+def split_loads(backlog: DataFrame, arrival: Sequence[str], count: int) -> list[DataFrame]:
+    """Cut ``backlog`` into up to ``count`` loads of about equally many rows, by the non-null ``arrival`` columns.
 
     Every row is in exactly one load, earlier arrivals come first, and rows that arrived together stay together.
+    The limits are quantiles of `SAMPLE_ROWS` rows, so an outlying arrival does not move them.
     """
-    first, last = backlog.agg(F.min(arrival), F.max(arrival)).first()
-    if first == last:
+    drawn = backlog.select(*arrival, F.xxhash64(*backlog.columns).alias("_lot")).orderBy("_lot").limit(SAMPLE_ROWS)
+    sample = drawn.orderBy(*arrival).select(*(F.col(name).cast("string") for name in arrival)).collect()
+    if len(set(sample)) < 2:
         return [backlog]
-    data_type = backlog.schema[arrival].dataType
-    limits = (F.lit(str(first + (last - first) * step // count)).cast(data_type) for step in range(1, count))
-    beyond = [F.lit(True), *(F.col(arrival) > limit for limit in limits), F.lit(False)]
-    return [backlog.where(past_start & ~past_end) for past_start, past_end in pairwise(beyond)]
+    openers = (sample[max(len(sample) * step // count, sample.count(sample[0]))] for step in range(1, count))
+    place = F.struct(*arrival)
+    place_type = backlog.select(place).schema[0].dataType
+    limits = (F.struct(*map(F.lit, opener)).cast(place_type) for opener in dict.fromkeys(openers))
+    reached = [F.lit(True), *(place >= limit for limit in limits), F.lit(False)]
+    return [backlog.where(past_start & ~past_end) for past_start, past_end in pairwise(reached)]

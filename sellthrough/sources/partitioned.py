@@ -1,16 +1,17 @@
-"""Parquet tables that incremental jobs change by rewriting only the partitions concerned."""
+"""Parquet tables that incremental jobs change at a cost that follows the change rather than the table."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sellthrough.functions.columns import sums
-from sellthrough.operators.joins import matching, unseen, without
+from sellthrough.functions.dates import month_number
+from sellthrough.operators.joins import is_small, matching, unseen, without
 from sellthrough.sources import files
-from sellthrough.workspace import concurrently, materialize
+from sellthrough.sources.exchange import Exchange
+from sellthrough.workspace import materialize
 
 PARTITION = "partition_key"
 
@@ -18,119 +19,123 @@ PARTITION = "partition_key"
 class PartitionedTable:
     """A Parquet folder with one subfolder per value of ``partition``, an integer expression such as a month.
 
-    Any Parquet reader can query it, and one job at a time may write it. Spark cannot exchange several
-    partitions atomically, so replacement rows are first saved under ``_pending``; a writer that starts with
-    `recover` completes whatever exchange its predecessor left half done.
+    Any Parquet reader can query it, and one job at a time may write it. A writer starts with `recover`, which
+    completes whatever change its predecessor left half done. If the date column ``day`` is named, which must
+    decide the partition, files are sorted by it and searches read only the days that they concern.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None, day: str | None = None
+    ):
         self.spark = spark
         self.path = path
-        self._schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema)
+        self.exchange = Exchange(spark, path)
         self._stored_schema = f"{schema}, {PARTITION} int"
         self._partition = (F.lit(0) if partition is None else partition).alias(PARTITION)
-        self._pending_rows = f"{path}/_pending/rows"
-        self._last_change = f"{path}/_pending/change.json"
+        self._day = day
 
     def recover(self) -> "PartitionedTable":
         """Get ready to write: create the folder and complete an interrupted change."""
         files.make_folder(self.spark, self.path)
-        change = files.read_record(self.spark, self._last_change)
-        if change and not change["complete"]:
-            self._complete(change)
+        self.exchange.recover()
         return self
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The rows as they are now, of all partitions or just the given ones."""
+    def read(self, partitions: Sequence[int] | Column | None = None) -> DataFrame:
+        """The rows as they are now: of all partitions, of those listed, or of those whose `PARTITION` qualifies."""
         rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
         if partitions is not None:
-            rows = rows.where(F.col(PARTITION).isin(list(partitions)))
+            rows = rows.where(partitions if isinstance(partitions, Column) else F.col(PARTITION).isin(list(partitions)))
         return rows.drop(PARTITION)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions to which ``rows`` belong."""
         return sorted(row[PARTITION] for row in rows.select(self._partition).distinct().collect())
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions and days to which ``rows`` belong. The calendar bounds both lists."""
+        if not self._day:
+            return self.read(self.partitions_of(rows))
+        places = rows.select(self._partition, F.unix_date(self._day)).distinct().collect()
+        days = ", ".join(f"date_from_unix_date({day})" for _, day in places) or "NULL"
+        return self.read(sorted({partition for partition, _ in places})).where(f"`{self._day}` IN ({days})")
+
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._writer(self._laid_out(rows), "overwrite").parquet(self.path)
+        """Replace the whole table, once all of ``rows`` have been computed."""
+        stored = {name.partition("/")[0] for name in files.data_files(self.spark, self.recover().path)}
+        self.exchange.commit(self._writer(rows).parquet, self.schema, sorted(stored))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        self._writer(self._laid_out(rows), "append").parquet(self.path)
+    def append(self, rows: DataFrame, change_id: int | None = None, apart_by: Column | None = None) -> None:
+        """Add all rows or none, as new files that each hold one value of ``apart_by``.
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows that the table lacks, compared on all columns."""
-        return self._unseen(rows, self._schema.names)
+        A change with the same ``change_id`` as the previous one is a replay, and is skipped.
+        """
+        self.exchange.commit(self._writer(rows, apart_by).parquet, self.schema, change_id=change_id)
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The rows whose keys, by default all columns, the table lacks. The keys must decide the partition."""
+        load, keys = materialize(self.conform(rows)), keys or self.schema.names
+        stored = self.near(load)
+        if self._day and "distributor_id" in keys and not is_small(load):
+            # A load of any size has few pairs of day and code, and its late sales are thinly spread over them.
+            pairs = materialize(load.select(self._day, "distributor_id").distinct())
+            stored = matching(stored, pairs, pairs.columns) if is_small(pairs) else stored
+        return unseen(load, stored, keys)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
-        """Add the rows whose keys, by default all columns, are new. The keys must decide the partition.
-
-        No stored file is rewritten, and a repeat adds only what an interrupted call left out.
-        """
-        self.append(self._unseen(rows, keys or self._schema.names))
+        """Add the `unseen` rows. No stored file is rewritten, and a repeat adds nothing."""
+        self.append(self.unseen(rows, keys))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of the stored rows with the same keys. They are read twice."""
-        self.replace_rows(matching(self.read(), rows, keys), rows)
+        """Store ``rows``, which are read repeatedly, in place of those with the same keys in their partitions."""
+        partitions = self.partitions_of(rows)
+        self.replace_partitions(without(self.read(partitions), rows, keys).unionByName(self.conform(rows)), partitions)
 
     def remove(self, rows: DataFrame) -> None:
         """Remove the stored rows that equal one of ``rows``."""
         partitions = self.partitions_of(rows)
-        self.replace_partitions(without(self.read(partitions), rows, self._schema.names), partitions)
+        self.replace_partitions(without(self.read(partitions), rows, self.schema.names), partitions)
 
     def accumulate(self, increments: DataFrame, keys: Sequence[str], change_id: int) -> list[int]:
         """Add ``increments`` to the totals with the same keys, and return the partitions concerned."""
         partitions = self.partitions_of(increments)
-        measures = (name for name in self._schema.names if name not in keys)
-        totals = self.read(partitions).unionByName(self._conform(increments)).groupBy(*keys).agg(*sums(*measures))
+        measures = (name for name in self.schema.names if name not in keys)
+        totals = self.read(partitions).unionByName(self.conform(increments)).groupBy(*keys).agg(*sums(*measures))
         self.replace_partitions(totals, partitions, change_id)
         return partitions
 
-    def replace_rows(self, old: DataFrame, new: DataFrame, change_id: int | None = None) -> None:
-        """Remove the stored rows ``old`` and add ``new``. A row that is in both causes no write."""
-        signed = self._conform(old).withColumn("_sign", F.lit(-1))
-        signed = signed.unionByName(self._conform(new).withColumn("_sign", F.lit(1)))
-        balance = signed.groupBy(*self._schema.names).agg(F.sum("_sign").alias("_sign"))
+    def replace_rows(self, old: DataFrame, new: DataFrame) -> None:
+        """Remove the stored rows ``old`` and add ``new``. Only partitions that really lose a row are rewritten."""
+        signed = self.conform(old).withColumn("_sign", F.lit(-1))
+        signed = signed.unionByName(self.conform(new).withColumn("_sign", F.lit(1)))
+        balance = signed.groupBy(*self.schema.names).agg(F.sum("_sign").alias("_sign"))
         changes = materialize(balance.where(F.col("_sign") != 0))
-        partitions = self.partitions_of(changes)
-        kept = without(self.read(partitions), changes, self._schema.names)
-        added = changes.where(F.col("_sign") > 0).drop("_sign")
-        self.replace_partitions(kept.unionByName(added), partitions, change_id)
+        removed, added = changes.where(F.col("_sign") < 0), changes.where(F.col("_sign") > 0).drop("_sign")
+        partitions = self.partitions_of(removed)
+        rows = without(self.read(partitions), removed, self.schema.names).unionByName(added)
+        self.exchange.commit(self._writer(rows).parquet, self.schema, _folders(partitions))
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[int], change_id: int | None = None) -> None:
-        """Make ``rows`` the whole content of ``partitions``.
+        """Make ``rows`` the whole content of ``partitions``. A replayed ``change_id`` is skipped, as in `append`."""
+        if partitions:
+            self.exchange.commit(self._writer(rows).parquet, self.schema, _folders(partitions), change_id=change_id)
 
-        A change with the same ``change_id`` as the previous one is a replay, and is skipped.
-        """
-        previous = files.read_record(self.spark, self._last_change) or {}
-        if not partitions or (change_id is not None and change_id == previous.get("id")):
-            return
-        self._laid_out(rows).write.parquet(self._pending_rows, mode="overwrite")
-        change = {"id": change_id, "partitions": list(partitions), "complete": False}
-        files.write_record(self.spark, self._last_change, change)
-        self._complete(change)
-
-    def _complete(self, change: dict) -> None:
-        rows = self.spark.read.schema(self._stored_schema).parquet(self._pending_rows)
-        writer = self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
-        filled, _ = concurrently(self.spark, partial(self.partitions_of, rows), partial(writer.parquet, self.path))
-        # A dynamic overwrite passes over partitions that are left without rows.
-        for emptied in set(change["partitions"]) - set(filled):
-            rows.drop(PARTITION).limit(0).write.parquet(f"{self.path}/{PARTITION}={emptied}", mode="overwrite")
-        files.write_record(self.spark, self._last_change, {**change, "complete": True})
-
-    def _unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        load = materialize(self._conform(rows))
-        return unseen(load, self.read(self.partitions_of(load)), keys)
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, *others: Column) -> DataFrame:
+        """The table's columns of ``rows``, in its order and types, and any ``others``."""
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), *others)
+
+    def _writer(self, rows: DataFrame, apart_by: Column | None = None) -> DataFrameWriter:
         """Gather each partition's rows for few files; rebalancing still spreads a large one over many tasks."""
-        return self._conform(rows).select("*", self._partition).hint("rebalance", PARTITION)
+        layout = [PARTITION] if apart_by is None else [PARTITION, "lot"]
+        rows = self.conform(rows) if apart_by is None else self.conform(rows, apart_by.alias("lot"))
+        rows = rows.select("*", self._partition).hint("rebalance", *layout)
+        return (rows.sortWithinPartitions(*layout, self._day) if self._day else rows).write.partitionBy(*layout)
+
+
+def by_sale_date(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
+    """A table of sales with one partition per month."""
+    return PartitionedTable(spark, path, schema, month_number("sale_date"), day="sale_date")
+
 
-    @staticmethod
-    def _writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-        return rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(PARTITION)
+def _folders(partitions: Sequence[int]) -> list[str]:
+    return [f"{PARTITION}={partition}" for partition in partitions]

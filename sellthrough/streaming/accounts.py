@@ -9,10 +9,11 @@ from sellthrough.operators.joins import broadcast_if_small
 from sellthrough.operators.timeline import merge_intervals
 from sellthrough.schemas import ACCOUNT
 from sellthrough.sources.dataset import Dataset
-from sellthrough.sources.partitioned import PartitionedTable
+from sellthrough.sources.keyed import KeyedTable
+from sellthrough.sources.partitioned import PARTITION, PartitionedTable
 from sellthrough.streaming.job import StreamJob, replay_feed
 from sellthrough.streaming.novelty import new_sales
-from sellthrough.workspace import new_folder
+from sellthrough.workspace import materialize, new_folder
 
 MAX_PAUSE_DAYS = 30
 REVERSAL_DAYS = 30
@@ -31,7 +32,7 @@ class NewCustomers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
-        self.table = PartitionedTable(spark, f"{folder}/new_customers", self.SCHEMA, month_number("first_date"))
+        self.table = KeyedTable(spark, f"{folder}/new_customers", self.SCHEMA, ACCOUNT, month_number("first_date"))
         self._known_accounts = f"{folder}/known_accounts"
         if not self.has_started():
             history.select(*ACCOUNT).distinct().write.parquet(self._known_accounts, mode="overwrite")
@@ -47,21 +48,22 @@ class NewCustomers(StreamJob):
         return firsts.where(F.col("known").isNull())
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
-        self.table.upsert(changes.withColumn("first_month", month_label("first_date")), ACCOUNT)
+        self.table.upsert(changes.withColumn("first_month", month_label("first_date")), batch_id)
 
 
 class BuyingSpells(StreamJob):
     """Each account's runs of steady buying.
 
     A pause of more than `MAX_PAUSE_DAYS` ends a spell. A batch's days are merged with the stored spells within
-    reach, so a late sale can extend one or join two.
+    reach, so a late sale can extend one or join two. Spells that ended before that reach are not read.
     """
 
     SCHEMA = f"{_ACCOUNT_SCHEMA}, start_date date, end_date date, sale_rows bigint, revenue {EXACT}"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = PartitionedTable(spark, f"{folder}/spells", self.SCHEMA, month_number("end_date"))
+        keys = [*ACCOUNT, "start_date"]
+        self.table = KeyedTable(spark, f"{folder}/spells", self.SCHEMA, keys, month_number("end_date"))
 
     def changes(self, sales: DataFrame) -> DataFrame:
         return new_sales(sales)
@@ -74,13 +76,14 @@ class BuyingSpells(StreamJob):
             F.date_sub(F.min("sale_date"), MAX_PAUSE_DAYS).alias("earliest"),
             F.date_add(F.max("sale_date"), MAX_PAUSE_DAYS).alias("latest"),
         )
-        nearby = (
-            self.table.read()
+        (first_month,) = reach.agg(month_number(F.min("earliest"))).first()
+        nearby = materialize(
+            self.table.read(F.col(PARTITION) >= first_month)
             .join(broadcast_if_small(reach), ACCOUNT)
             .where((F.col("end_date") >= F.col("earliest")) & (F.col("start_date") <= F.col("latest")))
             .drop("earliest", "latest")
         )
-        self.table.replace_rows(nearby, merge_intervals(nearby.unionByName(days), ACCOUNT, MAX_PAUSE_DAYS), batch_id)
+        self.table.upsert(merge_intervals(nearby.unionByName(days), ACCOUNT, MAX_PAUSE_DAYS), batch_id, removed=nearby)
 
 
 class RefundAlerts(StreamJob):
@@ -94,7 +97,8 @@ class RefundAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = PartitionedTable(spark, f"{folder}/refund_alerts", self.SCHEMA, month_number("refund_date"))
+        day = "refund_date"
+        self.table = PartitionedTable(spark, f"{folder}/refund_alerts", self.SCHEMA, month_number(day), day)
 
     def changes(self, sales: DataFrame) -> DataFrame:
         amount, day = F.col("amount"), F.col("sale_date")

@@ -5,12 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellthrough.functions.dates import month_number
 from sellthrough.functions.money import EXACT, as_double, total
 from sellthrough.quality.lateness import GRACE_DAYS
 from sellthrough.schemas import SALES
 from sellthrough.sources.dataset import Dataset
-from sellthrough.sources.partitioned import PartitionedTable
+from sellthrough.sources.partitioned import PartitionedTable, by_sale_date
 from sellthrough.streaming.job import StreamJob, replay_feed
 from sellthrough.streaming.novelty import first_met_in_this_batch, group_copies
 from sellthrough.workspace import concurrently, new_folder
@@ -34,7 +33,7 @@ class DailyClose(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = PartitionedTable(spark, f"{folder}/daily_totals", self.TOTALS, F.year("sale_date"))
-        self.adjustments = PartitionedTable(spark, f"{folder}/adjustments", SALES, month_number("sale_date"))
+        self.adjustments = by_sale_date(spark, f"{folder}/adjustments", SALES)
 
     def changes(self, sales: DataFrame) -> DataFrame:
         """Each sale with what the batch adds to the number of on-time (0 or 1) and late (-1, 0 or 1) sales."""

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sellthrough.functions.dates import month_number
 from sellthrough.operators.cleaning import drop_copies
 from sellthrough.schemas import CLEAN_SALES_CSV, SALES_CSV
 from sellthrough.sources.csv_files import stream_csv
 from sellthrough.sources.dataset import Dataset
 from sellthrough.sources.line_archive import restore_files
 from sellthrough.sources.loads import split_loads
-from sellthrough.sources.partitioned import PartitionedTable
+from sellthrough.sources.partitioned import by_sale_date
 from sellthrough.streaming.job import REPLAY_LOADS, StreamJob
-from sellthrough.workspace import new_folder
+from sellthrough.workspace import new_folder, scratch_folder, short_lived_results
 
 
 class FileIngestion(StreamJob):
@@ -22,7 +21,7 @@ class FileIngestion(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = PartitionedTable(spark, f"{folder}/sales", CLEAN_SALES_CSV, month_number("sale_date"))
+        self.table = by_sale_date(spark, f"{folder}/sales", CLEAN_SALES_CSV)
 
     def source(self, inbox: str, files_per_batch: int) -> DataFrame:
         return stream_csv(self.spark, inbox, SALES_CSV, files_per_batch)
@@ -36,8 +35,10 @@ class FileIngestion(StreamJob):
 
 def run_stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived sales files land in waves, restarting the ingestion each time, and read its table."""
-    job, inbox = FileIngestion(spark, new_folder(spark, "file-ingestion")), new_folder(spark, "inbox")
-    for wave in split_loads(Dataset(spark, data_dir).sales_lines, "file_id", REPLAY_LOADS):
-        restore_files(wave, inbox, SALES_CSV)
-        job.start(inbox).awaitTermination()
+    job = FileIngestion(spark, new_folder(spark, "file-ingestion"))
+    with short_lived_results(spark):
+        inbox = scratch_folder(spark)
+        for wave in split_loads(Dataset(spark, data_dir).sales_lines, ["file_id"], REPLAY_LOADS):
+            restore_files(wave, inbox, SALES_CSV)
+            job.start(inbox).awaitTermination()
     return job.table.read()

@@ -12,9 +12,10 @@ from sellthrough.operators.cleaning import valid_sales
 from sellthrough.operators.joins import stored_bytes
 from sellthrough.schemas import SALES_FEED
 from sellthrough.sources import files
-from sellthrough.sources.loads import split_loads
+from sellthrough.sources.keyed import KeyedTable
+from sellthrough.sources.loads import RECEIPT, split_loads
 from sellthrough.sources.partitioned import PartitionedTable
-from sellthrough.workspace import materialize, new_folder, short_lived_results
+from sellthrough.workspace import materialize, scratch_folder, short_lived_results
 
 REPLAY_LOADS = 3
 BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
@@ -37,7 +38,7 @@ class StreamJob(ABC):
     last batch once more, so `store` must be safe to repeat.
     """
 
-    table: PartitionedTable
+    table: PartitionedTable | KeyedTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -88,11 +89,12 @@ def replay_feed(job: StreamJob, feed: DataFrame, loads: int = REPLAY_LOADS) -> D
     The job stops after each load, and takes up the next from its saved progress.
     """
     spark = job.spark
-    inbox = new_folder(spark, "inbox")
     partitions = max(spark.sparkContext.defaultParallelism, stored_bytes(feed) // BYTES_PER_STATE_PARTITION)
-    for load in split_loads(feed, "received_at", loads):
-        load.write.parquet(inbox, mode="append")
-        job.start(inbox, state_partitions=partitions).awaitTermination()
+    with short_lived_results(spark):
+        inbox = scratch_folder(spark)
+        for load in split_loads(feed, RECEIPT, loads):
+            load.write.parquet(inbox, mode="append")
+            job.start(inbox, state_partitions=partitions).awaitTermination()
     return job.table.read()
 
 

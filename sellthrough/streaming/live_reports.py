@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sellthrough.functions.dates import labelled_month, month_number
 from sellthrough.functions.money import EXACT
 from sellthrough.reports.rankings import calendar_month_leaders, seller_months
-from sellthrough.reports.selling_days import REPORT_SCHEMA, daily_totals, selling_days
+from sellthrough.reports.selling_days import DAILY_TOTALS, REPORT_SCHEMA, daily_totals, selling_days
 from sellthrough.schemas import SELLER
 from sellthrough.sources.dataset import Dataset
 from sellthrough.sources.partitioned import PartitionedTable
@@ -22,12 +22,10 @@ from sellthrough.workspace import new_folder
 class LiveSellingDays(StreamJob):
     """Active and idle days per distributor name and month."""
 
-    TOTALS = f"distributor_id bigint, sale_date date, quantity {EXACT}, amount {EXACT}"
-
     def __init__(self, spark: SparkSession, folder: str, distributors: DataFrame):
         super().__init__(spark, folder)
         self.distributors = distributors
-        self.totals = PartitionedTable(spark, f"{folder}/daily_totals", self.TOTALS, F.year("sale_date"))
+        self.totals = PartitionedTable(spark, f"{folder}/daily_totals", DAILY_TOTALS, F.year("sale_date"))
         self.table = PartitionedTable(spark, f"{folder}/selling_days", REPORT_SCHEMA, F.year(labelled_month()))
 
     def changes(self, sales: DataFrame) -> DataFrame:

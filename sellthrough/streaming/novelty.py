@@ -2,6 +2,8 @@
 
 A streaming ``dropDuplicates`` sends every copy of a row to one task. A streaming aggregation combines copies
 before the shuffle, so it is used here instead, with the batch's timestamp as a mark of when a row was read.
+Marks need only differ, not ascend. They count milliseconds, and a batch starts only after the one before it
+has stored its rows, so two could be equal only if the clock were set back to exactly an earlier batch's start.
 """
 
 from pyspark.sql import Column, DataFrame, GroupedData

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from sellthrough.distributors.register import Register
 from sellthrough.plans import incremental
 from sellthrough.schemas import DISTRIBUTOR_UPDATES, DISTRIBUTORS, SALES, SALES_FEED
+from sellthrough.sources import exchange, keyed
 from sellthrough.sources.dataset import Dataset
-from sellthrough.sources.loads import split_loads
-from sellthrough.sources.partitioned import PartitionedTable
-from tests.support import assert_matches_definition, assert_same_rows, data_files, frame, stopped_at
+from sellthrough.sources.loads import RECEIPT, split_loads
+from sellthrough.sources.partitioned import PARTITION, PartitionedTable, by_sale_date
+from tests.support import assert_matches_definition, assert_same_rows, data_files, frame, plan_of, stopped_at
 
 COUNTS = "id int, n bigint"
 
@@ -31,9 +32,10 @@ def test_a_change_rewrites_only_its_partitions_and_can_empty_one(counts, tmp_pat
     assert untouched and untouched == data_files(tmp_path / "partition_key=3")
 
 
-def test_an_interrupted_change_is_completed_and_its_replay_skipped(counts):
+@pytest.mark.parametrize("step", [(exchange.Exchange, "_complete"), (exchange, "_flattened")])
+def test_an_interrupted_change_is_completed_and_its_replay_skipped(counts, step):
     increments = frame(COUNTS, [(1, 10), (5, 10)])
-    with stopped_at(counts, "_complete"):
+    with stopped_at(*step):
         counts.accumulate(increments, ["id"], change_id=7)
     counts.recover().accumulate(increments, ["id"], change_id=7)
     assert_same_rows(counts.read(), [(1, 11), (11, 1), (2, 1), (3, 1), (5, 10)])
@@ -41,15 +43,50 @@ def test_an_interrupted_change_is_completed_and_its_replay_skipped(counts):
 
 def test_loads_hold_every_row_once_and_in_order():
     arrivals = [-(2**63), -5, 0, 0, 0, 7, 2**63 - 1]
-    loads = split_loads(frame("arrival bigint", zip(arrivals)), "arrival", 4)
+    loads = split_loads(frame("arrival bigint", zip(arrivals)), ["arrival"], 4)
     assert [value for load in loads for (value,) in load.collect()] == arrivals
 
 
+@pytest.mark.parametrize("outliers", [0, 1])
+def test_loads_are_even_although_nearly_all_messages_arrive_at_once(outliers):
+    times = [datetime.datetime(224, 1, 1)] * outliers + [datetime.datetime(2025, 1, 1)] * (90 - outliers)
+    feed = frame("received_at timestamp_ntz, message_id bigint", zip(times, range(90)))
+    assert [load.count() for load in split_loads(feed, RECEIPT, 3)] == [30, 30, 30]
+
+
+def test_a_load_is_compared_only_with_the_stored_sales_of_its_days(spark, tmp_path, as_on_a_cluster):
+    sales = [(datetime.date(2024, 1, 1 + n % 30), 1, n, "Ana", 1.0, 2.0) for n in range(300)]
+    table, load = by_sale_date(spark, str(tmp_path), SALES), frame(SALES, [sales[4], (*sales[4][:5], 9.0)])
+    table.overwrite(frame(SALES, sales))
+    assert table.near(load).count() == 10 and [row.amount for row in table.unseen(load).collect()] == [9.0]
+    assert "EqualTo(sale_date,2024-01-05)" in plan_of(table.unseen(load), "formatted")
+
+
+def test_an_upsert_leaves_the_base_alone_until_the_log_is_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "LOG_SHARE", 100)
+    table = keyed.KeyedTable(spark, str(tmp_path), COUNTS, ["id"], F.col("n").cast("int"))
+    table.overwrite(frame(COUNTS, [(1, 1), (2, 1), (3, 3)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(table.base, "read", None)
+        table.upsert(frame(COUNTS, [(1, 5), (4, 1)]), 1, removed=frame(COUNTS, [(1, 1), (2, 1)]))
+        table.upsert(frame(COUNTS, [(4, 2)]), 2)
+    current = [(1, 5), (3, 3), (4, 2)]
+    assert_same_rows(table.base.read(), [(1, 1), (2, 1), (3, 3)])
+    assert_same_rows(table.read(), current)
+    assert_same_rows(table.read(F.col(PARTITION) <= 3), current[1:])
+    with stopped_at(table, "_clear_log"):
+        table.compact()
+    table.compact()
+    table.upsert(frame(COUNTS, [(4, 99)]), 2)
+    assert_same_rows(table.base.read(), current)
+    assert table.log.read().isEmpty() and not list(tmp_path.rglob("draft-*"))
+
+
 def test_merging_only_adds_files_whatever_the_cut(spark, awkward, tmp_path):
     data, ledger = Dataset(spark, awkward), incremental.SalesLedger(spark, str(tmp_path))
     ledger.store_history(data.sales)
     history = data_files(tmp_path)
-    first, second, third = split_loads(data.feed, "received_at", 3)
+    first, second, third = split_loads(data.feed, RECEIPT, 3)
     for load in (first, second, first, third):
         ledger.apply(load)
     assert history.items() < data_files(tmp_path).items()
@@ -59,7 +96,7 @@ def test_merging_only_adds_files_whatever_the_cut(spark, awkward, tmp_path):
 def test_first_purchases_do_not_depend_on_the_order_of_loads(spark, awkward, tmp_path):
     data, firsts = Dataset(spark, awkward), incremental.FirstPurchaseTable(spark, str(tmp_path))
     firsts.store_history(data.valid_sales)
-    for load in reversed(split_loads(data.feed, "message_id", 2)):
+    for load in reversed(split_loads(data.feed, ["message_id"], 2)):
         firsts.apply(load)
     assert_matches_definition(firsts.table.read(), incremental.run_incremental_first_purchase, awkward)
 
