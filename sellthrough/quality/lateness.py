@@ -7,14 +7,18 @@ from sellthrough.functions.columns import sum_if
 from sellthrough.functions.dates import month_label, month_start
 from sellthrough.functions.money import as_double, to_cents, total_or_null
 from sellthrough.operators.cleaning import valid_sales
-from sellthrough.operators.ordering import with_rank
+from sellthrough.operators.joins import look_up, matching
+from sellthrough.operators.ordering import top_n
 from sellthrough.operators.timeline import so_far
 from sellthrough.reports.rankings import TOP_TEN, ranking_order
 from sellthrough.schemas import SALE_COLUMNS, SELLER
 from sellthrough.sources.dataset import Dataset
+from sellthrough.workspace import materialize
 
 GRACE_DAYS = 7
 
+_VERSIONS = ["old", "new"]
+
 
 def feed_lateness(messages: DataFrame) -> DataFrame:
     """Per code, how many valid messages came early, late or after month end, and exact quantiles of the delay.
@@ -48,24 +52,31 @@ def feed_lateness(messages: DataFrame) -> DataFrame:
 def ranking_restatement(history: DataFrame, feed: DataFrame, n: int = TOP_TEN) -> DataFrame:
     """Sellers in a published month's old or new top ``n`` whose rank or revenue the feed's sales change.
 
-    Both inputs are valid sales; copies, within them or across them, count once.
+    Both inputs are valid sales; copies, within them or across them, count once. A month has at most ``2 n``
+    such sellers, so their ranks come from counting who is ahead of them, and the field is never sorted.
     """
-    entrant = ["month", *SELLER]
-    ranked = with_rank(_both_versions(history, feed), ["month", "version"], ranking_order("distributor_id"))
-    published_months = ranked.where((F.col("version") == "old") & (F.col("rank") == 1)).select("month")
-    compared = ranked.groupBy(*entrant).agg(
-        *(
-            F.max(F.when(F.col("version") == version, F.col(figure))).alias(f"{version}_{figure}")
-            for figure in ("rank", "revenue")
-            for version in ("old", "new")
-        )
+    field = materialize(_both_versions(history, feed))
+    leaders = top_n(field, ["month", "version"], ranking_order("distributor_id"), n)
+    figures = (F.max(F.when(F.col("version") == v, F.col("revenue"))).alias(f"{v}_revenue") for v in _VERSIONS)
+    contenders = materialize(
+        matching(field, materialize(leaders), ["month", *SELLER])
+        .groupBy("month", *SELLER)
+        .agg(F.bool_or(F.col("version") == "old").alias("published"), *figures)
+        .withColumn("month_published", F.bool_or("published").over(Window.partitionBy("month")))
+        .where("month_published")
+        .select("month", F.struct(*SELLER, "published", "old_revenue", "new_revenue").alias("own"))
     )
+
+    def rank(version: str) -> Column:
+        own = _standing(f"own.{version}_revenue", "own.seller", "own.distributor_id")
+        ahead = (F.col("version") == version) & (_standing("revenue", "seller", "distributor_id") < own)
+        return (F.count_if(ahead) + 1).cast("int").alias(f"{version}_rank")
+
+    ranked = look_up(field, contenders, ["month"]).groupBy("month", "own").agg(*map(rank, _VERSIONS))
+    compared = ranked.select("*", "own.*").withColumn("old_rank", F.when(F.col("published"), F.col("old_rank")))
     unchanged = F.equal_null("old_rank", "new_rank") & F.equal_null("old_revenue", "new_revenue")
-    return (
-        compared.where((F.least("old_rank", "new_rank") <= n) & ~unchanged)
-        .join(published_months, "month")
-        .select(month_label(), *SELLER, "old_rank", "new_rank", as_double("old_revenue"), as_double("new_revenue"))
-        .withColumns({name: F.col(name).cast("int") for name in ("old_rank", "new_rank")})
+    return compared.where(~unchanged).select(
+        month_label(), *SELLER, "old_rank", "new_rank", as_double("old_revenue"), as_double("new_revenue")
     )
 
 
@@ -80,6 +91,12 @@ def run_ranking_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking_restatement(data.valid_sales, valid_sales(data.feed))
 
 
+def _standing(revenue: str, seller: str, code: str) -> Column:
+    """A value that sorts like `ranking_order`."""
+    parts = [F.col(revenue).isNull(), -F.col(revenue), F.col(seller), F.col(code)]
+    return F.struct(*(part.alias(f"by_{place}") for place, part in enumerate(parts)))
+
+
 def _both_versions(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Each seller's monthly revenue from all sales (version ``new``) and, if it has any, the history's (``old``)."""
     flagged = history.select(*SALE_COLUMNS, F.lit(True).alias("published"))
@@ -90,5 +107,5 @@ def _both_versions(history: DataFrame, feed: DataFrame) -> DataFrame:
         to_cents(total_or_null(F.when(F.col("published"), F.col("amount")))).alias("old"),
         to_cents(total_or_null("amount")).alias("new"),
     )
-    versions = months.unpivot(["month", *SELLER, "published"], ["old", "new"], "version", "revenue")
+    versions = months.unpivot(["month", *SELLER, "published"], _VERSIONS, "version", "revenue")
     return versions.where(F.col("published") | (F.col("version") == "new")).drop("published")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.dates import parse_date
 from sellthrough.functions.money import as_double, total
-from sellthrough.operators.cleaning import has_keys, normalize_sales, valid_sales
-from sellthrough.operators.joins import side_by_side
+from sellthrough.operators.cleaning import clean_sales, has_keys, normalize_sales, valid_sales
+from sellthrough.operators.joins import side_by_side, unseen
 from sellthrough.schemas import SALE_COLUMNS, SALES_CSV
 from sellthrough.sources.csv_files import with_types
 from sellthrough.sources.dataset import Dataset
 from sellthrough.sources.line_archive import split_fields
+from sellthrough.workspace import materialize
 
 # Forms that distributors use by mistake, and that leave no doubt about the day.
 NEAR_MISS_FORMATS = ("yyyy-M-d[ HH:mm:ss]", "d/M/yyyy[ HH:mm:ss]", "d/M/yy", "d.M.yyyy")
@@ -50,9 +51,8 @@ def recoverable_sales(raw: DataFrame, formats: Sequence[str] = NEAR_MISS_FORMATS
 
     Those that were also reported with a proper date are left out, so the result can be added to the clean sales.
     """
-    marked = raw.withColumns({"kept": parse_date("sale_date").isNotNull(), "sale_date": F.trim("sale_date")})
-    sales = valid_sales(marked, formats).groupBy(*SALE_COLUMNS).agg(F.bool_or("kept").alias("kept"))
-    return sales.where(~F.col("kept")).drop("kept")
+    dropped = raw.where(parse_date("sale_date").isNull()).withColumn("sale_date", F.trim("sale_date"))
+    return unseen(materialize(clean_sales(dropped, formats)), valid_sales(raw), SALE_COLUMNS)
 
 
 def run_upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
