@@ -4,20 +4,24 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sellthrough import catalog
 from sellthrough.distributors.register import Register
-from sellthrough.plans import ingestion, publishing, refresh
+from sellthrough.plans import ingestion, refresh
 from sellthrough.plans.incremental import FirstPurchaseTable, SalesLedger, SellingDaysTable
-from sellthrough.plans.publishing import Destination
+from sellthrough.plans.publishing import PORTUGUESE_EXPORTS, REPORTS, Destination, ExportLayout
+from sellthrough.plans.releases import Releases
+from sellthrough.plans.withdrawal import UploadLedger
 from sellthrough.quality.quarantine import quarantine
 from sellthrough.reports.coverage import check_coverage
 from sellthrough.schemas import DISTRIBUTOR_UPDATES, SALES_FEED
 from sellthrough.session import start_session
-from sellthrough.sources.dataset import Dataset
+from sellthrough.sources import files
+from sellthrough.sources.compaction import TARGET_BYTES, compact_files
+from sellthrough.sources.dataset import DISTRIBUTORS_TABLE, SALES_TABLE, Dataset, ingested_tables
 from sellthrough.sources.jdbc import CONNECTIONS, JdbcStore, configured_url
 from sellthrough.sources.line_archive import numbered_lines
 from sellthrough.sources.portuguese import PORTUGUESE_NAMES
@@ -27,11 +31,6 @@ from sellthrough.streaming.daily_close import DailyClose
 from sellthrough.streaming.file_ingestion import FileIngestion
 from sellthrough.streaming.live_reports import LiveSellingDays, LiveTopSellers
 
-REPORTS = {
-    "new-customers": publishing.publish_new_customers,
-    "selling-days": publishing.publish_selling_days,
-    "rankings": publishing.publish_rankings,
-}
 INCREMENTAL_TABLES = {
     "sales": SalesLedger,
     "first-purchases": FirstPurchaseTable,
@@ -53,6 +52,11 @@ OPTIONS = {
     "distributors": "the register's CSV file",
     "warehouse": "the folder of the stored tables, or a JDBC URL (default: the environment's database)",
     "exports": "the folder for the Parquet and CSV exports",
+    "matrix-export": "another name for the new-customer matrix's folder in --exports",
+    "days-export": "another name for the selling-days report's folder in --exports",
+    "file": "the path under which the file was stored",
+    "table": "the folder of a table that an incremental or streaming job keeps",
+    "target-mb": "the size of merged files (default: 128)",
     "data": "the folder of raw Parquet input tables",
     "load": "Parquet files of feed messages, or of register updates",
     "inbox": "the folder in which new files land",
@@ -83,19 +87,22 @@ class Invocation:
     @property
     def destination(self) -> Destination:
         """Where reports are published."""
-        return Destination(self.warehouse, self.options.exports)
+        usual = PORTUGUESE_EXPORTS if self.options.portuguese else ExportLayout()
+        folders = {"matrix": self.options.matrix_export, "selling_days": self.options.days_export}
+        layout = replace(usual, **{export: folder for export, folder in folders.items() if folder})
+        return Destination(self.warehouse, self.options.exports, layout)
 
     @property
     def sales(self) -> DataFrame:
         """The clean sales: from ``--data`` if that is given, or else as they were ingested."""
         data = self.options.data
-        return Dataset(self.spark, data).sales if data else self.warehouse.read(ingestion.SALES_TABLE)
+        return Dataset(self.spark, data).sales if data else self.warehouse.read(SALES_TABLE)
 
     @property
     def distributors(self) -> DataFrame:
         """The clean register, from the same place as `sales`."""
         data = self.options.data
-        return Dataset(self.spark, data).distributors if data else self.warehouse.read(ingestion.DISTRIBUTORS_TABLE)
+        return Dataset(self.spark, data).distributors if data else self.warehouse.read(DISTRIBUTORS_TABLE)
 
     def in_output_folder(self, job: type):
         """An incremental table or streaming job in ``--output``, given the base table it consults, if any."""
@@ -147,6 +154,32 @@ def _publish(call: Invocation) -> None:
     REPORTS[call.options.name](call.sales, call.distributors, call.destination)
 
 
+def _release(call: Invocation) -> None:
+    """Make all report tables current at once as a new release in --output, from --warehouse or --data."""
+    print(f"Release {Releases(call.spark, call.options.output).publish(call.sales, call.distributors)} is current.")
+
+
+def _roll_back(call: Invocation) -> None:
+    """Make the previous release in --output current again."""
+    print(f"Release {Releases(call.spark, call.options.output).roll_back()} is current.")
+
+
+def _store_uploads(call: Invocation) -> None:
+    """Store sales CSV files in --output so that each can be withdrawn later."""
+    UploadLedger(call.spark, call.options.output).store(numbered_lines(call.spark, call.options.sales))
+
+
+def _withdraw(call: Invocation) -> None:
+    """Withdraw one of the files stored in --output, and correct the first purchases that rested on it."""
+    UploadLedger(call.spark, call.options.output).withdraw(files.full_uri(call.spark, call.options.file))
+
+
+def _compact(call: Invocation) -> None:
+    """Merge the small files of a partitioned table."""
+    megabytes = call.options.target_mb
+    compact_files(call.spark, call.options.table, int(megabytes) * 2**20 if megabytes else TARGET_BYTES)
+
+
 def _coverage(call: Invocation) -> None:
     """Show previews, the date range and the months covered, from --warehouse or --data."""
     check_coverage(call.sales, call.distributors)
@@ -171,8 +204,9 @@ def _stream(call: Invocation) -> None:
 
 
 def _query(call: Invocation) -> None:
-    """Run a ready-made query; write its result to a new Parquet folder, or show the first rows."""
-    result = catalog.queries()[call.options.name](call.spark, call.options.data)
+    """Run a ready-made query on --warehouse, --data or both; write a new Parquet folder, or show the first rows."""
+    with ingested_tables(call.warehouse if call.options.warehouse or not call.options.data else None):
+        result = catalog.queries()[call.options.name](call.spark, call.options.data)
     if call.options.output:
         result.write.parquet(call.options.output)
     else:
@@ -200,15 +234,21 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--portuguese", action="store_true", help="use Portuguese table and column names")
             command.add_argument("--connections", type=int, default=CONNECTIONS, help="per database read or write")
 
-    add(_refresh, ["sales", "distributors", "exports"], ["warehouse"])
-    add(_resume, ["exports"], ["warehouse"])
+    destination = ["warehouse", "matrix-export", "days-export"]
+    add(_refresh, ["sales", "distributors", "exports"], destination)
+    add(_resume, ["exports"], destination)
     add(_ingest_sales, ["sales"], ["warehouse"])
     add(_ingest_distributors, ["distributors"], ["warehouse"])
     add(_quarantine, ["sales"], ["warehouse"])
-    add(_publish, ["exports"], ["warehouse", "data"], REPORTS)
+    add(_publish, ["exports"], [*destination, "data"], REPORTS)
+    add(_release, ["output"], ["warehouse", "data"])
+    add(_roll_back, ["output"], [])
+    add(_store_uploads, ["sales", "output"], [])
+    add(_withdraw, ["file", "output"], [])
+    add(_compact, ["table"], ["target-mb"])
     add(_coverage, [], ["warehouse", "data"])
     add(_rebuild, ["output"], ["warehouse", "data"], INCREMENTAL_TABLES)
     add(_update, ["load", "output"], ["warehouse", "data"], INCREMENTAL_TABLES)
     add(_stream, ["inbox", "output"], ["warehouse", "data", "every"], STREAMS)
-    add(_query, ["data"], ["output"], catalog.queries())
+    add(_query, [], ["warehouse", "data", "output"], catalog.queries())
     return parser

@@ -5,13 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sellthrough.operators.cleaning import clean_distributors, clean_sales
 from sellthrough.schemas import DISTRIBUTORS_CSV, SALES_CSV
 from sellthrough.sources.csv_files import read_csv
-from sellthrough.sources.dataset import Dataset
+from sellthrough.sources.dataset import DISTRIBUTORS_TABLE, SALES_TABLE, Dataset
 from sellthrough.sources.line_archive import restore_files
 from sellthrough.sources.stores import ParquetStore, TableStore
-from sellthrough.workspace import new_folder
-
-SALES_TABLE = "sales"
-DISTRIBUTORS_TABLE = "distributors"
+from sellthrough.workspace import new_folder, scratch_folder, short_lived_results
 
 
 def ingest_sales(csv_path: str, tables: TableStore) -> None:
@@ -26,13 +23,13 @@ def ingest_distributors(csv_path: str, tables: TableStore) -> None:
 
 
 def restore_sales_files(data: Dataset) -> str:
-    """Write a dataset's archived sales files to a new folder, and return it."""
-    return restore_files(data.sales_lines, new_folder(data.spark, "sales-csv"), SALES_CSV)
+    """Write a dataset's archived sales files to a scratch folder, and return it."""
+    return restore_files(data.sales_lines, scratch_folder(data.spark), SALES_CSV)
 
 
 def restore_distributor_files(data: Dataset) -> str:
-    """Write a dataset's archived register file to a new folder, and return it."""
-    return restore_files(data.distributor_lines, new_folder(data.spark, "distributors-csv"), DISTRIBUTORS_CSV)
+    """Write a dataset's archived register file to a scratch folder, and return it."""
+    return restore_files(data.distributor_lines, scratch_folder(data.spark), DISTRIBUTORS_CSV)
 
 
 def run_csv_scan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +40,14 @@ def run_csv_scan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales files into a clean sales table, and read it back."""
     tables = ParquetStore(spark, new_folder(spark, "warehouse"))
-    ingest_sales(restore_sales_files(Dataset(spark, data_dir)), tables)
+    with short_lived_results(spark):
+        ingest_sales(restore_sales_files(Dataset(spark, data_dir)), tables)
     return tables.read(SALES_TABLE)
 
 
 def run_ingest_distributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the register's file into a clean distributors table, and read it back."""
     tables = ParquetStore(spark, new_folder(spark, "warehouse"))
-    ingest_distributors(restore_distributor_files(Dataset(spark, data_dir)), tables)
+    with short_lived_results(spark):
+        ingest_distributors(restore_distributor_files(Dataset(spark, data_dir)), tables)
     return tables.read(DISTRIBUTORS_TABLE)

@@ -1,6 +1,7 @@
 """Publishing the standard reports. Each is computed once, however many tables and files it goes to."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,14 @@ from sellthrough.reports.rankings import GRAINS, top_sellers
 from sellthrough.reports.selling_days import REPORT_KEYS, selling_days
 from sellthrough.sources.csv_files import export_csv, read_export_records
 from sellthrough.sources.dataset import Dataset
-from sellthrough.sources.stores import ParquetStore, TableStore
+from sellthrough.sources.portuguese import PORTUGUESE_NAMES
+from sellthrough.sources.stores import ParquetStore, RenamedStore, StoredAs, TableStore
 from sellthrough.workspace import concurrently, materialize, new_folder
 
 NEW_CUSTOMERS_TABLE = "new_customers"
 SELLING_DAYS_TABLE = "selling_days"
 RANKING_TABLES = {grain: f"ranking_{grain}" for grain in GRAINS}
+REPORT_TABLES = [NEW_CUSTOMERS_TABLE, SELLING_DAYS_TABLE, *RANKING_TABLES.values()]
 
 # The column headers that spreadsheet users see in the selling-days file.
 SELLING_DAYS_HEADERS = {
@@ -28,12 +31,28 @@ SELLING_DAYS_HEADERS = {
 }
 
 
+@dataclass(frozen=True)
+class ExportLayout:
+    """The names of the two export folders, and of those key columns of the matrix that its readers know otherwise."""
+
+    matrix: str = "new_customers_parquet"
+    selling_days: str = "selling_days_csv"
+    matrix_columns: Mapping[str, str] = field(default_factory=dict)
+
+
+# The folders in which the head office's existing Portuguese readers look for the exports.
+PORTUGUESE_EXPORTS = ExportLayout(
+    "q1_novos_clientes_pivot", "q2_dias_vendas_distribuidores", PORTUGUESE_NAMES[NEW_CUSTOMERS_TABLE].columns
+)
+
+
 @dataclass(frozen=True)
 class Destination:
-    """Where reports go: a store for the tables and a folder for the file exports."""
+    """Where reports go: a store for the tables and, unless it is None, a folder for the file exports."""
 
     tables: TableStore
-    exports: str
+    exports: str | None
+    layout: ExportLayout = ExportLayout()
 
     @classmethod
     def in_new_folder(cls, spark: SparkSession) -> "Destination":
@@ -41,25 +60,34 @@ class Destination:
         root = new_folder(spark, "reports")
         return cls(ParquetStore(spark, f"{root}/tables"), f"{root}/exports")
 
+    def in_portuguese(self) -> "Destination":
+        """The same place, with all tables, folders and columns under their Portuguese names."""
+        return Destination(RenamedStore(self.tables, PORTUGUESE_NAMES), self.exports, PORTUGUESE_EXPORTS)
+
+    @property
+    def matrix_export(self) -> TableStore:
+        """A store whose new-customers table is the Parquet export."""
+        stored_as = StoredAs(self.layout.matrix, self.layout.matrix_columns)
+        return RenamedStore(ParquetStore(self.tables.spark, self.exports), {NEW_CUSTOMERS_TABLE: stored_as})
+
     @property
     def matrix_folder(self) -> str:
         """The Parquet export of the new-customer matrix."""
-        return f"{self.exports}/new_customers_parquet"
+        return f"{self.exports}/{self.layout.matrix}"
 
     @property
     def selling_days_folder(self) -> str:
         """The CSV export of the selling-days report."""
-        return f"{self.exports}/selling_days_csv"
+        return f"{self.exports}/{self.layout.selling_days}"
 
 
 def publish_new_customers(sales: DataFrame, distributors: DataFrame, destination: Destination) -> None:
-    """Replace the matrix's Parquet export and its table, which gains columns as months go by."""
+    """Replace the matrix's Parquet export and, from that, its table, which gains columns as months go by."""
     matrix = new_customer_matrix(sales, distributors)
-    concurrently(
-        sales.sparkSession,
-        partial(matrix.write.parquet, destination.matrix_folder, mode="overwrite"),
-        partial(destination.tables.save, NEW_CUSTOMERS_TABLE, matrix, "overwrite", redefine=True),
-    )
+    if destination.exports:
+        destination.matrix_export.save(NEW_CUSTOMERS_TABLE, matrix, "overwrite", redefine=True)
+        matrix = destination.matrix_export.read(NEW_CUSTOMERS_TABLE)
+    destination.tables.save(NEW_CUSTOMERS_TABLE, matrix, "overwrite", redefine=True)
 
 
 def export_selling_days(report: DataFrame, folder: str) -> None:
@@ -70,7 +98,8 @@ def export_selling_days(report: DataFrame, folder: str) -> None:
 def publish_selling_days(sales: DataFrame, distributors: DataFrame, destination: Destination) -> None:
     """Replace the selling-days CSV export, then its table."""
     report = materialize(selling_days(sales, distributors))
-    export_selling_days(report, destination.selling_days_folder)
+    if destination.exports:
+        export_selling_days(report, destination.selling_days_folder)
     destination.tables.save(SELLING_DAYS_TABLE, report, "overwrite")
 
 
@@ -85,6 +114,9 @@ def publish_rankings(sales: DataFrame, distributors: DataFrame, destination: Des
     concurrently(sales.sparkSession, *(partial(save, grain) for grain in GRAINS))
 
 
+REPORTS = {"new-customers": publish_new_customers, "selling-days": publish_selling_days, "rankings": publish_rankings}
+
+
 def read_rankings(tables: TableStore) -> DataFrame:
     """The three ranking tables as one, told apart by ``grain``."""
     rankings = (tables.read(name).select(F.lit(grain).alias("grain"), "*") for grain, name in RANKING_TABLES.items())

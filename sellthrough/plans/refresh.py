@@ -1,7 +1,7 @@
 """The full refresh: from raw CSV files to seven tables, two file exports and the coverage check."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cache, partial, reduce
 
@@ -10,19 +10,33 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.money import total
 from sellthrough.plans import ingestion, publishing
-from sellthrough.plans.ingestion import DISTRIBUTORS_TABLE, SALES_TABLE
-from sellthrough.plans.publishing import NEW_CUSTOMERS_TABLE, RANKING_TABLES, SELLING_DAYS_TABLE, Destination
+from sellthrough.plans.publishing import (
+    NEW_CUSTOMERS_TABLE,
+    RANKING_TABLES,
+    REPORT_TABLES,
+    SELLING_DAYS_TABLE,
+    Destination,
+)
+from sellthrough.quality.profiling import filled_columns
 from sellthrough.reports.coverage import check_coverage
 from sellthrough.reports.new_customers import month_columns
 from sellthrough.reports.selling_days import REPORT_SCHEMA
 from sellthrough.sources import files
 from sellthrough.sources.csv_files import read_export
-from sellthrough.sources.dataset import Dataset
+from sellthrough.sources.dataset import DISTRIBUTORS_TABLE, SALES_TABLE, Dataset
+from sellthrough.sources.portuguese import PORTUGUESE_NAMES
 from sellthrough.workspace import concurrently, short_lived_results
 
 MATRIX_EXPORT = "new_customers_parquet"
 SELLING_DAYS_EXPORT = "selling_days_csv"
 
+_MAIN_FIGURES = {
+    SALES_TABLE: "amount",
+    DISTRIBUTORS_TABLE: "distributor_id",
+    **dict.fromkeys((SELLING_DAYS_TABLE, SELLING_DAYS_EXPORT), "active_days"),
+    **dict.fromkeys(RANKING_TABLES.values(), "revenue"),
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -81,34 +95,32 @@ def resume_refresh(destination: Destination) -> None:
 
 
 def control_totals(destination: Destination) -> DataFrame:
-    """Read all nine outputs back, and give each one's row count and the sum of its main figure."""
+    """Read all nine outputs back, and `measure` them."""
     spark = destination.tables.spark
-    names = [SALES_TABLE, DISTRIBUTORS_TABLE, NEW_CUSTOMERS_TABLE, SELLING_DAYS_TABLE, *RANKING_TABLES.values()]
-    outputs = dict(zip(names, concurrently(spark, *(partial(destination.tables.read, name) for name in names))))
-    outputs[MATRIX_EXPORT] = spark.read.parquet(destination.matrix_folder)
-    outputs[SELLING_DAYS_EXPORT] = read_export(spark, destination.selling_days_folder, REPORT_SCHEMA)
-    figures = {
-        SALES_TABLE: "amount",
-        DISTRIBUTORS_TABLE: "distributor_id",
-        **{name: _cell_sum(outputs[name]) for name in (NEW_CUSTOMERS_TABLE, MATRIX_EXPORT)},
-        **dict.fromkeys((SELLING_DAYS_TABLE, SELLING_DAYS_EXPORT), "active_days"),
-        **dict.fromkeys(RANKING_TABLES.values(), "revenue"),
-    }
+    reads = {name: partial(destination.tables.read, name) for name in (SALES_TABLE, DISTRIBUTORS_TABLE, *REPORT_TABLES)}
+    reads[MATRIX_EXPORT] = partial(destination.matrix_export.read, NEW_CUSTOMERS_TABLE)
+    reads[SELLING_DAYS_EXPORT] = partial(read_export, spark, destination.selling_days_folder, REPORT_SCHEMA)
+    return measure(dict(zip(reads, concurrently(spark, *reads.values()))))
+
+
+def measure(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Each output's row count and the sum of its main figure, which for a matrix is all its cells."""
     measured = (
-        outputs[name].select(
+        rows.select(
             F.lit(name).alias("output_name"),
             F.count("*").alias("row_count"),
-            total(figure).cast("double").alias("control_total"),
+            total(_MAIN_FIGURES.get(name) or _cell_sum(rows)).cast("double").alias("control_total"),
         )
-        for name, figure in figures.items()
+        for name, rows in outputs.items()
     )
     return reduce(DataFrame.unionByName, measured)
 
 
 def refresh_from_archive(data: Dataset, destination: Destination) -> None:
-    """Restore a dataset's archived CSV files and `refresh` from them."""
+    """Restore a dataset's archived CSV files, for as long as it takes to `refresh` from them."""
     restores = (ingestion.restore_sales_files, ingestion.restore_distributor_files)
-    refresh(*concurrently(data.spark, *(partial(restore, data) for restore in restores)), destination)
+    with short_lived_results(data.spark):
+        refresh(*concurrently(data.spark, *(partial(restore, data) for restore in restores)), destination)
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +130,17 @@ def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(destination)
 
 
+def run_legacy_layout_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild everything under the Portuguese names, and profile each column as an existing reader finds it."""
+    place = Destination.in_new_folder(spark)
+    destination = place.in_portuguese()
+    refresh_from_archive(Dataset(spark, data_dir), destination)
+    outputs = {stored.table: place.tables.read(stored.table) for stored in PORTUGUESE_NAMES.values()}
+    outputs[destination.layout.matrix] = spark.read.parquet(destination.matrix_folder)
+    outputs[destination.layout.selling_days] = read_export(spark, destination.selling_days_folder)
+    return filled_columns(outputs)
+
+
 def _attempt(progress: Progress, destination: Destination) -> None:
     progress.attempt += 1
     progress.save(destination)

@@ -1,5 +1,9 @@
 """A profile of each column of a table as it arrives."""
 
+from collections.abc import Mapping
+from functools import reduce
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField
@@ -17,18 +21,12 @@ def column_profile(table: DataFrame) -> DataFrame:
 
     The table is read once. Equal values are counted before the shuffle, and all figures come from the counts.
     """
-    cells = table.select(F.inline(F.array(*(_cell(index, field) for index, field in enumerate(table.schema)))))
-    values = cells.groupBy("index", *_SLOTS).agg(F.count("*").alias("times"))
-    unused = table.sparkSession.range(len(table.columns)).select(
-        F.col("id").cast("int").alias("index"), F.lit(0).alias("times")
-    )
-
     text, number = F.col("text"), F.coalesce("whole", "real")
     present = text.isNotNull() | number.isNotNull()
     finite = F.when(is_finite(number), number)
     is_text = F.lit([_slot(field) == "text" for field in table.schema])[F.col("index")]
     profile = (
-        values.unionByName(unused, allowMissingColumns=True)
+        _value_counts(table)
         .groupBy("index")
         .agg(
             F.lit(table.columns)[F.col("index")].alias("column_name"),
@@ -46,11 +44,37 @@ def column_profile(table: DataFrame) -> DataFrame:
     return profile.drop("index")
 
 
+def filled_columns(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column of each named table: its place, its values that are neither null nor '', and the distinct ones."""
+    columns = [(name, *numbered) for name, table in outputs.items() for numbered in enumerate(table.columns, 1)]
+    labels = zip(("output_name", "column_no", "column_name"), zip(*columns))
+    filled = (F.col("text") != "") | F.coalesce("whole", "real").isNotNull()
+    counted = _value_counts(*outputs.values()).groupBy("index")
+    return counted.agg(
+        *(F.lit(list(values))[F.col("index")].alias(label) for label, values in labels),
+        F.sum("times").alias("row_count"),
+        sum_if(filled, "times").alias("filled_count"),
+        F.count_if(filled).alias("distinct_count"),
+    ).drop("index")
+
+
 def run_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, padding, lengths and ranges of every column of the raw sales."""
     return column_profile(Dataset(spark, data_dir).raw_sales)
 
 
+def _value_counts(*tables: DataFrame) -> DataFrame:
+    """The ``times`` that each value occurs, by the ``index`` of its column among all. Empty columns have a 0."""
+    firsts = [0, *accumulate(len(table.columns) for table in tables)]
+    cells = (
+        table.select(F.inline(F.array(*(_cell(index, field) for index, field in enumerate(table.schema, first)))))
+        for table, first in zip(tables, firsts)
+    )
+    values = reduce(DataFrame.union, cells).groupBy("index", *_SLOTS).agg(F.count("*").alias("times"))
+    unused = tables[0].sparkSession.range(firsts[-1]).selectExpr("CAST(id AS INT) AS index", "0 AS times")
+    return values.unionByName(unused, allowMissingColumns=True)
+
+
 def _slot(field: StructField) -> str:
     if isinstance(field.dataType, IntegralType):
         return "whole"

@@ -1,11 +1,31 @@
 """The folder of input tables that the ``run_*`` functions read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sellthrough import schemas
 from sellthrough.operators import cleaning
+from sellthrough.sources.stores import TableStore
+
+SALES_TABLE = "sales"
+DISTRIBUTORS_TABLE = "distributors"
+
+_ingested: ContextVar[TableStore | None] = ContextVar("ingested", default=None)
+
+
+@contextmanager
+def ingested_tables(tables: TableStore | None) -> Iterator[None]:
+    """Let the block's queries take the clean sales and register from a store, and not clean the raw ones again."""
+    token = _ingested.set(tables)
+    try:
+        yield
+    finally:
+        _ingested.reset(token)
 
 
 @dataclass(frozen=True)
@@ -13,7 +33,7 @@ class Dataset:
     """A folder with one Parquet table, ``<name>.parquet``, per input. Only the tables used need to exist."""
 
     spark: SparkSession
-    folder: str
+    folder: str | None
 
     @property
     def raw_sales(self) -> DataFrame:
@@ -22,18 +42,19 @@ class Dataset:
 
     @property
     def valid_sales(self) -> DataFrame:
-        """The history's valid sales, copies included."""
-        return cleaning.valid_sales(self.raw_sales)
+        """The history's valid sales, which may include copies."""
+        return self.sales if _ingested.get() else cleaning.valid_sales(self.raw_sales)
 
     @property
     def sales(self) -> DataFrame:
         """The history's clean sales."""
-        return cleaning.clean_sales(self.raw_sales)
+        return _stored(SALES_TABLE, schemas.SALES) or cleaning.clean_sales(self.raw_sales)
 
     @property
     def distributors(self) -> DataFrame:
         """The clean register of codes and names."""
-        return cleaning.clean_distributors(self._table("raw_distributors", schemas.DISTRIBUTORS))
+        stored = _stored(DISTRIBUTORS_TABLE, schemas.DISTRIBUTORS)
+        return stored or cleaning.clean_distributors(self._table("raw_distributors", schemas.DISTRIBUTORS))
 
     @property
     def distributor_updates(self) -> DataFrame:
@@ -56,4 +77,11 @@ class Dataset:
         return self._table("distributor_csv_lines", schemas.ARCHIVED_LINES)
 
     def _table(self, name: str, schema: str) -> DataFrame:
+        if self.folder is None:
+            raise ValueError(f"This job reads {name}, so it needs the folder of raw tables.")
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+
+def _stored(name: str, schema: str) -> DataFrame | None:
+    tables = _ingested.get()
+    return tables and tables.read(name).to(StructType.fromDDL(schema))

@@ -37,6 +37,31 @@ def test_tables_can_take_their_portuguese_names(spark, site, tmp_path):
     assert spark.read.parquet(str(tmp_path / "distribuidores")).columns == ["COD_DISTRIBUICAO", "NM_DISTRIBUICAO"]
 
 
+def test_exports_can_take_portuguese_or_chosen_names(spark, small, tmp_path):
+    places = {"data": small, "warehouse": tmp_path / "tables", "exports": tmp_path}
+    run("publish", "new-customers", "--portuguese", **places)
+    run("publish", "selling-days", "--portuguese", "--days-export=dias", **places)
+    assert spark.read.parquet(str(tmp_path / "q1_novos_clientes_pivot")).columns[:2] == ["NM_DISTRIBUICAO", "CLIENTE"]
+    assert len(data_files(tmp_path / "dias")) == 1
+
+
+def test_a_query_can_start_from_the_ingested_tables(spark, site, tmp_path):
+    run("query", "selling_days", warehouse=site / "warehouse", output=tmp_path / "days")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "days")), example.REPORTS["selling_days"])
+    with pytest.raises(ValueError, match="sales_feed"):
+        run("query", "feed_lateness", warehouse=site / "warehouse")
+
+
+def test_a_stored_file_is_withdrawn_by_its_path(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for customer, name in enumerate(["good.csv", "sent in error.csv"]):
+        (tmp_path / "in" / name).write_text(f"header\n2024-01-05;1;{customer};Ana;1;2\n")
+    run("store-uploads", sales=tmp_path / "in", output=tmp_path / "out")
+    run("withdraw", file=tmp_path / "in/sent in error.csv", output=tmp_path / "out")
+    run("compact", table=tmp_path / "out/sales")
+    assert [row.customer_id for row in spark.read.parquet(str(tmp_path / "out/sales")).collect()] == [0]
+
+
 def test_the_coverage_check_reports_without_changing_a_table(site, caplog):
     before = data_files(site / "warehouse")
     run("coverage", warehouse=site / "warehouse")

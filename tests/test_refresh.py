@@ -15,6 +15,7 @@ from sellthrough.sources.jdbc import embedded_database
 from sellthrough.sources.portuguese import PORTUGUESE_NAMES
 from sellthrough.sources.stores import ParquetStore, RenamedStore
 from tests import worked_example as example
+from tests.awkward_data import write_tables
 from tests.support import assert_matches_definition, assert_same_rows, data_files
 
 
@@ -93,7 +94,7 @@ def test_a_later_refresh_of_a_database_replaces_everything_and_widens_the_matrix
 
 def test_a_resumed_refresh_keeps_finished_stages_and_redoes_the_broken_one(spark, tmp_path):
     destination = destination_in(spark, tmp_path)
-    broken = Destination(drills.StoreWithOutage(destination.tables, "selling_days"), destination.exports)
+    broken = Destination(drills.StoreWithOutage(spark, destination.tables.root), destination.exports)
     with pytest.raises(refresh.RefreshError) as failure:
         refresh.refresh(*example.write_files(tmp_path), broken)
     assert failure.value.stage == "selling days"
@@ -107,6 +108,20 @@ def test_a_resumed_refresh_keeps_finished_stages_and_redoes_the_broken_one(spark
     assert_example_is_published(destination)
 
 
+def test_the_portuguese_layout_is_profiled_under_its_own_names(spark, tmp_path):
+    files = {"sales_csv_lines": example.SALES_FILE, "distributor_csv_lines": example.DISTRIBUTORS_FILE}
+    lines = {name: [(1, *line) for line in enumerate(text.splitlines(), 1)] for name, text in files.items()}
+    columns = refresh.run_legacy_layout_refresh(spark, write_tables(tmp_path, **lines)).collect()
+    profile = {row[:2]: row[2:] for row in columns}
+    assert len(profile) == 6 + 2 + 2 * 6 + 2 * 5 + 3 * 5
+    assert profile["vendas", 4] == ("NM_VENDEDOR", 13, 12, 6) and profile["vendas", 6] == ("VL_VENDA", 13, 11, 10)
+    assert profile["q1_novos_clientes_pivot", 1] == profile["novos_clientes", 1] == ("NM_DISTRIBUICAO", 6, 5, 4)
+    assert profile["q1_novos_clientes_pivot", 3] == ("2023|02", 6, 6, 2)
+    assert profile["q2_dias_vendas_distribuidores", 1] == ("Distribuidor", 8, 7, 4)
+    assert profile["q2_dias_vendas_distribuidores", 2] == ("Ano|Mês", 8, 8, 5)
+    assert profile["ranking_trimestral", 2] == ("Quarter", 9, 9, 2)
+
+
 def test_a_missing_input_stops_the_refresh_in_its_first_stage(spark, tmp_path):
     destination = destination_in(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
