@@ -77,14 +77,14 @@ class Exchange:
             file_system.delete(own_draft, True)
             raise
         number = last_id if change_id is None else change_id
-        change = Change(number, name, schema.jsonValue(), list(replaced_folders), list(kept_files), not replaced_folders)
+        change = Change(number, name, schema.jsonValue(), list(replaced_folders), list(kept_files))
         self._save(change)
         self._complete(change)
         file_system.delete(own_draft, True)
 
     def _complete(self, change: Change) -> None:
         draft, placeholders = f"{self._workplace}/{change.draft}", []
-        if not change.emptied:
+        if change.replaced_folders and not change.emptied:
             present = [name for name in change.kept_files if files.exists(self.spark, f"{self.table}/{name}")]
             files.move(self.spark, self.table, draft, {name: name for name in present})
             schema = StructType.fromJson(change.schema)

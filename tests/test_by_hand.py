@@ -31,7 +31,8 @@ def test_each_line_of_an_upload_is_rejected_repeated_or_new():
         2: ["header", "2024-02-05;1;7;Ana;1;4"],
     }
     lines = frame(ARCHIVED_LINES, [(file, *line) for file in files for line in enumerate(files[file], 1)])
-    assert_same_rows(upload_report(lines), [(1, 4, 1, 1, 2, 14.0, day(1), day(2)), (2, 1, 0, 1, 0, 0.0, day(2), day(2))])
+    expected = [(1, 4, 1, 1, 2, 14.0, day(1), day(2)), (2, 1, 0, 1, 0, 0.0, day(2), day(2))]
+    assert_same_rows(upload_report(lines), expected)
 
 
 def test_a_sale_is_recoverable_once_and_only_if_it_is_missing():
@@ -42,7 +43,8 @@ def test_a_sale_is_recoverable_once_and_only_if_it_is_missing():
 
 def test_a_restatement_gives_ranks_beyond_the_list_without_sorting_the_field():
     history = [(day(1), 1, 9, seller, 1.0, amount) for seller, amount in zip("ABCD", [40.0, 30.0, 20.0, None])]
-    feed = [history[0], (day(1, 6), 1, 9, "B", 1.0, -35.0), (day(1), 1, 9, "E", 1.0, 20.0), (day(2), 1, 9, "A", 1.0, 1.0)]
+    feed = [history[0], (day(1, 6), 1, 9, "B", 1.0, -35.0), (day(1), 1, 9, "E", 1.0, 20.0)]
+    feed.append((day(2), 1, 9, "A", 1.0, 1.0))
     changes = ranking_restatement(frame(SALES, history), frame(SALES, feed), n=2)
     assert "rangepartitioning" not in plan_of(changes)
     assert_same_rows(changes, [("2024|01", 1, "B", 2, 4, 30.0, -5.0), ("2024|01", 1, "C", 3, 2, 20.0, 20.0)])
