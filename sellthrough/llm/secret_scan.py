@@ -127,7 +127,9 @@ def _secrets_by_text(docs: DataFrame, ownership: Ownership, text: str) -> DataFr
         .withColumn("kind", F.lit([rule.kind for rule in RULES])[F.col("rule")])
     )
     copied = (F.col("owners") >= ownership.example_owners) & (F.col("repositories") >= ownership.example_repositories)
-    judged = placed.join(_holders(matches), "value").withColumn("live", ~copied & ~F.col("placeholder"))
+    # Adaptive execution can split a hot value only in a join with a stored table, not with an aggregation.
+    judged = placed.join(broadcast_if_small(materialize(_holders(matches))), "value")
+    judged = judged.withColumn("live", ~copied & ~F.col("placeholder"))
 
     before = Window.partitionBy("digest").orderBy("start", "rule").rowsBetween(Window.unboundedPreceding, -1)
     secret = F.struct(

@@ -15,11 +15,11 @@ PARTS = [HEX, ACCESS, "AKIA12", "abc123", "Token", "API_KEY'", "paſſword", "="
 
 
 def base_spans(text: str) -> list[tuple]:
-    rules = [("assign", ASSIGN, re.I | re.A, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 0, 18), ("hex", "[0-9a-f]+", 0, 0, 16)]
+    rules = [("assign", f"(?ai){ASSIGN}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
         (kind, *match.span())
-        for kind, pattern, flags, group, length in rules
-        for match in re.finditer(pattern, text, flags)
+        for kind, pattern, group, length in rules
+        for match in re.finditer(pattern, text)
         if len(match[group]) >= length
     ]
     return sorted(spans, key=lambda span: span[1])
