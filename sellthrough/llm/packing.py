@@ -28,7 +28,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     for any that bear one of the two new names, which are replaced.
     """
     rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("length"))
-    ranked = with_rank(materialize(rows), ["length"], [F.xxhash64("row")])
+    # The stored serial numbers only tell equal rows apart, so that the sort can spread them over tasks.
+    rows = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = with_rank(rows, ["length"], [F.xxhash64(F.to_json("row")), "serial"])
     plan = plan_patterns(_histogram(ranked, capacity))
     # The number of slots depends on the capacity alone, not on the number of pieces.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(list(_slots(plan)), _SLOT)))
