@@ -28,9 +28,10 @@ def fit_tagger(docs: DataFrame, max_passages: int = 8000, text: str = "text", la
     """
     labelled = docs.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = materialize(labelled.groupBy("lang").count())
+    lot = _uniform("text")
+    sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.min(lot).alias("first_lot")))
     quota = max_passages / max(sizes.count(), 1)
-    drawn = look_up(labelled, sizes, ["lang"]).where(_uniform("text") * F.col("count") < quota)
+    drawn = look_up(labelled, sizes, ["lang"]).where(lot <= F.greatest(quota / F.col("rows"), "first_lot"))
 
     pattern = rf"(?s).{{1,{PASSAGE_CHARS}}}(?=\s|\z)|.{{{PASSAGE_CHARS}}}"
     cut = drawn.select("lang", F.regexp_extract_all("text", F.lit(pattern), 0).alias("passages"))
