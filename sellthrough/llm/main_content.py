@@ -4,9 +4,7 @@ import re
 from collections.abc import Iterator
 
 from sellthrough.llm.html_tokens import HEADINGS, TEXT
-from sellthrough.llm.wrappers import PROSE, Term, align
-
-TEMPLATE_PAGES = 3
+from sellthrough.llm.wrappers import PROSE, WITNESSES, Term, align
 
 # Tags, and words in a class, id or role, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset({"nav", "menu", "header", "footer", "aside", "dialog"})
@@ -24,7 +22,7 @@ class Article:
     """The part of a wrapper that holds the main text.
 
     It is the element to which most varying, unlinked text leads, and the headline before it. Furniture, lists
-    of links and text that is the same on `TEMPLATE_PAGES` or more pages are left out.
+    of links and text that belongs to the template are left out.
     """
 
     def __init__(self, wrapper: Term) -> None:
@@ -109,7 +107,8 @@ def _is_marked(term: Term) -> bool:
 
 
 def _is_template(slot: Term, pages: int) -> bool:
-    return slot.constant is not None and min(slot.count, pages) >= TEMPLATE_PAGES
+    """Whether most pages show one and the same text here, and not just because they are copies of each other."""
+    return len(slot.witnesses) == WITNESSES and 2 * slot.count > pages
 
 
 def _template_blocks(known: Term, seen: Term, pages: int) -> Iterator[int]:

@@ -19,6 +19,7 @@ from sellthrough.llm.html_tokens import CLOSE, HEADINGS, TEXT, Block
 ROOT = "page"
 MAX_DEPTH = 64
 MAX_GROUP = 32
+WITNESSES = 3
 
 # Elements that an author mixes freely, and those whose bare tag says nothing about their part in a template.
 PROSE = (HEADINGS - {"h1"}) | {TEXT, "p", "pre", "blockquote", "ul", "ol", "dl", "figure", "li", "dt", "dd"}
@@ -30,7 +31,8 @@ class Term:
     """An element with a sequence of terms inside, or a text slot, with what was seen there.
 
     ``groups`` holds the first and last index of each run of children that repeats. ``constant`` is the hash of
-    a slot's text for as long as it has never varied. ``blocks`` says which texts of a single page fill the slot.
+    a slot's text for as long as it has never varied, and ``witnesses`` are the lowest hashes of up to `WITNESSES`
+    different pages that showed it. ``blocks`` says which texts of a single page fill the slot.
     """
 
     label: str
@@ -42,6 +44,7 @@ class Term:
     chars: int = 0
     linked: int = 0
     constant: int | None = None
+    witnesses: list[int] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
     @property
@@ -65,7 +68,9 @@ class Term:
         self.linked += other.linked
         self.blocks += other.blocks
         if self.constant != other.constant:
-            self.constant = None
+            self.constant, self.witnesses = None, []
+        elif self.witnesses != other.witnesses:
+            self.witnesses = sorted({*self.witnesses, *other.witnesses})[:WITNESSES]
         if not (self.children or other.children):
             return
         merged, places = [], ([], [])
@@ -111,11 +116,13 @@ class Term:
 def page_pattern(tokens: list[str], blocks: list[Block]) -> Term:
     """The wrapper of one page. Elements nested deeper than `MAX_DEPTH` give their text to their ancestor."""
     stack, too_deep, number = [Term(ROOT, ROOT)], 0, 0
+    texts = ["".join(block.pieces).strip() for block in blocks]
+    page = xxhash.xxh3_64_intdigest("".join(texts).encode())
     for token in tokens:
         if token == TEXT:
-            text, linked = "".join(blocks[number].pieces).strip(), blocks[number].linked
-            digest = xxhash.xxh3_64_intdigest(text.encode())
-            stack[-1].children.append(Term(TEXT, TEXT, [], [], False, 1, len(text), linked, digest, [number]))
+            slot = Term(TEXT, TEXT, chars=len(texts[number]), linked=blocks[number].linked, blocks=[number])
+            slot.constant, slot.witnesses = xxhash.xxh3_64_intdigest(texts[number].encode()), [page]
+            stack[-1].children.append(slot)
             number += 1
         elif token == CLOSE and not too_deep:
             element = _folded(stack.pop())

@@ -72,6 +72,12 @@ def test_a_wrapper_matches_each_of_its_pages_and_leads_to_their_articles(layout)
         assert " ".join(blocks[n].text() for n in Article(wrapper).blocks(page_pattern(tokens, blocks))) == article
 
 
+def test_copies_of_a_page_do_not_turn_its_text_into_template():
+    copied = "<h1>One</h1><p>a</p><h2>Only here</h2><ul><li>same<li>same<li>same</ul>"
+    wrapper = wrapper_of(*[copied] * 5, "<h1>Two</h1><p>b</p>", "<h1>Three</h1><p>c</p>")
+    assert Article(wrapper).blocks(page_pattern(*tokenize(copied))) == list(range(6))
+
+
 def test_a_wrapper_that_forgets_rare_parts_loses_no_text(monkeypatch):
     monkeypatch.setattr(html_extraction, "WRAPPER_TERMS", 12)
     pages = [f'<article><p>text {name}</p><div class="{name}">rare</div></article>' for name in "bcdefghijklmnopqrstu"]
@@ -95,7 +101,8 @@ def test_every_row_gets_its_article(as_on_a_cluster):
         "<div>" * 3000 + "deep": "deep",
         "<article>" + "<p>again" * 30_000: " ".join(["again"] * 30_000),
     }
-    cases += [(None, *case) for case in odd.items()] + [(f"odd{n}.invalid", *case) for n, case in enumerate(odd.items())]
+    cases += [(None, *case) for case in odd.items()]
+    cases += [(f"odd{n}.invalid", *case) for n, case in enumerate(odd.items())]
     pages = with_clashing_columns(frame(PAGES, [(n % 100, url, source) for n, (url, source, _) in enumerate(cases)]))
     found = extract_main_text(pages.repartition(5)).select("page_id", "text", "host")
     assert_same_rows(found, [(n % 100, article, "host") for n, (*_, article) in enumerate(cases)])
@@ -108,6 +115,7 @@ def test_no_rows_give_no_rows():
 def test_the_report_holds_the_text_of_each_article_element(spark, medium):
     expected = []
     for page_id, url, source in read_table(spark, medium, "pages").collect():
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", source)[0])).split())
+        article = re.search("(?s)<article>.*</article>", source)[0]
+        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(queries.run_page_texts(spark, medium), expected)
