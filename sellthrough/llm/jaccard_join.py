@@ -11,7 +11,7 @@ documents hardly ever share two particular shingles, and boilerplate is ordered
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.llm.frames import text_digest, with_possible_match
-from sellthrough.llm.linking import BLOCK_NODES, link_rows, routing_id
+from sellthrough.llm.linking import BLOCK_NODES, link_rows, with_identity
 from sellthrough.llm.signature_tree import similar_pairs
 from sellthrough.llm.words import hash_strings, in_slices, offsets_of, ranges, scramble, split_words
 from sellthrough.operators.joins import broadcast_if_small
@@ -35,6 +35,7 @@ def jaccard_join(
     docs: DataFrame,
     width: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     id_column: str = "doc_id",
     text: str = "text",
     block_nodes: int = BLOCK_NODES,
@@ -45,9 +46,12 @@ def jaccard_join(
     `SHINGLE_BITS` bits. A shorter text is one shingle, and a null text or one without words links with nothing.
     Two rows link at a similarity of exactly ``threshold`` or more. Rows with a repeated or null id are compared
     like any others, and null names no component. No rows give no rows, and other columns are ignored.
+
+    Counting links takes work by the square of a group of near copies. Without ``count_links`` there is no
+    ``n_links``, and the same components take work by the group's size times its members that hardly link.
     """
-    return _linked(docs, width, threshold, id_column, text, block_nodes).select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", "n_links"
+    return _linked(docs, width, threshold, count_links, id_column, text, block_nodes).select(
+        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", *["n_links"] * count_links
     )
 
 
@@ -56,21 +60,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the row with the lowest id of each group that `jaccard_join` finds, and every unlinked row.
 
-    Of several linked rows with that id, one stays. All columns pass through, and most unlinked rows are not
+    Of a group's several rows with that id, one stays. All columns pass through, and most unlinked rows are not
     shuffled.
     """
-    linked = _linked(docs, width, threshold, id_column, text, BLOCK_NODES).where(F.col("n_links") > 0)
-    first = F.col("id").eqNullSafe(F.col("component_id")).alias("first")
-    verdicts = materialize(linked.select(routing_id("id").alias("id"), "digest", first).distinct())
+    linked = _linked(docs, width, threshold, False, id_column, text, BLOCK_NODES).where("linked")
+    verdicts = materialize(linked.select("digest", "component_id", "is_root").distinct())
+    rows = docs.select(F.struct("*").alias("row"), text_digest(F.col(text)).alias("digest"))
+    rows = with_possible_match(rows, verdicts, "digest")
 
-    rows = docs.select(F.struct("*").alias("row"), routing_id(id_column).alias("id"))
-    rows = with_possible_match(rows, verdicts, "id")
-    suspects = rows.where("possible").withColumn("digest", text_digest(F.col("row")[text]))
-    staying = suspects.join(broadcast_if_small(verdicts), ["id", "digest"], "left").where("first IS NOT FALSE")
-    # A row that only the filter's inexactness brought here forms a group of its own.
-    staying = staying.withColumn("alone", F.when(F.col("first").isNull(), F.monotonically_increasing_id()))
-    once = top_n(staying, ["id", "alone"], ["digest", F.to_json("row")], 1)
-    return rows.where(~F.col("possible")).select("row.*").union(once.select("row.*"))
+    suspects = rows.where("possible").join(broadcast_if_small(verdicts), "digest", "left")
+    is_first = F.col("is_root") & F.col("row")[id_column].eqNullSafe(F.col("component_id"))
+    staying = materialize(suspects.where(F.col("is_root").isNull() | is_first))
+    firsts = top_n(staying.where("is_root"), ["digest"], [F.to_json("row")], 1)
+    parts = [rows.where(~F.col("possible")), staying.where(F.col("is_root").isNull()), firsts]
+    return reduce(DataFrame.union, (part.select("row.*") for part in parts))
 
 
 def shingle_sets(texts: pa.Array, width: int, commonness: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -102,20 +105,22 @@ def shingle_sets(texts: pa.Array, width: int, commonness: np.ndarray | None = No
     return shingles[~repeated[:-1]], offsets - np.searchsorted(np.flatnonzero(repeated), offsets)
 
 
-def _linked(docs: DataFrame, width: int, threshold: float, id_column: str, text: str, block_nodes: int) -> DataFrame:
+def _linked(
+    docs: DataFrame, width: int, threshold: float, count_links: bool, id_column: str, text: str, block_nodes: int
+) -> DataFrame:
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     if width < 1 or not Fraction(1, 2) < similarity <= 1:
         raise ValueError("Shingles need a word at least, and the threshold must be above 0.5 and at most 1.")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("content"))
+    contents = with_identity(texts, text_digest(F.col("content")))
     profile = materialize(
-        texts.withColumn("digest", text_digest(F.col("content"))).mapInArrow(
+        contents.mapInArrow(
             partial(_profile, width), "id bigint, digest binary, size bigint, slot bigint, repeats bigint"
         )
     )
-    contents = texts.withColumn("id", routing_id("id"))
-    keys = contents.mapInArrow(partial(_keys, width, similarity, _commonness(profile)), "id bigint, key bigint")
+    keys = contents.mapInArrow(partial(_keys, width, similarity, _commonness(profile)), "handle bigint, key bigint")
     rows = profile.where(F.col("size").isNotNull()).select("id", "digest", "size")
-    return link_rows(rows, keys, contents, text_digest, partial(_compare, width, similarity), block_nodes)
+    return link_rows(rows, keys, contents, partial(_compare, width, similarity), count_links, block_nodes)
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -155,7 +160,7 @@ def _keys(
 ) -> Iterator[pa.RecordBatch]:
     slack = 2 * (1 - similarity)
     for batch in batches:
-        ids = batch["id"].to_numpy()
+        handles = batch["handle"].to_numpy()
         for texts in in_slices(batch["content"]):
             shingles, offsets = shingle_sets(texts, width, commonness)
             sizes = np.diff(offsets)
@@ -164,8 +169,8 @@ def _keys(
             previous = shingles[places - 1]
             previous[offsets_of(counts)[:-1][counts > 0]] = 0
             keys = scramble(previous) + shingles[places]
-            yield pa.record_batch({"id": np.repeat(ids[: len(texts)], counts), "key": keys.view(np.int64)})
-            ids = ids[len(texts) :]
+            yield pa.record_batch({"handle": np.repeat(handles[: len(texts)], counts), "key": keys.view(np.int64)})
+            handles = handles[len(texts) :]
 
 
 def _compare(

@@ -13,11 +13,11 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.llm.frames import text_digest
-from sellthrough.llm.linking import BLOCK_NODES, link_rows, routing_id
+from sellthrough.llm.linking import BLOCK_NODES, link_rows, with_identity
 from sellthrough.llm.vectors import as_matrix, is_usable
 from sellthrough.llm.words import hash_strings, scramble
 from sellthrough.workspace import materialize
@@ -115,12 +115,13 @@ def near_duplicate_vectors(
         F.col(id_column).alias("id"), F.when(is_usable(F.col(vector)) & label.isNotNull(), content).alias("content")
     )
     size = F.coalesce(F.array_size("content.vector"), F.lit(0))
-    rows = materialize(scoped.select("id", _digest(F.col("content")).alias("digest"), size.alias("size")))
+    scoped = with_identity(scoped, text_digest(F.to_json("content")))
+    rows = materialize(scoped.select("id", "digest", size.alias("size")))
 
-    contents = scoped.where(F.col("content").isNotNull()).withColumn("id", routing_id("id"))
+    contents = scoped.where(F.col("content").isNotNull())
     hashing = LatticeHash.plan(rows.count(), threshold, miss_rate)
-    keys = contents.mapInArrow(partial(_keys, hashing), "id bigint, key bigint")
-    linked = link_rows(rows, keys, contents, _digest, partial(_compare, threshold), block_nodes)
+    keys = contents.select("handle", "content").mapInArrow(partial(_keys, hashing), "handle bigint, key bigint")
+    linked = link_rows(rows, keys, contents, partial(_compare, threshold), count_links=True, block_nodes=block_nodes)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
     return linked.select(F.col("id").alias(id_column), "n_links", "component_id", kept.alias("kept"))
 
@@ -133,10 +134,6 @@ def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
     return rounded + doubtful * np.copysign(rounded.sum(axis=-1, keepdims=True) % 2, error)
 
 
-def _digest(content: Column) -> Column:
-    return text_digest(F.to_json(content))
-
-
 def _units_by_length(contents: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length that occurs: which rows have it, and their vectors scaled to norm 1."""
     vectors = contents.field("vector")
@@ -150,11 +147,12 @@ def _units_by_length(contents: pa.StructArray) -> Iterator[tuple[np.ndarray, np.
 def _keys(hashing: LatticeHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), HASHED_AT_ONCE):
-            ids, contents = batch.slice(first, HASHED_AT_ONCE).columns
+            handles, contents = batch.slice(first, HASHED_AT_ONCE).columns
             scopes = hash_strings(contents.field("scope"))
             for chosen, units in _units_by_length(contents):
                 keys = (hashing.keys(units) ^ scopes[chosen, None]).view(np.int64)
-                yield pa.record_batch({"id": np.repeat(ids.to_numpy()[chosen], keys.shape[1]), "key": keys.ravel()})
+                holders = np.repeat(handles.to_numpy()[chosen], keys.shape[1])
+                yield pa.record_batch({"handle": holders, "key": keys.ravel()})
 
 
 def _compare(

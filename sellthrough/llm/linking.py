@@ -1,15 +1,19 @@
-"""From keys that similar rows share to link counts and connected components, without listing pairs.
+"""From keys that similar rows share to connected components and link counts, without listing pairs.
 
-1. Equal contents collapse into one *node*, named by their lowest id and their digest.
-2. Keys that several rows hold are merged by their lowest holder, the *leader*, into *neighbourhoods*. Near
+1. Equal contents collapse into one *node*, which is routed by a 64-bit *handle*.
+2. Keys that several nodes hold are merged by their lowest handle, the *leader*, into *neighbourhoods*. Near
    copies share most of their keys, so each travels to a few leaders and not to every key.
-3. A neighbourhood is hashed into blocks of bounded weight. Each pair of its blocks, a *tile*, is a unit of
-   work of its own, so a huge group of near copies spreads over the cluster.
+3. A neighbourhood is hashed into blocks of bounded weight. A pair of its blocks, a *tile*, is a unit of work
+   of its own, so a huge group of near copies spreads over the cluster.
 4. A tile returns one row per linked node: its number of links, and one edge towards its local component.
    A pair counts only under the lowest leader that it shares, and so exactly once.
+
+Counting links takes every tile. Components need far fewer: blocks are first compared along a binary tree, which
+connects a group of near copies in linear work, and then only the nodes left outside meet all others.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -32,77 +36,144 @@ Comparison = Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], np.ndarray
 """Given contents, two lists of indexes into them and a mask of the pairs to decide: the mask of those that link."""
 
 
-def routing_id(id_column: str) -> Column:
-    """The id as a long that is never null. It need not be unique, and a missing one sorts last."""
-    return F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID))
+def with_identity(contents: DataFrame, digest: Column) -> DataFrame:
+    """Add the ``digest`` that stands for a content, and its ``handle``, which need not be unique."""
+    return contents.withColumn("digest", digest).withColumn("handle", F.xxhash64("digest"))
 
 
 def link_rows(
     rows: DataFrame,
     keys: DataFrame,
     contents: DataFrame,
-    digest: Callable[[Column], Column],
     compare: Comparison,
+    count_links: bool,
     block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
-    """Add ``n_links``, the other rows that a row links with, and ``component_id``, the lowest id that it reaches.
+    """Add ``component_id``, the lowest id that a row reaches, whether it is ``linked``, and if asked ``n_links``.
 
     ``rows`` is a stored table of ``id``, the ``digest`` of the content and its ``size`` in values; size 0 links
-    with nothing, and equal digests always link. ``keys`` holds a `routing_id` as ``id`` and a long ``key``, and
-    ``contents`` that ``id`` and the ``content``. All contents that share a key are given to ``compare``.
+    with nothing, and equal digests always link. ``contents`` holds each ``content`` `with_identity`, and ``keys``
+    pairs a ``handle`` with a long ``key``. Contents can link only if they share a key, and ``compare`` decides.
+    Exactly one content of each linked component, one that has its lowest id, ``is_root``.
     """
+    lowest_id = F.coalesce(F.min("id").cast("long"), F.lit(_NO_ID))
     nodes = materialize(
         rows.where(F.col("size") > 0)
         .groupBy("digest", "size")
-        .agg(F.min(routing_id("id")).alias("id"), F.count("*").alias("copies"))
+        .agg(lowest_id.alias("id"), F.count("*").alias("copies"))
+        .transform(with_identity, F.col("digest"))
     )
-    seats = _seats(nodes, keys, block_nodes)
-    needed = possible_matches(contents, seats, "id").withColumn("digest", digest(F.col("content")))
-    members = needed.distinct().join(broadcast_if_small(seats), ["id", "digest"])
-    tiles = _tiles(members).groupBy("leader", "low_block", "high_block")
-
-    def link_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        return _link_tile(compare, tile, *(part.as_py() for part in key))
+    members, tiling = _neighbourhoods(nodes, keys), _Tiling(contents, compare, block_nodes)
+    linked = _components(tiling.links(members, _every_block())) if count_links else tiling.components(members)
 
-    found = materialize(tiles.applyInArrow(link_tile, f"node {_NODE}, other {_NODE}, links bigint"))
-    linked = with_component(found.groupBy("node").agg(F.sum("links").alias("links")), found, [], "node", "root")
-    linked = linked.select("node.digest", "links", F.col("root.id").alias("root"))
     groups = nodes.join(linked, "digest", "left").select(
         "digest",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.nullif(F.coalesce("root", "id"), F.lit(_NO_ID)).alias("component_id"),
+        F.nullif(F.coalesce("root.id", "id"), F.lit(_NO_ID)).alias("lowest_id"),
+        (F.coalesce("root.digest", "digest") == F.col("digest")).alias("is_root"),
     )
     groups = materialize(groups.where(F.col("n_links") > 0))
-    return rows.join(broadcast_if_small(groups), "digest", "left").withColumns(
-        {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.least("component_id", F.col("id").cast("long"))}
+    return rows.join(broadcast_if_small(groups), "digest", "left").select(
+        *rows.columns,
+        F.least("lowest_id", F.col("id").cast("long")).alias("component_id"),
+        F.col("n_links").isNotNull().alias("linked"),
+        "is_root",
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
-def _seats(nodes: DataFrame, keys: DataFrame, block_nodes: int) -> DataFrame:
-    """Per node that has neighbours, its ``seats``: each leader, that leader's blocks and the node's own block."""
-    holders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("holders"))
-    shared = materialize(holders.where(F.col("holders") > 1).drop("holders"))
-    led = possible_matches(keys, shared, "key").join(broadcast_if_small(shared), "key").select("id", "leader")
-    members = materialize(led.distinct().join(nodes, "id"))
-
-    load = F.greatest(F.count("*") / block_nodes, F.sum(F.least("size", F.lit(BLOCK_VALUES))) / BLOCK_VALUES)
-    sizes = members.groupBy("leader").agg(F.ceil(load).cast("int").alias("blocks"), F.count("*").alias("nodes"))
-    seat = F.struct("leader", "blocks", F.pmod(F.hash("digest"), F.col("blocks")).alias("block"))
-    seated = members.join(sizes.where(F.col("nodes") > 1), "leader")
-    return materialize(seated.groupBy("id", "digest", "copies").agg(F.collect_list(seat).alias("seats")))
-
-
-def _tiles(members: DataFrame) -> DataFrame:
-    """Each member once for every tile that one of its blocks takes part in."""
-    carried = ["id", "digest", "copies", "content"]
-    seated = members.select(*carried, F.col("seats.leader").alias("leaders"), F.inline("seats"))
-    paired = seated.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return paired.select(
-        *carried,
-        *("leaders", "leader", "block"),
-        F.least("block", "partner").alias("low_block"),
-        F.greatest("block", "partner").alias("high_block"),
-    )
+def _neighbourhoods(nodes: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each node once for every ``leader`` that it has. None is ``settled`` yet."""
+    holders = keys.groupBy("key").agg(F.min("handle").alias("leader"), F.max("handle").alias("last"))
+    shared = materialize(holders.where(F.col("leader") < F.col("last")).drop("last"))
+    led = possible_matches(keys, shared, "key").join(broadcast_if_small(shared), "key").select("handle", "leader")
+    return materialize(led.distinct().join(nodes, "handle")).withColumn("settled", F.lit(False))
+
+
+def _components(found: DataFrame) -> DataFrame:
+    """Per linked node of the tiles' rows: its ``digest``, its ``links`` and the ``root`` of its component."""
+    nodes = found.groupBy("node").agg(F.sum("links").alias("links"))
+    return with_component(nodes, found, [], "node", "root").withColumn("digest", F.col("node.digest"))
+
+
+def _every_block() -> Column:
+    """A block's partners: all blocks, except that two settled ones, which follow the ``loose``, never meet."""
+    return F.sequence(F.lit(0), F.when(F.col("block") < F.col("loose"), F.col("blocks")).otherwise(F.col("loose")) - 1)
+
+
+def _along_a_tree() -> Column:
+    """A block's partners: itself, its parent and its children."""
+    block = F.col("block")
+    relatives = F.array_distinct(F.array(F.shiftright(block, 1), block, 2 * block, 2 * block + 1))
+    return F.filter(relatives, lambda partner: partner < F.col("blocks"))
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """Brings the contents of neighbourhoods' members together in tiles, and compares them there."""
+
+    contents: DataFrame
+    compare: Comparison
+    block_nodes: int
+
+    def components(self, members: DataFrame) -> DataFrame:
+        """The exact `_components`, without comparing nodes that a neighbourhood's largest component has settled."""
+        linked = _components(self.links(members, _along_a_tree()))
+        # Up to two blocks, the tree holds every tile.
+        unfinished = materialize(self._block_counts(members).where(F.col("blocks") > 2).select("leader"))
+        if unfinished.isEmpty():
+            return linked
+        linked = materialize(linked)
+        placed = members.join(broadcast_if_small(unfinished), "leader").join(linked, "digest", "left")
+        placed = materialize(placed.select(*members.columns, F.coalesce("root.digest", "digest").alias("group")))
+        sizes = placed.groupBy("leader", "group").count()
+        largest = materialize(sizes.groupBy("leader").agg(F.max_by("group", "count").alias("largest")))
+        placed = placed.join(broadcast_if_small(largest), "leader")
+        placed = materialize(placed.withColumn("settled", F.col("group") == F.col("largest")))
+        later = self.links(placed, _every_block())
+        return _components(later.unionByName(linked.select("node", F.col("root").alias("other"), "links")))
+
+    def links(self, members: DataFrame, partners: Column) -> DataFrame:
+        """The rows of the tiles that each block forms with its ``partners``."""
+        seats, compare = self._seats(members), self.compare
+        needed = possible_matches(self.contents.select("digest", "content"), seats, "digest").distinct()
+        carried = ["id", "digest", "copies", "content"]
+        seated = needed.join(broadcast_if_small(seats), "digest").select(
+            *carried, F.col("seats.leader").alias("leaders"), F.inline("seats")
+        )
+        tiles = seated.withColumn("partner", F.explode(partners)).select(
+            *carried,
+            *("leaders", "leader", "block"),
+            F.least("block", "partner").alias("low_block"),
+            F.greatest("block", "partner").alias("high_block"),
+        )
+
+        def link_tile(key: tuple, tile: pa.Table) -> pa.Table:
+            return _link_tile(compare, tile, *(part.as_py() for part in key))
+
+        tiles = tiles.groupBy("leader", "low_block", "high_block")
+        return materialize(tiles.applyInArrow(link_tile, f"node {_NODE}, other {_NODE}, links bigint"))
+
+    def _seats(self, members: DataFrame) -> DataFrame:
+        """Per node, its ``seats``: each leader, that leader's numbers of blocks, and the node's own block."""
+        lot, loose = F.hash("digest"), F.col("loose")
+        block = F.when(F.col("settled"), loose + F.pmod(lot, F.col("blocks") - loose)).otherwise(F.pmod(lot, loose))
+        seats = F.collect_list(F.struct("leader", "loose", "blocks", block.alias("block")))
+        seated = members.join(broadcast_if_small(materialize(self._block_counts(members))), "leader")
+        return materialize(seated.groupBy("id", "digest", "copies").agg(seats.alias("seats")))
+
+    def _block_counts(self, members: DataFrame) -> DataFrame:
+        """Per neighbourhood with anything to compare: its ``blocks``, and how many of them are ``loose``."""
+
+        def blocks_for(chosen: Column) -> Column:
+            values = F.sum(F.when(chosen, F.least("size", F.lit(BLOCK_VALUES))))
+            return F.ceil(F.greatest(F.count_if(chosen) / self.block_nodes, values / BLOCK_VALUES)).cast("int")
+
+        loose, settled = blocks_for(~F.col("settled")), blocks_for(F.col("settled"))
+        counts = members.groupBy("leader").agg(
+            loose.alias("loose"), (loose + settled).alias("blocks"), F.count("*").alias("nodes")
+        )
+        return counts.where((F.col("nodes") > 1) & (F.col("loose") > 0)).drop("nodes")
 
 
 def _link_tile(compare: Comparison, tile: pa.Table, leader: int, low_block: int, high_block: int) -> pa.Table:

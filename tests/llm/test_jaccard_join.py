@@ -46,6 +46,27 @@ def test_links_and_components_match_brute_force(rows, as_on_a_cluster, width, th
     assert_same_rows(found, by_brute_force(rows, width, Fraction(threshold)))
 
 
+@pytest.mark.parametrize("block_nodes", [4, 16])
+def test_components_are_the_same_without_counting_links(rows, block_nodes):
+    found = jaccard_join.jaccard_join(documents(rows), 4, 0.85, count_links=False, block_nodes=block_nodes)
+    assert_same_rows(found, [row[:3] for row in by_brute_force(rows, 4, Fraction(17, 20))])
+
+
+def test_a_huge_group_of_near_copies_is_connected_in_linear_work(spark, monkeypatch):
+    compared, compare = spark.sparkContext.accumulator(0), jaccard_join._compare
+
+    def counting(width, similarity, contents, *sides):
+        compared.add(len(contents))
+        return compare(width, similarity, contents, *sides)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    original = prose(random.Random(4), 100)
+    docs = documents([(number or None, f"{original} copy{number}") for number in range(3000)])
+    found = jaccard_join.jaccard_join(docs, count_links=False, block_nodes=30)
+    assert found.groupBy("component_id").count().collect() == [(1, 3000)]
+    assert 3000 <= compared.value <= 4 * 3000
+
+
 def test_one_document_of_each_group_stays(rows):
     docs = with_clashing_columns(documents(rows))
     kept = jaccard_join.drop_near_duplicates(docs)
@@ -71,7 +92,8 @@ def test_no_rows_give_no_rows_and_a_low_threshold_is_refused():
 def test_sets_right_at_the_threshold_share_a_key(common, only_one, only_other, seed):
     similarity = Fraction(common, common + only_one + only_other)
     words = [f"{seed}.{number}" for number in range(only_one + common + only_other)]
-    batch = pa.record_batch({"id": [0, 1], "content": [" ".join(words[: only_one + common]), " ".join(words[only_one:])]})
+    texts = [" ".join(words[: only_one + common]), " ".join(words[only_one:])]
+    batch = pa.record_batch({"handle": [0, 1], "content": texts})
     (keys,) = jaccard_join._keys(1, similarity, None, iter([batch]))
     assert similarity <= Fraction(1, 2) or len(keys["key"].unique()) < len(keys)
 

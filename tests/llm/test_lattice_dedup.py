@@ -51,7 +51,7 @@ def test_links_and_components_match_brute_force(as_on_a_cluster, block_nodes):
         return np.dot(a, b) >= 0.98 * np.linalg.norm(a) * np.linalg.norm(b)
 
     ids = [row[0] for row in rows]
-    expected = [(i, links, component, i == component) for i, (component, links) in zip(ids, link_all_pairs(ids, linked))]
+    expected = [(i, links, lowest, i == lowest) for i, (lowest, links) in zip(ids, link_all_pairs(ids, linked))]
     table = with_clashing_columns(frame(EMBEDDINGS, rows))
     assert_same_rows(near_duplicate_vectors(table, scope="label", block_nodes=block_nodes), expected)
 
