@@ -33,6 +33,8 @@ _MARKUP = re.compile(
 )
 _OPAQUE_ENDS = {name: re.compile(rf"</{name}(?![\w-])[^>]*+>?", re.I) for name in _OPAQUE.split("|")}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Class names that describe a state or a topic instead of a part, such as "has-sidebar" and "tag-cookies", and digits.
+_DESCRIPTIVE = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*|[\d.]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -109,12 +111,12 @@ def tokenize(page: str) -> tuple[list[str], list[Block]]:
 
 
 def _label(name: str, attributes: str) -> str:
-    """Digits are left out, so that ``post-17`` and ``post-18`` are one part of a template."""
+    """Digits and descriptions are left out, so that ``post-17`` and ``post-18`` are one part of a template."""
     words = set()
     for key, *values in _ATTRIBUTE.findall(attributes.lower()):
         value = "".join(values)
         if key in ("class", "role") or (key == "id" and name not in HEADINGS):
-            words.update(re.sub(r"[\d.]+", "", value).split())
+            words.update(_DESCRIPTIVE.sub("", value).split())
         elif key == "hidden" or (key == "style" and _INVISIBLE.search(value)):
             words.add("hidden")
     return ".".join([name, *sorted(words)])

@@ -1,5 +1,6 @@
 """Decide which slots of a wrapper hold the article, from what all of the site's pages put there."""
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -7,15 +8,12 @@ from sellthrough.llm.html_tokens import HEADINGS, TEXT
 from sellthrough.llm.wrappers import PROSE, WITNESSES, Term, align
 
 # Tags, and words in a class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset({"nav", "menu", "header", "footer", "aside", "dialog"})
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies disclaimer footer form gdpr header login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog disclaimer footer form gdpr header login masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
+    search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
-# Class names that describe a state or a topic instead of a part, such as "has-sidebar" and "tag-cookies".
-_DESCRIPTIVE = re.compile(r"(^|[-_])(has|with|no|tag|category)[-_].*")
 
 
 class Article:
@@ -43,22 +41,23 @@ class Article:
     def blocks(self, page: Term) -> list[int]:
         """The numbers of the page's blocks that belong to the article, in page order.
 
-        A page of a layout that the wrapper finds nothing in is read as a wrapper of its own.
+        A page of another layout, with nothing in the wrapper's region, is read as a wrapper of its own.
         """
-        found = sorted(self._blocks(self.wrapper, page))
-        if found or self.wrapper is page:
-            return found
+        found = dict(self._blocks(self.wrapper, page))
+        if any(found.values()) or self.wrapper is page:
+            return sorted(found)
         own, template = Article(page), set(_template_blocks(self.wrapper, page, self.wrapper.count))
         return [block for block in own.blocks(page) if block not in template or _is_marked(own.region)]
 
-    def _blocks(self, known: Term, seen: Term) -> Iterator[int]:
+    def _blocks(self, known: Term, seen: Term) -> Iterator[tuple[int, bool]]:
+        """Each wanted block, and whether it lies in the region. There, parts that the wrapper lacks are wanted."""
         if known in self.slots:
-            yield from seen.blocks
+            yield from ((block, known in self.inside) for block in seen.blocks)
         for ours, theirs in align(known.children, seen.children) if seen.children else ():
             if ours and theirs:
                 yield from self._blocks(ours, theirs)
             elif theirs and known in self.inside and self._chars_in(known):
-                yield from (block for slot in _outside_furniture(theirs, float("inf")) for block in slot.blocks)
+                yield from ((block, True) for slot in _outside_furniture(theirs, math.inf) for block in slot.blocks)
 
     def _chars_in(self, term: Term) -> int:
         return sum(max(slot.chars - slot.linked, 1) for slot in term.walk() if slot in self.slots)
@@ -131,16 +130,15 @@ def _outside_furniture(term: Term, page_chars: float, marked: bool = False) -> I
 
 
 def _is_furniture(term: Term, page_chars: float) -> bool:
-    names = term.label.split(".")
-    if term.tag in _FURNITURE_TAGS or "hidden" in names:
+    if "hidden" in term.label.split("."):
         return True
     if term.tag in ("main", "h1"):
         return False
-    inside = list(term.walk())
-    tags, chars = {inner.tag for inner in inside}, _chars(term)
-    if _FURNITURE_WORDS & {word for name in names for word in re.split("[-_]+", _DESCRIPTIVE.sub("", name))}:
-        # Some sites wrap the whole page in a form, or name a layout after its sidebar.
-        return not ("main" in tags or ("h1" in tags and 2 * chars > page_chars))
+    tags, chars = {inner.tag for inner in term.walk()}, _chars(term)
+    if _FURNITURE_WORDS.intersection(re.split("[-_.]", term.label)):
+        # A page may be wrapped in a form, name its layout after the sidebar, or never close its menu.
+        holds_article = "h1" in tags and 2 * chars > page_chars and (term.tag != "header" or "article" in tags)
+        return not ("main" in tags or holds_article)
     if term.tag in HEADINGS | {"li", "td", "th", "tr"} or tags & {"p", "h1", "article", "main"}:
         return False
-    return 3 * sum(slot.linked for slot in inside) > 2 * chars
+    return 3 * sum(slot.linked for slot in term.walk()) > 2 * chars

@@ -90,6 +90,7 @@ def test_every_row_gets_its_article(as_on_a_cluster):
     rng = random.Random(2)
     cases = [(f"https://{name}.invalid/{n}", *page(rng, name)) for name in LAYOUTS for n in range(15)]
     cases += [("http://mixed.invalid/", *page(rng, name)) for name in ["semantic"] * 5 + ["bare"] * 2]
+    cases += [("http://apart.invalid/", "<h1>A title</h1><p>and a story elsewhere", "A title and a story elsewhere")]
     cases += [("http://copies.invalid/", *page(rng, "semantic"))] * 4
     odd = {
         None: "",
@@ -98,6 +99,7 @@ def test_every_row_gets_its_article(as_on_a_cluster):
         '<P title="a>b">un<b>broken</b> &amp;lt; &#233;&nbsp;\n x<br>y<!-- <p>no --></p></div>': "unbroken &lt; é x y",
         '<script>a = "</p>"</script><p>shown</p><p hidden>not</p><style>p {': "shown",
         "<nav>only a menu</nav>": "",
+        "<nav>unclosed<article><h1>A title</h1><p>and its story": "A title and its story",
         "<div>" * 3000 + "deep": "deep",
         "<article>" + "<p>again" * 30_000: " ".join(["again"] * 30_000),
     }
