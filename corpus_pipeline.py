@@ -1,8 +1,13 @@
 """From raw documents to packed training sequences.
 
-Each stage takes all that the one before it kept. All but the last return the columns of ``documents``.
+Each stage takes all that the one before it kept. All but the last return the columns of ``documents``, and the
+last returns where every piece of a document lies. To write the sequences themselves, run
+``spark-submit corpus_pipeline.py --data FOLDER --output FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +15,10 @@ from sellthrough.llm.frames import read_table
 from sellthrough.llm.jaccard_join import drop_near_duplicates
 from sellthrough.llm.language_id import fit_tagger, keep_identified
 from sellthrough.llm.mixing import mix_sources
-from sellthrough.llm.queries import TRAINING_MIX, packing_manifest
+from sellthrough.llm.packing import assemble_sequences, pack_pieces
+from sellthrough.llm.queries import CONTEXT_TOKENS, TRAINING_MIX, packing_manifest, training_pieces
 from sellthrough.llm.secret_scan import redact_secrets
+from sellthrough.session import start_session
 from sellthrough.workspace import materialize
 
 
@@ -51,8 +58,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, storing each result as Parquet in the shared folder."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Clean, mix and pack a corpus, and write its sequences of token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    parser.add_argument("--tokenizers", help="the folder of tokenizer files (default: TOKENIZER_DIR)")
+    options = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or start_session("corpus pipeline")
+    pieces = training_pieces(_apply(STAGES[:-1], spark, options.data), options.tokenizers)
+    assemble_sequences(pack_pieces(pieces, CONTEXT_TOKENS)).write.parquet(options.output)
+
+
+def _apply(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
 

@@ -81,13 +81,15 @@ def run_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir, "documents"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece lies in sequences of `CONTEXT_TOKENS`, with the CRC-32 of its ids in place of the ids.
-
-    The folder of `TOKENIZER` defaults to the environment's ``TOKENIZER_DIR``.
-    """
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in pieces of up to `CONTEXT_TOKENS`. The folder of `TOKENIZER` defaults to ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = cut_pieces(docs, tokenizer, CONTEXT_TOKENS, END_ID, by_word=True)
+    return cut_pieces(docs, tokenizer, CONTEXT_TOKENS, END_ID, by_word=True)
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each of the `training_pieces` lies in the sequences, with the CRC-32 of its ids in place of the ids."""
+    pieces = training_pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 

@@ -31,6 +31,12 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert sum(row.piece == 0 for row in results["packing"]) == len(results["source_mix"])
 
 
+def test_the_command_writes_sequences_of_token_ids(spark, small, tmp_path):
+    corpus_pipeline.main([f"--data={small}", f"--output={tmp_path / 'sequences'}"])
+    sizes = [len(row.ids) // 4 for row in spark.read.parquet(str(tmp_path / "sequences")).collect()]
+    assert max(sizes) == 2048 and len(sizes) <= sum(sizes) // 2048 + 2
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
