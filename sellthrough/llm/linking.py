@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellthrough.llm.frames import possible_matches
@@ -83,11 +83,22 @@ def link_rows(
 
 
 def _neighbourhoods(nodes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Each node once for every ``leader`` that it has. None is ``settled`` yet."""
+    """Each node once for every ``leader`` that it has. Nodes that met under a lower leader are settled."""
     holders = keys.groupBy("key").agg(F.min("handle").alias("leader"), F.max("handle").alias("last"))
     shared = materialize(holders.where(F.col("leader") < F.col("last")).drop("last"))
     led = possible_matches(keys, shared, "key").join(broadcast_if_small(shared), "key").select("handle", "leader")
-    return materialize(led.distinct().join(nodes, "handle")).withColumn("settled", F.lit(False))
+    lower_leader = F.nullif(F.min("leader").over(Window.partitionBy("handle")), F.col("leader"))
+    return _settle_largest_group(led.distinct().withColumn("group", lower_leader).join(nodes, "handle"))
+
+
+def _settle_largest_group(members: DataFrame) -> DataFrame:
+    """Nodes of one ``group`` need not be compared. In each neighbourhood, mark the largest as ``settled``."""
+    members = materialize(members)
+    sizes = members.where(F.col("group").isNotNull()).groupBy("leader", "group").count()
+    largest = materialize(sizes.groupBy("leader").agg(F.max_by("group", "count").alias("largest")))
+    settled = F.coalesce(F.col("group") == F.col("largest"), F.lit(False))
+    marked = members.join(broadcast_if_small(largest), "leader", "left").withColumn("settled", settled)
+    return materialize(marked.drop("group", "largest"))
 
 
 def _components(found: DataFrame) -> DataFrame:
@@ -125,12 +136,8 @@ class _Tiling:
             return linked
         linked = materialize(linked)
         placed = members.join(broadcast_if_small(unfinished), "leader").join(linked, "digest", "left")
-        placed = materialize(placed.select(*members.columns, F.coalesce("root.digest", "digest").alias("group")))
-        sizes = placed.groupBy("leader", "group").count()
-        largest = materialize(sizes.groupBy("leader").agg(F.max_by("group", "count").alias("largest")))
-        placed = placed.join(broadcast_if_small(largest), "leader")
-        placed = materialize(placed.withColumn("settled", F.col("group") == F.col("largest")))
-        later = self.links(placed, _every_block())
+        placed = placed.select(*members.columns, F.coalesce("root.digest", "digest").alias("group"))
+        later = self.links(_settle_largest_group(placed), _every_block())
         return _components(later.unionByName(linked.select("node", F.col("root").alias("other"), "links")))
 
     def links(self, members: DataFrame, partners: Column) -> DataFrame:
