@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.llm.frames import text_digest, with_possible_match
-from sellthrough.llm.linking import BLOCK_NODES, link_rows, with_identity
+from sellthrough.llm.linking import BLOCK_NODES, link_contents, with_identity, with_links
 from sellthrough.llm.signature_tree import similar_pairs
 from sellthrough.llm.words import hash_strings, in_slices, offsets_of, ranges, scramble, split_words
 from sellthrough.operators.joins import broadcast_if_small
@@ -50,7 +50,7 @@ def jaccard_join(
     Counting links takes work by the square of a group of near copies. Without ``count_links`` there is no
     ``n_links``, and the same components take work by the group's size times its members that hardly link.
     """
-    return _linked(docs, width, threshold, count_links, id_column, text, block_nodes).select(
+    return with_links(*_link(docs, width, threshold, count_links, id_column, text, block_nodes)).select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id", *["n_links"] * count_links
     )
 
@@ -63,13 +63,12 @@ def drop_near_duplicates(
     Of a group's several rows with that id, one stays. All columns pass through, and most unlinked rows are not
     shuffled.
     """
-    linked = _linked(docs, width, threshold, False, id_column, text, BLOCK_NODES).where("linked")
-    verdicts = materialize(linked.select("digest", "component_id", "is_root").distinct())
+    _, verdicts = _link(docs, width, threshold, False, id_column, text, BLOCK_NODES)
     rows = docs.select(F.struct("*").alias("row"), text_digest(F.col(text)).alias("digest"))
     rows = with_possible_match(rows, verdicts, "digest")
 
     suspects = rows.where("possible").join(broadcast_if_small(verdicts), "digest", "left")
-    is_first = F.col("is_root") & F.col("row")[id_column].eqNullSafe(F.col("component_id"))
+    is_first = F.col("is_root") & F.col("row")[id_column].eqNullSafe(F.col("lowest_id"))
     staying = materialize(suspects.where(F.col("is_root").isNull() | is_first))
     firsts = top_n(staying.where("is_root"), ["digest"], [F.to_json("row")], 1)
     parts = [rows.where(~F.col("possible")), staying.where(F.col("is_root").isNull()), firsts]
@@ -105,9 +104,10 @@ def shingle_sets(texts: pa.Array, width: int, commonness: np.ndarray | None = No
     return shingles[~repeated[:-1]], offsets - np.searchsorted(np.flatnonzero(repeated), offsets)
 
 
-def _linked(
+def _link(
     docs: DataFrame, width: int, threshold: float, count_links: bool, id_column: str, text: str, block_nodes: int
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's id, digest and set size, and what `link_contents` finds for them."""
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     if width < 1 or not Fraction(1, 2) < similarity <= 1:
         raise ValueError("Shingles need a word at least, and the threshold must be above 0.5 and at most 1.")
@@ -120,7 +120,7 @@ def _linked(
     )
     keys = contents.mapInArrow(partial(_keys, width, similarity, _commonness(profile)), "handle bigint, key bigint")
     rows = profile.where(F.col("size").isNotNull()).select("id", "digest", "size")
-    return link_rows(rows, keys, contents, partial(_compare, width, similarity), count_links, block_nodes)
+    return rows, link_contents(rows, keys, contents, partial(_compare, width, similarity), count_links, block_nodes)
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.llm.frames import text_digest
-from sellthrough.llm.linking import BLOCK_NODES, link_rows, with_identity
+from sellthrough.llm.linking import BLOCK_NODES, link_contents, with_identity, with_links
 from sellthrough.llm.vectors import as_matrix, is_usable
 from sellthrough.llm.words import hash_strings, scramble
 from sellthrough.workspace import materialize
@@ -121,9 +121,9 @@ def near_duplicate_vectors(
     contents = scoped.where(F.col("content").isNotNull())
     hashing = LatticeHash.plan(rows.count(), threshold, miss_rate)
     keys = contents.select("handle", "content").mapInArrow(partial(_keys, hashing), "handle bigint, key bigint")
-    linked = link_rows(rows, keys, contents, partial(_compare, threshold), count_links=True, block_nodes=block_nodes)
+    linked = link_contents(rows, keys, contents, partial(_compare, threshold), count_links=True, block_nodes=block_nodes)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
-    return linked.select(F.col("id").alias(id_column), "n_links", "component_id", kept.alias("kept"))
+    return with_links(rows, linked).select(F.col("id").alias(id_column), "n_links", "component_id", kept.alias("kept"))
 
 
 def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:

@@ -41,7 +41,7 @@ def with_identity(contents: DataFrame, digest: Column) -> DataFrame:
     return contents.withColumn("digest", digest).withColumn("handle", F.xxhash64("digest"))
 
 
-def link_rows(
+def link_contents(
     rows: DataFrame,
     keys: DataFrame,
     contents: DataFrame,
@@ -49,7 +49,7 @@ def link_rows(
     count_links: bool,
     block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
-    """Add ``component_id``, the lowest id that a row reaches, whether it is ``linked``, and if asked ``n_links``.
+    """Per ``digest`` whose rows link with any: the ``lowest_id`` that they reach and, if asked, their ``n_links``.
 
     ``rows`` is a stored table of ``id``, the ``digest`` of the content and its ``size`` in values; size 0 links
     with nothing, and equal digests always link. ``contents`` holds each ``content`` `with_identity`, and ``keys``
@@ -72,14 +72,15 @@ def link_rows(
         F.nullif(F.coalesce("root.id", "id"), F.lit(_NO_ID)).alias("lowest_id"),
         (F.coalesce("root.digest", "digest") == F.col("digest")).alias("is_root"),
     )
-    groups = materialize(groups.where(F.col("n_links") > 0))
-    return rows.join(broadcast_if_small(groups), "digest", "left").select(
-        *rows.columns,
-        F.least("lowest_id", F.col("id").cast("long")).alias("component_id"),
-        F.col("n_links").isNotNull().alias("linked"),
-        "is_root",
-        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
-    )
+    groups = groups.where(F.col("n_links") > 0)
+    return materialize(groups if count_links else groups.drop("n_links"))
+
+
+def with_links(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    """Give the rows of `link_contents` what it found. The ``component_id`` of an unlinked row is its own id."""
+    joined = rows.join(broadcast_if_small(linked), "digest", "left")
+    joined = joined.fillna(0, ["n_links"]) if "n_links" in linked.columns else joined
+    return joined.withColumn("component_id", F.least("lowest_id", F.col("id").cast("long")))
 
 
 def _neighbourhoods(nodes: DataFrame, keys: DataFrame) -> DataFrame:
