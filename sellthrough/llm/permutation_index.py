@@ -55,20 +55,22 @@ class PermutationIndex:
         component, or are not of the most common length. An id stands for one vector, the least if it has several.
         Other columns are ignored, and an index of no rows finds nothing.
         """
+        if not 0 < pivots <= 2**15:
+            raise ValueError("An index takes 1 to 32,768 pivots.")
         usable = _usable(vectors, id_column, vector)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows = _one_per_id(usable, dimension)
+        rows = materialize(_one_per_id(usable, dimension))
 
-        sample = rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(pivots).toArrow()["vector"]
-        points = as_matrix(sample) if len(sample) else np.zeros((1, dimension))
+        sample = rows.orderBy(F.xxhash64("id")).limit(pivots).toArrow()["vector"]
+        points = np.unique(as_matrix(sample), axis=0) if len(sample) else np.zeros((1, dimension))
         depth, shards = min(depth, len(points)), max(1, math.ceil(count / shard_size))
 
         def ordered(values: pa.Array) -> pa.Array:
             orders = nearest_pivots(as_matrix(values), points, depth)
-            return pa.FixedSizeListArray.from_arrays(orders.ravel(), depth).cast(pa.list_(pa.int32()))
+            return pa.FixedSizeListArray.from_arrays(orders.ravel(), depth).cast(pa.list_(pa.int16()))
 
-        entries = rows.withColumn("pivots", F.arrow_udf(ordered, "array<int>")("vector"))
+        entries = rows.withColumn("pivots", F.arrow_udf(ordered, "array<smallint>")("vector"))
         return cls(points, depth, shards, materialize(entries.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards)))))
 
     def search(
