@@ -3,6 +3,9 @@
 Each stage takes all that the one before it kept. All but the last return the columns of ``documents``, and the
 last returns where every piece of a document lies. To write the sequences themselves, run
 ``spark-submit corpus_pipeline.py --data FOLDER --output FOLDER``.
+
+Every stage reads whole texts of any length, gives no rows for no rows, and accepts null in any column. Further
+columns pass through all but the last, whatever their names.
 """
 
 import argparse
@@ -23,27 +26,46 @@ from sellthrough.workspace import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a main language, and label the rest with the one predicted."""
+    """Drop documents without a main language, and label the rest with the one predicted.
+
+    Null and empty texts and those without a letter go. The model learns from the rows whose ``lang`` is not null,
+    so without any, nothing stays. A tie goes to the first language by code point, and repeated rows all stay.
+    """
     return keep_identified(docs, fit_tagger(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is linked by 80% of five-word shingles."""
+    """Keep one document of each group that is linked by 80% of five-word shingles.
+
+    It has the group's lowest id, null last, and is kept once however often it is repeated. Texts without words
+    link with nothing, and all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with a marker in place of each credential."""
+    """Keep every document, with a marker in place of each credential.
+
+    A document stands for a repository and its source, null included, for the owner. Other texts, null and empty
+    ones too, are unchanged, and repeated rows all stay. ``n_chars`` is counted afresh.
+    """
     return _recounted(redact_secrets(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut and repeat the sources to the training mix. A document keeps its id in each epoch."""
+    """Cut and repeat the sources to the training mix. A document keeps its id in each epoch.
+
+    Null is a source like any other, texts without words go, and repeated rows share their fate. ``n_chars`` is
+    counted afresh.
+    """
     return _recounted(mix_sources(docs, TRAINING_MIX, epoch=None))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place every piece in a sequence."""
+    """Tokenize the documents and place every piece in a sequence.
+
+    A null or empty text is just the end token, and each of several repeated rows has pieces of its own.
+    """
     return packing_manifest(docs)
 
 

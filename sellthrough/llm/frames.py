@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellthrough.functions.columns import single_bit
+from sellthrough.functions.columns import ColumnLike, as_column, single_bit
 from sellthrough.llm.words import in_slices
 
 FILTER_WORDS = 1 << 20
@@ -22,14 +22,19 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
-def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+def readable(text: ColumnLike) -> Column:
+    """The text with U+FFFD in place of any bytes that are not UTF-8, which Python could not decode."""
+    return F.make_valid_utf8(as_column(text).cast("string"))
+
+
+def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: ColumnLike) -> Column:
     """A column computed by ``function`` from bounded slices of whole texts."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in in_slices(texts)])
 
     # Otherwise a filter on the result would be given its own copy of the call.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(readable(text))
 
 
 def with_possible_match(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellthrough.llm.frames import readable
 from sellthrough.llm.html_tokens import tokenize
 from sellthrough.llm.main_content import Article
 from sellthrough.llm.wrappers import Term, page_pattern
@@ -31,7 +32,7 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     A wrapper that outgrows `WRAPPER_TERMS` forgets its rarest parts. Pages lose no text by that: a part that the
     wrapper does not know is judged from the page itself.
     """
-    parts = pages.select(_host(url), F.col(html).cast("string")).where("host != ''").mapInArrow(_learn, _WRAPPERS)
+    parts = pages.select(_host(url), readable(html)).where("host != ''").mapInArrow(_learn, _WRAPPERS)
     for keys in (["host", F.pmod(F.hash("wrapper"), F.lit(SALTS))], ["host"]):
         parts = parts.repartition(*keys).sortWithinPartitions("host", "wrapper").mapInArrow(_combine, _WRAPPERS)
     return materialize(parts)
@@ -48,7 +49,7 @@ def extract_main_text(
     """
     wrappers = infer_wrappers(pages, url, html) if wrappers is None else wrappers
     rows = pages.select(F.struct("*").alias("row"), _host(url)).join(broadcast_if_small(wrappers), "host", "left")
-    text = F.arrow_udf(_extract, "string").asNondeterministic()(F.col("row")[html].cast("string"), "wrapper")
+    text = F.arrow_udf(_extract, "string").asNondeterministic()(readable(F.col("row")[html]), "wrapper")
     return rows.select(F.col("row").dropFields(html).withField("text", text).alias("row")).select("row.*")
 
 

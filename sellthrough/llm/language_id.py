@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.functions.columns import ColumnLike, as_column
+from sellthrough.functions.columns import ColumnLike
 from sellthrough.llm.crf import LanguageTagger, spelled_words
 from sellthrough.llm.frames import per_text
 from sellthrough.llm.words import SLICE_BYTES, in_slices
@@ -49,7 +49,7 @@ def language_of(text: ColumnLike, tagger: LanguageTagger) -> Column:
     language, from word ``start`` up to ``end``, counting all words from 0. A null text or one without a letter is
     `UNDETERMINED`, with score 0 and no spans. Only the text is read, so equal texts get equal results.
     """
-    return per_text(partial(_identify, tagger), _RESULT, as_column(text).cast("string"))
+    return per_text(partial(_identify, tagger), _RESULT, text)
 
 
 def keep_identified(

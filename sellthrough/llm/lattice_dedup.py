@@ -121,9 +121,10 @@ def near_duplicate_vectors(
     contents = scoped.where(F.col("content").isNotNull())
     hashing = LatticeHash.plan(rows.count(), threshold, miss_rate)
     keys = contents.select("handle", "content").mapInArrow(partial(_keys, hashing), "handle bigint, key bigint")
-    linked = link_contents(rows, keys, contents, partial(_compare, threshold), count_links=True, block_nodes=block_nodes)
-    kept = F.col("id").eqNullSafe(F.col("component_id"))
-    return with_links(rows, linked).select(F.col("id").alias(id_column), "n_links", "component_id", kept.alias("kept"))
+    compare = partial(_compare, threshold)
+    linked = link_contents(rows, keys, contents, compare, count_links=True, block_nodes=block_nodes)
+    kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+    return with_links(rows, linked).select(F.col("id").alias(id_column), "n_links", "component_id", kept)
 
 
 def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:

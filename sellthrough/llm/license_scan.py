@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from sellthrough.functions.columns import ColumnLike, as_column
+from sellthrough.functions.columns import ColumnLike
 from sellthrough.llm.frames import per_text
 from sellthrough.llm.license_templates import TEMPLATES, Template
 from sellthrough.llm.patience import align
@@ -35,7 +35,7 @@ def licenses_in(text: ColumnLike, templates: Sequence[Template] = TEMPLATES, min
     missing and inserted ones stays, and on a tie the earlier template. A null or empty text has none. Only the
     text is read, so equal texts get equal results.
     """
-    return per_text(_Scanner(templates, min_coverage).scan, _RESULT, as_column(text).cast("string"))
+    return per_text(_Scanner(templates, min_coverage).scan, _RESULT, text)
 
 
 class _Match(NamedTuple):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sellthrough.llm.frames import readable
 from sellthrough.llm.words import in_slices, offsets_of, ranges, split_words
 
 REMEMBERED_BYTES = 96 << 20
@@ -41,7 +42,7 @@ def cut_pieces(
     give no rows, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), readable(text).alias("text"))
     pieces = texts.mapInArrow(
         partial(_pieces, shared, WordEncoder if by_word else TextEncoder, capacity, end_id),
         "id bigint, piece int, start bigint, length bigint, ids binary",

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from sellthrough.workspace import materialize
 from tests.llm.corpora import SYLLABLES, documents, edited, prose, with_clashing_columns
@@ -13,6 +15,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     planted = [(100, clean[0][1]), (101, edited(rng, clean[1][1], 2)), (102, "12 34"), (103, None), clean[2]]
     odd = [(104, f"{prose(rng, 50)} password=0123456789abcdef", None), (None, prose(rng, 20_000))]
     docs, results = with_clashing_columns(documents(clean + planted + odd)), {}
+    broken_bytes = F.concat("text", F.lit(b" \xff\xc3").cast("string"))
+    docs = docs.withColumn("text", F.when(F.col("doc_id").isNull(), broken_bytes).otherwise(F.col("text")))
     layout = docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == layout
