@@ -1,6 +1,7 @@
 """Expressions on people's names."""
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,13 +16,13 @@ def is_named(name: ColumnLike) -> Column:
 def fold_name(name: ColumnLike) -> Column:
     """The name without accents, in lower case, with single spaces between its words.
 
-    Spark has no Unicode decomposition, so that one step runs in Python. Apply this to distinct names rather
+    Spark has no Unicode decomposition, so that one step runs in Arrow. Apply this to distinct names rather
     than to sales.
     """
 
-    @F.pandas_udf("string")
-    def decompose(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFD")
+    @F.arrow_udf("string")
+    def decompose(names: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(names, "NFD")
 
     unaccented = F.regexp_replace(decompose(name), r"\p{Mn}", "")
     return F.trim(F.regexp_replace(F.lower(unaccented), r"[ \t\u00a0]+", " "))
