@@ -21,6 +21,11 @@ def evaluated_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def hash_lot(*values: ColumnLike) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the values, for samples that reruns agree on."""
+    return F.xxhash64(*values) / 2.0**64 + 0.5
+
+
 def whole_quotient(dividend: Column, divisor: int) -> Column:
     """Integer division, which stays exact where ``/`` would round to a double."""
     return F.call_function("div", dividend, F.lit(divisor))

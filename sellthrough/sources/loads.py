@@ -6,6 +6,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import hash_lot
+
 # The order in which the feed's messages were received.
 RECEIPT = ("received_at", "message_id")
 SAMPLE_ROWS = 1000
@@ -15,9 +17,10 @@ def split_loads(backlog: DataFrame, arrival: Sequence[str], count: int) -> list[
     """Cut ``backlog`` into up to ``count`` loads of about equally many rows, by the non-null ``arrival`` columns.
 
     Every row is in exactly one load, earlier arrivals come first, and rows that arrived together stay together.
-    The limits are quantiles of `SAMPLE_ROWS` rows, so an outlying arrival does not move them.
+    The limits are quantiles of up to `SAMPLE_ROWS` rows, so an outlying arrival does not move them.
     """
-    drawn = backlog.select(*arrival, F.xxhash64(*backlog.columns).alias("_lot")).orderBy("_lot").limit(SAMPLE_ROWS)
+    lots = backlog.select(*arrival, hash_lot(*backlog.columns).alias("_lot"))
+    drawn = lots.where(F.col("_lot") * backlog.count() <= SAMPLE_ROWS).orderBy("_lot").limit(SAMPLE_ROWS)
     sample = drawn.orderBy(*arrival).select(*(F.col(name).cast("string") for name in arrival)).collect()
     if len(set(sample)) < 2:
         return [backlog]
