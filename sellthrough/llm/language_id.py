@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.functions.columns import ColumnLike
+from sellthrough.functions.columns import ColumnLike, hash_lot
 from sellthrough.llm.crf import LanguageTagger, spelled_words
 from sellthrough.llm.frames import per_text
 from sellthrough.llm.words import SLICE_BYTES, in_slices
@@ -28,7 +28,7 @@ def fit_tagger(docs: DataFrame, max_passages: int = 8000, text: str = "text", la
     """
     labelled = docs.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    lot = _uniform("text")
+    lot = hash_lot("text")
     sizes = materialize(labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.min(lot).alias("first_lot")))
     quota = max_passages / max(sizes.count(), 1)
     drawn = look_up(labelled, sizes, ["lang"]).where(lot <= F.greatest(quota / F.col("rows"), "first_lot"))
@@ -37,7 +37,7 @@ def fit_tagger(docs: DataFrame, max_passages: int = 8000, text: str = "text", la
     cut = drawn.select("lang", F.regexp_extract_all("text", F.lit(pattern), 0).alias("passages"))
     passages = cut.select("lang", F.size("passages").alias("siblings"), F.explode("passages").alias("passage"))
     passages = passages.where(F.col("passage").rlike(r"\p{L}")).groupBy("lang", "passage").agg(F.min("siblings"))
-    sample = passages.orderBy(_uniform("passage") * F.col("min(siblings)"), "passage", "lang").limit(max_passages)
+    sample = passages.orderBy(hash_lot("passage") * F.col("min(siblings)"), "passage", "lang").limit(max_passages)
     sample = sample.toArrow()
     return LanguageTagger.fit(sample["passage"].combine_chunks(), sample["lang"].combine_chunks())
 
@@ -64,10 +64,6 @@ def keep_identified(
     return kept.select(F.col("row").withField(label, F.col("language.lang")).alias("row")).select("row.*")
 
 
-def _uniform(column: str) -> Column:
-    return F.xxhash64(column) / 2.0**64 + 0.5
-
-
 def _identify(tagger: LanguageTagger, texts: pa.Array) -> pa.Array:
     """Working memory grows with the number of languages, so the slices shrink with it."""
     size = SLICE_BYTES * 4 // max(len(tagger.languages), 4)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-ROUNDS = 40
+REFITS = 40
 STEPS = 150
 
 
@@ -37,12 +37,12 @@ def fit_repeats(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Triples of lengths that fill a sequence (0 is no piece), and non-negative repeats that fit the histogram.
 
     The squared misfit is weighted by length, since short pieces are the easy ones to place afterwards. Each
-    round admits, for every length, the pattern that most lowers the misfit, refits, and dismisses the unused.
+    pass admits, for every length, the pattern that most lowers the misfit, refits, and dismisses the unused.
     That keeps the solution sparse, so little is lost by rounding it.
     """
     weights = np.arange(len(histogram)) / len(histogram)
     lengths, repeats = np.empty((0, 3), np.int64), np.empty(0)
-    for _ in range(ROUNDS):
+    for _ in range(REFITS):
         shortfall = weights * (histogram - _placed(lengths, repeats, len(histogram)))
         admitted = np.array(list(_best_patterns(shortfall, histogram > 0)), np.int64).reshape(-1, 3)
         if not len(admitted):

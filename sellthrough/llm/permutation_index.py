@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import hash_lot
 from sellthrough.llm.vectors import as_matrix, is_usable
 from sellthrough.llm.words import offsets_of, ranges
 from sellthrough.operators.ordering import top_n
@@ -59,10 +60,11 @@ class PermutationIndex:
             raise ValueError("An index takes 1 to 32,768 pivots.")
         usable = _usable(vectors, id_column, vector)
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = materialize(_one_per_id(usable, dimension))
 
-        sample = rows.orderBy(F.xxhash64("id")).limit(pivots).toArrow()["vector"]
+        count, lot = rows.count(), hash_lot("id")
+        sample = rows.where(lot * count <= 2 * pivots).orderBy(lot).limit(pivots).toArrow()["vector"]
         points = np.unique(as_matrix(sample), axis=0) if len(sample) else np.zeros((1, dimension))
         depth, shards = min(depth, len(points)), max(1, math.ceil(count / shard_size))
 
@@ -84,7 +86,7 @@ class PermutationIndex:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, their id and the distance as ``score``.
 
         A query never finds its own id, ties go to the smaller id, and queries are subject to the rules of `build`.
-        Reranking has no fixed depth: it doubles until a whole round changes nothing. ``exhaustive`` reranks all.
+        Reranking has no fixed depth: it doubles until a doubling changes nothing. ``exhaustive`` reranks all.
         """
         asked = materialize(_one_per_id(_usable(queries, id_column, vector), self.pivots.shape[1]))
         blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))

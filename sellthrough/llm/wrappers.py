@@ -158,7 +158,7 @@ def _matched(ours: list[Term], theirs: list[Term], traits: list[str]) -> Iterato
 def _folded(element: Term) -> Term:
     """Turn the recurring stretches among an element's children into repeated groups.
 
-    A term that comes again starts a new round if the terms since its last turn follow once more, if they are
+    A term that comes again is a repetition if the terms since its last turn follow once more, if they are
     all prose, or if they already form a group.
     """
     terms = element.children
