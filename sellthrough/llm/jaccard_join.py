@@ -3,10 +3,11 @@
 Signature trees find the links. One tree over a whole corpus would prune nothing, because the bitmaps of its
 upper nodes are full, so documents are first dealt into neighbourhoods in a way that parts no similar pair.
 
-Put all shingles in one order, after a common start mark. The shingles in which two sets differ break those that
-they share into runs, and above a similarity ``t`` of one half some run must hold two. In a set of ``n`` that
-happens within its first ``2 (1 - t) n + 1`` pairs of neighbours, which are therefore its keys. Unrelated
-documents hardly ever share two particular shingles, and boilerplate is ordered last to keep it out of the keys.
+Put all shingles in one order, after a common start mark, and call two neighbours in a set a *key*. Each shingle
+that only one of two sets has spoils at most one key that they would share. So at a similarity ``t`` above one
+half, sets of ``n`` shingles share ``k`` of their first ``2 (1 - t) n + k`` keys, and only those are posted.
+Unrelated documents hardly ever share a key, boilerplate is ordered last to keep it out of the keys, and a
+document that shares too few, such as one with a quotation, stays where it is.
 """
 
 from collections.abc import Iterator
@@ -120,7 +121,16 @@ def _link(
     )
     keys = contents.mapInArrow(partial(_keys, width, similarity, _commonness(profile)), "handle bigint, key bigint")
     rows = profile.where(F.col("size").isNotNull()).select("id", "digest", "size")
-    return rows, link_contents(rows, keys, contents, partial(_compare, width, similarity), count_links, block_nodes)
+    # The smaller set of a pair decides how many keys they are sure to share.
+    least = similarity * _spare_keys(similarity)
+    needed = F.greatest(F.floor(F.col("size") * float(least)), F.lit(1))
+    compare = partial(_compare, width, similarity)
+    return rows, link_contents(rows, keys, contents, compare, count_links, block_nodes, needed)
+
+
+def _spare_keys(similarity: Fraction) -> Fraction:
+    """The keys per shingle that are posted beyond the first one that similar sets must share."""
+    return (2 * similarity - 1) / 24
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -158,7 +168,7 @@ def _commonness(profile: DataFrame) -> np.ndarray:
 def _keys(
     width: int, similarity: Fraction, commonness: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    slack = 2 * (1 - similarity)
+    slack = 2 * (1 - similarity) + _spare_keys(similarity)
     for batch in batches:
         handles = batch["handle"].to_numpy()
         for texts in in_slices(batch["content"]):

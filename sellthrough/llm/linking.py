@@ -48,12 +48,15 @@ def link_contents(
     compare: Comparison,
     count_links: bool,
     block_nodes: int = BLOCK_NODES,
+    keys_needed: Column | None = None,
 ) -> DataFrame:
     """Per ``digest`` whose rows link with any: the ``lowest_id`` that they reach and, if asked, their ``n_links``.
 
     ``rows`` is a stored table of ``id``, the ``digest`` of the content and its ``size`` in values; size 0 links
     with nothing, and equal digests always link. ``contents`` holds each ``content`` `with_identity`, and ``keys``
-    pairs a ``handle`` with a long ``key``. Contents can link only if they share a key, and ``compare`` decides.
+    pairs a ``handle`` with a long ``key``. Contents can link only if they share a key, or as many as
+    ``keys_needed`` says for their ``size``, and then ``compare`` decides.
+
     Exactly one content of each linked component, one that has its lowest id, ``is_root``.
     """
     lowest_id = F.coalesce(F.min("id").cast("long"), F.lit(_NO_ID))
@@ -63,7 +66,8 @@ def link_contents(
         .agg(lowest_id.alias("id"), F.count("*").alias("copies"))
         .transform(with_identity, F.col("digest"))
     )
-    members, tiling = _neighbourhoods(nodes, keys), _Tiling(contents, compare, block_nodes)
+    members = _neighbourhoods(nodes, keys, F.lit(1) if keys_needed is None else keys_needed)
+    tiling = _Tiling(contents, compare, block_nodes)
     linked = _components(tiling.links(members, _every_block())) if count_links else tiling.components(members)
 
     groups = nodes.join(linked, "digest", "left").select(
@@ -83,13 +87,20 @@ def with_links(rows: DataFrame, linked: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.least("lowest_id", F.col("id").cast("long")))
 
 
-def _neighbourhoods(nodes: DataFrame, keys: DataFrame) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, keys: DataFrame, keys_needed: Column) -> DataFrame:
     """Each node once for every ``leader`` that it has. Nodes that met under a lower leader are settled."""
     holders = keys.groupBy("key").agg(F.min("handle").alias("leader"), F.max("handle").alias("last"))
     shared = materialize(holders.where(F.col("leader") < F.col("last")).drop("last"))
-    led = possible_matches(keys, shared, "key").join(broadcast_if_small(shared), "key").select("handle", "leader")
-    lower_leader = F.nullif(F.min("leader").over(Window.partitionBy("handle")), F.col("leader"))
-    return _settle_largest_group(led.distinct().withColumn("group", lower_leader).join(nodes, "handle"))
+    led = possible_matches(keys, shared, "key").join(broadcast_if_small(shared), "key").groupBy("handle", "leader")
+    node = Window.partitionBy("handle")
+    members = led.count().select(
+        "handle",
+        "leader",
+        F.nullif(F.min("leader").over(node), F.col("leader")).alias("group"),
+        F.sum("count").over(node).alias("shared_keys"),
+    )
+    promising = F.col("shared_keys") >= keys_needed * F.col("copies")
+    return _settle_largest_group(members.join(nodes, "handle").where(promising).drop("handle", "shared_keys"))
 
 
 def _settle_largest_group(members: DataFrame) -> DataFrame:
@@ -144,7 +155,7 @@ class _Tiling:
     def links(self, members: DataFrame, partners: Column) -> DataFrame:
         """The rows of the tiles that each block forms with its ``partners``."""
         seats, compare = self._seats(members), self.compare
-        needed = possible_matches(self.contents.select("digest", "content"), seats, "digest").distinct()
+        needed = possible_matches(self.contents.select("digest", "content"), seats, "digest").dropDuplicates(["digest"])
         carried = ["id", "digest", "copies", "content"]
         seated = needed.join(broadcast_if_small(seats), "digest").select(
             *carried, F.col("seats.leader").alias("leaders"), F.inline("seats")

@@ -6,7 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
 from sellthrough.llm import jaccard_join, queries, signature_tree
@@ -88,14 +88,16 @@ def test_no_rows_give_no_rows_and_a_low_threshold_is_refused():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(1, 40), st.integers(0, 9), st.integers(0, 9), st.integers())
-def test_sets_right_at_the_threshold_share_a_key(common, only_one, only_other, seed):
+@given(st.integers(1, 200), st.integers(0, 40), st.integers(0, 40), st.integers())
+def test_sets_right_at_the_threshold_share_enough_keys(common, only_one, only_other, seed):
     similarity = Fraction(common, common + only_one + only_other)
+    assume(similarity > Fraction(1, 2))
     words = [f"{seed}.{number}" for number in range(only_one + common + only_other)]
     texts = [" ".join(words[: only_one + common]), " ".join(words[only_one:])]
     batch = pa.record_batch({"handle": [0, 1], "content": texts})
     (keys,) = jaccard_join._keys(1, similarity, None, iter([batch]))
-    assert similarity <= Fraction(1, 2) or len(keys["key"].unique()) < len(keys)
+    promised = (common + min(only_one, only_other)) * jaccard_join._spare_keys(similarity) // 1 + 1
+    assert len(keys) - len(keys["key"].unique()) >= promised
 
 
 @pytest.mark.parametrize("bitmap_bits", [1, 1 << 20])
