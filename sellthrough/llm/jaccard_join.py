@@ -6,8 +6,11 @@ upper nodes are full, so documents are first dealt into neighbourhoods in a way
 Put all shingles in one order, after a common start mark, and call two neighbours in a set a *key*. Each shingle
 that only one of two sets has spoils at most one key that they would share. So at a similarity ``t`` above one
 half, sets of ``n`` shingles share ``k`` of their first ``2 (1 - t) n + k`` keys, and only those are posted.
-Unrelated documents hardly ever share a key, boilerplate is ordered last to keep it out of the keys, and a
-document that shares too few, such as one with a quotation, stays where it is.
+Unrelated documents hardly ever share a key, and one that shares too few, as by a quotation, stays where it is.
+
+Boilerplate is ordered last. A set whose keys would reach into it posts its first ``(1 - t) n + k`` single
+shingles instead of those keys. Two similar sets that both do so share ``k`` of these, so boilerplate brings
+together only documents that consist of little else.
 """
 
 from collections.abc import Iterator
@@ -30,6 +33,10 @@ from sellthrough.workspace import materialize
 
 SHINGLE_BITS = 59
 FREQUENCY_SLOTS = 1 << 20
+# A shingle is boilerplate if its slot's recurrences are this many doublings above those of a typical slot.
+BOILERPLATE_LEVELS = 4
+
+_TOP_LEVEL = 2 ** (64 - SHINGLE_BITS) - 1
 
 
 def jaccard_join(
@@ -158,7 +165,7 @@ def _profile(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 def _commonness(profile: DataFrame) -> np.ndarray:
     """The logarithm of each of the `FREQUENCY_SLOTS` slots' recurrences. It affects the work, never the result."""
-    level = F.least(F.floor(F.log2(F.sum("repeats"))) + 1, F.lit(2 ** (64 - SHINGLE_BITS) - 1)).cast("tinyint")
+    level = F.least(F.floor(F.log2(F.sum("repeats"))) + 1, F.lit(_TOP_LEVEL)).cast("tinyint")
     counted = profile.where(F.col("slot").isNotNull()).groupBy("slot").agg(level.alias("level")).toArrow()
     levels = np.zeros(FREQUENCY_SLOTS, np.uint8)
     levels[counted["slot"].to_numpy()] = counted["level"].to_numpy()
@@ -168,19 +175,27 @@ def _commonness(profile: DataFrame) -> np.ndarray:
 def _keys(
     width: int, similarity: Fraction, commonness: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    slack = 2 * (1 - similarity) + _spare_keys(similarity)
+    common = np.uint64(min(int(np.median(commonness)) + BOILERPLATE_LEVELS, _TOP_LEVEL) << SHINGLE_BITS)
     for batch in batches:
-        handles = batch["handle"].to_numpy()
+        passed = 0
         for texts in in_slices(batch["content"]):
+            handles, passed = batch["handle"].slice(passed, len(texts)).to_numpy(), passed + len(texts)
             shingles, offsets = shingle_sets(texts, width, commonness)
-            sizes = np.diff(offsets)
-            counts = np.minimum(sizes, sizes * slack.numerator // slack.denominator + 1)
-            places = ranges(offsets[:-1], counts)
+            starts, sizes = offsets[:-1], np.diff(offsets)
+            rare = np.diff(np.searchsorted(np.flatnonzero(shingles < common), offsets))
+            singles, pairs = (_prefix(sizes, span * (1 - similarity) + _spare_keys(similarity)) for span in (1, 2))
+            singles, pairs = np.where(rare < pairs, singles, 0), np.minimum(pairs, rare)
+
+            places = ranges(starts, pairs)
             previous = shingles[places - 1]
-            previous[offsets_of(counts)[:-1][counts > 0]] = 0
-            keys = scramble(previous) + shingles[places]
-            yield pa.record_batch({"handle": np.repeat(handles[: len(texts)], counts), "key": keys.view(np.int64)})
-            handles = handles[len(texts) :]
+            previous[offsets_of(pairs)[:-1][pairs > 0]] = 1
+            keys = np.append(scramble(previous) + shingles[places], shingles[ranges(starts, singles)])
+            holders = np.append(np.repeat(handles, pairs), np.repeat(handles, singles))
+            yield pa.record_batch({"handle": holders, "key": keys.view(np.int64)})
+
+
+def _prefix(sizes: np.ndarray, share: Fraction) -> np.ndarray:
+    return np.minimum(sizes, sizes * share.numerator // share.denominator + 1)
 
 
 def _compare(

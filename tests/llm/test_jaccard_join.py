@@ -25,6 +25,14 @@ def by_brute_force(rows: list[tuple], width: int, threshold: Fraction) -> list[t
     return [(doc_id, len(members), *result) for doc_id, members, result in zip(ids, sets, found)]
 
 
+def shared_keys(one: list[str], other: list[str], frequent: list[str], similarity: Fraction) -> int:
+    commonness = np.zeros(jaccard_join.FREQUENCY_SLOTS, np.uint8)
+    commonness[jaccard_join._slots(jaccard_join.shingle_sets(pa.array([" ".join(frequent)]), 1)[0])] = 9
+    batch = pa.record_batch({"handle": [0, 1], "content": [" ".join(one), " ".join(other)]})
+    (keys,) = jaccard_join._keys(1, similarity, commonness, iter([batch]))
+    return keys.to_pandas().drop_duplicates().key.duplicated().sum()
+
+
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     rng = random.Random(2)
@@ -88,16 +96,20 @@ def test_no_rows_give_no_rows_and_a_low_threshold_is_refused():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(1, 200), st.integers(0, 40), st.integers(0, 40), st.integers())
-def test_sets_right_at_the_threshold_share_enough_keys(common, only_one, only_other, seed):
+@given(st.integers(1, 200), st.integers(0, 40), st.integers(0, 40), st.floats(0, 1), st.integers())
+def test_sets_right_at_the_threshold_share_enough_keys(common, only_one, only_other, boilerplate, seed):
     similarity = Fraction(common, common + only_one + only_other)
     assume(similarity > Fraction(1, 2))
     words = [f"{seed}.{number}" for number in range(only_one + common + only_other)]
-    texts = [" ".join(words[: only_one + common]), " ".join(words[only_one:])]
-    batch = pa.record_batch({"handle": [0, 1], "content": texts})
-    (keys,) = jaccard_join._keys(1, similarity, None, iter([batch]))
+    frequent = random.Random(seed).sample(words, int(boilerplate * len(words)))
     promised = (common + min(only_one, only_other)) * jaccard_join._spare_keys(similarity) // 1 + 1
-    assert len(keys) - len(keys["key"].unique()) >= promised
+    assert shared_keys(words[: only_one + common], words[only_one:], frequent, similarity) >= promised
+
+
+def test_boilerplate_brings_no_texts_together_that_have_enough_of_their_own():
+    passage = [f"shared{number}" for number in range(75)]
+    one, other = ([*passage, *(f"{side}{number}" for number in range(25))] for side in "ab")
+    assert shared_keys(one, other, passage, Fraction(4, 5)) == 0
 
 
 @pytest.mark.parametrize("bitmap_bits", [1, 1 << 20])
