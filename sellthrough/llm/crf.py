@@ -15,7 +15,8 @@ from sellthrough.llm.words import Words, hash_strings, non_empty, offsets_of, ra
 
 FEATURE_BITS = 18
 GRAM_LENGTH = 4
-CHAIN_WORDS = 256
+STRETCH_WORDS = 256
+SEAM_TOLERANCE = 1e-4
 LEXICON_COUNT = 3
 
 UPDATES = 120
@@ -67,6 +68,38 @@ def forward_backward(
     return marginals, expected * transitions
 
 
+def chain_marginals(
+    potentials: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, stretch: int = STRETCH_WORDS
+) -> np.ndarray:
+    """The marginals of `forward_backward`, without an array operation for every position of the longest chain.
+
+    Chains are cut into stretches that run side by side. Neighbours then exchange the messages that one long pass
+    would have carried over their seam, and run again until these stay as they are, which usually takes one turn.
+    """
+    counts = -(-np.diff(offsets) // stretch)
+    numbers = ranges(np.zeros_like(counts), counts)
+    bounds = np.append(np.repeat(offsets[:-1], counts) + stretch * numbers, len(potentials))
+    marginals = forward_backward(potentials, transitions, bounds)[0]
+
+    followers, lengths = np.flatnonzero(numbers), np.diff(bounds)
+    seams = bounds[followers]
+    onward, back = messages = np.ones((2, len(seams), len(transitions)), potentials.dtype)
+    for _ in range(counts.max(initial=0) - 1):
+        sent = np.stack([(marginals[seams - 1] / back) @ transitions, (marginals[seams] / onward) @ transitions.T])
+        sent /= sent.max(axis=2, keepdims=True)
+        changed = (np.abs(sent - messages) > SEAM_TOLERANCE * messages).any(axis=(0, 2))
+        if not changed.any():
+            break
+        messages[:, changed] = sent[:, changed]
+        informed = potentials.copy()
+        informed[seams] *= onward
+        informed[seams - 1] *= back
+        stale = np.union1d(followers[changed] - 1, followers[changed])
+        places = ranges(bounds[stale], lengths[stale])
+        marginals[places] = forward_backward(informed.take(places, axis=0), transitions, offsets_of(lengths[stale]))[0]
+    return marginals
+
+
 @dataclass(frozen=True)
 class LanguageTagger:
     """The fitted field. ``lexicon`` holds sorted word hashes, and ``listings`` says which languages list each."""
@@ -105,11 +138,9 @@ class LanguageTagger:
         return tagger
 
     def marginals(self, words: Words) -> np.ndarray:
-        """Every word's probability of each language. A text is read in chains of up to `CHAIN_WORDS` words."""
-        counts = -(-np.diff(words.offsets) // CHAIN_WORDS)
-        starts = np.repeat(words.offsets[:-1], counts) + CHAIN_WORDS * ranges(np.zeros_like(counts), counts)
+        """Every word's probability of each language. A text is one chain, however long."""
         potentials = self._potentials(*self._features(words.vocabulary)).take(words.codes, axis=0)
-        return forward_backward(potentials, np.exp(self.transitions), np.append(starts, len(words.codes)))[0]
+        return chain_marginals(potentials, np.exp(self.transitions), words.offsets)
 
     def _features(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Feature slots by character and by word, and where each word's characters begin. Slot 0 is no feature.

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sellthrough.llm import queries
-from sellthrough.llm.crf import forward_backward
+from sellthrough.llm.crf import chain_marginals, forward_backward
 from sellthrough.llm.frames import read_table
 from sellthrough.llm.language_id import fit_tagger, keep_identified, language_of
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clashing_columns
@@ -42,6 +42,16 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     assert np.allclose(found[0], marginals) and np.allclose(found[1], expected)
 
 
+@pytest.mark.parametrize("stretch", [1, 2, 7, 256])
+def test_stretches_give_the_marginals_of_whole_chains_even_where_context_reaches_far(stretch):
+    rng = np.random.default_rng(6)
+    offsets = np.array([0, 0, 1, 15, 15, 300, 900])
+    potentials, transitions = rng.uniform(0.9, 1.1, (900, 3)), rng.uniform(0.001, 0.01, (3, 3)) + np.eye(3)
+    potentials[300] = 1, 1e-9, 1e-9
+    whole = forward_backward(potentials, transitions, offsets)[0]
+    assert np.allclose(chain_marginals(potentials, transitions, offsets, stretch), whole, atol=2e-3)
+
+
 def test_switches_are_found_and_context_settles_a_word_of_two_languages(tagger):
     rng = random.Random(3)
     parts = [prose(rng, 10), "na", prose(rng, 9), "42", prose(rng, 30, "sch"), "NA,", prose(rng, 29, "sch")]
