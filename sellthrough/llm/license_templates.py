@@ -44,6 +44,13 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
 binary, for any purpose, commercial or non-commercial, and by any means."""
 
+_ZLIB_GRANT = """This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software. Permission is granted to anyone to use
+this software for any purpose, including commercial applications, and to alter it and redistribute it freely"""
+
+_ECLIPSE_HEADER = """This program and the accompanying materials are made available under the terms of the Eclipse
+Public License"""
+
 _GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the {name} as
 published by the Free Software Foundation, either version {version} of the License"""
 
@@ -61,7 +68,7 @@ _COMMONS = [
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
 ]
 
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", "permissive", _MIT_GRANT),
     Template("MIT", "permissive", "Released under the MIT License", "under MIT License"),
     Template("ISC", "permissive", _ISC_GRANT),
@@ -73,6 +80,10 @@ TEMPLATES = (
     Template("Apache-2.0", "permissive", _APACHE_HEADER, "Apache 2.0"),
     Template("Apache-2.0", "permissive", "Licensed under the Apache License, Version 2.0", "under Apache 2.0"),
     Template("MPL-2.0", "copyleft", _MOZILLA_HEADER, "Mozilla 2.0"),
+    Template("EPL-1.0", "copyleft", f"{_ECLIPSE_HEADER} v1.0", "Eclipse v1.0"),
+    Template("EPL-2.0", "copyleft", f"{_ECLIPSE_HEADER} 2.0", "Eclipse 2.0"),
+    Template("Zlib", "permissive", _ZLIB_GRANT),
+    Template("BSL-1.0", "permissive", "Distributed under the Boost Software License, Version 1.0", "under Boost 1.0"),
     Template("Unlicense", "public domain", _UNLICENSE, "public domain"),
     Template("CC0-1.0", "public domain", "CC0 1.0 Universal", "CC0"),
     Template("All-Rights-Reserved", "restricted", "All rights reserved"),
@@ -93,3 +104,13 @@ TEMPLATES = (
         for version in ("3.0", "4.0")
     ),
 )
+
+# The SPDX tag that source files carry in place of a notice. A GNU identifier may say if later versions apply.
+_TAGS = tuple(
+    Template(license, family, f"SPDX-License-Identifier: {license}{suffix}")
+    for license, family in {wording.license: wording.family for wording in _WORDINGS}.items()
+    if license != "All-Rights-Reserved"
+    for suffix in (("", "-only", "-or-later") if "GPL" in license else ("",))
+)
+
+TEMPLATES = _WORDINGS + _TAGS

@@ -59,6 +59,12 @@ def test_each_of_several_notices_is_reported():
     assert [match.license for match in found] == ["All-Rights-Reserved"] * 3 + ["MIT", "CC-BY-SA-3.0"]
 
 
+def test_a_source_file_is_known_by_its_tag_but_not_by_a_bare_name():
+    tagged = ["// SPDX-License-Identifier: LGPL-2.1-or-later\nint x;", "/* SPDX-License-Identifier: GPL-2.0+ */"]
+    found = scan(*tagged, "# SPDX-License-Identifier: LicenseRef-Own, written at MIT")
+    assert [[match.license for match in matches] for matches in found] == [["LGPL-2.1"], ["GPL-2.0"], []]
+
+
 def test_clean_and_odd_texts_have_no_license():
     words = TEMPLATES[0].text.split()
     shuffled = " ".join(random.Random(2).sample(words, len(words)))
