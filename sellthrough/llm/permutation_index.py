@@ -5,7 +5,8 @@ see a fixed set of pivots in nearly the same order. Each vector is posted, with
 inverted files of its nearest pivots. A query reads the files of its own nearest pivots, ranks the vectors by the
 Spearman footrule between the two orders, and reranks from the top by true distance.
 
-The index is hashed into shards of bounded size and the queries into blocks, and every block visits every shard.
+The index is cut into shards by nearest pivot. A query first searches its own shard, and then only those shards
+that could hold anything nearer than it found there. Each shard receives its visitors in blocks of bounded size.
 """
 
 import math
@@ -15,17 +16,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import hash_lot
+from sellthrough.llm.pivot_cells import Cells, along_a_tour, nearest_pivots
 from sellthrough.llm.vectors import as_matrix, is_usable
 from sellthrough.llm.words import offsets_of, ranges
+from sellthrough.operators.joins import broadcast_if_small, look_up
 from sellthrough.operators.ordering import top_n
 from sellthrough.workspace import materialize
 
 QUERY_BLOCK = 8192
-ORDERED_AT_ONCE = 1024
 FIRST_RERANK = 12
 
 _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
@@ -33,11 +35,10 @@ _FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float6
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and the stored ``entries``: each ``id`` with its ``vector``, ``shard`` and ordered ``pivots``."""
+    """The cells, and the stored ``entries``: each ``id`` with its ``vector``, ``shard`` and ordered ``pivots``."""
 
-    pivots: np.ndarray
+    cells: Cells
     depth: int
-    shards: int
     entries: DataFrame
 
     @classmethod
@@ -65,15 +66,15 @@ class PermutationIndex:
 
         count, lot = rows.count(), hash_lot("id")
         sample = rows.where(lot * count <= 2 * pivots).orderBy(lot).limit(pivots).toArrow()["vector"]
-        points = np.unique(as_matrix(sample), axis=0) if len(sample) else np.zeros((1, dimension))
-        depth, shards = min(depth, len(points)), max(1, math.ceil(count / shard_size))
+        points = along_a_tour(np.unique(as_matrix(sample), axis=0)) if len(sample) else np.zeros((1, dimension))
+        depth = min(depth, len(points))
+        posted = materialize(rows.withColumn("pivots", _pivot_order(points, depth)))
 
-        def ordered(values: pa.Array) -> pa.Array:
-            orders = nearest_pivots(as_matrix(values), points, depth)
-            return pa.FixedSizeListArray.from_arrays(orders.ravel(), depth).cast(pa.list_(pa.int16()))
-
-        entries = rows.withColumn("pivots", F.arrow_udf(ordered, "array<smallint>")("vector"))
-        return cls(points, depth, shards, materialize(entries.withColumn("shard", F.pmod(F.hash("id"), F.lit(shards)))))
+        sizes = np.zeros(len(points), np.int64)
+        for cell, size in posted.groupBy(F.col("pivots")[0]).count().collect():
+            sizes[cell] = size
+        cells = Cells(points, sizes, shard_size)
+        return cls(cells, depth, materialize(posted.withColumn("shard", cells.shard_of(F.col("pivots")[0], "id"))))
 
     def search(
         self,
@@ -88,18 +89,20 @@ class PermutationIndex:
         A query never finds its own id, ties go to the smaller id, and queries are subject to the rules of `build`.
         Reranking has no fixed depth: it doubles until a doubling changes nothing. ``exhaustive`` reranks all.
         """
-        asked = materialize(_one_per_id(_usable(queries, id_column, vector), self.pivots.shape[1]))
-        blocks = max(1, math.ceil(asked.count() / QUERY_BLOCK))
-        asked = asked.withColumn("block", F.pmod(F.hash("id"), F.lit(blocks)))
-        visitors = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
-        hosts = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        search = partial(_search_shard, self.pivots, self.depth, k, exhaustive)
-
-        def visit(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(search(block, shard), _FOUND).combine_chunks()
-
-        visits = visitors.groupBy("shard", "block").cogroup(hosts.groupBy("shard", "block"))
-        found = visits.applyInArrow(visit, "query_id bigint, id bigint, score double")
+        asked = _one_per_id(_usable(queries, id_column, vector), self.cells.pivots.shape[1])
+        home = self.cells.shard_of(_pivot_order(self.cells.pivots, 1)[0], "id")
+        asked, unlimited = materialize(asked.withColumn("home", home)), F.lit(math.inf)
+        at_home = asked.withColumns({"shard": F.col("home"), "radius": unlimited})
+        nearby = materialize(self._visit(at_home, k, exhaustive))
+
+        radius = unlimited if exhaustive else F.when(F.count("*") == k, F.max("score"))
+        radii = nearby.groupBy(F.col("query_id").alias("id")).agg(radius.alias("radius"))
+        bounded = asked.join(radii, "id", "left").withColumn("radius", F.coalesce("radius", unlimited))
+        routed = materialize(bounded.withColumn("runs", self.cells.shards_within("vector", "radius")))
+        abroad = routed.select(*bounded.columns, F.inline("runs"))
+        abroad = abroad.withColumn("shard", F.explode(F.sequence("first", "last"))).where("shard != home")
+
+        found = nearby.union(self._visit(abroad, k, exhaustive))
         best = top_n(found, ["query_id"], ["score", "id"], k)
         return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
@@ -109,16 +112,20 @@ class PermutationIndex:
         hits = true.join(found.select("query_id", id_column, F.lit(1).alias("hit")), ["query_id", id_column], "left")
         return hits.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
+    def _visit(self, visitors: DataFrame, k: int, exhaustive: bool) -> DataFrame:
+        """What each query finds in its ``shard`` within its ``radius``. A shard without visitors goes nowhere."""
+        visitors = visitors.select("id", "vector", "radius", "shard")
+        demand = materialize(visitors.groupBy("shard").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks")))
+        visitors = look_up(visitors, demand, ["shard"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        hosts = self.entries.join(broadcast_if_small(demand), "shard")
+        hosts = hosts.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        search = partial(_search_shard, self.cells.pivots, self.depth, k, exhaustive)
 
-def nearest_pivots(matrix: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
-    """For each row, its ``depth`` nearest pivots, nearest first."""
-    centre = pivots.mean(axis=0)
-    pivots, orders = pivots - centre, []
-    for first in range(0, len(matrix), ORDERED_AT_ONCE):
-        distances = (pivots**2).sum(axis=1) - 2 * (matrix[first : first + ORDERED_AT_ONCE] - centre) @ pivots.T
-        nearest = np.argpartition(distances, depth - 1)[:, :depth]
-        orders.append(np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(), 1))
-    return np.vstack(orders).astype(np.int32)
+        def visit(block: pa.Table, shard: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(search(block, shard), _FOUND).combine_chunks()
+
+        blocks, shards = (side.drop("blocks").groupBy("shard", "block") for side in (visitors, hosts))
+        return blocks.cogroup(shards).applyInArrow(visit, "query_id bigint, id bigint, score double")
 
 
 class InvertedFiles:
@@ -151,6 +158,14 @@ def _one_per_id(rows: DataFrame, dimension: int) -> DataFrame:
     return rows.where(F.size("vector") == dimension).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _pivot_order(pivots: np.ndarray, depth: int) -> Column:
+    def ordered(values: pa.Array) -> pa.Array:
+        orders = nearest_pivots(as_matrix(values), pivots, depth)
+        return pa.FixedSizeListArray.from_arrays(orders.ravel(), depth).cast(pa.list_(pa.int16()))
+
+    return F.arrow_udf(ordered, "array<smallint>")("vector")
+
+
 def _search_shard(
     pivots: np.ndarray, depth: int, k: int, exhaustive: bool, block: pa.Table, shard: pa.Table
 ) -> Iterator[pa.RecordBatch]:
@@ -159,10 +174,12 @@ def _search_shard(
     shard = shard.sort_by("id")
     ids, matrix, queries = shard["id"].to_numpy(), as_matrix(shard["vector"]), as_matrix(block["vector"])
     files = InvertedFiles(shard["pivots"].combine_chunks().flatten().to_numpy().reshape(-1, depth), len(pivots))
-    for query_id, query, order in zip(block["id"].to_numpy(), queries, nearest_pivots(queries, pivots, depth)):
+    orders = nearest_pivots(queries, pivots, depth)
+    for query_id, radius, query, order in zip(block["id"].to_numpy(), block["radius"].to_numpy(), queries, orders):
         ranked = np.argsort(files.footrule(order), kind="stable")
         ranked = ranked[ids[ranked] != query_id]
         rows, scores = _rerank(matrix, query, ranked, k, len(ranked) if exhaustive else FIRST_RERANK * k)
+        rows, scores = rows[scores <= radius], scores[scores <= radius]
         yield pa.record_batch([np.full(len(rows), query_id), ids[rows], scores], schema=_FOUND)
 
 

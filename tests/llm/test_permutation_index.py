@@ -4,10 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sellthrough.llm import permutation_index, queries
 from sellthrough.llm.frames import read_table
 from sellthrough.llm.permutation_index import InvertedFiles, PermutationIndex
+from sellthrough.llm.pivot_cells import Cells, nearest_pivots
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -48,6 +50,31 @@ def test_recall_holds_over_many_shards_and_blocks_of_clustered_vectors(as_on_a_c
     assert index.recall(asked) == recall_of(found, vectors) >= 0.95
 
 
+def test_no_cell_is_skipped_that_holds_a_vector_within_the_radius():
+    rng = np.random.default_rng(3)
+    matrix = rng.integers(12, size=(2000, 3)).astype(float)
+    pivots, radii = np.unique(matrix[:60], axis=0), rng.integers(4, size=200).astype(float)
+    homes = nearest_pivots(matrix, pivots, 1)[:, 0]
+    reached = Cells(pivots, np.bincount(homes), 100).reached(matrix[-200:], radii)
+    for query, radius, cells in zip(matrix[-200:], radii, reached):
+        assert cells[homes[np.linalg.norm(matrix - query, axis=1) <= radius]].all()
+    assert reached.mean() < 0.25
+
+
+def test_a_crowded_cell_is_split_and_distant_shards_are_left_alone():
+    rng = np.random.default_rng(4)
+    matrix = rng.normal(0, 10, (20, 16))[rng.integers(20, size=3000)] + rng.normal(size=(3000, 16))
+    matrix[2000:] = 50.0
+    index = PermutationIndex.build(frame(VECTORS, enumerate(matrix.tolist())), shard_size=100)
+    sizes = [size for _, size in index.entries.groupBy("shard").count().collect()]
+    assert len(sizes) == 30 and max(sizes) < 150
+
+    routes = index.entries.where("id < 2000").select(index.cells.shards_within("vector", F.lit(6.0))).collect()
+    assert max(sum(last - first + 1 for first, last in runs) for (runs,) in routes) <= 4
+    found = index.search(frame(VECTORS, [(2999, matrix[-1].tolist())]), k=3)
+    assert_same_rows(found, [(2999, rank, 1999 + rank, 0.0) for rank in (1, 2, 3)])
+
+
 def test_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part():
     rows = [(n, [1.0, 1.0]) for n in range(300, 0, -1)] + [(0, [4.0, 5.0])] * 2 + [(None, [4.0, 5.0])]
     rows += [(-n, v) for n, v in enumerate([None, [], [0.0, 0.0], [4.0, None], [math.nan, 5.0], [4.0, 5.0, 0.0]], 1)]
