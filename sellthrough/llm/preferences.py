@@ -6,10 +6,13 @@ with a mask that marks the characters on which the loss is taken.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import whole_quotient
+from sellthrough.operators.joins import broadcast_if_small
+from sellthrough.operators.ordering import with_rank
+from sellthrough.workspace import materialize
 
 SIDES = ("chosen", "rejected")
 
@@ -52,12 +55,12 @@ def format_preferences(
 ) -> DataFrame:
     """Per pair: ``shared_turns``, ``prompt``, ``chosen`` and ``rejected`` with a mask each, and ``trainable``.
 
-    ``turns`` holds the pair's id, ``side`` (one of `SIDES`), ``turn`` (numbered alike on both sides), ``role`` and
+    ``turns`` holds the pair's id, ``side`` (one of `SIDES`), ``turn`` (any numbers that order that side), ``role`` and
     ``text``. A mask lists ``start`` and exclusive ``end`` in code points of its completion. A pair is trainable if
     both masks hold something, which equal conversations and a missing side do not. Texts are written verbatim.
 
-    A pair has one row, ``part`` 0, and a further one for every ``part_turns`` turn numbers beyond, so that no row
-    or task holds an unbounded conversation. Its prompt and completions are then those of its parts, in order.
+    A pair has one row, ``part`` 0, and a further one for every ``part_turns`` turns beyond, so that no row or task
+    holds an unbounded conversation. Its prompt and completions are then those of its parts, in order.
 
     Rows without an id, a turn or a known side cannot be placed and are left out. A null text is empty, a null
     role is the template's unknown one, repeated rows count once, and turns of one number are ordered by role and
@@ -66,24 +69,14 @@ def format_preferences(
     placed = turns.where(F.col(id_column).isNotNull() & F.col("turn").isNotNull() & F.col("side").isin(*SIDES))
     placed = placed.select(
         F.col(id_column).alias("id"),
-        whole_quotient(F.col("turn"), part_turns).alias("part"),
         "side",
         "turn",
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    # The common prefix is found on digests, so that texts are shuffled once, straight to their part.
-    outlines = _sides(placed.withColumn("text", F.unhex(F.sha2("text", 256))))
     agree = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
-    outlines = outlines.select(
-        "id",
-        "part",
-        (F.array_position(F.array_append(agree, False), False) - 1).cast("int").alias("common"),
-        (F.col("chosen") != F.col("rejected")).alias("differs"),
-    )
-    earlier = Window.partitionBy("id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    shared = F.when(F.bool_or("differs").over(earlier), 0).otherwise(F.col("common"))
-    parts = _sides(placed).join(outlines.select("id", "part", shared.alias("shared")), ["id", "part"])
+    common = (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+    parts = _in_parts(placed, part_turns).withColumn("shared", F.when(F.col("diverged"), 0).otherwise(common))
 
     rests = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in SIDES}
     formatted = parts.select(
@@ -97,6 +90,25 @@ def format_preferences(
     return formatted.withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The `_sides` of every part, and whether they have ``diverged`` in an earlier one.
+
+    A pair that fits one part is shuffled once. Only longer ones are numbered first, by a sort across the cluster.
+    """
+    lengths = turns.groupBy("id").agg(F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES)).alias("turns"))
+    long_pairs = broadcast_if_small(materialize(lengths.where(F.col("turns") > part_turns).select("id")))
+    whole = _sides(turns.join(long_pairs, "id", "left_anti").withColumn("part", F.lit(0).cast("long")))
+    whole = whole.withColumn("diverged", F.lit(False))
+    if long_pairs.isEmpty():
+        return whole
+
+    numbered = with_rank(turns.join(long_pairs, "id", "left_semi").distinct(), ["id", "side"], ["turn", "role", "text"])
+    cut = materialize(_sides(numbered.withColumn("part", whole_quotient(F.col("rank") - 1, part_turns))))
+    forks = materialize(cut.where(F.col("chosen") != F.col("rejected")).groupBy("id").agg(F.min("part").alias("fork")))
+    diverged = F.coalesce(F.col("part") > F.col("fork"), F.lit(False)).alias("diverged")
+    return whole.unionByName(cut.join(broadcast_if_small(forks), "id", "left").select(*cut.columns, diverged))
+
+
 def _sides(turns: DataFrame) -> DataFrame:
     """Per part of a pair, each side as an array of role and text in turn order."""
 

@@ -61,5 +61,22 @@ def test_equal_sides_are_all_prompt_even_with_tied_turn_numbers():
     assert not re.search("Python|Pandas|Arrow", plan_of(format_preferences(turns)))
 
 
+def test_turn_numbers_only_order_their_own_side():
+    chosen = [(1, "chosen", -5, "user", "hi"), (1, "chosen", 10**12, "assistant", "hello")]
+    rejected = [(1, "rejected", 5000, "user", "hi"), (1, "rejected", 5001, "assistant", "no")]
+    (row,) = format_preferences(frame(TURNS, chosen + rejected)).collect()
+    assert (row.part, row.prompt, row.trainable) == (0, rendered([("user", "hi")]), True)
+
+
+def test_a_long_conversation_is_cut_into_bounded_parts_even_if_all_its_turns_tie(as_on_a_cluster):
+    turns = [("assistant", f"answer {number:03}") for number in range(95)]
+    rows = [(1, side, 0, *turn) for side in SIDES for turn in turns] + [(1, "chosen", 1, "assistant", "last")]
+    pairs = format_preferences(frame(TURNS, rows * 2), part_turns=10)
+    parts = sorted(pairs.collect())
+    assert [row.shared_turns for row in parts] == [10] * 9 + [5]
+    assert "".join(row.prompt + row.chosen for row in parts) == rendered([*turns, ("assistant", "last")])
+    assert not re.search("Python|Pandas|Arrow", plan_of(pairs))
+
+
 def test_no_rows_give_no_rows():
     assert format_preferences(frame(TURNS, [])).collect() == []
