@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sellthrough.functions.columns import sum_if
 from sellthrough.llm.words import NON_SPACE, SPACE, WORD
 from sellthrough.operators.joins import look_up
 from sellthrough.operators.ordering import with_rank, with_running_total
@@ -127,23 +128,27 @@ def _cuts(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's size and target: its weight times a common level, or its ceiling if that is lower.
+    """Each source's size and target: its weight times a common level, or its ceiling if that is lower."""
+    sources = _with_weights(sized.groupBy("source").agg(F.sum("size").alias("source_size")), recipe.weights)
+    sources = materialize(sources.withColumn("ceiling", F.col("source_size") * float(recipe.max_epochs)))
+    target = F.least("ceiling", F.col("weight") * _level(sources, recipe.volume))
+    return sources.select("source", "source_size", target.alias("target"))
 
-    Sources reach their ceilings in the order of ceiling over weight. Each one proposes the level that would
-    spend the budget if just those before it were full, and the true level is the highest proposal.
-    """
-    sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    budget = recipe.volume * (sources.agg(F.sum("source_size")).first()[0] or 0)
-    sources = _with_weights(sources, recipe.weights).withColumn("ceiling", F.col("source_size") * recipe.max_epochs)
 
-    order = [F.col("ceiling") / F.col("weight"), "source"]
-    filled = with_running_total(sources.where(F.col("weight") > 0), [], order, "ceiling").select(
-        F.col("rank").alias("turn"), "weight", (budget - F.col("running_total") + F.col("ceiling")).alias("unspent")
-    )
-    sharing = with_running_total(filled, [], [F.desc("turn")], "weight")
-    level = sharing.agg(F.max(F.col("unspent") / F.col("running_total"))).first()[0] or 0.0
-    target = F.least("ceiling", F.col("weight") * level)
-    return materialize(sources.select("source", "source_size", target.alias("target")))
+def _level(sources: DataFrame, volume: float) -> float:
+    """The words per unit of weight that spend the budget, or that fill every source if none do.
+
+    Each step reshares among the other sources what the full ones cannot give. That is Newton's method on a
+    concave, piecewise linear function, so the level only rises, and is exact after a few steps.
+    """
+    level, sharing = 0.0, None
+    while True:
+        has_room = F.col("weight") * level < F.col("ceiling")
+        unspent = volume * F.sum("source_size") - sum_if(~has_room, "ceiling")
+        count, raised = sources.agg(F.count_if(has_room), F.try_divide(unspent, sum_if(has_room, "weight"))).first()
+        if count == sharing or raised is None:
+            return level
+        level, sharing = max(level, raised), count
 
 
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:

@@ -65,6 +65,19 @@ def test_named_weights_leave_other_sources_out_and_repeated_rows_share_a_cut():
     assert_same_rows(mixed.select("doc_id", "text", "epoch"), [(1, "a b c", 0)] * 3)
 
 
+def test_the_excess_is_reshared_over_many_sources_of_very_different_sizes():
+    sizes = Counter({f"source {number:02}": math.ceil(1.2**number) for number in range(50)})
+    rows = [(number, "word " * size, source) for number, (source, size) in enumerate(sizes.items())]
+    found = {rows[row.doc_id][2]: row.target for row in plan_mix(documents(rows), TRAINING_MIX).collect()}
+    assert found == pytest.approx(targets_by_resharing(sizes))
+
+
+def test_a_budget_beyond_all_ceilings_takes_every_weighted_source_in_full():
+    rows = [(1, "a b c", "small"), (2, "d e f g h i j", "large"), (3, "k l", "unwanted")]
+    plan = plan_mix(documents(rows), Recipe({"small": 0.7, "large": 0.3}, volume=10, max_epochs=3))
+    assert_same_rows(plan.select("doc_id", "target", "taken"), [(1, 9.0, 9), (2, 21.0, 21), (3, 0.0, 0)])
+
+
 def test_no_rows_give_no_rows():
     assert plan_mix(documents([]), TRAINING_MIX).collect() == []
 
