@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import whole_quotient
-from sellthrough.operators.joins import broadcast_if_small
+from sellthrough.operators.joins import broadcast_if_small, look_up
 from sellthrough.operators.ordering import with_rank
 from sellthrough.workspace import materialize
 
@@ -96,13 +96,14 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     A pair that fits one part is shuffled once. Only longer ones are numbered first, by a sort across the cluster.
     """
     lengths = turns.groupBy("id").agg(F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES)).alias("turns"))
-    long_pairs = broadcast_if_small(materialize(lengths.where(F.col("turns") > part_turns).select("id")))
-    whole = _sides(turns.join(long_pairs, "id", "left_anti").withColumn("part", F.lit(0).cast("long")))
+    long_pairs = materialize(lengths.where(F.col("turns") > part_turns).select("id"))
+    whole = _sides(look_up(turns, long_pairs, ["id"], "left_anti").withColumn("part", F.lit(0).cast("long")))
     whole = whole.withColumn("diverged", F.lit(False))
     if long_pairs.isEmpty():
         return whole
 
-    numbered = with_rank(turns.join(long_pairs, "id", "left_semi").distinct(), ["id", "side"], ["turn", "role", "text"])
+    long_turns = look_up(turns, long_pairs, ["id"], "left_semi").distinct()
+    numbered = with_rank(long_turns, ["id", "side"], ["turn", "role", "text"])
     cut = materialize(_sides(numbered.withColumn("part", whole_quotient(F.col("rank") - 1, part_turns))))
     forks = materialize(cut.where(F.col("chosen") != F.col("rejected")).groupBy("id").agg(F.min("part").alias("fork")))
     diverged = F.coalesce(F.col("part") > F.col("fork"), F.lit(False)).alias("diverged")
