@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import ColumnLike, as_column, single_bit
 from sellthrough.llm.words import in_slices
+from sellthrough.operators.joins import is_small
+from sellthrough.workspace import materialize
 
 FILTER_WORDS = 1 << 20
+COPIES_PER_PART = 1 << 14
+SALTED_DIGESTS = 1 << 16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +56,24 @@ def with_possible_match(rows: DataFrame, others: DataFrame, key: str) -> DataFra
 def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows that `with_possible_match` lets through."""
     return with_possible_match(rows, others, key).where("possible").drop("possible")
+
+
+def join_by_digest(rows: DataFrame, table: DataFrame, member: str) -> DataFrame:
+    """Left-join a stored table with one row per ``digest``, less its column ``copies``, which counts those ``rows``.
+
+    Adaptive execution sizes partitions in compressed bytes, of which exact copies take almost none. So unless the
+    table can be broadcast, a large group is dealt by its ``member`` column into parts of about `COPIES_PER_PART`
+    rows. The list of such groups is broadcast and holds the `SALTED_DIGESTS` largest; others are joined unsalted.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table.drop("copies")), "digest", "left")
+    sizes = table.select("digest", F.ceil(F.col("copies") / COPIES_PER_PART).alias("_parts"))
+    largest = materialize(sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), "digest").limit(SALTED_DIGESTS))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(side: DataFrame, part: Column) -> DataFrame:
+        return side.join(F.broadcast(largest), "digest", "left").withColumn("_part", part).drop("_parts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(member), parts))
+    repeated = salted(table.drop("copies"), F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(repeated, ["digest", "_part"], "left").drop("_part")

@@ -23,11 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sellthrough.llm.frames import text_digest, with_possible_match
+from sellthrough.llm.frames import join_by_digest, text_digest, with_possible_match
 from sellthrough.llm.linking import BLOCK_NODES, link_contents, with_identity, with_links
 from sellthrough.llm.signature_tree import similar_pairs
 from sellthrough.llm.words import hash_strings, in_slices, offsets_of, ranges, scramble, split_words
-from sellthrough.operators.joins import broadcast_if_small
 from sellthrough.operators.ordering import top_n
 from sellthrough.workspace import materialize
 
@@ -75,7 +74,7 @@ def drop_near_duplicates(
     rows = docs.select(F.struct("*").alias("row"), text_digest(F.col(text)).alias("digest"))
     rows = with_possible_match(rows, verdicts, "digest")
 
-    suspects = rows.where("possible").join(broadcast_if_small(verdicts), "digest", "left")
+    suspects = join_by_digest(rows.where("possible"), verdicts, "row")
     is_first = F.col("is_root") & F.col("row")[id_column].eqNullSafe(F.col("lowest_id"))
     staying = materialize(suspects.where(F.col("is_root").isNull() | is_first))
     firsts = top_n(staying.where("is_root"), ["digest"], [F.to_json("row")], 1)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellthrough.llm.frames import possible_matches
+from sellthrough.llm.frames import join_by_digest, possible_matches
 from sellthrough.operators.components import with_component
 from sellthrough.operators.joins import broadcast_if_small
 from sellthrough.workspace import materialize
@@ -57,7 +57,8 @@ def link_contents(
     pairs a ``handle`` with a long ``key``. Contents can link only if they share a key, or as many as
     ``keys_needed`` says for their ``size``, and then ``compare`` decides.
 
-    Exactly one content of each linked component, one that has its lowest id, ``is_root``.
+    Exactly one content of each linked component, one that has its lowest id, ``is_root``. ``copies`` counts the
+    rows of a digest.
     """
     lowest_id = F.coalesce(F.min("id").cast("long"), F.lit(_NO_ID))
     nodes = materialize(
@@ -72,6 +73,7 @@ def link_contents(
 
     groups = nodes.join(linked, "digest", "left").select(
         "digest",
+        "copies",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.nullif(F.coalesce("root.id", "id"), F.lit(_NO_ID)).alias("lowest_id"),
         (F.coalesce("root.digest", "digest") == F.col("digest")).alias("is_root"),
@@ -82,7 +84,7 @@ def link_contents(
 
 def with_links(rows: DataFrame, linked: DataFrame) -> DataFrame:
     """Give the rows of `link_contents` what it found. The ``component_id`` of an unlinked row is its own id."""
-    joined = rows.join(broadcast_if_small(linked), "digest", "left")
+    joined = join_by_digest(rows, linked, "id")
     joined = joined.fillna(0, ["n_links"]) if "n_links" in linked.columns else joined
     return joined.withColumn("component_id", F.least("lowest_id", F.col("id").cast("long")))
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellthrough.llm.frames import text_digest, with_possible_match
+from sellthrough.llm.frames import join_by_digest, text_digest, with_possible_match
 from sellthrough.operators.joins import broadcast_if_small
 from sellthrough.workspace import materialize
 
@@ -77,7 +77,7 @@ def find_secrets(
     give no rows, and other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), text_digest(F.col(text)).alias("digest"))
-    found = rows.join(broadcast_if_small(_secrets_by_text(docs, ownership, text)), "digest", "left")
+    found = join_by_digest(rows, _secrets_by_text(docs, ownership, text), "id")
     secrets = F.transform("secrets", lambda secret: secret.dropFields("rule", "first_byte", "end_byte", "covered"))
     return found.select(F.col("id").alias(id_column), F.coalesce(secrets, F.array()).alias("secrets"))
 
@@ -109,18 +109,18 @@ def redact_secrets(
 
     original = F.col("row")[text]
     redacted = F.coalesce(_using(original.cast("binary"), spliced), original)
-    suspects = rows.where("possible").join(broadcast_if_small(found), "digest", "left")
+    suspects = join_by_digest(rows.where("possible"), found, "row")
     changed = suspects.select(F.col("row").withField(text, redacted).alias("row"))
     return rows.where(~F.col("possible")).select("row.*").union(changed.select("row.*"))
 
 
 def _secrets_by_text(docs: DataFrame, ownership: Ownership, text: str) -> DataFrame:
-    """The ``secrets`` of each distinct text that has any, by ``digest``. No group here outgrows one text."""
+    """The ``secrets`` and ``copies`` of each distinct text that has any, by ``digest``. No group outgrows one text."""
     matches = _matches(docs, ownership, text)
     so_far = Window.partitionBy("digest", "rule").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
-        matches.drop("repository", "owner")
-        .distinct()
+        matches.groupBy(*matches.drop("repository", "owner").columns)
+        .agg(F.count("*").alias("copies"))
         .withColumn("end", F.sum("advance").over(so_far))
         .withColumn("end_byte", F.sum("byte_advance").over(so_far).cast("int"))
         .withColumn("start", F.col("end") - F.col("length"))
@@ -138,8 +138,9 @@ def _secrets_by_text(docs: DataFrame, ownership: Ownership, text: str) -> DataFr
         "end_byte",
         F.coalesce(F.max("end_byte").over(before), F.lit(0)).alias("covered"),
     )
-    reported = judged.where(F.col("live") | F.col("kind").isin(*BASE_KINDS)).select("digest", secret.alias("secret"))
-    return materialize(reported.groupBy("digest").agg(F.sort_array(F.collect_list("secret")).alias("secrets")))
+    reported = judged.where(F.col("live") | F.col("kind").isin(*BASE_KINDS))
+    texts = reported.select("digest", "copies", secret.alias("secret")).groupBy("digest", "copies")
+    return materialize(texts.agg(F.sort_array(F.collect_list("secret")).alias("secrets")))
 
 
 def _holders(matches: DataFrame) -> DataFrame:
