@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sellthrough.llm.frames import readable
 from sellthrough.llm.html_tokens import tokenize
-from sellthrough.llm.main_content import Article
+from sellthrough.llm.main_content import Article, summarize_rare_parts
 from sellthrough.llm.wrappers import Term, page_pattern
 from sellthrough.operators.joins import broadcast_if_small
 from sellthrough.workspace import materialize
@@ -29,8 +29,8 @@ _WRAPPERS = "host string, wrapper string"
 def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """One row per ``host`` with its ``wrapper``, which `Term.from_json` reads.
 
-    A wrapper that outgrows `WRAPPER_TERMS` forgets its rarest parts. Pages lose no text by that: a part that the
-    wrapper does not know is judged from the page itself.
+    A wrapper that outgrows `WRAPPER_TERMS` keeps only the sums of its rarest parts, which still lead to the
+    article. The parts themselves are then judged from each page. What most pages show is kept, however much it is.
     """
     parts = pages.select(_host(url), readable(html)).where("host != ''").mapInArrow(_learn, _WRAPPERS)
     for keys in (["host", F.pmod(F.hash("wrapper"), F.lit(SALTS))], ["host"]):
@@ -94,8 +94,8 @@ def _generalize(patterns: Iterable[tuple[str, Term]]) -> Iterator[pa.RecordBatch
 
 def _forget_rare_parts(wrapper: Term) -> None:
     counts = sorted((term.count for term in wrapper.walk()), reverse=True)
-    for term in wrapper.walk() if len(counts) > WRAPPER_TERMS else ():
-        term.keep_children([child.count > counts[WRAPPER_TERMS] for child in term.children])
+    if len(counts) > WRAPPER_TERMS:
+        summarize_rare_parts(wrapper, min(counts[WRAPPER_TERMS], wrapper.count // 2))
 
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:

@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 
 from sellthrough.llm.html_tokens import HEADINGS, TEXT
 from sellthrough.llm.wrappers import PROSE, WITNESSES, Term, align
@@ -14,6 +15,10 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
     search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+_MARKS = frozenset({"article", "main"})
+_HEADLINE = frozenset({"h1"})
+
+_Reader = Callable[[Term], Iterator[Term]]
 
 
 class Article:
@@ -36,16 +41,22 @@ class Article:
         while inner := self._main_child(self.region):
             self.region = inner
         self.inside = set(self.region.walk())
+        self.headed = self._shows(self.region, _HEADLINE)
+        self.forgotten = self.region.tag != "article" and self._forgot(self.region, _MARKS)
         self.slots &= self.inside | set(self._headline())
 
     def blocks(self, page: Term) -> list[int]:
         """The numbers of the page's blocks that belong to the article, in page order.
 
-        A page of another layout, with nothing in the wrapper's region, is read as a wrapper of its own.
+        A page of another layout, with nothing in the wrapper's region, is read as a wrapper of its own. So is
+        every page if the article element itself is among the parts that the wrapper has forgotten.
         """
-        found = dict(self._blocks(self.wrapper, page))
-        if any(found.values()) or self.wrapper is page:
+        found = {} if self.forgotten else dict(self._blocks(self.wrapper, page))
+        if self.wrapper is page:
             return sorted(found)
+        if any(found.values()):
+            headless = not self.headed and all(found.values())
+            return (self._page_headline(page, min(found)) if headless else []) + sorted(found)
         own, template = Article(page), set(_template_blocks(self.wrapper, page, self.wrapper.count))
         return [block for block in own.blocks(page) if block not in template or _is_marked(own.region)]
 
@@ -56,32 +67,49 @@ class Article:
         for ours, theirs in align(known.children, seen.children) if seen.children else ():
             if ours and theirs:
                 yield from self._blocks(ours, theirs)
-            elif theirs and known in self.inside and self._chars_in(known):
-                yield from ((block, True) for slot in _outside_furniture(theirs, math.inf) for block in slot.blocks)
+            elif theirs and known in self._readers:
+                yield from ((block, True) for slot in self._readers[known](theirs) for block in slot.blocks)
+
+    @cached_property
+    def _readers(self) -> dict[Term, _Reader]:
+        """The `_child_readers` of the region's elements that hold text or have forgotten children."""
+        readers = _child_readers(self.wrapper, _chars(self.wrapper))
+        return {t: reader for t, reader in readers if t in self.inside and (t.rare_tags or self._chars_in(t))}
 
     def _chars_in(self, term: Term) -> int:
-        return sum(max(slot.chars - slot.linked, 1) for slot in term.walk() if slot in self.slots)
+        return sum(_weight(slot) for slot in term.walk() if slot in self.slots)
+
+    def _forgot(self, term: Term, tags: frozenset[str]) -> bool:
+        """Whether the forgotten children of this very term had text within one of the tags."""
+        return not tags.isdisjoint(term.rare_text_tags) and term in self.slots
+
+    def _shows(self, term: Term, tags: frozenset[str]) -> bool:
+        """Whether there is text within one of the tags, at or below the term."""
+        return any((t.tag in tags and self._chars_in(t)) or self._forgot(t, tags) for t in term.walk())
 
     def _main_child(self, parent: Term) -> Term | None:
         """The one child that holds the article, or None if the article is spread over several."""
         weights = {child: weight for child in parent.children if (weight := self._chars_in(child))}
         if parent.tag == "article" or not weights:
             return None
-        headed = [child for child in weights if any(map(self._chars_in, _headlines(child)))]
-        marked = [child for child in weights if any(_is_marked(t) and self._chars_in(t) for t in child.walk())]
+        headed = [child for child in weights if self._shows(child, _HEADLINE)]
+        marked = {child: (child in headed, weights[child]) for child in weights if self._shows(child, _MARKS)}
+        if self._forgot(parent, _MARKS):
+            marked[None] = (self._forgot(parent, _HEADLINE), parent.rare_weight)
         if marked:
-            return max(marked, key=lambda child: (child in headed, weights[child]))
+            return max(marked, key=marked.get)
         for child in headed:
             if any(term.tag == "p" and term.count > child.count and self._chars_in(term) for term in child.walk()):
                 return child
         heaviest = max(weights, key=weights.get)
-        prose = sum(weight for child, weight in weights.items() if child.tag in PROSE)
+        prose = parent.rare_prose + sum(weight for child, weight in weights.items() if child.tag in PROSE)
         single = heaviest.count <= parent.count and heaviest.tag not in PROSE | HEADINGS
-        return heaviest if single and weights[heaviest] > max(sum(weights.values()) / 2, 10 * prose) else None
+        total = parent.rare_weight + sum(weights.values())
+        return heaviest if single and weights[heaviest] > max(total / 2, 10 * prose) else None
 
     def _headline(self) -> list[Term]:
         """The slots of the last top-level heading before the region, if the region has none of its own."""
-        if any(map(self._chars_in, _headlines(self.region))):
+        if self.headed:
             return []
         last = []
         for term in self.wrapper.walk():
@@ -91,6 +119,37 @@ class Article:
                 last = term.children
         return last
 
+    def _page_headline(self, page: Term, before: int) -> list[int]:
+        """The page's last headline ahead of a block, for sites that give each headline a label of its own."""
+        slots = set(_headline_slots(page)).intersection(_outside_furniture(page, _chars(page)))
+        blocks = {block for slot in slots for block in slot.blocks if block < before}
+        return sorted(blocks.difference(_template_blocks(self.wrapper, page, self.wrapper.count)))[-1:]
+
+
+def summarize_rare_parts(wrapper: Term, count: int) -> None:
+    """Drop the terms that were seen at most ``count`` times, and leave with their parents what `Article` weighs."""
+    readers = dict(_child_readers(wrapper, _chars(wrapper)))
+    for term in wrapper.walk():
+        for child in (child for child in term.children if child.count <= count):
+            slots = set(readers[term](child) if term in readers else _outside_furniture(child, math.inf))
+            parts, weight = list(child.walk()), sum(map(_weight, slots))
+            term.chars += sum(part.chars for part in parts)
+            term.linked += sum(part.linked for part in parts)
+            term.rare_weight += weight
+            term.rare_prose += weight * (child.tag in PROSE)
+            term.rare_tags = sorted(_tags(child).union(term.rare_tags))
+            filled = {part.tag for part in parts if not slots.isdisjoint(part.walk())}
+            term.rare_text_tags = sorted(filled.union(term.rare_text_tags, *(slot.rare_text_tags for slot in slots)))
+        term.keep_children([child.count > count for child in term.children])
+
+
+def _weight(slot: Term) -> int:
+    return slot.rare_weight or max(slot.chars - slot.linked, 1)
+
+
+def _tags(term: Term) -> set[str]:
+    return {tag for inner in term.walk() for tag in (inner.tag, *inner.rare_tags)}
+
 
 def _chars(term: Term) -> int:
     return sum(slot.chars for slot in term.walk())
@@ -100,9 +159,14 @@ def _headlines(term: Term) -> Iterator[Term]:
     return (inner for inner in term.walk() if inner.tag == "h1")
 
 
+def _headline_slots(term: Term) -> Iterator[Term]:
+    yield from (slot for heading in _headlines(term) for slot in heading.children)
+    yield from (inner for inner in term.walk() if "h1" in inner.rare_text_tags)
+
+
 def _is_marked(term: Term) -> bool:
     """Whether the markup itself calls this the main content."""
-    return term.tag in ("article", "main")
+    return term.tag in _MARKS
 
 
 def _is_template(slot: Term, pages: int) -> bool:
@@ -119,14 +183,30 @@ def _template_blocks(known: Term, seen: Term, pages: int) -> Iterator[int]:
 
 
 def _outside_furniture(term: Term, page_chars: float, marked: bool = False) -> Iterator[Term]:
-    """The slots that no furniture encloses. An article's own header still gives its headline."""
+    """The slots that no furniture encloses. An article's own header still gives its headline.
+
+    An element stands for the slots that it has forgotten.
+    """
     if term.label == TEXT:
         yield term
     elif not _is_furniture(term, page_chars):
+        if term.rare_weight:
+            yield term
         for child in term.children:
             yield from _outside_furniture(child, page_chars, marked or _is_marked(term))
     elif marked and "header" in term.label:
-        yield from (slot for heading in _headlines(term) for slot in heading.children)
+        yield from _headline_slots(term)
+
+
+def _child_readers(term: Term, page_chars: float, marked: bool = False) -> Iterator[tuple[Term, _Reader]]:
+    """Each term that `_outside_furniture` looks into, and how it would find the slots of a further child there."""
+    if not _is_furniture(term, page_chars):
+        marked = marked or _is_marked(term)
+        yield term, partial(_outside_furniture, page_chars=math.inf, marked=marked)
+        for child in term.children:
+            yield from _child_readers(child, page_chars, marked)
+    elif marked and "header" in term.label:
+        yield from ((inner, _headline_slots) for inner in term.walk())
 
 
 def _is_furniture(term: Term, page_chars: float) -> bool:
@@ -134,7 +214,7 @@ def _is_furniture(term: Term, page_chars: float) -> bool:
         return True
     if term.tag in ("main", "h1"):
         return False
-    tags, chars = {inner.tag for inner in term.walk()}, _chars(term)
+    tags, chars = _tags(term), _chars(term)
     if _FURNITURE_WORDS.intersection(re.split("[-_.]", term.label)):
         # A page may be wrapped in a form, name its layout after the sidebar, or never close its menu.
         holds_article = "h1" in tags and 2 * chars > page_chars and (term.tag != "header" or "article" in tags)

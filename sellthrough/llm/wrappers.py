@@ -7,7 +7,7 @@ other in the same way, so parts of a site can be learned apart and then combined
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import accumulate, compress
@@ -33,6 +33,10 @@ class Term:
     ``groups`` holds the first and last index of each run of children that repeats. ``constant`` is the hash of
     a slot's text for as long as it has never varied, and ``witnesses`` are the lowest hashes of up to `WITNESSES`
     different pages that showed it. ``blocks`` says which texts of a single page fill the slot.
+
+    An element that has forgotten rare children counts their ``chars`` and ``linked`` as its own, and lists all their
+    tags in ``rare_tags``. ``rare_weight`` is their unlinked text outside furniture, ``rare_prose`` the share of
+    `PROSE` children in that, and ``rare_text_tags`` are the tags around it.
     """
 
     label: str
@@ -46,6 +50,10 @@ class Term:
     constant: int | None = None
     witnesses: list[int] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
+    rare_weight: int = 0
+    rare_prose: int = 0
+    rare_tags: Sequence[str] = ()
+    rare_text_tags: Sequence[str] = ()
 
     @property
     def tag(self) -> str:
@@ -67,6 +75,11 @@ class Term:
         self.chars += other.chars
         self.linked += other.linked
         self.blocks += other.blocks
+        if other.rare_tags:
+            self.rare_weight += other.rare_weight
+            self.rare_prose += other.rare_prose
+            self.rare_tags = sorted({*self.rare_tags, *other.rare_tags})
+            self.rare_text_tags = sorted({*self.rare_text_tags, *other.rare_text_tags})
         if self.constant != other.constant:
             self.constant, self.witnesses = None, []
         elif self.witnesses != other.witnesses:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from string import ascii_lowercase
 
 import pytest
 
@@ -32,6 +33,18 @@ LAYOUTS = {
     "flat": "<p>Welcome to our site</p><h1>{title}</h1>{body}<div>{links}</div><footer>{noise}</footer>",
 }
 
+# Layouts in which each paragraph, and whatever bears ``name``, has a label that no other page shares.
+NAMED_LAYOUTS = {
+    "body": '<article><h1>{title}</h1><div class="body">{body}</div></article>',
+    "unmarked": '<h1>{title}</h1><div id="story">{body}</div><div id="extra">{noise}</div>',
+    "article": '<article id="{name}"><h1>{title}</h1>{body}</article><article class="next">{noise}</article>',
+    "header": '<article><header id="{name}"><h1>{title}</h1><p>{noise}</p></header><div>{body}</div></article>',
+    "byline": '<article><header><h1>{title}</h1><p id="{name}">{noise}</p></header><div>{body}</div></article>',
+    "title": '<article><header><h1 class="{name}">{title}</h1></header><div>{body}</div></article>',
+    "title apart": '<h1 class="{name}">{title}</h1><div id="story">{body}</div><div id="extra">{noise}</div>',
+    "advert": '<main><h1>{title}</h1><div>{body}<p class="ad {name}">{noise}<p class="s">Tell a friend</div></main>',
+}
+
 
 def page(rng: random.Random, layout: str) -> tuple[str, str]:
     """A page in a layout, and its article."""
@@ -54,6 +67,14 @@ def wrapper_of(*pages: str) -> Term:
     return Term.from_json(batch["wrapper"][0].as_py())
 
 
+def texts_of(*pages: str) -> list[str]:
+    article = Article(wrapper_of(*pages))
+    return [
+        " ".join(blocks[n].text() for n in article.blocks(page_pattern(tokens, blocks)))
+        for tokens, blocks in map(tokenize, pages)
+    ]
+
+
 def test_mismatches_become_slots_options_and_repeated_groups():
     wrapper = wrapper_of("<h1>a</h1><dl><dt>k<dd>1</dl>", "<h1>b</h1><h2>new</h2><dl><dt>k<dd>2<dt>k<dd>3</dl>")
     assert wrapper.expression() == "<page><h1>#text</>(<h2>#text</>)?<dl>(<dt>#text</><dd>#text</>)+</></>"
@@ -86,6 +107,30 @@ def test_a_wrapper_that_forgets_rare_parts_loses_no_text(monkeypatch):
     assert all(Article(wrapper).blocks(page_pattern(*tokenize(source))) == [0, 1] for source in pages)
 
 
+@pytest.mark.parametrize("layout", NAMED_LAYOUTS)
+def test_a_large_site_gives_the_same_texts_whether_or_not_its_wrapper_forgets(monkeypatch, layout):
+    rng, pages = random.Random(3), {}
+    for _ in range(200):
+        name, *names = ("".join(rng.choices(ascii_lowercase, k=9)) for _ in range(5))
+        title, blocks = prose(rng, 4), [prose(rng, 30) for _ in names]
+        body = "".join(f'<p id="{label}">{block}</p>' for label, block in zip(names, blocks))
+        source = NAMED_LAYOUTS[layout].format(title=title, body=body, name=name, noise=prose(rng, 8))
+        pages[source] = " ".join([title, *blocks])
+    assert len(list(wrapper_of(*pages).walk())) <= html_extraction.WRAPPER_TERMS
+    assert texts_of(*pages) == list(pages.values())
+    rows = frame(PAGES, [(n, "large.invalid", source) for n, source in enumerate(pages)])
+    assert_same_rows(extract_main_text(rows.repartition(3)).select("page_id", "text"), list(enumerate(pages.values())))
+    monkeypatch.setattr(html_extraction, "WRAPPER_TERMS", 10**9)
+    assert texts_of(*pages) == list(pages.values())
+
+
+def test_a_large_template_is_still_known_as_template():
+    labels = ["".join(random.Random(n).choices(ascii_lowercase, k=9)) for n in range(600)]
+    menu = "".join(f'<div class="{label}">entry</div>' for label in labels)
+    pages = [f"<nav>{menu}</nav><h1>Title {n}</h1><p>story {n}</p><div>Tell a friend</div>" for n in range(4)]
+    assert texts_of(*pages) == [f"Title {n} story {n}" for n in range(4)]
+
+
 def test_every_row_gets_its_article(as_on_a_cluster):
     rng = random.Random(2)
     cases = [(f"https://{name}.invalid/{n}", *page(rng, name)) for name in LAYOUTS for n in range(15)]
