@@ -1,21 +1,13 @@
 """Decide which slots of a wrapper hold the article, from what all of the site's pages put there."""
 
 import math
-import re
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 
+from sellthrough.llm.furniture import MARKS, is_furniture
 from sellthrough.llm.html_tokens import HEADINGS, TEXT
 from sellthrough.llm.wrappers import PROSE, WITNESSES, Term, align
 
-# Tags, and words in a class, id or role, that mark the furniture around an article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disclaimer footer form gdpr header login masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-_MARKS = frozenset({"article", "main"})
 _HEADLINE = frozenset({"h1"})
 
 _Reader = Callable[[Term], Iterator[Term]]
@@ -42,7 +34,7 @@ class Article:
             self.region = inner
         self.inside = set(self.region.walk())
         self.headed = self._shows(self.region, _HEADLINE)
-        self.forgotten = self.region.tag != "article" and self._forgot(self.region, _MARKS)
+        self.forgotten = self.region.tag != "article" and self._forgot(self.region, MARKS)
         self.slots &= self.inside | set(self._headline())
 
     def blocks(self, page: Term) -> list[int]:
@@ -93,8 +85,8 @@ class Article:
         if parent.tag == "article" or not weights:
             return None
         headed = [child for child in weights if self._shows(child, _HEADLINE)]
-        marked = {child: (child in headed, weights[child]) for child in weights if self._shows(child, _MARKS)}
-        if self._forgot(parent, _MARKS):
+        marked = {child: (child in headed, weights[child]) for child in weights if self._shows(child, MARKS)}
+        if self._forgot(parent, MARKS):
             marked[None] = (self._forgot(parent, _HEADLINE), parent.rare_weight)
         if marked:
             return max(marked, key=marked.get)
@@ -166,7 +158,7 @@ def _headline_slots(term: Term) -> Iterator[Term]:
 
 def _is_marked(term: Term) -> bool:
     """Whether the markup itself calls this the main content."""
-    return term.tag in _MARKS
+    return term.tag in MARKS
 
 
 def _is_template(slot: Term, pages: int) -> bool:
@@ -210,15 +202,5 @@ def _child_readers(term: Term, page_chars: float, marked: bool = False) -> Itera
 
 
 def _is_furniture(term: Term, page_chars: float) -> bool:
-    if "hidden" in term.label.split("."):
-        return True
-    if term.tag in ("main", "h1"):
-        return False
-    tags, chars = _tags(term), _chars(term)
-    if _FURNITURE_WORDS.intersection(re.split("[-_.]", term.label)):
-        # A page may be wrapped in a form, name its layout after the sidebar, or never close its menu.
-        holds_article = "h1" in tags and 2 * chars > page_chars and (term.tag != "header" or "article" in tags)
-        return not ("main" in tags or holds_article)
-    if term.tag in HEADINGS | {"li", "td", "th", "tr"} or tags & {"p", "h1", "article", "main"}:
-        return False
-    return 3 * sum(slot.linked for slot in term.walk()) > 2 * chars
+    linked = sum(slot.linked for slot in term.walk())
+    return is_furniture(term.label, _tags(term), _chars(term), linked, page_chars)

@@ -14,6 +14,7 @@ from itertools import accumulate, compress
 
 import xxhash
 
+from sellthrough.llm.furniture import CONTENT_TAGS, MARKS, is_furniture, is_hidden, names_furniture
 from sellthrough.llm.html_tokens import CLOSE, HEADINGS, TEXT, Block
 
 ROOT = "page"
@@ -127,27 +128,85 @@ class Term:
 
 
 def page_pattern(tokens: list[str], blocks: list[Block]) -> Term:
-    """The wrapper of one page. Elements nested deeper than `MAX_DEPTH` give their text to their ancestor."""
-    stack, too_deep, number = [Term(ROOT, ROOT)], 0, 0
+    """The wrapper of one page. In very deep nesting, containers that say nothing new are `_flattened`."""
+    stack, number = [Term(ROOT, ROOT)], 0
     texts = ["".join(block.pieces).strip() for block in blocks]
     page = xxhash.xxh3_64_intdigest("".join(texts).encode())
-    for token in tokens:
+    for token in _flattened(tokens, texts, blocks):
         if token == TEXT:
             slot = Term(TEXT, TEXT, chars=len(texts[number]), linked=blocks[number].linked, blocks=[number])
             slot.constant, slot.witnesses = xxhash.xxh3_64_intdigest(texts[number].encode()), [page]
             stack[-1].children.append(slot)
             number += 1
-        elif token == CLOSE and not too_deep:
+        elif token == CLOSE:
             element = _folded(stack.pop())
             if element.children:
                 stack[-1].children.append(element)
-        elif token == CLOSE or len(stack) > MAX_DEPTH:
-            too_deep += -1 if token == CLOSE else 1
         else:
             stack.append(Term(token, token))
     return _folded(stack[0])
 
 
+def _flattened(tokens: list[str], texts: list[str], blocks: list[Block]) -> list[str]:
+    """The tokens without the neutral containers of very deep chains, such as unclosed tags leave.
+
+    A container is neutral if it has no role, or the same as one around it. Roles are few, so the depth that
+    remains is bounded, while furniture, hidden elements and articles still enclose their text at any depth.
+    """
+    if tokens.count(CLOSE) <= 2 * MAX_DEPTH:
+        return tokens
+    if max(accumulate(-1 if token == CLOSE else token != TEXT for token in tokens)) <= 2 * MAX_DEPTH:
+        return tokens
+    roles, kept, stack, open_roles = _roles(tokens, texts, blocks), [], [], set()
+    for index, token in enumerate(tokens):
+        wanted = True
+        if token == CLOSE:
+            wanted, role = stack.pop()
+            if wanted:
+                open_roles.discard(role)
+        elif token != TEXT:
+            role = roles.get(index)
+            wanted = role is None or (any(role) and role not in open_roles)
+            stack.append((wanted, role))
+            if wanted:
+                open_roles.add(role)
+        if wanted:
+            kept.append(token)
+    return kept
+
+
+def _roles(tokens: list[str], texts: list[str], blocks: list[Block]) -> dict[int, tuple]:
+    """What each element of a very deep chain means for its text, by the index of its token.
+
+    A chain has `MAX_DEPTH` levels above and below it. It goes on for as long as its labels recur, so that it ends at
+    the same element on all pages of a site, however deep their content is.
+    """
+    chars, linked = [0, *accumulate(map(len, texts))], [0, *accumulate(block.linked for block in blocks)]
+    deep, stack, heights, latest, number, closed = [], [], [0], {}, 0, None
+    for index, token in enumerate(tokens):
+        if token == TEXT:
+            number += 1
+        elif token != CLOSE:
+            latest[token.partition(".")[0]], closed = index, None
+            stack.append((index, number))
+            heights.append(0)
+        else:
+            (start, first), height = stack.pop(), heights.pop()
+            heights[-1], label = max(heights[-1], height + 1), tokens[start]
+            if len(stack) >= MAX_DEPTH:
+                tags = {tag for tag in CONTENT_TAGS if latest.get(tag, -1) >= start}
+                sizes = chars[number] - chars[first], linked[number] - linked[first], chars[-1]
+                mark, furniture = MARKS & {label.partition(".")[0]}, is_furniture(label, tags, *sizes)
+                role = mark, furniture, "header" in label, is_hidden(label), names_furniture(label)
+                deep.append((start, stack[-1][0], height >= MAX_DEPTH, closed, role))
+            closed = label
+    roles, labels = {}, {tokens[start] for start, _, tall, *_ in deep if tall}
+    for start, parent, tall, last_child, role in reversed(deep):
+        if tall or (parent in roles and {tokens[start], last_child} <= labels):
+            roles[start] = role
+    return roles
+
+
 def align(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
     """Pair two sequences in order: first terms of the same build, then, between those, terms of the same label."""
     if [term.key for term in ours] == [term.key for term in theirs]:

@@ -131,6 +131,23 @@ def test_a_large_template_is_still_known_as_template():
     assert texts_of(*pages) == [f"Title {n} story {n}" for n in range(4)]
 
 
+@pytest.mark.parametrize("depth", [64, 400])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_unclosed_containers_do_not_change_the_article(layout, depth):
+    rng = random.Random(4)
+    pages = dict(page(rng, layout) for _ in range(12))
+    assert texts_of(*("<div>" * depth + source for source in pages)) == list(pages.values())
+
+
+@pytest.mark.parametrize("opening", ["<div>", "<form>", "<main>", '<div class="menu"><section>'])
+def test_furniture_is_known_at_any_depth_and_however_deep_it_is_itself(opening):
+    deep = "<div>" * 1000
+    before = f'<nav>{deep}menu</nav><center>{deep}<a href="/">link</a></center><figure hidden>{deep}unseen</figure>'
+    after = '<div class="comment"><p>reply' * 1000
+    source = f"{opening * 3000}{before}<main><article><h1>Title</h1>{deep}<p>story</article>{after}"
+    assert texts_of(source) == ["Title story"]
+
+
 def test_every_row_gets_its_article(as_on_a_cluster):
     rng = random.Random(2)
     cases = [(f"https://{name}.invalid/{n}", *page(rng, name)) for name in LAYOUTS for n in range(15)]
