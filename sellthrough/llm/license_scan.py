@@ -21,6 +21,8 @@ from sellthrough.llm.license_templates import TEMPLATES, Template
 from sellthrough.llm.patience import align
 from sellthrough.llm.words import WORD, non_empty, ranges, split_words
 
+SHORT_WORDS = 100
+
 _RESULT = "array<struct<license: string, family: string, start: bigint, end: bigint, coverage: double>>"
 _FINDING = pa.struct(
     {"license": pa.string(), "family": pa.string(), "start": pa.int64(), "end": pa.int64(), "coverage": pa.float64()}
@@ -91,7 +93,8 @@ class _Scanner:
         """Align the template wherever one of its word pairs suggests that it begins, best supported place first.
 
         A window of the template's own length is tried first, since a wider one has no unique words where a
-        notice is repeated. The wider one makes room for inserted words.
+        notice is repeated. The wider one makes room for inserted words. The common pairs of a template beyond
+        `SHORT_WORDS` suggest nearly every place, so those that lie well within a window already tried are passed over.
         """
         wording, width = self.wordings[template], len(self.vocabulary) + 1
         ours, theirs = (np.int64(words[:-1]) * width + words[1:] for words in (sequence, wording))
@@ -101,10 +104,12 @@ class _Scanner:
         starts, votes = np.unique(suggested, return_counts=True)
 
         slack, quota = 3 + len(wording) // 4, np.bincount(wording, minlength=width)
-        explained = np.zeros(len(sequence), bool)
+        reach = max(len(wording) - SHORT_WORDS, 0) // 8
+        explained, tried = np.zeros(len(sequence), bool), set()
         for start in starts[np.argsort(-votes, kind="stable")].tolist():
-            if 2 * explained[max(start, 0) : start + len(wording)].sum() > len(wording):
+            if start in tried or 2 * explained[max(start, 0) : start + len(wording)].sum() > len(wording):
                 continue
+            tried.update(range(start - reach, start + reach + 1))
             for margin in (0, slack):
                 first = max(start - margin, 0)
                 window = sequence[first : start + len(wording) + margin]

@@ -1,5 +1,7 @@
 """The wording of common public licenses and of the notices that refer to them."""
 
+from collections.abc import Iterator
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -19,9 +21,21 @@ Software, and to permit persons to whom the Software is furnished to do so, subj
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of
 the Software."""
 
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE."""
+
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR
+ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 _BSD_GRANT = """All rights reserved. Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met: Redistributions of source code must retain the above
 copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must
@@ -31,6 +45,14 @@ and/or other materials provided with the distribution."""
 _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at Unless required by applicable law or agreed
 to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
@@ -48,6 +70,12 @@ _ZLIB_GRANT = """This software is provided 'as-is', without any express or impli
 authors be held liable for any damages arising from the use of this software. Permission is granted to anyone to use
 this software for any purpose, including commercial applications, and to alter it and redistribute it freely"""
 
+_ZLIB_RESTRICTIONS = """subject to the following restrictions: The origin of this software must not be misrepresented;
+you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in
+the product documentation would be appreciated but is not required. Altered source versions must be plainly marked as
+such, and must not be misrepresented as being the original software. This notice may not be removed or altered from
+any source distribution."""
+
 _ECLIPSE_HEADER = """This program and the accompanying materials are made available under the terms of the Eclipse
 Public License"""
 
@@ -113,4 +141,44 @@ _TAGS = tuple(
     for suffix in (("", "-only", "-or-later") if "GPL" in license else ("",))
 )
 
-TEMPLATES = _WORDINGS + _TAGS
+# Each license in ``license_texts``: its family, and the words that set it apart from others of much the same wording.
+# The Affero license repeats nearly all of GPL-3.0, its name included, but not the preamble's warning about patents.
+_STORED = [
+    ("Apache-2.0", "permissive", "Apache 2.0"),
+    ("BSL-1.0", "permissive", "machine-executable"),
+    ("CC-BY-SA-3.0", "copyleft", "Attribution-ShareAlike 3.0"),
+    ("CC-BY-SA-4.0", "copyleft", "Attribution-ShareAlike 4.0"),
+    ("CC0-1.0", "public domain", "CC0"),
+    ("EPL-1.0", "copyleft", "Eclipse 1.0"),
+    ("GPL-2.0", "copyleft", "GNU 2"),
+    ("GPL-3.0", "copyleft", "GNU 3 threatened"),
+    ("LGPL-2.1", "copyleft", "GNU Lesser 2.1"),
+    ("LGPL-3.0", "copyleft", "GNU Lesser 3"),
+    ("MPL-2.0", "copyleft", "Mozilla 2.0"),
+    ("Unlicense", "public domain", "public domain"),
+]
+
+
+def _stored_wordings(license: str) -> Iterator[str]:
+    """A license's whole text, and its terms alone if they have an appendix, which copies often leave out."""
+    text = (resources.files(__package__) / "license_texts" / f"{license}.txt").read_text(encoding="utf-8").strip()
+    yield text
+    terms, ending, appendix = text.partition("END OF TERMS AND CONDITIONS")
+    if appendix:
+        yield terms + ending
+
+
+_WHOLE_TEXTS = (
+    Template("MIT", "permissive", f"{_MIT_GRANT} {_MIT_DISCLAIMER}"),
+    Template("ISC", "permissive", f"{_ISC_GRANT} {_ISC_DISCLAIMER}", "notice"),
+    Template("BSD-2-Clause", "permissive", f"{_BSD_GRANT} {_BSD_DISCLAIMER}"),
+    Template("BSD-3-Clause", "permissive", f"{_BSD_GRANT} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", "endorse promote"),
+    Template("Zlib", "permissive", f"{_ZLIB_GRANT}, {_ZLIB_RESTRICTIONS}"),
+    *(
+        Template(license, family, wording, required)
+        for license, family, required in _STORED
+        for wording in _stored_wordings(license)
+    ),
+)
+
+TEMPLATES = _WORDINGS + _TAGS + _WHOLE_TEXTS

@@ -1,6 +1,7 @@
 """Licenses are found by alignment, also where their wording was changed. The surrounding texts are made up."""
 
 import random
+from importlib import resources
 from itertools import combinations, pairwise
 
 import pytest
@@ -20,6 +21,10 @@ def scan(*texts: str | None, **options) -> list[list]:
     return [row[0] for row in docs.select(licenses_in("text", **options)).collect()]
 
 
+def whole_text(license: str) -> str:
+    return (resources.files("sellthrough.llm") / "license_texts" / f"{license}.txt").read_text("utf-8").strip()
+
+
 def ascending(pairs) -> bool:
     return all(a < c and b < d for (a, b), (c, d) in pairwise(pairs))
 
@@ -54,6 +59,33 @@ def test_a_reworded_license_is_found_at_the_end_of_a_long_text():
     assert found.license == "MIT" and 0.85 < found.coverage < 1
 
 
+def test_a_span_includes_the_disclaimer():
+    text = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+    hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+    IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+    INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
+    AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+    PERFORMANCE OF THIS SOFTWARE."""
+    # The second wording is made up for the test.
+    (whole,), (changed,) = scan(text, text.replace("AUTHOR", "BAKERY"))
+    assert whole == ("ISC", "permissive", 0, len(text), 1.0)
+    assert changed.coverage == pytest.approx(1 - 2 / len(text.split()))
+
+
+def test_terms_without_their_appendix_are_found_one_after_the_other():
+    names = ["Apache-2.0", "Apache-2.0", "GPL-2.0", "LGPL-2.1", "GPL-3.0"]
+    bodies = ["".join(whole_text(name).partition("END OF TERMS AND CONDITIONS")[:2]) for name in names]
+    text = "\n\n".join(bodies)
+    assert [(match.license, text[match.start : match.end]) for match in scan(text)[0]] == list(zip(names, bodies))
+
+
+def test_a_restricted_variant_does_not_pass_for_the_license_that_it_resembles():
+    # The variant is made up for the test.
+    variant = whole_text("CC-BY-SA-4.0").replace("Attribution-ShareAlike", "Attribution-NonCommercial-ShareAlike")
+    assert all(match.family == "restricted" for match in scan(variant)[0])
+
+
 def test_each_of_several_notices_is_reported():
     (found,) = scan("All rights reserved. " * 3 + "Licensed under the MIT license, or licensed under CC BY-SA 3.0.")
     assert [match.license for match in found] == ["All-Rights-Reserved"] * 3 + ["MIT", "CC-BY-SA-3.0"]
