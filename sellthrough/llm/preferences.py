@@ -60,7 +60,8 @@ def format_preferences(
     both masks hold something, which equal conversations and a missing side do not. Texts are written verbatim.
 
     A pair has one row, ``part`` 0, and a further one for every ``part_turns`` turns beyond, so that no row or task
-    holds an unbounded conversation. Its prompt and completions are then those of its parts, in order.
+    holds an unbounded conversation. Its prompt and completions are then those of its parts, in order, and all
+    parts bear the whole pair's ``trainable``.
 
     Rows without an id, a turn or a known side cannot be placed and are left out. A null text is empty, a null
     role is the template's unknown one, repeated rows count once, and turns of one number are ordered by role and
@@ -74,31 +75,27 @@ def format_preferences(
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    agree = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
-    common = (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
-    parts = _in_parts(placed, part_turns).withColumn("shared", F.when(F.col("diverged"), 0).otherwise(common))
-
-    rests = {side: F.slice(side, F.col("shared") + 1, F.size(side)) for side in SIDES}
-    formatted = parts.select(
+    return _in_parts(placed, part_turns, template.trained_role).select(
         F.col("id").alias(id_column),
         "part",
         F.col("shared").cast("long").alias("shared_turns"),
         template.render(F.slice("chosen", 1, F.col("shared"))).alias("prompt"),
-        *(template.render(rest).alias(side) for side, rest in rests.items()),
-        *(template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
+        *(template.render(_completion(side)).alias(side) for side in SIDES),
+        *(template.mask(_completion(side)).alias(f"{side}_mask") for side in SIDES),
+        "trainable",
     )
-    return formatted.withColumn("trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
 
 
-def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The `_sides` of every part, and whether they have ``diverged`` in an earlier one.
+def _in_parts(turns: DataFrame, part_turns: int, trained_role: str) -> DataFrame:
+    """The `_sides` of every part, how many of its turns are ``shared``, and whether its pair is ``trainable``.
 
     A pair that fits one part is shuffled once. Only longer ones are numbered first, by a sort across the cluster.
     """
+    chosen, rejected = (F.exists(_completion(side), lambda turn: turn.role == trained_role) for side in SIDES)
     lengths = turns.groupBy("id").agg(F.greatest(*(F.count_if(F.col("side") == side) for side in SIDES)).alias("turns"))
     long_pairs = materialize(lengths.where(F.col("turns") > part_turns).select("id"))
     whole = _sides(look_up(turns, long_pairs, ["id"], "left_anti").withColumn("part", F.lit(0).cast("long")))
-    whole = whole.withColumn("diverged", F.lit(False))
+    whole = whole.withColumn("shared", _common_turns()).withColumn("trainable", chosen & rejected)
     if long_pairs.isEmpty():
         return whole
 
@@ -106,8 +103,19 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     numbered = with_rank(long_turns, ["id", "side"], ["turn", "role", "text"])
     cut = materialize(_sides(numbered.withColumn("part", whole_quotient(F.col("rank") - 1, part_turns))))
     forks = materialize(cut.where(F.col("chosen") != F.col("rejected")).groupBy("id").agg(F.min("part").alias("fork")))
-    diverged = F.coalesce(F.col("part") > F.col("fork"), F.lit(False)).alias("diverged")
-    return whole.unionByName(cut.join(broadcast_if_small(forks), "id", "left").select(*cut.columns, diverged))
+    shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(_common_turns()).alias("shared")
+    parts = cut.join(broadcast_if_small(forks), "id", "left").select(*cut.columns, shared)
+    verdicts = materialize(parts.groupBy("id").agg((F.bool_or(chosen) & F.bool_or(rejected)).alias("trainable")))
+    return whole.unionByName(look_up(parts, verdicts, ["id"]))
+
+
+def _common_turns() -> Column:
+    agree = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
+    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
+
+def _completion(side: str) -> Column:
+    return F.slice(side, F.col("shared") + 1, F.size(side))
 
 
 def _sides(turns: DataFrame) -> DataFrame:

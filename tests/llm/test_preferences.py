@@ -78,5 +78,20 @@ def test_a_long_conversation_is_cut_into_bounded_parts_even_if_all_its_turns_tie
     assert not re.search("Python|Pandas|Arrow", plan_of(pairs))
 
 
+@pytest.mark.parametrize("part_turns", [1024, 2])
+def test_all_parts_of_a_pair_are_trainable_or_none(as_on_a_cluster, part_turns):
+    # Made-up turns: a long prompt, a long tail, answers in different parts, one side without an answer, equal sides.
+    asked, yes, no = [("user", "well?")] * 5, [("assistant", "yes")], [("assistant", "no")]
+    pairs = [(asked + yes, asked + no), (yes, no * 7), (yes, asked + no), (no + asked + yes, no + asked), (no * 5,) * 2]
+    rows = [
+        (conv_id, side, number, *turn)
+        for conv_id, pair in enumerate(pairs)
+        for side, turns in zip(SIDES, pair)
+        for number, turn in enumerate(turns)
+    ]
+    found = format_preferences(frame(TURNS, rows), part_turns=part_turns).collect()
+    assert {(row.conv_id, row.trainable) for row in found} == set(enumerate([True, True, True, False, False]))
+
+
 def test_no_rows_give_no_rows():
     assert format_preferences(frame(TURNS, [])).collect() == []
