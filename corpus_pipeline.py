@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. All but the last return the columns of ``documents``, and the
-last returns where every piece of a document lies. To write the sequences themselves, run
+last returns every piece of a document with its token ids and its place. To write one row per sequence, run
 ``spark-submit corpus_pipeline.py --data FOLDER --output FOLDER``.
 
 Every stage reads whole texts of any length, gives no rows for no rows, and accepts null in any column. Further
@@ -19,7 +19,7 @@ from sellthrough.llm.jaccard_join import drop_near_duplicates
 from sellthrough.llm.language_id import fit_tagger, keep_identified
 from sellthrough.llm.mixing import mix_sources
 from sellthrough.llm.packing import assemble_sequences, pack_pieces
-from sellthrough.llm.queries import CONTEXT_TOKENS, TRAINING_MIX, packing_manifest, training_pieces
+from sellthrough.llm.queries import CONTEXT_TOKENS, TRAINING_MIX, training_pieces
 from sellthrough.llm.secret_scan import redact_secrets
 from sellthrough.session import start_session
 from sellthrough.workspace import materialize
@@ -62,11 +62,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place every piece in a sequence.
+    """Tokenize the documents and place every piece, with its ``ids`` and their CRC-32, in a sequence.
 
     A null or empty text is just the end token, and each of several repeated rows has pieces of its own.
     """
-    return packing_manifest(docs)
+    return _packed(docs)
 
 
 STAGES = [
@@ -91,8 +91,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--tokenizers", help="the folder of tokenizer files (default: TOKENIZER_DIR)")
     options = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or start_session("corpus pipeline")
-    pieces = training_pieces(_apply(STAGES[:-1], spark, options.data), options.tokenizers)
-    assemble_sequences(pack_pieces(pieces, CONTEXT_TOKENS)).write.parquet(options.output)
+    packed = _packed(_apply(STAGES[:-1], spark, options.data), options.tokenizers)
+    assemble_sequences(packed).write.parquet(options.output)
 
 
 def _apply(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,5 +102,9 @@ def _apply(stages: list[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    return pack_pieces(training_pieces(docs, tokenizer_dir), CONTEXT_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))

@@ -1,10 +1,12 @@
 """Each stage's decisions take effect. The documents, and the credential among them, are made up for the test."""
 
 import random
+import zlib
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sellthrough.llm.queries import training_pieces
 from sellthrough.workspace import materialize
 from tests.llm.corpora import SYLLABLES, documents, edited, prose, with_clashing_columns
 
@@ -35,6 +37,18 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert sum(row.piece == 0 for row in results["packing"]) == len(results["source_mix"])
 
 
+def test_the_last_stage_returns_every_token_at_its_place(spark):
+    rng = random.Random(2)
+    docs = documents([(n, prose(rng, words)) for n, words in enumerate([3, 40, 40, 300, 3000])])
+    packed, sequences = corpus_pipeline.pack(spark, docs, "unused").collect(), {}
+    for row in sorted(packed, key=lambda row: row.offset):
+        sequence = sequences.setdefault(row.sequence_id, bytearray())
+        assert (len(sequence), len(row.ids), zlib.crc32(row.ids)) == (4 * row.offset, 4 * row.length, row.ids_crc32)
+        sequence += row.ids
+    expected = training_pieces(docs).select("doc_id", "piece", "ids").collect()
+    assert sorted((row.doc_id, row.piece, row.ids) for row in packed) == sorted(map(tuple, expected))
+
+
 def test_the_command_writes_sequences_of_token_ids(spark, small, tmp_path):
     corpus_pipeline.main([f"--data={small}", f"--output={tmp_path / 'sequences'}"])
     sizes = [len(row.ids) // 4 for row in spark.read.parquet(str(tmp_path / "sequences")).collect()]
