@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType
 
 from sellthrough.functions.columns import evaluated_once
 from sellthrough.functions.dates import parse_date
+from sellthrough.operators.distinct import sorted_distinct
 from sellthrough.schemas import DISTRIBUTOR_COLUMNS, SALE_COLUMNS
 
 SALE_KEYS = ["sale_date", "distributor_id", "customer_id"]
@@ -55,14 +56,18 @@ def valid_sales(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataF
     return require_keys(normalize_sales(raw, extra_date_formats), SALE_KEYS)
 
 
-def drop_copies(sales: DataFrame) -> DataFrame:
-    """One row per sale. There is no transaction id, so the six sales columns are a sale's identity."""
-    return sales.select(*SALE_COLUMNS).distinct()
+def drop_copies(sales: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """One row per sale. There is no transaction id, so the six sales columns are a sale's identity.
+
+    Sales that are to be stored can be put in an ``order`` by the same shuffle.
+    """
+    sales = sales.select(*SALE_COLUMNS)
+    return sorted_distinct(sales, order) if order else sales.distinct()
 
 
-def clean_sales(raw: DataFrame, extra_date_formats: Sequence[str] = ()) -> DataFrame:
+def clean_sales(raw: DataFrame, extra_date_formats: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
     """Valid sales, each once. Refunds, null sellers and null measures stay."""
-    return drop_copies(valid_sales(raw, extra_date_formats))
+    return drop_copies(valid_sales(raw, extra_date_formats), order)
 
 
 def clean_distributors(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sellthrough.functions.columns import ColumnLike
+from sellthrough.functions.columns import WORD_BITS, ColumnLike, single_bit
 from sellthrough.workspace import materialize
 
 SALTS = 1024
@@ -81,6 +81,21 @@ def unseen(load: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return without(load, stored, keys)
 
 
+def likely_matches(stored: DataFrame, load: DataFrame, keys: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys occur in a materialized load, and some others, without a shuffle of ``stored``.
+
+    ``group`` names those keys of which even a large load has few combinations. Each is broadcast with one word,
+    in which every row of the load sets two bits by its hash. A stored row stays if both of its own are set.
+    """
+    first, second = (single_bit(F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(WORD_BITS))) for seed in range(2))
+    bits = first.bitwiseOR(second)
+    groups = load.groupBy(*(F.col(key).alias(f"_other_{key}") for key in group))
+    words = materialize(groups.agg(F.bit_or(bits).alias("_word")))
+    if not is_small(words):
+        return stored
+    return stored.join(F.broadcast(words), _same(group) & (F.col("_word").bitwiseAND(bits) == bits), "left_semi")
+
+
 def side_by_side(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
     """Full outer join of summaries that each have one row per key, null included, in a single shuffle."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
@@ -104,5 +119,8 @@ def with_group_aggregate(
 
 def _filter_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     probe = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    equal = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys))
-    return rows.join(broadcast_if_small(probe), equal, how)
+    return rows.join(broadcast_if_small(probe), _same(keys), how)
+
+
+def _same(keys: Sequence[str]) -> Column:
+    return reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys))

@@ -25,9 +25,9 @@ class SalesLedger:
     def __init__(self, spark: SparkSession, path: str):
         self.table = by_sale_date(spark, path, f"{SALES}, message_id bigint")
 
-    def store_history(self, sales: DataFrame) -> None:
-        """Start afresh from clean sales."""
-        self.table.overwrite(sales.withColumn("message_id", F.lit(None)))
+    def store_history(self, sales: DataFrame, sorted_by_day: bool = False) -> None:
+        """Start afresh from clean sales, which takes no shuffle if they are ``sorted_by_day``."""
+        self.table.overwrite(sales.withColumn("message_id", F.lit(None)), gathered=sorted_by_day)
 
     def apply(self, load: DataFrame) -> None:
         """Append the sales that are new among a load of raw messages. Loads must come in order of receipt."""
@@ -105,7 +105,7 @@ class SellingDaysTable:
 def run_merge_feed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored sales in two loads, replay one as after a stop, and read the table back."""
     data, ledger = Dataset(spark, data_dir), SalesLedger(spark, new_folder(spark, "sales-ledger"))
-    ledger.store_history(data.sales)
+    ledger.store_history(data.sorted_sales(["sale_date"]), sorted_by_day=True)
     loads = split_loads(data.feed, RECEIPT, 2)
     for load in [*loads, loads[-1]]:
         ledger.apply(load)

@@ -1,6 +1,6 @@
 """The folder of input tables that the ``run_*`` functions read."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -50,6 +50,11 @@ class Dataset:
         """The history's clean sales."""
         return _stored(SALES_TABLE, schemas.SALES) or cleaning.clean_sales(self.raw_sales)
 
+    def sorted_sales(self, order: Sequence[str]) -> DataFrame:
+        """The history's clean sales in sorted ranges, for jobs that store them."""
+        stored = _stored(SALES_TABLE, schemas.SALES)
+        return cleaning.drop_copies(stored, order) if stored else cleaning.clean_sales(self.raw_sales, order=order)
+
     @property
     def distributors(self) -> DataFrame:
         """The clean register of codes and names."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from sellthrough.functions.columns import sums
 from sellthrough.functions.dates import month_number
-from sellthrough.operators.joins import is_small, matching, unseen, without
+from sellthrough.operators.joins import is_small, likely_matches, unseen, without
 from sellthrough.sources import files
 from sellthrough.sources.exchange import Exchange
 from sellthrough.workspace import materialize
@@ -60,10 +60,13 @@ class PartitionedTable:
         days = ", ".join(f"date_from_unix_date({day})" for _, day in places) or "NULL"
         return self.read(sorted({partition for partition, _ in places})).where(f"`{self._day}` IN ({days})")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, once all of ``rows`` have been computed."""
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Replace the whole table, once all of ``rows`` have been computed.
+
+        Rows that are ``gathered`` by partition already, as those sorted by day are, are not shuffled again.
+        """
         stored = {name.partition("/")[0] for name in files.data_files(self.spark, self.recover().path)}
-        self.exchange.commit(self._writer(rows).parquet, self.schema, sorted(stored))
+        self.exchange.commit(self._writer(rows, gathered=gathered).parquet, self.schema, sorted(stored))
 
     def append(self, rows: DataFrame, change_id: int | None = None, apart_by: Column | None = None) -> None:
         """Add all rows or none, as new files that each hold one value of ``apart_by``.
@@ -78,8 +81,7 @@ class PartitionedTable:
         stored = self.near(load)
         if self._day and "distributor_id" in keys and not is_small(load):
             # A load of any size has few pairs of day and code, and its late sales are thinly spread over them.
-            pairs = materialize(load.select(self._day, "distributor_id").distinct())
-            stored = matching(stored, pairs, pairs.columns) if is_small(pairs) else stored
+            stored = likely_matches(stored, load, keys, [self._day, "distributor_id"])
         return unseen(load, stored, keys)
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
@@ -124,12 +126,16 @@ class PartitionedTable:
         """The table's columns of ``rows``, in its order and types, and any ``others``."""
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema), *others)
 
-    def _writer(self, rows: DataFrame, apart_by: Column | None = None) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, apart_by: Column | None = None, gathered: bool = False) -> DataFrameWriter:
         """Gather each partition's rows for few files; rebalancing still spreads a large one over many tasks."""
         layout = [PARTITION] if apart_by is None else [PARTITION, "lot"]
         rows = self.conform(rows) if apart_by is None else self.conform(rows, apart_by.alias("lot"))
-        rows = rows.select("*", self._partition).hint("rebalance", *layout)
-        return (rows.sortWithinPartitions(*layout, self._day) if self._day else rows).write.partitionBy(*layout)
+        rows = rows.select("*", self._partition)
+        rows = rows if gathered else rows.hint("rebalance", *layout)
+        if self._day:
+            # The further columns put like rows side by side, where they compress well.
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*layout, self._day, *self.schema.names]))
+        return rows.write.partitionBy(*layout)
 
 
 def by_sale_date(spark: SparkSession, path: str, schema: str) -> PartitionedTable:

@@ -10,7 +10,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,6 +51,19 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plan of everything that the block writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 def data_files(folder) -> dict[Path, int]:
     """The data files of the tables below a folder, each with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*") if "_pending" not in path.parts}
