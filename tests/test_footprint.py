@@ -5,18 +5,27 @@ import math
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sellthrough.operators import joins
 from sellthrough.operators.distinct import sorted_distinct
-from sellthrough.plans import incremental
-from sellthrough.schemas import SALE_COLUMNS, SALES
+from sellthrough.plans import drills, incremental
+from sellthrough.schemas import SALE_COLUMNS, SALES, SELLER
 from sellthrough.workspace import materialize
 from tests.support import assert_same_rows, frame, plan_of, stopped_at, written_plans
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 
+@pytest.fixture
+def drill_inputs(monkeypatch) -> list[DataFrame]:
+    """The tables that the drills materialize."""
+    tables = []
+    monkeypatch.setattr(drills, "materialize", lambda rows: tables.append(materialize(rows)) or tables[-1])
+    return tables
+
+
 def test_the_history_is_cleaned_and_stored_by_month_in_one_shuffle(spark, awkward):
     with written_plans() as plans, stopped_at(incremental, "split_loads"):
         incremental.run_merge_feed_sales(spark, awkward)
@@ -49,3 +58,12 @@ def test_a_large_group_of_copies_is_merged_before_any_shuffle(spark):
     rows = sorted_distinct(spark.range(100_000).select(F.least("id", F.lit(9)).alias("id")), ["id"])
     assert re.findall("HashAggregate|Exchange", plan_of(rows))[-1] == "HashAggregate"
     assert [row.id for row in rows.collect()] == list(range(10))
+
+
+def test_releases_are_computed_from_files_that_keep_each_seller_together(spark, awkward, drill_inputs):
+    with stopped_at(drills.Releases, "publish"):
+        drills.run_atomic_report_release(spark, awkward)
+    assert len(drill_inputs) == 2
+    for sales in drill_inputs:
+        pieces = sales.select(*SELLER, F.input_file_name()).distinct().count()
+        assert pieces < sales.select(*SELLER).distinct().count() + len(sales.inputFiles())
