@@ -1,5 +1,6 @@
 """The shared Spark session and the input folders."""
 
+import datetime
 import os
 from pathlib import Path
 
@@ -65,6 +66,14 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def busy(tmp_path_factory) -> str:
+    """Made-up sales of 2,000 accounts, each with a seller of its own. The first thousand come twice."""
+    days = [str(datetime.date(2023, 6, 1) + datetime.timedelta(day)) for day in range(401)]
+    sales = [(days[n % 401], n % 5, n % 2000, f"Seller {n % 2000}", 1.0 + n % 3, 1.0 + n % 7) for n in range(40_000)]
+    return write_tables(tmp_path_factory.mktemp("busy"), raw_sales=sales + sales[:1000])
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

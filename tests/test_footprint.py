@@ -12,6 +12,7 @@ from sellthrough.operators import joins
 from sellthrough.operators.distinct import sorted_distinct
 from sellthrough.plans import drills, incremental
 from sellthrough.schemas import SALE_COLUMNS, SALES, SELLER
+from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
 from tests.support import assert_same_rows, frame, plan_of, stopped_at, written_plans
 
@@ -67,3 +68,11 @@ def test_releases_are_computed_from_files_that_keep_each_seller_together(spark,
     for sales in drill_inputs:
         pieces = sales.select(*SELLER, F.input_file_name()).distinct().count()
         assert pieces < sales.select(*SELLER).distinct().count() + len(sales.inputFiles())
+
+
+def test_the_sales_that_every_save_trial_copies_are_stored_compactly(spark, busy, drill_inputs):
+    with stopped_at(drills, "try_save_modes"):
+        drills.run_table_save_modes(spark, busy)
+    (sales,), scattered = drill_inputs, materialize(Dataset(spark, busy).sales)
+    assert sales.count() == scattered.count() and sales.exceptAll(scattered).isEmpty()
+    assert joins.stored_bytes(sales) < 0.7 * joins.stored_bytes(scattered)
