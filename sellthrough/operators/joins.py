@@ -5,7 +5,7 @@ import re
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellthrough.functions.columns import WORD_BITS, ColumnLike, single_bit
@@ -22,11 +22,15 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``10m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``, 10 MB by default."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return stored_bytes(rows) <= int(number) * 1024 ** _SIZE_UNITS.index(unit)
+    return stored_bytes(rows) <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

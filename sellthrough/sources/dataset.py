@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from sellthrough import schemas
 from sellthrough.operators import cleaning
+from sellthrough.operators.joins import stored_bytes
+from sellthrough.sources.sizing import sized_session
 from sellthrough.sources.stores import TableStore
 
 SALES_TABLE = "sales"
@@ -28,9 +30,12 @@ def ingested_tables(tables: TableStore | None) -> Iterator[None]:
         _ingested.reset(token)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Dataset:
-    """A folder with one Parquet table, ``<name>.parquet``, per input. Only the tables used need to exist."""
+    """A folder with one Parquet table, ``<name>.parquet``, per input. Only the tables used need to exist.
+
+    Once a large table is opened, ``spark`` is its `sized_session`. The session that was given never changes.
+    """
 
     spark: SparkSession
     folder: str | None
@@ -84,7 +89,13 @@ class Dataset:
     def _table(self, name: str, schema: str) -> DataFrame:
         if self.folder is None:
             raise ValueError(f"This job reads {name}, so it needs the folder of raw tables.")
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}.parquet"
+        rows = self.spark.read.schema(schema).parquet(path)
+        sized = sized_session(rows.sparkSession, stored_bytes(rows))
+        if sized is rows.sparkSession:
+            return rows
+        self.spark = sized
+        return sized.read.schema(schema).parquet(path)
 
 
 def _stored(name: str, schema: str) -> DataFrame | None:
