@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, plan_of, settings, written_plans
 TASKS = 20
 QUERIES = [
     "approx_customer_counts",
+    "approx_frequent_customers",
 ]
 
 
