@@ -14,6 +14,7 @@ TASKS = 20
 QUERIES = [
     "approx_customer_counts",
     "approx_frequent_customers",
+    "clean_sales",
 ]
 
 
