@@ -79,9 +79,9 @@ class SellingDaysTable:
             spark, f"{folder}/selling_days", f"{REPORT_SCHEMA}, revised boolean", F.year(labelled_month())
         )
 
-    def store_history(self, sales: DataFrame) -> None:
-        """Start afresh from clean sales."""
-        self.sales.overwrite(sales)
+    def store_history(self, sales: DataFrame, sorted_by_day: bool = False) -> None:
+        """Start afresh from clean sales, which are stored without a shuffle if they are ``sorted_by_day``."""
+        self.sales.overwrite(sales, gathered=sorted_by_day)
         self.totals.overwrite(daily_totals(self.sales.read()))
         self.table.overwrite(selling_days(self.totals.read(), self.distributors).withColumn("revised", F.lit(False)))
 
@@ -125,7 +125,7 @@ def run_incremental_selling_days(spark: SparkSession, data_dir: str) -> DataFram
     """Update the stored selling-days report from the feed, repeat the update, and read the report back."""
     data = Dataset(spark, data_dir)
     report = SellingDaysTable(spark, new_folder(spark, "selling-days"), data.distributors)
-    report.store_history(data.sales)
+    report.store_history(data.sorted_sales(["sale_date"]), sorted_by_day=True)
     for _ in range(2):
         report.apply(data.feed)
     return report.table.read()

@@ -15,6 +15,7 @@ QUERIES = [
     "approx_customer_counts",
     "approx_frequent_customers",
     "clean_sales",
+    "incremental_selling_days",
 ]
 
 
