@@ -16,6 +16,7 @@ QUERIES = [
     "approx_frequent_customers",
     "clean_sales",
     "incremental_selling_days",
+    "approx_amount_quantiles",
 ]
 
 
