@@ -17,6 +17,7 @@ QUERIES = [
     "clean_sales",
     "incremental_selling_days",
     "approx_amount_quantiles",
+    "impute_missing_amounts",
 ]
 
 
