@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 
 from sellthrough import schemas
 from sellthrough.operators import cleaning
-from sellthrough.operators.joins import stored_bytes
-from sellthrough.sources.sizing import sized_session
+from sellthrough.sources.sizing import session_for, split_row_groups
 from sellthrough.sources.stores import TableStore
 
 SALES_TABLE = "sales"
@@ -42,8 +41,8 @@ class Dataset:
 
     @property
     def raw_sales(self) -> DataFrame:
-        """The sales history, typed but not cleaned."""
-        return self._table("raw_sales", schemas.RAW_SALES)
+        """The sales history, typed but not cleaned, in tasks small enough to hold their rows in memory."""
+        return split_row_groups(self._table("raw_sales", schemas.RAW_SALES))
 
     @property
     def valid_sales(self) -> DataFrame:
@@ -57,8 +56,10 @@ class Dataset:
 
     def sorted_sales(self, order: Sequence[str]) -> DataFrame:
         """The history's clean sales in sorted ranges, for jobs that store them."""
-        stored = _stored(SALES_TABLE, schemas.SALES)
-        return cleaning.drop_copies(stored, order) if stored else cleaning.clean_sales(self.raw_sales, order=order)
+        if stored := _stored(SALES_TABLE, schemas.SALES):
+            return cleaning.drop_copies(stored, order)
+        # The shuffle into ranges parts large row groups by itself.
+        return cleaning.clean_sales(self._table("raw_sales", schemas.RAW_SALES), order=order)
 
     @property
     def distributors(self) -> DataFrame:
@@ -91,7 +92,7 @@ class Dataset:
             raise ValueError(f"This job reads {name}, so it needs the folder of raw tables.")
         path = f"{self.folder}/{name}.parquet"
         rows = self.spark.read.schema(schema).parquet(path)
-        sized = sized_session(rows.sparkSession, stored_bytes(rows))
+        sized = session_for(rows)
         if sized is rows.sparkSession:
             return rows
         self.spark = sized

@@ -2,32 +2,64 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sellthrough.operators.joins import size_setting
+from sellthrough.functions.columns import whole_quotient
+from sellthrough.operators.joins import size_setting, stored_bytes
 
 # A sale takes about 9 bytes in a file, 40 in a shuffle and 150 in the hash table that removes copies.
 INPUT_BYTES_PER_TASK = 16 * 1024 * 1024
 SHUFFLE_BYTES_PER_TASK = 64 * 1024 * 1024
+ROWS_PER_TASK = 2_000_000
+BLOCKS_PER_TASK = 256
 
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def sized_session(spark: SparkSession, input_bytes: int) -> SparkSession:
+def sized_session(spark: SparkSession, input_bytes: int, input_rows: int = 0) -> SparkSession:
     """``spark`` if it cuts an input of this size into small enough tasks, or else a copy of it that does.
 
     Spark sizes tasks by compressed bytes or by a fixed count, while removing copies holds all of a task's rows
     in memory, on both sides of the shuffle. Unlike a repartition, settings let each task merge its own copies
     first, and let the optimizer skip the step where copies do no harm. Finer settings than these are kept.
     """
-    tasks = math.ceil(input_bytes / INPUT_BYTES_PER_TASK)
+    shares = max(input_bytes / INPUT_BYTES_PER_TASK, input_rows / ROWS_PER_TASK)
+    tasks = math.ceil(shares)
     partitions = int(spark.conf.get(_PARTITIONS))
     if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
         return spark
     sized = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     sized.conf.set(_PARTITIONS, max(partitions, tasks))
-    sized.conf.set(_SPLIT_BYTES, min(size_setting(spark, _SPLIT_BYTES), INPUT_BYTES_PER_TASK))
+    sized.conf.set(_SPLIT_BYTES, min(size_setting(spark, _SPLIT_BYTES), math.ceil(input_bytes / shares)))
     sized.conf.set(_MERGED_BYTES, min(size_setting(spark, _MERGED_BYTES), SHUFFLE_BYTES_PER_TASK))
     return sized
+
+
+def session_for(scan: DataFrame) -> SparkSession:
+    """The `sized_session` of a Parquet scan. Its rows count too, as files that compress well hold many in few bytes."""
+    return sized_session(scan.sparkSession, stored_bytes(scan), scan.count() if _is_large(scan) else 0)
+
+
+def split_row_groups(scan: DataFrame) -> DataFrame:
+    """The rows of a Parquet scan in its `sized_session`, dealt out anew if a task would get over twice its share.
+
+    No setting makes Spark part a row group, and one may hold a whole table. Rows are dealt in blocks by their
+    place in the file, which needs no sort, is the same after a task retry and spreads a large group of copies.
+    """
+    if not _is_large(scan) or _most_rows_of_a_task(scan) <= 2 * ROWS_PER_TASK:
+        return scan
+    block = whole_quotient(F.col("_metadata.row_index"), math.ceil(ROWS_PER_TASK / BLOCKS_PER_TASK))
+    blocks = scan.withColumn("_block", F.xxhash64("_metadata.file_path", block))
+    return blocks.repartition(int(scan.sparkSession.conf.get(_PARTITIONS)), "_block").drop("_block")
+
+
+def _is_large(scan: DataFrame) -> bool:
+    return stored_bytes(scan) > INPUT_BYTES_PER_TASK
+
+
+def _most_rows_of_a_task(scan: DataFrame) -> int:
+    """This needs no column, so only the footers of the files are read."""
+    return scan.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0

@@ -2,7 +2,11 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sellthrough import catalog
 from sellthrough.operators.joins import size_setting, stored_bytes
@@ -19,6 +23,30 @@ QUERIES = [
     "approx_amount_quantiles",
     "impute_missing_amounts",
 ]
+FEW_ROWS = 3000
+ROW_GROUP_QUERIES = [
+    "approx_frequent_customers",
+]
+
+
+@pytest.fixture(scope="module")
+def one_row_group(busy, tmp_path_factory) -> str:
+    """Made-up sales in a single row group: the busy ones among 500 customers, and 19,000 more copies of one."""
+    folder, sales = tmp_path_factory.mktemp("one_row_group"), pq.read_table(f"{busy}/raw_sales.parquet")
+    sales = sales.set_column(2, "customer_id", pa.array(sales["customer_id"].to_numpy() % 500))
+    sales = pa.concat_tables([sales, sales.take([0] * 19_000)])
+    pq.write_table(sales, folder / "raw_sales.parquet", row_group_size=len(sales))
+    return str(folder)
+
+
+def allow_few_rows(spark, monkeypatch, folder: str) -> None:
+    """Shrink a task's share to `FEW_ROWS`, and to bytes that the folder's sales only just exceed."""
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_TASK", stored_bytes(Dataset(spark, folder).raw_sales) - 1)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", FEW_ROWS)
+
+
+def task_sizes(rows: DataFrame) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
 def treat_as_large(spark, monkeypatch, folder: str) -> None:
@@ -55,3 +83,38 @@ def test_copies_are_removed_in_as_many_tasks_as_the_input_needs(spark, awkward,
     counts = re.findall(by_whole_sale, "".join([*plans, plan_of(result)]))
     assert counts and min(map(int, counts)) >= TASKS
     assert_same_rows(result, expected)
+
+
+def test_a_large_row_group_is_dealt_out_evenly_with_all_its_copies(spark, one_row_group, monkeypatch):
+    expected = Dataset(spark, one_row_group).raw_sales
+    allow_few_rows(spark, monkeypatch, one_row_group)
+    raw = Dataset(spark, one_row_group).raw_sales
+    assert max(task_sizes(raw)) <= 2 * FEW_ROWS and raw.schema == expected.schema
+    assert_same_rows(raw, expected)
+
+
+def test_files_that_compress_well_are_cut_by_rows_without_a_further_shuffle(spark, busy, monkeypatch, as_on_a_cluster):
+    allow_few_rows(spark, monkeypatch, busy)
+    data = Dataset(spark, busy)
+    assert max(task_sizes(data.raw_sales)) <= 1.5 * FEW_ROWS and max(task_sizes(data.sales)) <= 1.5 * FEW_ROWS
+    assert plan_of(data.sales).count("Exchange ") == 1
+
+
+def test_sorted_sales_take_one_shuffle_from_a_large_row_group_too(spark, busy, tmp_path, monkeypatch):
+    pq.write_table(pq.read_table(f"{busy}/raw_sales.parquet"), tmp_path / "raw_sales.parquet")
+    allow_few_rows(spark, monkeypatch, str(tmp_path))
+    assert plan_of(Dataset(spark, str(tmp_path)).sorted_sales(["sale_date"])).count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("name", ROW_GROUP_QUERIES)
+def test_a_large_row_group_is_parted_before_copies_are_removed(spark, one_row_group, monkeypatch, name):
+    query = catalog.queries()[name]
+    expected = query(spark, one_row_group).collect()
+    allow_few_rows(spark, monkeypatch, one_row_group)
+    with written_plans() as plans:
+        result = query(spark, one_row_group)
+    shuffled_by = r"Exchange hashpartitioning\([^)]*(quantity|_block)#"
+    keys = re.findall(shuffled_by, "".join([*plans, plan_of(result)]))
+    assert keys and keys == ["quantity", "_block"] * keys.count("quantity")
+    assert expected
+    assert_same_rows(result, expected)
