@@ -26,6 +26,7 @@ QUERIES = [
 FEW_ROWS = 3000
 ROW_GROUP_QUERIES = [
     "approx_frequent_customers",
+    "clean_sales",
     "approx_amount_quantiles",
     "impute_missing_amounts",
 ]
