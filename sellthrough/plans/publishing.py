@@ -81,9 +81,15 @@ class Destination:
         return f"{self.exports}/{self.layout.selling_days}"
 
 
-def publish_new_customers(sales: DataFrame, distributors: DataFrame, destination: Destination) -> None:
-    """Replace the matrix's Parquet export and, from that, its table, which gains columns as months go by."""
-    matrix = new_customer_matrix(sales, distributors)
+def publish_new_customers(
+    sales: DataFrame, distributors: DataFrame, destination: Destination, matrix: DataFrame | None = None
+) -> None:
+    """Replace the matrix's Parquet export and, from that, its table, which gains columns as months go by.
+
+    The sales are not read if their `new_customer_matrix` is given as ``matrix``.
+    """
+    if matrix is None:
+        matrix = new_customer_matrix(sales, distributors)
     if destination.exports:
         destination.matrix_export.save(NEW_CUSTOMERS_TABLE, matrix, "overwrite", redefine=True)
         matrix = destination.matrix_export.read(NEW_CUSTOMERS_TABLE)
@@ -97,8 +103,9 @@ def export_selling_days(report: DataFrame, folder: str) -> None:
 
 def publish_selling_days(sales: DataFrame, distributors: DataFrame, destination: Destination) -> None:
     """Replace the selling-days CSV export, then its table."""
-    report = materialize(selling_days(sales, distributors))
+    report = selling_days(sales, distributors)
     if destination.exports:
+        report = materialize(report)
         export_selling_days(report, destination.selling_days_folder)
     destination.tables.save(SELLING_DAYS_TABLE, report, "overwrite")
 

@@ -43,10 +43,12 @@ class Releases:
         sales: DataFrame,
         distributors: DataFrame,
         store: Callable[[SparkSession, str], TableStore] = ParquetStore,
+        matrix: DataFrame | None = None,
     ) -> int:
         """Write all reports into a new ``store``, then make them current and return their number.
 
         Every attempt has a subfolder of its own, so nothing that a failed one wrote can reach a release.
+        Each begins with the sales' `new_customer_matrix`; a caller who may retry gives them all the same ``matrix``.
         """
         record = self._record()
         number = len(record["subfolders"]) + 1
@@ -54,8 +56,9 @@ class Releases:
         destination = Destination(store(self.spark, f"{self.folder}/{subfolder}"), exports=None)
         try:
             with short_lived_results(self.spark):
-                for publish in publishing.REPORTS.values():
-                    publish(sales, distributors, destination)
+                publishing.publish_new_customers(sales, distributors, destination, matrix)
+                publishing.publish_selling_days(sales, distributors, destination)
+                publishing.publish_rankings(sales, distributors, destination)
         except Exception:
             file_system, own_attempt = files.locate(self.spark, f"{self.folder}/{subfolder}")
             file_system.delete(own_attempt, True)

@@ -64,6 +64,19 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def files_read_by_writes() -> Iterator[list[str]]:
+    """The input files of everything that the block writes as Parquet, each once for every write that reads it."""
+    reads, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        reads.extend(writer._df.inputFiles())
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield reads
+
+
 def data_files(folder) -> dict[Path, int]:
     """The data files of the tables below a folder, each with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*") if "_pending" not in path.parts}

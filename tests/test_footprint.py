@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from sellthrough.operators import joins
 from sellthrough.operators.distinct import sorted_distinct
-from sellthrough.plans import drills, incremental
+from sellthrough.plans import drills, incremental, publishing
 from sellthrough.schemas import SALE_COLUMNS, SALES, SELLER
 from sellthrough.sources.dataset import Dataset
 from sellthrough.workspace import materialize
-from tests.support import assert_same_rows, frame, plan_of, stopped_at, written_plans
+from tests.support import assert_same_rows, files_read_by_writes, frame, plan_of, stopped_at, written_plans
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -70,6 +70,13 @@ def test_releases_are_computed_from_files_that_keep_each_seller_together(spark,
         assert pieces < sales.select(*SELLER).distinct().count() + len(sales.inputFiles())
 
 
+def test_a_failed_release_and_its_retry_together_scan_the_sales_once_per_report(spark, awkward, drill_inputs):
+    with files_read_by_writes() as reads:
+        drills.run_atomic_report_release(spark, awkward)
+    with_feed = drill_inputs[1]
+    assert {reads.count(file) for file in with_feed.inputFiles()} == {len(publishing.REPORTS)}
+
+
 def test_the_sales_that_every_save_trial_copies_are_stored_compactly(spark, busy, drill_inputs):
     with stopped_at(drills, "try_save_modes"):
         drills.run_table_save_modes(spark, busy)

@@ -9,9 +9,11 @@ from sellthrough import catalog
 from sellthrough.plans import drills, housekeeping, incremental, publishing
 from sellthrough.plans.releases import Releases
 from sellthrough.plans.withdrawal import UploadLedger
+from sellthrough.reports.new_customers import new_customer_matrix
 from sellthrough.schemas import ARCHIVED_LINES, DISTRIBUTORS, SALES
 from sellthrough.sources import exchange
 from sellthrough.sources.compaction import compact_files, files_by_partition, is_small_file
+from sellthrough.sources.dataset import Dataset
 from sellthrough.sources.partitioned import PartitionedTable
 from tests.support import assert_same_rows, connect, data_files, frame, from_clean_inputs, stopped_at
 
@@ -41,6 +43,19 @@ def test_a_failed_release_leaves_nothing_and_every_complete_one_stays_readable(s
         releases.roll_back()
 
 
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_a_retry_that_reuses_the_matrix_releases_the_same_tables(request, spark, tmp_path, tables):
+    data, releases = Dataset(spark, request.getfixturevalue(tables)), Releases(spark, str(tmp_path))
+    matrix = new_customer_matrix(data.sales, data.distributors)
+    with pytest.raises(drills.PlannedOutage):
+        releases.publish(data.sales, data.distributors, drills.StoreWithOutage, matrix)
+    retried = releases.tables(releases.publish(data.sales, data.distributors, matrix=matrix))
+    unbroken = releases.tables(releases.publish(data.sales, data.distributors))
+    for name in publishing.REPORT_TABLES:
+        assert retried.read(name).schema == unbroken.read(name).schema
+        assert_same_rows(retried.read(name), unbroken.read(name))
+
+
 def test_compaction_accounts_for_every_sale(spark, awkward):
     expected = """
         SELECT year_month, count(DISTINCT arrival), count(*), count(DISTINCT customer_id),
