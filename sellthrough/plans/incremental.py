@@ -86,20 +86,31 @@ class SellingDaysTable:
         self.table.overwrite(selling_days(self.totals.read(), self.distributors).withColumn("revised", F.lit(False)))
 
     def apply(self, load: DataFrame) -> None:
-        """Sum up again the days on which a code gains a sale from a load of raw messages, and rate their months."""
+        """Add the new sales among a load of raw messages to the daily totals, and rate their months again."""
         new = materialize(self.sales.recover().unseen(clean_sales(load)))
-        days = materialize(new.select("distributor_id", "sale_date").distinct())
+        days = materialize(daily_totals(new))
         months = self.sales.partitions_of(days)
         if not months:
             return
-        # The sales go last: until they are stored, a repeat still sees them as new and arrives at the same totals.
-        summed = daily_totals(matching(self.sales.near(days), days, days.columns).unionByName(new))
-        self.totals.recover().upsert(materialize(summed), days.columns)
+        change_id = self._begin_update()
+        self.totals.accumulate(days, ["distributor_id", "sale_date"], change_id)
         rated = selling_days(self.totals.read().where(month_number("sale_date").isin(months)), self.distributors)
         gained = attach_names(days, self.distributors).select("distributor", month_label("sale_date"))
         revised = materialize(matching(rated, gained, REPORT_KEYS).withColumn("revised", F.lit(True)))
         self.table.recover().upsert(revised, REPORT_KEYS)
-        self.sales.append(new)
+        # The sales go last: until they are stored, a repeat still sees them as new and arrives at the same report.
+        self.sales.append(new, change_id)
+
+    def _begin_update(self) -> int:
+        """Make sure that the totals are those of the stored sales, and return the id under which both change next.
+
+        Their last ids differ if an update stopped between the two. Only then are the stored sales summed again.
+        """
+        changes = (table.recover().exchange.last_change() for table in (self.totals, self.sales))
+        totalled, stored = ((change and change.id) or 0 for change in changes)
+        if totalled != stored:
+            self.totals.overwrite(daily_totals(self.sales.read()))
+        return max(totalled, stored) + 1
 
 
 def run_merge_feed_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables that follow the feed: however loads are cut, repeated or interrupted, they equal a rebuild."""
 
 import datetime
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,15 @@ from sellthrough.sources import exchange, keyed
 from sellthrough.sources.dataset import Dataset
 from sellthrough.sources.loads import RECEIPT, split_loads
 from sellthrough.sources.partitioned import PARTITION, PartitionedTable, by_sale_date
-from tests.support import assert_matches_definition, assert_same_rows, data_files, frame, plan_of, stopped_at
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    data_files,
+    files_read_by_writes,
+    frame,
+    plan_of,
+    stopped_at,
+)
 
 COUNTS = "id int, n bigint"
 
@@ -117,6 +126,38 @@ def test_a_late_refund_turns_a_day_idle_even_if_the_update_stops_midway(spark, t
     assert report.sales.read().count() == 3
 
 
+def test_an_update_of_selling_days_reads_the_stored_sales_once(spark, tmp_path):
+    report = incremental.SellingDaysTable(spark, str(tmp_path), frame(DISTRIBUTORS, [(1, "North")]))
+    report.store_history(frame(SALES, [(datetime.date(2024, 1, 5), 1, 9, "Ana", 2.0, 8.0)]))
+    (history,) = report.sales.read().inputFiles()
+    for number, refund, active in [(1, -3.0, 1), (2, -5.0, 0)]:
+        message = (number, datetime.datetime(2025, 1, number), "2024-01-05", 1, 9, "Ana", -1.0, refund)
+        with files_read_by_writes() as reads:
+            report.apply(frame(SALES_FEED, [message]))
+        assert reads.count(history) == 1
+        assert_same_rows(report.table.read(), [("North", "2024|01", 31, active, 31 - active, True)])
+
+
+def test_odd_sales_are_totalled_once_if_another_load_comes_between_a_stop_and_its_repeat(spark, tmp_path):
+    report = incremental.SellingDaysTable(spark, str(tmp_path), frame(DISTRIBUTORS, [(1, "North")]))
+    days, received = [datetime.date(2024, 1, day) for day in (5, 6, 7)], datetime.datetime(2025, 1, 1)
+    report.store_history(frame(SALES, [(days[0], 1, 9, None, None, 0.1), (days[1], 1, 9, "", math.nan, None)]))
+    # Made-up messages with a copy, a stored sale, missing measures, an unknown code and a missing one.
+    stopped = [
+        *[(1, received, "2024-01-05", 1, 9, None, None, 0.2)] * 2,
+        (2, received, "05/01/2024", 1, 9, None, None, 0.1),
+        (3, received, "2024-01-06", 1, 9, "", 1.0, math.inf),
+        (4, received, "2024-01-07", 2, 9, "Ana", 1.0, 2e9),
+        (5, received, "2024-01-07", None, 9, "Ana", 1.0, 1.0),
+    ]
+    with stopped_at(report.sales, "append"):
+        report.apply(frame(SALES_FEED, stopped))
+    for messages in ([(6, received, "2024-01-05", 1, 9, None, None, -0.3)], stopped, []):
+        report.apply(frame(SALES_FEED, messages))
+    assert_same_rows(report.totals.read(), [(1, days[0], None, 0), (1, days[1], 1, None), (2, days[2], 1, 2 * 10**9)])
+    assert_same_rows(report.table.read(), [("North", "2024|01", 31, 1, 30, True), (None, "2024|01", 31, 0, 31, True)])
+
+
 def test_a_back_dated_update_overrides_neither_a_later_name_nor_a_removal(spark, tmp_path):
     early, late = datetime.date(2023, 1, 1), datetime.date(2024, 1, 1)
     register = Register(spark, str(tmp_path))
