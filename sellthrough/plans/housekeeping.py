compact_sales_table: store loads without a scratch copy

Symptom: All distinct sales were written to a scratch table and read twice, to store them and to count each month's loads.
Evidence: On 6 million raw sales, that copy took 74 MB and two scans of 6,784,625 rows, although every stored file holds one load and is named after it.
Fix: Append the loads directly, count them from the names of the files just added, and keep only the small monthly report in scratch.
Effect: at 1 GB of input CPU 1562 -> 1087 s, shuffle 6.96 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.82 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 6052 -> 4124 s, shuffle 50.34 -> 50.33 GB, spill 6.05 -> 6.11 GB, read 25.89 -> 15.61 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1269 -> 669 s, shuffle 7.09 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 1.88 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -12,7 +12,7 @@ from sellthrough.operators.joins import side_by_side
 from sellthrough.schemas import SALE_COLUMNS, SALES
 from sellthrough.sources.compaction import TARGET_BYTES, compact_files, files_by_partition, is_small_file
 from sellthrough.sources.dataset import Dataset
-from sellthrough.sources.partitioned import PartitionedTable, by_sale_date
+from sellthrough.sources.partitioned import PartitionedTable, by_sale_date, lot_of
 from sellthrough.workspace import materialize, new_folder
 
 _HISTORY_LOAD = -(2**31)
@@ -27,20 +27,21 @@ def daily_loads(history: DataFrame, messages: DataFrame) -> DataFrame:
 
 def store_and_compact(loads: DataFrame, table: PartitionedTable, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """Store `daily_loads` in files of their own, compact them, and give each month's files and figures."""
-    loads = materialize(loads)
-    table.recover().append(loads, apart_by=F.col("load"))
+    earlier = files_by_partition(table.spark, table.recover().path)
+    table.append(loads, apart_by=F.col("load"))
     before = files_by_partition(table.spark, table.path)
+    added = {month: before[month].keys() - earlier.get(month, {}).keys() for month in before}
     compact_files(table.spark, table.path, target_bytes)
     after = files_by_partition(table.spark, table.path)
     small = {month: [size for size in after[month].values() if is_small_file(size, target_bytes)] for month in after}
 
-    arrivals = loads.groupBy(month_start()).agg(F.count_distinct("load").alias("loads"))
+    arrivals = _count_loads(loads.sparkSession, added)
     figures = table.read().groupBy(month_start()).agg(
         F.count("*").alias("sale_rows"),
         F.count_distinct("customer_id").alias("customers"),
         total("amount").alias("revenue"),
     )
-    return side_by_side(["month"], arrivals, figures).select(
+    report = side_by_side(["month"], arrivals, figures).select(
         month_label(),
         "loads",
         _number_of(before).alias("files_before"),
@@ -50,6 +51,7 @@ def store_and_compact(loads: DataFrame, table: PartitionedTable, target_bytes: i
         "customers",
         as_double("revenue"),
     )
+    return materialize(report)
 
 
 def run_compact_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +60,13 @@ def run_compact_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_and_compact(daily_loads(data.valid_sales, valid_sales(data.feed)), table)
 
 
+def _count_loads(spark: SparkSession, files_by_month: dict[int, set[str]]) -> DataFrame:
+    """The number of ``loads`` per ``month``. A file holds one load and is named after it, so none is opened."""
+    loads = {month: set(map(lot_of, names)) - {None} for month, names in files_by_month.items() if names}
+    first_days = F.lit([f"{month // 100:04}-{month % 100:02}-01" for month in loads]).cast("array<date>")
+    return spark.tvf.explode(first_days).toDF("month").withColumn("loads", _number_of(loads))
+
+
 def _number_of(files_by_month: dict[int, Sized]) -> Column:
     counts = F.map_from_arrays(F.lit([0, *files_by_month]), F.lit([0, *map(len, files_by_month.values())]))
     return counts[month_number("month")].cast("long")

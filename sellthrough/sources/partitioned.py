@@ -1,5 +1,6 @@
 """Parquet tables that incremental jobs change at a cost that follows the change rather than the table."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -143,5 +144,11 @@ def by_sale_date(spark: SparkSession, path: str, schema: str) -> PartitionedTabl
     return PartitionedTable(spark, path, schema, month_number("sale_date"), day="sale_date")
 
 
+def lot_of(file_name: str) -> str | None:
+    """The value of ``apart_by`` that `PartitionedTable.append` put in a file's name, as text; None for null."""
+    lot = re.search(r"-lot-(.+)\.c\d+\.", file_name)[1]
+    return None if lot == "__HIVE_DEFAULT_PARTITION__" else lot
+
+
 def _folders(partitions: Sequence[int]) -> list[str]:
     return [f"{PARTITION}={partition}" for partition in partitions]

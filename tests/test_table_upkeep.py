@@ -14,8 +14,17 @@ from sellthrough.schemas import ARCHIVED_LINES, DISTRIBUTORS, SALES
 from sellthrough.sources import exchange
 from sellthrough.sources.compaction import compact_files, files_by_partition, is_small_file
 from sellthrough.sources.dataset import Dataset
-from sellthrough.sources.partitioned import PartitionedTable
-from tests.support import assert_same_rows, connect, data_files, frame, from_clean_inputs, stopped_at
+from sellthrough.sources.partitioned import PartitionedTable, by_sale_date
+from tests.support import (
+    assert_same_rows,
+    connect,
+    data_files,
+    frame,
+    from_clean_inputs,
+    settings,
+    stopped_at,
+    written_plans,
+)
 
 
 def test_readers_see_one_whole_release_after_each_step(spark, awkward):
@@ -73,6 +82,29 @@ def test_compaction_accounts_for_every_sale(spark, awkward):
     assert all(row.files_before >= row.loads and row.files_after == row.small_files_after == 1 for row in months)
 
 
+def test_loads_are_stored_without_a_scratch_copy(spark, awkward):
+    with written_plans() as plans, stopped_at(exchange.Exchange, "_complete"):
+        housekeeping.run_compact_sales_table(spark, awkward)
+    assert len(plans) == 1
+
+
+def test_each_given_load_counts_once_however_many_files_it_or_earlier_loads_left(spark, tmp_path):
+    table, layout = by_sale_date(spark, str(tmp_path), SALES), f"{SALES}, load int"
+    ancient, january, february, march = datetime.date(224, 1, 5), *(datetime.date(2024, n, 5) for n in (1, 2, 3))
+    table.append(frame(layout, [(day, 1, 8, "Ana", 1.0, 2.0, 7) for day in (january, march)]), apart_by=F.col("load"))
+    arrivals = [(january, load) for load in (-(2**31), -5, 5, 5, 5, None)] + [(february, None), (ancient, 0)]
+    loads = frame(layout, [(day, 1, 9, None, None, 1.0, load) for day, load in arrivals])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        report = housekeeping.store_and_compact(loads, table)
+    expected = [
+        ("0224|01", 1, 1, 1, 1, 1, 1, 1.0),
+        ("2024|01", 3, 7, 1, 1, 7, 2, 8.0),
+        ("2024|02", 0, 1, 1, 1, 1, 1, 1.0),
+        ("2024|03", None, 1, 1, 1, 1, 1, 2.0),
+    ]
+    assert_same_rows(report, expected)
+
+
 @pytest.mark.parametrize("step", [(exchange.Exchange, "_overwrite_with_no_rows"), (exchange, "_flattened")])
 def test_an_interrupted_compaction_loses_nothing_and_large_files_are_not_rewritten(spark, tmp_path, step):
     table, target = PartitionedTable(spark, str(tmp_path), "id bigint, n bigint", F.sign("id").cast("int")), 12_000
